@@ -163,22 +163,19 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
     Lines with another field count than their header, and repeated headers, are no evidence.
     """
-    usable = _with_fields(data_lines(lines), file_headers(lines), {}).where(
+    headers = file_headers(lines)
+    usable = _with_fields(data_lines(lines), headers, {}).where(
         (F.size("fields") == F.size("names")) & (F.col("line_text") != F.col("header"))
     )
     cells = usable.select("names", F.posexplode("fields").alias("at", "field"))
-    type_no = F.coalesce(F.max(F.expr(_NARROWEST_TYPE_NO)), F.lit(INFERRED_TYPES.index("string")))
-    return (
-        cells.groupBy(F.expr("names[at]").alias("column_name"))
-        .agg(
-            type_no.alias("type_no"),
-            F.count("field").alias("n_values"),
-            F.count_if(F.isnull("field")).alias("n_missing"),
-        )
-        .select(
-            "column_name",
-            text_at(INFERRED_TYPES, "type_no").alias("inferred_type"),
-            "n_values",
-            "n_missing",
-        )
+    evidence = cells.groupBy(F.expr("names[at]").alias("column_name")).agg(
+        F.max(F.expr(_NARROWEST_TYPE_NO)).alias("type_no"),
+        F.count("field").alias("n_values"),
+        F.count_if(F.isnull("field")).alias("n_missing"),
     )
+    name = F.explode(F.split("header", ",", -1)).alias("column_name")
+    names = headers.select("header").distinct().select(name).distinct()
+    unseen = {"type_no": INFERRED_TYPES.index("string"), "n_values": 0, "n_missing": 0}
+    inferred = text_at(INFERRED_TYPES, "type_no").alias("inferred_type")
+    columns = names.join(evidence, "column_name", "left").fillna(unseen)
+    return columns.select("column_name", inferred, "n_values", "n_missing")
