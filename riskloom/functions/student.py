@@ -27,7 +27,7 @@ def degrees_of_freedom(first: Sample, second: Sample) -> Column:
 
 
 def pooled_t(first: Sample, second: Sample) -> Column:
-    """The statistic of first minus second; null if a side has under two values or neither varies."""
+    """The statistic of first minus second; null with under two values a side, or no variance."""
     squares = (first.size - 1) * first.variance + (second.size - 1) * second.variance
     pooled = squares / degrees_of_freedom(first, second)
     error = F.sqrt(pooled * (1 / first.size + 1 / second.size))

@@ -63,7 +63,8 @@ def training_vectors(
     """
     cells = n_rows * len(features)
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cells // _LEAST_CELLS_PER_TASK, cores), math.ceil(cells / _MOST_CELLS_PER_TASK))
+    worthwhile = min(cells // _LEAST_CELLS_PER_TASK, cores)
+    tasks = max(1, worthwhile, math.ceil(cells / _MOST_CELLS_PER_TASK))
     vectors = examples.select("label", feature_vector(examples, features).alias("features"), *keep)
     return materialize(vectors.repartition(tasks))
 

@@ -88,8 +88,8 @@ def _ensemble(rows: list[dict]) -> TreeEnsemble:
         )
         for _, step in groupby(rows, lambda row: row.get("iteration", row["tree_id"]))
     )
-    inputs = rows[0].get("inputs") or dict.fromkeys(name for row in rows for name in row["features"])
-    return TreeEnsemble(tuple(inputs), iterations)
+    tested = dict.fromkeys(name for row in rows for name in row["features"])
+    return TreeEnsemble(tuple(rows[0].get("inputs") or tested), iterations)
 
 
 def table_of_model(spark: SparkSession, model: TreeEnsemble, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.kernels import PackedModel, margin_kernel, staged_margins_kernel
 from riskloom.functions.outcomes import predicted_default
 from riskloom.models.ensemble import TreeEnsemble
-from riskloom.operators.ordering import mark_best
+from riskloom.operators.ordering import edge_sample, edges_of_sample, mark_best
 from riskloom.operators.preparation import labelled, model_inputs, with_label
 from riskloom.operators.roc import exact_auc
 from riskloom.runtime import local_frame, materialize, parallelism
@@ -54,7 +54,9 @@ def scores_by_model(
     loans: DataFrame, models: Mapping[str, TreeEnsemble], keep: Sequence[str]
 ) -> DataFrame:
     """Each row once per `model`, as `keep` and its `score`, in one pass over the loans."""
-    scores = [F.struct(F.lit(name), default_probability(loans, each)) for name, each in models.items()]
+    scores = [
+        F.struct(F.lit(name), default_probability(loans, model)) for name, model in models.items()
+    ]
     return loans.select(
         *keep, F.inline(F.array(*scores).cast("array<struct<model: string, score: double>>"))
     )
@@ -101,6 +103,8 @@ def staged_auc(loans: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFram
         "stage int, model string, iteration int",
     )
     examples = labelled(loans) if steps else labelled(loans).limit(0)
-    aucs = exact_auc(staged_scores(examples, list(models.values())), ["stage"])
+    ensembles = list(models.values())
+    edges = edges_of_sample(staged_scores(edge_sample(examples), ensembles), F.col("score"))
+    aucs = exact_auc(staged_scores(examples, ensembles), ["stage"], edges)
     curves = stages.join(aucs, "stage", "left").select("model", "iteration", "n_rows", "auc")
     return mark_best(curves.fillna(0, ["n_rows"]), ["model"], "auc", "iteration")

@@ -1,6 +1,6 @@
 """Stratified cross-validation by AUC at every boosting iteration, and forward selection."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched, product
 from typing import NamedTuple
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskloom.models.boosting import ClassSizes, class_sizes, fit_vectors, training_vectors
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import staged_scores
-from riskloom.operators.joins import union_all
-from riskloom.operators.ordering import mark_best
+from riskloom.operators.joins import union_all, union_named
+from riskloom.operators.ordering import edge_sample, edges_of_sample, mark_best
 from riskloom.operators.roc import exact_auc
 from riskloom.operators.sampling import stratified_folds
 from riskloom.runtime import concurrently, local_frame
@@ -43,8 +43,7 @@ def _held_out_scores(
 ) -> DataFrame:
     tested = set().union(*(model.tested_features() for model in models))
     held_out = vectors.where(F.col("fold") == fold).selectExpr(
-        "label",
-        *(f"features[{at}] AS {quoted(name)}" for at, name in enumerate(features) if name in tested),
+        "label", *(f"features[{features.index(name)}] AS {quoted(name)}" for name in sorted(tested))
     )
     return staged_scores(held_out, models).withColumn("fold", F.lit(fold))
 
@@ -68,11 +67,15 @@ def _fold_aucs(
             for fold, length in product(range(settings.folds), lengths)
         ),
     )
-    scores = union_all(
-        _held_out_scores(vectors, features, fold, [fit.model for fit in of_fold])
-        for fold, of_fold in enumerate(batched(fits, len(lengths)))
-    )
-    return exact_auc(scores, ["fold", "stage"])
+
+    def scores(rows: DataFrame) -> DataFrame:
+        return union_all(
+            _held_out_scores(rows, features, fold, [fit.model for fit in of_fold])
+            for fold, of_fold in enumerate(batched(fits, len(lengths)))
+        )
+
+    edges = edges_of_sample(scores(edge_sample(vectors)), F.col("score"))
+    return exact_auc(scores(vectors), ["fold", "stage"], edges)
 
 
 def cv_curves(
@@ -104,7 +107,8 @@ def cv_curves(
         )
         .withColumn("mean_auc", sum(map(F.col, columns)) / settings.folds)
     )
-    best = F.max(F.when(F.col("is_best"), F.col("iteration"))).over(Window.partitionBy("n_features"))
+    curve = Window.partitionBy("n_features")
+    best = F.max(F.when(F.col("is_best"), F.col("iteration"))).over(curve)
     return (
         mark_best(curves, ["n_features"], "mean_auc", "iteration")
         .withColumn("past_best", F.col("iteration") - best)
@@ -132,6 +136,15 @@ def cv_scores(
     )
 
 
+def compare_feature_sets(
+    folds: Folds, feature_sets: Mapping[str, Sequence[str]], settings: Settings
+) -> DataFrame:
+    """`cv_scores` of each named `feature_set` on the same folds."""
+    steps = [partial(cv_scores, folds, features, settings) for features in feature_sets.values()]
+    scores = concurrently(folds.examples.sparkSession, *steps)
+    return union_named(dict(zip(feature_sets, scores)), "feature_set")
+
+
 def forward_selection(folds: Folds, ranked: Sequence[str], settings: Settings) -> DataFrame:
     """Per prefix of a ranked list: `k`, `added_feature`, `n_rows`, `cv_auc` and `is_best`."""
     added = local_frame(

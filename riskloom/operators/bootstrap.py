@@ -35,7 +35,9 @@ def resample_copies(loans: DataFrame, replicates: int, seed: int) -> DataFrame:
     )
 
 
-def bootstrap_auc(counts: DataFrame, groups: Sequence[str], replicates: int, seed: int) -> DataFrame:
+def bootstrap_auc(
+    counts: DataFrame, groups: Sequence[str], replicates: int, seed: int
+) -> DataFrame:
     """`replicate`, `n_drawn` and exact `auc` per group of score counts, replicate 0 included.
 
     The counts are range-partitioned by group and score, so a large group spreads over many tasks.

@@ -8,7 +8,7 @@ does not serve here: it matches columns by position and accepts numbers such as
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import MISSING_TEXTS, is_decimal, is_integer
@@ -23,7 +23,7 @@ REJECTION_COLUMNS = ("reason", "bad_column", "n_fields")
 # Each of these types holds every value of those before it.
 INFERRED_TYPES = ("int", "bigint", "decimal", "double", "string")
 
-_FIELDS = f"transform(split(line_text, ',', -1), field -> if(field IN {MISSING_TEXTS}, NULL, field))"
+_FIELDS = f"transform(split(line_text, ',', -1), text -> if(text IN {MISSING_TEXTS}, NULL, text))"
 
 # Most fields are a single digit, which this settles without a regular expression.
 _ONE_DIGIT = "(octet_length(field) = 1 AND field >= '0' AND field <= '9')"
@@ -74,24 +74,19 @@ def _with_fields(lines: DataFrame, headers: DataFrame, types: Mapping[str, str])
     """
     digested = materialize(headers.withColumn("layout", F.base64(F.unhex(F.sha1("header")))))
     type_of = F.from_json(F.lit(json.dumps(types)), "map<string, string>")
-    names = F.col("names")
+
+    def position(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
+    def wanted_type(name: Column, at: Column) -> Column:
+        return F.when(position(name) == at, F.try_element_at(type_of, name))
+
     layouts = (
         digested.select("layout", "header")
         .distinct()
         .withColumn("names", F.split("header", ",", -1))
-        .withColumns(
-            {
-                "wanted_types": F.transform(
-                    names,
-                    lambda name, at: F.when(
-                        F.array_position(names, name) == at + 1, F.try_element_at(type_of, name)
-                    ),
-                ),
-                "positions": F.transform(
-                    F.map_keys(type_of), lambda name: (F.array_position(names, name) - 1).cast("int")
-                ),
-            }
-        )
+        .withColumn("wanted_types", F.transform("names", wanted_type))
+        .withColumn("positions", F.transform(F.map_keys(type_of), position))
     )
     laid_out = lookup_join(lines, digested.select("file_name", "layout"), ["file_name"])
     laid_out = lookup_join(laid_out, layouts, ["layout"]).drop("layout")
@@ -120,10 +115,11 @@ def judge_lines(
         .when(loan_id.isNull(), "no_id")
         .when(misfit > 0, "bad_value")
     )
+    bad_column = F.when(F.col("reason") == "bad_value", F.get("names", misfit - 1))
     return (
         _with_fields(data_lines(lines), headers, types)
         .withColumns({"reason": reason, "n_fields": F.size("fields")})
-        .withColumn("bad_column", F.when(F.col("reason") == "bad_value", F.get("names", misfit - 1)))
+        .withColumn("bad_column", bad_column)
     )
 
 

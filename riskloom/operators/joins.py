@@ -1,6 +1,6 @@
 """Many-to-one joins and deduplication that stay balanced when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def union_named(parts: Mapping[str | int, DataFrame], column: str) -> DataFrame:
+    """`union_all` with each part's name in a leading column."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The whole first row of each key along `order`.
 

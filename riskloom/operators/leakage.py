@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.outcomes import default_label
-from riskloom.operators.joins import first_per_key, salted_join, union_all
+from riskloom.operators.joins import first_per_key, lookup_join, salted_join, union_all
 from riskloom.operators.roc import exact_auc, score_edges
 from riskloom.runtime import local_frame
 
@@ -40,7 +40,9 @@ def leak_report(train: DataFrame, holdout: DataFrame, batches: DataFrame) -> Dat
         .withColumn("seen", seen)
         .where(F.col("data_set") != "train")
     )
-    always_listed = local_frame(train.sparkSession, [("holdout", 0)], "data_set string, count bigint")
+    always_listed = local_frame(
+        train.sparkSession, [("holdout", 0)], "data_set string, count bigint"
+    )
     return (
         judged.unionByName(always_listed, allowMissingColumns=True)
         .groupBy("data_set", "batch_date")
@@ -57,7 +59,8 @@ def leak_report(train: DataFrame, holdout: DataFrame, batches: DataFrame) -> Dat
 
 def first_seen_and_repeat_auc(scores: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per run and model, the AUC of loans new to that day beside that of loans scored earlier."""
-    dated = scores.join(schedule.select("run_id", "run_date"), "run_id")
+    dated = lookup_join(scores, schedule.select("run_id", "run_date"), ["run_id"])
+    dated = dated.where(F.col("run_date").isNotNull())
     first_dates = dated.groupBy("id").agg(F.min("run_date").alias("first_date"))
     repeat = F.col("run_date") > F.col("first_date")
     scored = salted_join(dated, first_dates, "id").withColumns(

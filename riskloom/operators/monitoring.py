@@ -16,7 +16,7 @@ from riskloom.operators.roc import exact_auc
 
 def run_borders(schedule: DataFrame) -> DataFrame:
     """`run_id`, `run_date` and `border`, the least acceptable AUC; null if it is unreadable."""
-    return schedule.select("run_id", "run_date", F.expr(parsed_number("border_text")).alias("border"))
+    return schedule.selectExpr("run_id", "run_date", f"{parsed_number('border_text')} AS border")
 
 
 def with_quality_status(aucs: DataFrame, schedule: DataFrame, auc: str = "auc") -> DataFrame:

@@ -26,13 +26,25 @@ def range_count(spark: SparkSession) -> int:
     return min(_RANGES_PER_TASK * parallelism(spark), _MOST_RANGES)
 
 
+def edge_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to estimate range edges from."""
+    return rows.sample(_EDGE_SAMPLE_FRACTION, seed=0)
+
+
+def edges_of_sample(sample: DataFrame, key: Column) -> list[float]:
+    """The values of a numeric `key` that cut a sample into about equally large ranges.
+
+    `approxQuantile` merges the tasks' sketches in a tree; an aggregate would send all to one task.
+    """
+    count = range_count(sample.sparkSession)
+    keys = sample.select(key.cast("double").alias("key"))
+    quantiles = keys.approxQuantile("key", [step / count for step in range(1, count)], 0.25 / count)
+    return sorted({edge + 0.0 for edge in quantiles if math.isfinite(edge)})
+
+
 def range_edges(rows: DataFrame, key: Column) -> list[float]:
     """Estimate the values of a numeric `key` that cut the rows into equally large ranges."""
-    count = range_count(rows.sparkSession)
-    keys = rows.select(key.cast("double").alias("key")).sample(_EDGE_SAMPLE_FRACTION, seed=0)
-    shares = F.expr(f"array({', '.join(f'{step / count!r}D' for step in range(1, count))})")
-    quantiles = keys.agg(F.percentile_approx("key", shares, 4 * count)).first()[0]
-    return sorted({edge + 0.0 for edge in quantiles or () if math.isfinite(edge)})
+    return edges_of_sample(edge_sample(rows), key)
 
 
 def with_range(rows: DataFrame, key: Column, edges: Sequence[float] | None = None) -> DataFrame:

@@ -55,8 +55,8 @@ def default_rates(loans: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def loss_counts(loans: DataFrame) -> DataFrame:
     """Per known `loss`: its `label`, `n_loans`, `n_label_loans` and `count_rank` by frequency."""
     n_loans, label = F.col("n_loans"), F.col("label")
-    counts = materialize(labelled(loans).groupBy("loss", "label").agg(F.count("*").alias("n_loans")))
-    counts = counts.withColumns({"losses": F.lit(1), "defaults": label * n_loans})
+    counts = labelled(loans).groupBy("loss", "label").agg(F.count("*").alias("n_loans"))
+    counts = materialize(counts).withColumns({"losses": F.lit(1), "defaults": label * n_loans})
     # The arc tangent squeezes any loss between two counts, so one key follows both orders.
     ranged = with_range(counts, F.atan("loss") / 4 - n_loans)
     totals = running_totals(ranged, [], [n_loans.desc(), "loss"], ["losses", "defaults", "n_loans"])

@@ -21,6 +21,11 @@ def split_new_loans(examples: DataFrame, validation_share: float, seed: int) ->
     return drawn.withColumn("subset", subset).drop("draw")
 
 
+def validation_rows(split_examples: DataFrame) -> DataFrame:
+    """The new rows that no challenger of this run is fitted on."""
+    return split_examples.where(F.col("subset") == "validation")
+
+
 def retraining_set(old_examples: DataFrame, split_examples: DataFrame) -> DataFrame:
     """Old examples, all for training, and split new ones, told apart by `origin`."""
     old = old_examples.withColumns({"subset": F.lit("train"), "origin": F.lit("old")})

@@ -113,4 +113,5 @@ def stratified_split(loans: DataFrame, test_share: float, seed: int) -> DataFram
 def stratified_folds(loans: DataFrame, folds: int, seed: int) -> DataFrame:
     """Add `fold`, from 0, to labelled loans. Within a label, sizes differ by at most one."""
     shares = [fold / folds for fold in range(1, folds)]
-    return loans.withColumn("fold", _stratified_part(loans, random_key(seed, "folds", _loan()), shares))
+    part = _stratified_part(loans, random_key(seed, "folds", _loan()), shares)
+    return loans.withColumn("fold", part)

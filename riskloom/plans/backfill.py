@@ -22,7 +22,8 @@ def store_roc_curves(workspace: Workspace, scores: DataFrame) -> DataFrame:
     """Store each run's and model's curve, thinned for plotting, and return all stored curves."""
     counts = score_counts(with_label(scores), RUN_AND_MODEL)
     curves = thinned_roc_curve(counts, RUN_AND_MODEL, score_edges(scores))
-    return workspace.store_by_run(VALIDATION_ROC, curves)
+    workspace.store_by_run(VALIDATION_ROC, curves)
+    return workspace.stored_by_run(VALIDATION_ROC, like=curves)
 
 
 def store_bootstrap_histograms(
@@ -31,7 +32,9 @@ def store_bootstrap_histograms(
     """Store each run's and model's histogram of bootstrapped AUCs, and return all stored ones."""
     counts = score_counts(with_label(scores), RUN_AND_MODEL)
     aucs = bootstrap_auc(counts, RUN_AND_MODEL, settings.replicates, settings.seed)
-    return workspace.store_by_run(BOOTSTRAP_HISTOGRAMS, replicate_histogram(aucs, RUN_AND_MODEL))
+    histograms = replicate_histogram(aucs, RUN_AND_MODEL)
+    workspace.store_by_run(BOOTSTRAP_HISTOGRAMS, histograms)
+    return workspace.stored_by_run(BOOTSTRAP_HISTOGRAMS, like=histograms)
 
 
 def _log_entries(scores: DataFrame, schedule: DataFrame, alpha: float) -> DataFrame:

@@ -13,7 +13,7 @@ from riskloom.operators.bootstrap import NEW, OLD, bootstrap_auc, compare_models
 from riskloom.operators.histograms import replicate_histogram
 from riskloom.operators.preparation import labelled
 from riskloom.operators.roc import score_counts, thinned_roc_curve
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import background, materialize
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
 from riskloom.sources.schedule import Run
@@ -61,35 +61,27 @@ def hold_contest(
     run: Run,
     validation: DataFrame,
     champion: TreeEnsemble,
-    challenger: TreeEnsemble,
+    challenger: TreeEnsemble | None,
     settings: Settings,
 ) -> Verdict:
     """Compare two models on labelled rows, and put the challenger in production if it wins.
 
-    Stores both ROC curves and both bootstrap histograms. The rows are scored once.
+    Stores each model's ROC curve and bootstrap histogram. The rows are scored once. Without a
+    challenger the champion is only measured against the border.
     """
-    groups = ["run_id", "model"]
-    scored = scores_by_model(validation, {OLD: champion, NEW: challenger}, ["label"])
-    counts = materialize(
-        score_counts(scored, ["model"]).withColumn("run_id", F.lit(run.run_id).cast("bigint"))
-    )
+    models = {OLD: champion, NEW: challenger} if challenger else {OLD: champion}
+    counts = materialize(score_counts(scores_by_model(validation, models, ["label"]), ["model"]))
+
+    def store(name: str, artifact: DataFrame) -> None:
+        workspace.store_by_run(name, artifact.select(run.id_column, "*"))
 
-    def test() -> Verdict:
+    with background(workspace.spark) as start:
+        curves = start(lambda: store(VALIDATION_ROC, thinned_roc_curve(counts, ["model"])))
         aucs = materialize(bootstrap_auc(counts, ["model"], settings.replicates, settings.seed))
-        histograms = replicate_histogram(aucs, ["model"])
-        histograms = histograms.select(F.lit(run.run_id).cast("bigint").alias("run_id"), "*")
-        verdict, _ = concurrently(
-            workspace.spark,
-            lambda: _verdict(aucs, run, settings),
-            lambda: workspace.store_by_run(BOOTSTRAP_HISTOGRAMS, histograms),
-        )
-        return verdict
-
-    verdict, _ = concurrently(
-        workspace.spark,
-        test,
-        lambda: workspace.store_by_run(VALIDATION_ROC, thinned_roc_curve(counts, groups)),
-    )
+        histograms = start(store, BOOTSTRAP_HISTOGRAMS, replicate_histogram(aucs, ["model"]))
+        verdict = _verdict(aucs, run, settings)
+        curves.result()
+        histograms.result()
     if verdict.promoted:
         workspace.promoted.save(challenger, run)
     level = logging.INFO if verdict.status == "good" else logging.WARNING

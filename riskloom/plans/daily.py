@@ -5,19 +5,23 @@ started again: it finds the model and the training set as they were when it firs
 of its writes either replaces its own earlier attempt or is skipped.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from datetime import date
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.models.boosting import class_sizes
+from riskloom.models.ensemble import TreeEnsemble
+from riskloom.operators.retraining import validation_rows
 from riskloom.plans.contest import VERDICT_SCHEMA, Verdict, hold_contest
 from riskloom.plans.new_data import draw_batch
-from riskloom.plans.retraining import Challenge, prepare_challenge
+from riskloom.plans.retraining import fit_challenger, split_batch
 from riskloom.plans.scoring import assess_predictions, predict, publish_predictions
-from riskloom.runtime import CONCURRENT_JOBS, concurrently, in_background, local_frame
+from riskloom.runtime import background, concurrently, local_frame, materialize_columns
+from riskloom.schema import require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
 from riskloom.sources.registry import ModelVersion
@@ -51,80 +55,20 @@ def finished_days(workspace: Workspace) -> set[date]:
     return {date_of_tag(commit.tag) for commit in _history(workspace).commits()}
 
 
-def run_cycles(
-    workspace: Workspace,
-    batches: Mapping[Run, DataFrame],
-    settings: Settings,
-    publish: Publisher | None = None,
-) -> None:
-    """Take each unfinished run, in order, through the cycle with its batch.
-
-    A challenger depends on the data of earlier runs but not on who won them. The fits of several
-    runs therefore go on side by side, while the contests follow one another.
-    """
-    publish = publish or (lambda _, predictions: publish_predictions(workspace, predictions, settings))
-    pending = [run for run in batches if not _history(workspace).tagged(run.tag)]
-    for runs in batched(pending, CONCURRENT_JOBS):
-        champion = workspace.champion(before=runs[0])
-        loans = [workspace.training_set(settings.features, runs[0]), *(batches[run] for run in runs)]
-        fits = [
-            partial(prepare_challenge, workspace, run, loans[:at], loans[at], champion.model, settings)
-            for at, run in enumerate(runs, start=1)
-        ]
-        with in_background(workspace.spark, fits) as challenges:
-            for run in runs:
-                champion = _run_cycle(
-                    workspace, run, batches[run], champion, partial(next, challenges), publish, settings
-                )
-
-
-def _run_cycle(
-    workspace: Workspace,
-    run: Run,
-    batch: DataFrame,
-    champion: ModelVersion,
-    await_challenge: Callable[[], Challenge],
-    publish: Publisher,
-    settings: Settings,
-) -> ModelVersion:
-    """Finish one run and return the model it leaves in production. Predictions wait for no fit."""
-    spark = workspace.spark
-
-    def score() -> tuple[int, float | None]:
-        predictions = predict(batch, champion.model, settings)
-        of_run = predictions.withColumn("run_id", F.lit(run.run_id).cast("bigint"))
-        _, n_batch, aucs = concurrently(
-            spark,
-            lambda: publish(run, of_run),
-            predictions.count,
-            lambda: assess_predictions(workspace, of_run),
-        )
-        return n_batch, aucs.get(run.run_id)
-
-    def enrich() -> int:
-        workspace.enrich(batch, run)
-        return workspace.enriched.read().count()
-
-    def contest() -> tuple[Verdict, ModelVersion]:
-        challenge = await_challenge()
-        models = champion.model, challenge.challenger
-        verdict = hold_contest(workspace, run, challenge.validation, *models, settings)
-        return verdict, ModelVersion(challenge.challenger, run.run_date) if verdict.promoted else champion
-
-    (n_batch, auc_batch), n_train, (verdict, kept) = concurrently(spark, score, enrich, contest)
-    workspace.run_log.record({run: {run_log.BATCH_AUC: auc_batch, **verdict.log_values(settings.alpha)}})
-    summary = (run.run_id, run.run_date, n_batch, n_train, champion.since, auc_batch, *verdict)
-    _history(workspace).append(local_frame(spark, [summary], _HISTORY_SCHEMA), run.tag)
-    return kept
+def latest_verdict(workspace: Workspace, up_to: date = date.max) -> Verdict | None:
+    """The verdict of the last finished run up to the given day, if there is one."""
+    runs = run_history(workspace).where(F.col("run_date") <= up_to)
+    latest = runs.orderBy(F.desc("run_date"), F.desc("run_id")).select(*Verdict._fields).first()
+    return Verdict(*latest) if latest else None
 
 
 def run_day(workspace: Workspace, run: Run, settings: Settings = DEFAULTS) -> Verdict:
     """Draw the day's batch and take it through the cycle. A finished day is only reported."""
     if run.run_date not in finished_days(workspace):
+        dates = dict.fromkeys(["batch_date", "run_date"], F.lit(run.run_date))
         batch = draw_batch(workspace, settings, run.run_date)
-        run_cycles(workspace, {run: batch.withColumn("batch_date", F.lit(run.run_date))}, settings)
-    of_day = run_history(workspace).where(F.col("run_date") == run.run_date)
-    return Verdict(*of_day.orderBy(F.desc("run_id")).select(*Verdict._fields).first())
+        run_cycles(workspace, [run], batch.withColumns(dates), settings)
+    return latest_verdict(workspace, run.run_date)
 
 
 def catch_up(
@@ -133,17 +77,103 @@ def catch_up(
     last_day: date = date.max,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run every unfinished batch date in the range, oldest first, and return the run history.
-
-    Each day selects its rows by `batch_date`, so partition the batches by that column.
-    """
-    batches = workspace.read_batches(["batch_date", *settings.features, "loss"], many_passes=True)
+    """Run every unfinished batch date in the range, oldest first, and return the run history."""
+    batches = workspace.read_batches(["batch_date", *settings.features, "loss"])
     calendar, finished = workspace.calendar(), finished_days(workspace)
-    days = sorted(day for (day,) in batches.select("batch_date").distinct().collect())
-    pending = {
-        calendar.run_on(day): batches.where(F.col("batch_date") == day)
-        for day in days
-        if first_day <= day <= last_day and day not in finished
-    }
-    run_cycles(workspace, pending, settings)
+    days = {day for (day,) in batches.select("batch_date").distinct().collect()} - finished
+    runs = [calendar.run_on(day) for day in sorted(days) if first_day <= day <= last_day]
+    run_cycles(workspace, runs, batches.withColumn("run_date", F.col("batch_date")), settings)
     return run_history(workspace)
+
+
+def run_cycles(
+    workspace: Workspace,
+    runs: Sequence[Run],
+    loans: DataFrame,
+    settings: Settings = DEFAULTS,
+    publish: Publisher | None = None,
+) -> None:
+    """Take each unfinished run, in order, through the cycle with the `loans` of its `run_date`.
+
+    However many runs there are, the loans are read twice: whole for the training set, and the few
+    columns that the models need. A challenger depends on the data of earlier runs but not on who
+    won them, so the fits go on side by side while the contests follow one another.
+    """
+    spark, history = workspace.spark, _history(workspace)
+    runs = [run for run in runs if not history.tagged(run.tag)]
+    if not runs:
+        return
+    champion = workspace.champion(before=runs[0])
+    training = workspace.training_set(settings.features, before=runs[0])
+    features = settings.features_with(champion.model.features)
+    columns = ["id", "batch_date", "run_date", *features, "loss"]
+    require_columns(loans, columns, "the batch")
+    loans = loans.where(F.col("run_date").isin([run.run_date for run in runs]))
+
+    with background(spark) as start:
+        enrichment = start(workspace.prepare_enrichment, loans, ["run_date"])
+        batches = materialize_columns(loans.select(columns), ["run_date"])
+        challenge = partial(_challenge, workspace, training, batches, features, settings)
+        challenges = {run: start(challenge, run) for run in runs}
+        sizes, n_train = dict(batches.groupBy("run_date").count().collect()), training.count()
+        for run in runs:
+            batch = batches.where(F.col("run_date") == run.run_date)
+            auc_batch, (verdict, kept) = concurrently(
+                spark,
+                partial(_score, workspace, run, batch, champion.model, settings, publish),
+                partial(_contest, workspace, run, champion, challenges[run], settings),
+            )
+            joining = enrichment.result().partition("run_date", run.run_date)
+            workspace.enriched.commit(joining, run.tag)
+            logged = {run_log.BATCH_AUC: auc_batch, **verdict.log_values(settings.alpha)}
+            workspace.run_log.record({run: logged})
+            n_batch = sizes.get(run.run_date, 0)
+            n_train += n_batch
+            summary = (run.run_id, run.run_date, n_batch, n_train, champion.since, auc_batch)
+            history.append(local_frame(spark, [summary + verdict], _HISTORY_SCHEMA), run.tag)
+            champion = kept
+
+
+def _score(
+    workspace: Workspace,
+    run: Run,
+    batch: DataFrame,
+    model: TreeEnsemble,
+    settings: Settings,
+    publish: Publisher | None,
+) -> float | None:
+    """Publish the batch's predictions, which wait for no fit, and return their AUC."""
+    predictions = predict(batch, model, settings).withColumn("run_id", run.id_column)
+    publish = publish or (lambda _, rows: publish_predictions(workspace, rows, settings))
+    _, aucs = concurrently(
+        workspace.spark,
+        partial(publish, run, predictions),
+        partial(assess_predictions, workspace, predictions),
+    )
+    return aucs.get(run.run_id)
+
+
+def _challenge(
+    workspace: Workspace,
+    training: DataFrame,
+    batches: DataFrame,
+    features: Sequence[str],
+    settings: Settings,
+    run: Run,
+) -> tuple[DataFrame, TreeEnsemble | None]:
+    """The run's validation rows and its challenger; none is fitted that could not be judged."""
+    split = split_batch(batches.where(F.col("run_date") == run.run_date), features, settings)
+    validation = validation_rows(split)
+    if min(class_sizes(validation)) < settings.least_validation_per_class:
+        return validation, None
+    known = [training, batches.where(F.col("run_date") < run.run_date)]
+    return validation, fit_challenger(workspace, run, known, split, settings)
+
+
+def _contest(
+    workspace: Workspace, run: Run, champion: ModelVersion, challenge: Future, settings: Settings
+) -> tuple[Verdict, ModelVersion]:
+    """Wait for the challenger, and return the verdict and the model that stays in production."""
+    validation, challenger = challenge.result()
+    verdict = hold_contest(workspace, run, validation, champion.model, challenger, settings)
+    return verdict, ModelVersion(challenger, run.run_date) if verdict.promoted else champion

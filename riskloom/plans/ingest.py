@@ -2,10 +2,16 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.deliveries import accepted_loans, file_tally, judge_lines, rejected_lines
+from riskloom.operators.deliveries import (
+    accepted_loans,
+    file_tally,
+    infer_schema,
+    judge_lines,
+    rejected_lines,
+)
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import concurrently
 from riskloom.sources.inputs import read_deliveries
@@ -23,6 +29,7 @@ class LoadedFiles:
     """
 
     def __init__(self, workspace: Workspace) -> None:
+        self._types = workspace.loan_types
         self._loans = workspace.table(_FOLDER, "loans")
         self._quarantine = workspace.table(_FOLDER, "quarantine")
         self._files = KeyedTable(
@@ -32,11 +39,12 @@ class LoadedFiles:
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as lines, in place of any earlier load of the same names."""
         load_id = F.lit(uuid.uuid4().hex[:16])
-        judged = judge_lines(lines)
+        judged = judge_lines(lines, types=self._types)
+        accepted, rejected = accepted_loans(judged, self._types), rejected_lines(judged)
         concurrently(
             lines.sparkSession,
-            lambda: self._loans.append(accepted_loans(judged).withColumn("load_id", load_id)),
-            lambda: self._quarantine.append(rejected_lines(judged).withColumn("load_id", load_id)),
+            lambda: self._loans.append(accepted.withColumn("load_id", load_id)),
+            lambda: self._quarantine.append(rejected.withColumn("load_id", load_id)),
         )
         pointer = {"current_load": load_id, "load_no": F.lit(self._files.stored.next_number())}
         self._files.merge(lines.select("file_name").distinct().withColumns(pointer))
@@ -64,3 +72,12 @@ def load_files(workspace: Workspace, source: str) -> LoadedFiles:
     loaded = LoadedFiles(workspace)
     loaded.load(read_deliveries(workspace.spark, source))
     return loaded
+
+
+def infer_types(spark: SparkSession, source: str) -> dict[str, str]:
+    """The types that fit every column of the given deliveries, to declare as `loan_types`.
+
+    Integers beyond 64 bits are declared as doubles, which is how a model reads them.
+    """
+    inferred = infer_schema(read_deliveries(spark, source)).select("column_name", "inferred_type")
+    return dict(sorted(inferred.replace("decimal", "double", "inferred_type").collect()))

@@ -15,13 +15,16 @@ from riskloom.runtime import concurrently, materialize
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.workspace import Workspace
 
+COLUMN_KINDS = "column_kinds"
+
 
 def evaluate(examples: DataFrame, model: TreeEnsemble) -> tuple[float | None, DataFrame]:
     """The model's AUC on labelled rows, and their `id`, `label`, `probability`, `prediction`."""
     predictions = materialize(
         with_predictions(examples, model).select("id", "label", "probability", "prediction")
     )
-    return exact_auc(predictions.withColumnRenamed("probability", "score")).first()["auc"], predictions
+    quality = exact_auc(predictions.withColumnRenamed("probability", "score"))
+    return quality.first()["auc"], predictions
 
 
 def baseline(workspace: Workspace, settings: Settings = DEFAULTS) -> tuple[float | None, DataFrame]:
@@ -36,10 +39,11 @@ def baseline(workspace: Workspace, settings: Settings = DEFAULTS) -> tuple[float
     (auc, predictions), _ = concurrently(
         workspace.spark,
         lambda: evaluate(testing, fit(training, settings.features, settings).model),
-        lambda: workspace.store_report("column_kinds", column_kinds(loans)),
+        lambda: workspace.store_report(COLUMN_KINDS, column_kinds(loans)),
     )
     tested = predictions.withColumn("subset", F.lit("test"))
-    return auc, training.select("id", "label", "subset").unionByName(tested, allowMissingColumns=True)
+    fitted_on = training.select("id", "label", "subset")
+    return auc, fitted_on.unionByName(tested, allowMissingColumns=True)
 
 
 def fit_and_save(workspace: Workspace, name: str, settings: Settings = DEFAULTS) -> TreeEnsemble:

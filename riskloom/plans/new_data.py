@@ -23,4 +23,4 @@ def draw_batch(
     files.require_apart(workspace.spark, workspace.holdout_source, folder)
     batch = bernoulli_sample(holdout, settings.batch_fraction, settings.seed, str(run_date or ""))
     write_csv(batch, folder, mode="overwrite")
-    return read_written_csv(workspace.spark, folder, batch.schema)
+    return read_written_csv(workspace.spark, folder)

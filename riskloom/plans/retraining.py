@@ -1,7 +1,6 @@
 """The retraining job: fit a challenger on old and new loans and let it contest the champion."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,74 +9,67 @@ from riskloom.models.boosting import fit
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import default_probability
 from riskloom.operators.joins import union_all
-from riskloom.operators.retraining import examples_of, retraining_set, split_new_loans
+from riskloom.operators.retraining import (
+    examples_of,
+    retraining_set,
+    split_new_loans,
+    validation_rows,
+)
 from riskloom.plans.contest import Verdict, hold_contest
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import background, materialize
 from riskloom.schema import require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.schedule import Run
 from riskloom.sources.workspace import Workspace
 
 
-class Challenge(NamedTuple):
-    """A challenger, and the new labelled rows with the `subset` that each fell in."""
-
-    challenger: TreeEnsemble
-    new_examples: DataFrame
-
-    @property
-    def validation(self) -> DataFrame:
-        """The new rows that the challenger was not fitted on."""
-        return self.new_examples.where(F.col("subset") == "validation")
+def split_batch(batch: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
+    """The batch's labelled rows, zero-filled, each in the `subset` `train` or `validation`."""
+    require_columns(batch, ["id", *features, "loss"], "the batch")
+    examples = examples_of(batch, features, ["batch_date"] if "batch_date" in batch.columns else [])
+    return materialize(split_new_loans(examples, settings.test_share, settings.seed))
 
 
-def prepare_challenge(
+def fit_challenger(
     workspace: Workspace,
     run: Run,
-    old_loans: Sequence[DataFrame],
-    batch: DataFrame,
-    champion: TreeEnsemble,
+    known_loans: Sequence[DataFrame],
+    split: DataFrame,
     settings: Settings,
-) -> Challenge:
-    """Split the batch, and fit on all `old_loans` and the batch's training rows.
+) -> TreeEnsemble:
+    """Fit on all `known_loans` and the training rows of a split batch.
 
     A run that stopped after promoting its challenger gets that very model back.
     """
-    features = list(dict.fromkeys([*settings.features, *champion.features]))
-    require_columns(batch, ["id", *features, "loss"], "the batch")
-    dates = [name for name in batch.columns if name == "batch_date"]
-    new = materialize(
-        split_new_loans(examples_of(batch, features, dates), settings.test_share, settings.seed)
-    )
-    challenger = workspace.promoted.saved_by(run)
-    if challenger is None:
-        old = union_all(examples_of(loans, settings.features) for loans in old_loans)
-        training = retraining_set(old, new).where(F.col("subset") == "train")
-        challenger = fit(training, settings.features, settings).model
-    return Challenge(challenger, new)
+    if promoted := workspace.promoted.saved_by(run):
+        return promoted
+    known = union_all(examples_of(loans, settings.features) for loans in known_loans)
+    training = retraining_set(known, split).where(F.col("subset") == "train")
+    return fit(training, settings.features, settings).model
 
 
-def retrain(workspace: Workspace, run: Run, settings: Settings = DEFAULTS) -> tuple[Verdict, DataFrame]:
-    """Retrain with all new loans at once, promote on a win, log, and enrich the training set.
+def retrain(
+    workspace: Workspace, run: Run, settings: Settings = DEFAULTS
+) -> tuple[Verdict, DataFrame]:
+    """Retrain with all new loans at once, promote on a win, enrich the training set, and log.
 
     Returns the verdict, and the new labelled rows with `old_probability` and `new_probability`.
     """
-    batch = workspace.read_batches([*settings.features, "loss"], many_passes=True)
+    champion = workspace.champion(before=run).model
+    features = settings.features_with(champion.features)
+    batch = workspace.read_batches([*features, "loss"])
     training = workspace.training_set(settings.features, before=run)
-    champion = workspace.champion(run).model
-
-    def challenge_champion() -> tuple[Verdict, Challenge]:
-        challenge = prepare_challenge(workspace, run, [training], batch, champion, settings)
-        models = champion, challenge.challenger
-        return hold_contest(workspace, run, challenge.validation, *models, settings), challenge
-
-    _, (verdict, (challenger, new)) = concurrently(
-        workspace.spark, lambda: workspace.enrich(batch, run), challenge_champion
-    )
+    with background(workspace.spark) as start:
+        enrichment = start(workspace.prepare_enrichment, batch)
+        split = split_batch(batch, features, settings)
+        challenger = fit_challenger(workspace, run, [training], split, settings)
+        validation = validation_rows(split)
+        verdict = hold_contest(workspace, run, validation, champion, challenger, settings)
+        workspace.enriched.commit(enrichment.result(), run.tag)
     workspace.run_log.record({run: verdict.log_values(settings.alpha)})
-    return verdict, new.withColumns(
+    return verdict, split.withColumns(
         {
-            "old_probability": default_probability(new, champion),
-            "new_probability": default_probability(new, challenger),
+            "old_probability": default_probability(split, champion),
+            "new_probability": default_probability(split, challenger),
         }
     )

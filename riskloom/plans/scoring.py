@@ -1,5 +1,7 @@
 """The scoring job: predictions for the business, and a record of how good they were."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ BATCH_ROC = "batch_roc"
 
 def predict(batch: DataFrame, model: TreeEnsemble, settings: Settings) -> DataFrame:
     """Score dated loans once: `id`, `batch_date`, `label`, filled features and the predictions."""
-    features = list(dict.fromkeys([*settings.features, *model.features]))
+    features = settings.features_with(model.features)
     require_columns(batch, ["id", "batch_date", *features], "the batch")
     label = default_label() if "loss" in batch.columns else F.lit(None).cast("int")
     inputs = batch.select("id", "batch_date", label.alias("label"), *model_inputs(batch, features))
@@ -47,27 +49,34 @@ def assess_predictions(workspace: Workspace, predictions: DataFrame) -> dict[int
 
 
 def score_batches(
-    workspace: Workspace, settings: Settings = DEFAULTS, model_name: str | None = None
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
+    model_name: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Score the new loans, publish the predictions, and log each date's AUC and ROC curve.
 
     The model is the named one, or else the one in production. Loans that carry no `batch_date`
-    belong to the latest run. Scoring a date again, after late rows for instance, replaces its
-    predictions and its curve and revises its AUC. Returns the predictions.
+    belong to `run_date`, by default that of the latest run. Scoring a date again, after late rows
+    for instance, replaces its predictions and its curve and revises its AUC. Returns the
+    predictions.
     """
     spark = workspace.spark
     model = workspace.saved_model(model_name) if model_name else workspace.champion().model
     batches, calendar = workspace.read_batches(), workspace.calendar()
     if "batch_date" not in batches.columns:
-        batches = batches.withColumn("batch_date", F.lit(calendar.latest().run_date))
+        batches = batches.withColumn("batch_date", F.lit(run_date or calendar.latest().run_date))
     predictions = predict(batches, model, settings)
 
     def log_quality() -> None:
-        runs = [calendar.run_on(day) for (day,) in predictions.select("batch_date").distinct().collect()]
-        run_ids = [(run.run_date, run.run_id) for run in runs]
-        by_run = predictions.join(local_frame(spark, run_ids, "batch_date date, run_id bigint"), "batch_date")
-        aucs = assess_predictions(workspace, by_run)
-        workspace.run_log.record({run: {run_log.BATCH_AUC: aucs[run.run_id]} for run in runs}, revise=True)
+        days = predictions.select("batch_date").distinct().collect()
+        runs = [calendar.run_on(day) for (day,) in days]
+        run_ids = local_frame(
+            spark, [(run.run_date, run.run_id) for run in runs], "batch_date date, run_id bigint"
+        )
+        aucs = assess_predictions(workspace, predictions.join(F.broadcast(run_ids), "batch_date"))
+        logged = {run: {run_log.BATCH_AUC: aucs[run.run_id]} for run in runs}
+        workspace.run_log.record(logged, revise=True)
 
     concurrently(spark, lambda: publish_predictions(workspace, predictions, settings), log_quality)
     return predictions

@@ -18,11 +18,13 @@ from riskloom.sources.csv_files import read_written_csv, write_csv
 from riskloom.sources.training_table import TrainingTable
 from riskloom.sources.workspace import HOLDOUT, TRAIN, Workspace
 
+SUBSET_RATES = "subset_default_rates"
+
 _SUBSET_FOLDERS = {"train": TRAIN, "test": HOLDOUT}
 
 
 def store_filled(workspace: Workspace) -> DataFrame:
-    """Store the training set with its numeric features zero-filled, and `n_filled` for each loan."""
+    """Store the training set with numeric features zero-filled, and each loan's `n_filled`."""
     train = workspace.read_train()
     counted = train.withColumn("n_filled", missing_count(train))
     filled = workspace.table("train_filled")
@@ -38,7 +40,7 @@ def export_subset(workspace: Workspace, split: DataFrame, subset: str) -> DataFr
     rows = split.where(F.col("subset") == subset)
     cleaned = fill_missing(rows.selectExpr("id", *map(quoted, features), "label AS loss"), features)
     write_csv(cleaned, folder, mode="overwrite")
-    return read_written_csv(workspace.spark, folder, cleaned.schema)
+    return read_written_csv(workspace.spark, folder).withColumn("subset", F.lit(subset))
 
 
 def export_holdout(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,14 +54,14 @@ def export_holdout(workspace: Workspace, settings: Settings = DEFAULTS) -> DataF
         files.require_apart(spark, workspace.train_source, workspace.path(folder))
     loans = labelled(workspace.read_train(many_passes=True))
     split = stratified_split(loans, settings.test_share, settings.seed)
-    parts = concurrently(spark, *(partial(export_subset, workspace, split, name) for name in _SUBSET_FOLDERS))
-    written = union_all(part.withColumn("subset", F.lit(name)) for name, part in zip(_SUBSET_FOLDERS, parts))
+    exports = [partial(export_subset, workspace, split, subset) for subset in _SUBSET_FOLDERS]
+    written = union_all(concurrently(spark, *exports))
     outcomes = materialize(written.select("id", "subset", "loss"))
     sides = outcomes.groupBy("id").agg((F.min("subset") != F.max("subset")).alias("in_both"))
     n_shared, _ = concurrently(
         spark,
         sides.where("in_both").count,
-        lambda: workspace.store_report("subset_default_rates", default_rates(outcomes, ["subset"])),
+        lambda: workspace.store_report(SUBSET_RATES, default_rates(outcomes, ["subset"])),
     )
     if n_shared:
         raise DataError(f"{n_shared} loans are in both the train and the test folder")
@@ -67,7 +69,7 @@ def export_holdout(workspace: Workspace, settings: Settings = DEFAULTS) -> DataF
 
 
 def store_enriched(workspace: Workspace) -> DataFrame:
-    """Replace the enriched set with the original training set plus all new rows, as CSV, unfilled."""
+    """Make the enriched set the original training set plus all new rows, as CSV, unfilled."""
     train = workspace.read_train()
     new = conform(workspace.read_batches(), train, "the batch")
     workspace.enriched.replace(train.union(new), as_csv=True)

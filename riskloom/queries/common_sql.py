@@ -31,7 +31,7 @@ def decimal_number(text: str) -> str:
     """The value of `text` if it is exactly a decimal number, else null."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def filled(value: str) -> str:
@@ -46,8 +46,8 @@ def value_list(columns: list[str], as_type: str) -> str:
 
 def cells(table: str, columns: list[str], as_type: str, keep: str = "id, loss") -> str:
     """A table as one row per cell: `keep`, `column_name` and `value`."""
-    values = value_list(columns, as_type)
-    return f"(SELECT {keep}, unnest({columns}) AS column_name, unnest({values}) AS value FROM {table})"
+    cell = f"unnest({columns}) AS column_name, unnest({value_list(columns, as_type)}) AS value"
+    return f"(SELECT {keep}, {cell} FROM {table})"
 
 
 def rank_auc(scored: str, groups: str) -> str:

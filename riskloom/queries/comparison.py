@@ -21,7 +21,8 @@ def _replicates(counts: DataFrame) -> DataFrame:
 
 
 def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bootstrap.compare_models(_replicates(_counts(spark, data_dir)), ["run_id"], DEFAULTS.alpha)
+    aucs = _replicates(_counts(spark, data_dir))
+    return bootstrap.compare_models(aucs, ["run_id"], DEFAULTS.alpha)
 
 
 def bootstrap_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from riskloom.queries.tables import SHOWN, fresh_workspace, table, table_path
 
 def load_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into a typed table and a quarantine, and show the accepted lines."""
-    loans = load_files(fresh_workspace(spark, data_dir), table_path(data_dir, "batch_lines")).loans()
+    workspace = fresh_workspace(spark, data_dir)
+    loans = load_files(workspace, table_path(data_dir, "batch_lines")).loans()
     return loans.select("file_name", "line_no", "id", *SHOWN, null_count(loans).alias("n_null"))
 
 

@@ -1,17 +1,20 @@
 """Fitting, cross-validating and choosing features."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.scoring import with_predictions
-from riskloom.models.validation import Folds, cv_curves, cv_scores, forward_selection, make_folds
-from riskloom.operators.joins import union_all
+from riskloom.models.validation import (
+    Folds,
+    compare_feature_sets,
+    cv_curves,
+    forward_selection,
+    make_folds,
+)
 from riskloom.operators.preparation import labelled, with_label
 from riskloom.plans import modelling, study
 from riskloom.queries.tables import SHOWN, fresh_workspace, table
-from riskloom.runtime import concurrently, local_frame
+from riskloom.runtime import local_frame
 from riskloom.schema import PRODUCTION_FEATURES, feature_columns
 from riskloom.settings import DEFAULTS
 
@@ -48,7 +51,8 @@ def feature_importance_top30(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production features' AUC on each of three folds after each iteration."""
-    return cv_curves(_production_folds(spark, data_dir), PRODUCTION_FEATURES, DEFAULTS).drop("n_features")
+    curves = cv_curves(_production_folds(spark, data_dir), PRODUCTION_FEATURES, DEFAULTS)
+    return curves.drop("n_features")
 
 
 def cv_auc_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +60,7 @@ def cv_auc_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = table(spark, data_dir, "loan_train")
     folds = make_folds(labelled(loans), DEFAULTS)
     feature_sets = {"all": feature_columns(loans), "production": PRODUCTION_FEATURES}
-    scores = concurrently(
-        spark, *(partial(cv_scores, folds, features, DEFAULTS) for features in feature_sets.values())
-    )
-    return union_all(
-        score.select(F.lit(name).alias("feature_set"), "*") for name, score in zip(feature_sets, scores)
-    )
+    return compare_feature_sets(folds, feature_sets, DEFAULTS)
 
 
 def forward_selection_curve(spark: SparkSession, data_dir: str) -> DataFrame:

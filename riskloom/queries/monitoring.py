@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import drift, leakage, monitoring
 from riskloom.operators.preparation import with_label
 from riskloom.operators.roc import exact_auc
-from riskloom.queries.tables import table
+from riskloom.queries.tables import LOAN_TABLES, table
 from riskloom.schema import NUMERIC_TYPES, PRODUCTION_FEATURES, RUN_AND_MODEL, feature_columns
 from riskloom.settings import DEFAULTS
 
@@ -37,8 +37,7 @@ def batch_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out and new loans are in the training set or were drawn before."""
-    names = ("loan_train", "loan_holdout", "loan_batches")
-    return leakage.leak_report(*(table(spark, data_dir, name) for name in names))
+    return leakage.leak_report(*(table(spark, data_dir, name) for name in LOAN_TABLES))
 
 
 def auc_first_seen_vs_repeated(spark: SparkSession, data_dir: str) -> DataFrame:

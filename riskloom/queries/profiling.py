@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import profiling
-from riskloom.operators.joins import union_all
+from riskloom.operators.joins import union_named
 from riskloom.plans.study import SHORTLIST
-from riskloom.queries.tables import SHOWN, table
+from riskloom.queries.tables import LOAN_TABLES, SHOWN, table
 from riskloom.schema import NUMERIC_TYPES, PRODUCTION_FEATURES, feature_columns
 
 PREVIEW_ROWS = 5
@@ -14,15 +14,14 @@ PREVIEW_ROWS = 5
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, loans and column types of the three loan tables."""
-    return union_all(
-        profiling.table_shape(table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("loan_train", "loan_holdout", "loan_batches")
-    )
+    shapes = {name: profiling.table_shape(table(spark, data_dir, name)) for name in LOAN_TABLES}
+    return union_named(shapes, "table_name")
 
 
 def first_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview: the training loans with the smallest ids."""
-    return table(spark, data_dir, "loan_train").select("id", *SHOWN).orderBy("id").limit(PREVIEW_ROWS)
+    loans = table(spark, data_dir, "loan_train").select("id", *SHOWN)
+    return loans.orderBy("id").limit(PREVIEW_ROWS)
 
 
 def column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +49,13 @@ def target_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate of the training set, the hold-out and each daily batch."""
     no_date = F.lit(None).cast("date").alias("batch_date")
-    train, holdout, batches = (
-        table(spark, data_dir, name) for name in ("loan_train", "loan_holdout", "loan_batches")
-    )
+    train, holdout, batches = (table(spark, data_dir, name) for name in LOAN_TABLES)
     rates = {
         "train": profiling.default_rates(train).select(no_date, "*"),
         "holdout": profiling.default_rates(holdout).select(no_date, "*"),
         "batch": profiling.default_rates(batches, ["batch_date"]),
     }
-    return union_all(rows.select(F.lit(name).alias("data_set"), "*") for name, rows in rates.items())
+    return union_named(rates, "data_set")
 
 
 def discrete_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +75,5 @@ def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_feature_auc_top30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirty numeric features with the strongest AUC of their own: a shortlist without a fit."""
+    """The thirty numeric features with the strongest AUC of their own; this needs no fit."""
     return profiling.strongest_features(table(spark, data_dir, "loan_train"), SHORTLIST)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import sampling
 from riskloom.operators.bootstrap import resample_copies
-from riskloom.operators.joins import union_all
+from riskloom.operators.joins import union_named
 from riskloom.operators.preparation import labelled
 from riskloom.plans.study import THINNING_STEP
 from riskloom.queries.tables import SHOWN, table
@@ -30,12 +30,8 @@ def systematic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random sample of the training loans for each of the exact `SAMPLE_SIZES`."""
     loans = table(spark, data_dir, "loan_train").select("id", "loss")
-    return union_all(
-        sampling.fixed_size_sample(loans, size, DEFAULTS.seed).select(
-            F.lit(size).alias("sample_size"), "id", "loss"
-        )
-        for size in SAMPLE_SIZES
-    )
+    samples = {n: sampling.fixed_size_sample(loans, n, DEFAULTS.seed) for n in SAMPLE_SIZES}
+    return union_named(samples, "sample_size")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,5 +58,6 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cycle that the arriving loans set off, with its verdict."""
     workspace = fresh_workspace(spark, data_dir, scheduled=True)
-    training.retrain_on_arrival(workspace, stream(spark, data_dir, "loan_batches")).awaitTermination()
+    loans = stream(spark, data_dir, "loan_batches")
+    training.retrain_on_arrival(workspace, loans).awaitTermination()
     return run_history(workspace).withColumnRenamed("n_rows", "n_validation")

@@ -7,6 +7,8 @@ from riskloom.schema import PRODUCTION_FEATURES
 from riskloom.sources.inputs import read_input, read_stream
 from riskloom.sources.workspace import Workspace
 
+LOAN_TABLES = ("loan_train", "loan_holdout", "loan_batches")
+
 # What reports show of a loan's 802 columns, after its id.
 SHOWN = (*PRODUCTION_FEATURES, "loss")
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -21,6 +21,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One daily cycle generates more classes than Spark keeps by default, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording each expression's call site takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep one state row per loan, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,10 +32,10 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "riskloom", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "riskloom", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master is left to `spark-submit` unless `conf` names one."""
     options = {**SESSION_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """`materialize` as Parquet, for rows of which each later step needs only a part."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "columns")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffled step is meant to have."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,20 +87,24 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 @contextmanager
-def in_background(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> Iterator[Iterator]:
-    """Start independent steps side by side and give their results in order as they finish.
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives `start(step, *arguments)`, which runs steps side by side in the order of starting.
 
-    Leaving the block cancels the steps that have not started and waits for the others.
+    Leaving the block cancels the steps that have not begun and waits for the others.
     """
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+
+    def start(step: Callable[..., Any], *arguments: Any) -> Future:
+        return pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        yield (future.result() for future in futures)
+        yield start
     finally:
         pool.shutdown(cancel_futures=True)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side, so that one's small stages leave no cores idle."""
-    with in_background(spark, steps) as results:
-        return list(results)
+    with background(spark) as start:
+        started = [start(step) for step in steps]
+        return [step.result() for step in started]

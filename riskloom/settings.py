@@ -1,7 +1,9 @@
 """The numbers that steer the jobs, in one place."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from riskloom.errors import JobError
 from riskloom.schema import PRODUCTION_FEATURES
 
 
@@ -24,6 +26,8 @@ class Settings:
     `boosting` grows the models that are kept or judged. `ranking` grows the one that only ranks
     features: deeper, and offered a part of them at each split, so that runners-up get a chance.
     `screening` grows the ninety that only compare feature lists in the study.
+    A daily cycle fits no challenger for a batch that leaves fewer than
+    `least_validation_per_class` defaults or repaid loans to judge it on.
     `publish_ids` adds each loan's id and probability to the published predictions.
     """
 
@@ -35,10 +39,24 @@ class Settings:
     patience: int = 200
     replicates: int = 100
     alpha: float = 0.05
+    least_validation_per_class: int = 1
     publish_ids: bool = False
     boosting: Boosting = Boosting()
     ranking: Boosting = Boosting(iterations=20, depth=3, step_size=0.3, features_per_split=0.3)
     screening: Boosting = Boosting(iterations=12, step_size=0.5)
 
+    def __post_init__(self) -> None:
+        for name in ("batch_fraction", "test_share", "alpha"):
+            if not 0 <= getattr(self, name) <= 1:
+                raise JobError(f"{name} must lie between 0 and 1, not {getattr(self, name)}")
+        if min(self.folds, self.replicates) < 2:
+            raise JobError("there must be at least two folds and two replicates")
+        if not self.features or len(set(self.features)) < len(self.features):
+            raise JobError("the feature list must not be empty or name a feature twice")
+
+    def features_with(self, others: Iterable[str]) -> list[str]:
+        """The features to fit on, then any others, such as those an older model still reads."""
+        return list(dict.fromkeys([*self.features, *others]))
+
 
 DEFAULTS = Settings()

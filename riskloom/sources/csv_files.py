@@ -1,9 +1,10 @@
 """Loans as CSV with a header, the format at the edges of the system."""
 
 import csv
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +20,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
 }
 
-# Marks a folder in which some value spans lines. Only such folders are read in the mode that
-# cannot split a file between tasks.
-_MULTILINE_MARKER = "_MULTILINE"
+# Beside the files that this package writes: their schema, and whether some value spans lines.
+# Only then are they read in the mode that cannot split a file between tasks.
+_LAYOUT_FILE = "_layout.json"
 
 # With a null marker that never occurs, Spark tells null (nothing) from empty text ("").
 _UNUSED_NULL_MARKER = chr(0xFFFE)
@@ -37,8 +38,8 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
     _, single_lines = concurrently(
         spark, lambda: writer.csv(folder), rows.where(texts.rlike("[\r\n]")).isEmpty
     )
-    if not single_lines:
-        files.write_text(spark, f"{folder}/{_MULTILINE_MARKER}")
+    layout = {"schema": rows.schema.jsonValue(), "multiline": not single_lines}
+    files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
 
 
 def replace_csv_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -47,33 +48,41 @@ def replace_csv_partitions(rows: DataFrame, folder: str, partition_by: Sequence[
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | str, null_marker: str) -> DataFrame:
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, nullValue=null_marker, mode="FAILFAST", enforceSchema=False
-    )
-    if files.exists(spark, f"{path}/{_MULTILINE_MARKER}"):
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path)
+def _strict_reader(spark: SparkSession, null_marker: str) -> DataFrameReader:
+    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**options, nullValue=null_marker)
 
 
-def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back what `write_csv` wrote, with every text exactly as it was."""
-    return _read(spark, folder, schema, _UNUSED_NULL_MARKER)
+def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back what `write_csv` wrote, with its types and with every text exactly as it was."""
+    layout = json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
+    reader = _strict_reader(spark, _UNUSED_NULL_MARKER)
+    if layout["multiline"]:
+        reader = reader.options(multiLine=True, lineSep="\n")
+    return reader.csv(folder, StructType.fromJson(layout["schema"]))
 
 
-def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_loan_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = LOAN_TYPES
+) -> DataFrame:
     """Read a CSV file or folder of loans, with NA or nothing for a missing value.
 
-    Types follow from the column names, so no pass is spent on guessing them and one odd value
-    cannot change them. Unknown columns are text. A file with another header than the rest, or a
-    value that does not fit, stops the job; `plans.ingest` sorts such deliveries out.
+    Columns get their `types` by name, so no pass is spent on guessing and one odd value cannot
+    change them; unknown columns are text. With None for `types`, Spark does guess. A file with
+    another header than the rest, or a value that does not fit, stops the job; `plans.ingest`
+    sorts such deliveries out.
     """
+    if files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
+        return read_written_csv(spark, path)
     sample = files.first_data_file(spark, path)
     if sample is None:
         raise MissingInputError(f"there is no CSV file at {path}")
+    reader = _strict_reader(spark, "NA")
+    if types is None:
+        return reader.csv(path, inferSchema=True)
     names = next(csv.reader([spark.read.text(sample).first()["value"]]))
-    known = {**LOAN_TYPES, **DELIVERY_TYPES}
-    return _read(spark, path, ddl({name: known.get(name, "string") for name in names}), "NA")
+    known = {**DELIVERY_TYPES, **types}
+    return reader.csv(path, ddl({name: known.get(name, "string") for name in names}))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

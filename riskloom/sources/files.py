@@ -1,8 +1,10 @@
 """Small file operations on whatever file system Spark is configured for. Nothing here deletes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from riskloom.errors import JobError
+from riskloom.errors import JobError, MissingInputError
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -22,10 +24,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, sorted; none if there is no such folder."""
+    system, location = _resolve(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
@@ -51,6 +61,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)
+    if not system.isFile(location):
+        raise MissingInputError(f"there is no file named {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -58,17 +70,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file; it must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all. It must not exist yet."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
+    folder, _, name = path.rpartition("/")
+    _, draft = _resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise JobError(f"cannot create {path}; is another job writing there?")
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Stop if replacing the folder `output` would destroy the `source` that it is made from."""
     if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
-        raise JobError(f"cannot replace {output} while reading {source}; choose another base folder")
+        raise JobError(f"cannot replace {output} while reading {source}; choose another base")

@@ -1,16 +1,16 @@
 """Opening an input by its path or name, whatever its format."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
 from riskloom.operators.deliveries import LINE_COLUMNS
-from riskloom.runtime import materialize, scratch_folder
-from riskloom.schema import require_columns
+from riskloom.runtime import materialize_columns
+from riskloom.schema import LOAN_TYPES, require_columns
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_lines, read_loan_csv
-from riskloom.sources.tables import VersionedTable
+from riskloom.sources.tables import VersionedTable, open_table
 
 
 def _format_of(spark: SparkSession, source: str) -> str:
@@ -21,42 +21,45 @@ def _format_of(spark: SparkSession, source: str) -> str:
     if source.rstrip("/").endswith(".parquet"):
         return "parquet"
     if VersionedTable(spark, source).commits():
-        return "versioned"
-    return "parquet" if (files.first_data_file(spark, source) or "").endswith(".parquet") else "csv"
+        return "stored"
+    some_file = files.first_data_file(spark, source) or ""
+    return "parquet" if some_file.endswith(".parquet") else "csv"
 
 
 def read_input(
-    spark: SparkSession, source: str, needed: Iterable[str] = (), many_passes: bool = False
+    spark: SparkSession,
+    source: str,
+    needed: Iterable[str] = (),
+    many_passes: bool = False,
+    csv_types: Mapping[str, str] | None = LOAN_TYPES,
 ) -> DataFrame:
-    """Open a catalog table, Parquet, a table stored by this package, or loans as CSV with header.
+    """Open a catalog table, Parquet, a table stored by this package, or CSV with header.
 
     Stops if one of the `needed` columns is absent. For a job that makes `many_passes`, CSV is
-    parsed once, into Parquet in the shared folder.
+    parsed once, into Parquet in the shared folder. `csv_types` are those of `read_loan_csv`.
     """
     readers = {
         "catalog": spark.table,
         "parquet": spark.read.parquet,
-        "versioned": lambda folder: VersionedTable(spark, folder).read(),
-        "csv": lambda path: read_loan_csv(spark, path),
+        "stored": lambda folder: open_table(spark, folder).read(),
+        "csv": lambda path: read_loan_csv(spark, path, csv_types),
     }
     source_format = _format_of(spark, source)
     rows = readers[source_format](source)
     require_columns(rows, needed, source)
-    if many_passes and source_format == "csv":
-        staged = scratch_folder(spark, "parsed")
-        rows.write.parquet(staged)
-        return spark.read.schema(rows.schema).parquet(staged)
-    return rows
+    return materialize_columns(rows) if many_passes and source_format == "csv" else rows
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Delivered lines, from a table of lines or from a folder of raw CSV files."""
     if _format_of(spark, source) == "csv":
-        return materialize(read_lines(spark, source))
+        return materialize_columns(read_lines(spark, source))
     return read_input(spark, source, LINE_COLUMNS)
 
 
-def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """A Parquet file, or a folder in which Parquet files land, as a stream.
 
     The schema is taken from what is there, so at least one file must have landed.

@@ -56,7 +56,9 @@ class RunLog:
         )
         self.table.merge(stamped.hint("rebalance"))
 
-    def record(self, values: Mapping[Run, Mapping[str, float | None]], revise: bool = False) -> None:
+    def record(
+        self, values: Mapping[Run, Mapping[str, float | None]], revise: bool = False
+    ) -> None:
         """`append` for values that are at hand, by run and key."""
         rows = [(run.run_id, run.run_date, *item) for run in values for item in values[run].items()]
         self.append(local_frame(self.spark, rows, _ENTRY_SCHEMA), revise)

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import parsed_number
 from riskloom.operators.monitoring import run_borders
 from riskloom.sources import files
 
-SCHEDULE_COLUMNS = ("run_id", "run_date", "border_text")
+SCHEDULE_TYPES = {"run_id": "bigint", "run_date": "date", "border_text": "string"}
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,11 @@ class Run:
         """What the run's writes are tagged with."""
         return f"{self.run_date}_{self.run_id}"
 
+    @property
+    def id_column(self) -> Column:
+        """The run's id as a `run_id` column."""
+        return F.lit(self.run_id).cast("bigint").alias("run_id")
+
 
 def date_of_tag(tag: str) -> date:
     """The date of the run that a tag belongs to."""
@@ -41,7 +47,8 @@ class Calendar:
 
     def __init__(self, schedule: DataFrame | None, standing_border: float | None = None) -> None:
         rows = [] if schedule is None else run_borders(schedule).collect()
-        self._scheduled = {row.run_date: Run(*row) for row in sorted(rows, key=lambda row: row.run_id)}
+        rows.sort(key=lambda row: row.run_id)
+        self._scheduled = {row.run_date: Run(*row) for row in rows}
         self._standing_border = standing_border
 
     def run_on(self, day: date) -> Run:

@@ -1,12 +1,13 @@
 """Stored tables that stay readable when a job stops halfway through a write.
 
-Every write goes to a new numbered subfolder and counts once a marker file is in it. Nothing is
-renamed or deleted, so this is as safe on an object store as on HDFS, and a job may read a table
+Every write goes to a new subfolder, and counts once a small file in `_commits` names it. No data
+is moved or deleted, so this is as safe on an object store as on HDFS, and a job may read a table
 while replacing it. A table has one writer at a time.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
@@ -20,20 +21,31 @@ from riskloom.operators.joins import first_per_key, union_all
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_written_csv, write_csv
 
-_MARKER = "_COMMITTED"
-_SCHEMA_FILE = "_schema.json"
-_FOLDER_NAME = re.compile(r"[0-9]{8}-(?P<kind>full|more)(?:-(?P<tag>.+))?\.(?:parquet|csv)")
-_FOLDER_GLOB = "[0-9]" * 8 + "-*"
+_COMMITS = "_commits"
+_KEY_FILE = "_key.json"
+_COMMIT_NAME = re.compile(r"[0-9]{8}-(?P<kind>full|more)(?:-(?P<tag>.+))?\.json")
 
 
 class Commit(NamedTuple):
     """One finished write. A `full` one holds the whole table; the others add to it."""
 
-    path: str
+    name: str
     full: bool
     tag: str | None
 
 
+class Written(NamedTuple):
+    """Rows in a subfolder of a table, which belong to it only once committed."""
+
+    subfolder: str
+    schema: StructType
+
+    def partition(self, column: str, value: object) -> "Written":
+        """The rows with one value of the column that they were partitioned by, without it."""
+        others = StructType([field for field in self.schema if field.name != column])
+        return Written(f"{self.subfolder}/{column}={value}", others)
+
+
 class VersionedTable:
     """A table made of the latest full write and the appends since.
 
@@ -46,36 +58,38 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = files.matching(self.spark, f"{self.folder}/{_FOLDER_GLOB}/{_MARKER}")
-        paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return [
-            Commit(path, name["kind"] == "full", name["tag"])
-            for path in paths
-            if (name := _FOLDER_NAME.fullmatch(path.rpartition("/")[2]))
-        ]
-
-    def live(self, before: str | None = None) -> list[Commit]:
-        """The writes that make up the table, now or before the one with the given tag."""
-        commits = list(takewhile(lambda commit: not before or commit.tag != before, self.commits()))
-        start = max((at for at, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
-
-    def superseded(self) -> list[str]:
-        """The subfolders older than the latest full write, which a retention job may remove."""
-        live = self.live()
-        folders = files.matching(self.spark, f"{self.folder}/{_FOLDER_GLOB}")
-        return [path for path in folders if live and path < live[0].path]
+    def replace(self, rows: DataFrame, tag: str | None = None, as_csv: bool = False) -> None:
+        """Make `rows` the whole table."""
+        if not self.tagged(tag):
+            self.commit(self.write(rows, as_csv), tag, full=True)
 
-    def tagged(self, tag: str | None) -> Commit | None:
-        """The finished write with this tag, if there is one."""
-        return next((commit for commit in self.commits() if commit.tag == tag), None) if tag else None
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add `rows`, which have the table's columns."""
+        if not self.tagged(tag):
+            self.commit(self.write(rows), tag)
+
+    def write(
+        self, rows: DataFrame, as_csv: bool = False, partition_by: Sequence[str] = ()
+    ) -> Written:
+        """Write rows to be committed later, whole or partition by partition."""
+        extension = "csv" if as_csv else "parquet"
+        subfolder = f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}.{extension}"
+        if as_csv:
+            write_csv(rows, f"{self.folder}/{subfolder}")
+        else:
+            rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{subfolder}")
+        return Written(subfolder, rows.schema)
 
-    def next_number(self) -> int:
-        """The number of the next write. Unfinished writes use up theirs."""
-        folders = files.matching(self.spark, f"{self.folder}/{_FOLDER_GLOB}")
-        return int(folders[-1].rpartition("/")[2][:8]) + 1 if folders else 1
+    def commit(self, written: Written, tag: str | None = None, full: bool = False) -> None:
+        """Add written rows to the table, or if `full` make them the whole of it."""
+        if self.tagged(tag):
+            return
+        # Spark makes no folder for a partition without rows.
+        files.make_folder(self.spark, f"{self.folder}/{written.subfolder}")
+        kind = "full" if full else "more"
+        name = "-".join(filter(None, [f"{self.next_number():08d}", kind, tag]))
+        entry = {"subfolder": written.subfolder, "schema": written.schema.jsonValue()}
+        files.write_text(self.spark, f"{self.folder}/{_COMMITS}/{name}.json", json.dumps(entry))
 
     def read(self, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or `default` if nothing has been written."""
@@ -87,41 +101,55 @@ class VersionedTable:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some of the table's writes."""
-        stored = files.read_text(self.spark, f"{commits[0].path}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(stored))
-        paths = [commit.path for commit in commits]
-        parts = [read_written_csv(self.spark, path, schema) for path in paths if path.endswith(".csv")]
-        if columnar := [path for path in paths if path.endswith(".parquet")]:
-            parts.append(self.spark.read.schema(schema).parquet(*columnar))
+        entries = [self._entry(commit) for commit in commits]
+        paths = [f"{self.folder}/{entry['subfolder']}" for entry in entries]
+        parts = [read_written_csv(self.spark, path) for path in paths if path.endswith(".csv")]
+        if columnar := [path for path in paths if not path.endswith(".csv")]:
+            reader = self.spark.read.schema(StructType.fromJson(entries[0]["schema"]))
+            parts.append(reader.parquet(*columnar))
         return union_all(parts)
 
-    def replace(self, rows: DataFrame, tag: str | None = None, as_csv: bool = False) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, "full", tag, as_csv)
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        names = files.names_in(self.spark, f"{self.folder}/{_COMMITS}")
+        return [
+            Commit(match.string, match["kind"] == "full", match["tag"])
+            for match in map(_COMMIT_NAME.fullmatch, names)
+            if match
+        ]
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add `rows`, which have the table's columns."""
-        self._write(rows, "more", tag, as_csv=False)
+    def live(self, before: str | None = None) -> list[Commit]:
+        """The writes that make up the table, now or before the one with the given tag."""
+        commits = list(takewhile(lambda commit: not before or commit.tag != before, self.commits()))
+        start = max((at for at, commit in enumerate(commits) if commit.full), default=0)
+        return commits[start:]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, as_csv: bool) -> None:
-        if self.tagged(tag):
-            return
-        name = "-".join(filter(None, [f"{self.next_number():08d}", kind, tag]))
-        path = f"{self.folder}/{name}.{'csv' if as_csv else 'parquet'}"
-        if as_csv:
-            write_csv(rows, path)
-        else:
-            rows.write.parquet(path)
-        files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
-        files.write_text(self.spark, f"{path}/{_MARKER}")
+    def tagged(self, tag: str | None) -> Commit | None:
+        """The finished write with this tag, if there is one."""
+        if tag is None:
+            return None
+        return next((commit for commit in self.commits() if commit.tag == tag), None)
+
+    def next_number(self) -> int:
+        """The number of the next commit, counted from 1."""
+        return len(self.commits()) + 1
+
+    def superseded(self) -> list[str]:
+        """The subfolders that hold none of the table's rows, for a retention job between runs."""
+        used = {self._entry(commit)["subfolder"].partition("/")[0] for commit in self.live()}
+        names = files.names_in(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if name[0].isdigit() and name not in used]
+
+    def _entry(self, commit: Commit) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.folder}/{_COMMITS}/{commit.name}"))
 
 
 class KeyedTable:
     """A table with one row per key: the row with the greatest `version` columns, nulls least.
 
     A merge only appends, so it costs as much as the change and not the table, and merges may come
-    in any order or twice. Reading picks the winners. Once appends pile up they are folded into a
-    new full write.
+    in any order or twice. Reading picks the winners, shuffling only the columns that are asked
+    for. Once appends pile up they are folded into a new full write.
     """
 
     def __init__(
@@ -137,15 +165,19 @@ class KeyedTable:
         self.version = version
         self.compact_after = compact_after
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The row of each key that beats the others."""
-        return first_per_key(rows, self.keys, [F.desc(name) for name in self.version])
-
-    def merge(self, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert the rows of new keys, and replace stored rows by those that beat them."""
-        self.stored.append(rows)
+        spark, key_file = self.stored.spark, f"{self.stored.folder}/{_KEY_FILE}"
+        if not files.exists(spark, key_file):
+            key = {"keys": self.keys, "version": self.version}
+            files.write_text(spark, key_file, json.dumps(key))
+        self.stored.append(rows, tag)
         if len(self.stored.live()) > self.compact_after:
-            self.stored.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the winners as the whole table."""
+        self.stored.replace(self.read())
 
     def read(self, derive: Callable[[DataFrame], dict[str, Column]] | None = None) -> DataFrame:
         """The current rows.
@@ -154,4 +186,14 @@ class KeyedTable:
         columns then crosses the shuffle in their place.
         """
         rows = self.stored.read()
-        return self.winners(rows.withColumns(derive(rows)) if derive else rows)
+        if derive:
+            rows = rows.withColumns(derive(rows))
+        return first_per_key(rows, self.keys, [F.desc(name) for name in self.version])
+
+
+def open_table(spark: SparkSession, folder: str) -> VersionedTable | KeyedTable:
+    """The stored table in a folder, of whichever kind it was written as."""
+    key_file = f"{folder}/{_KEY_FILE}"
+    if files.exists(spark, key_file):
+        return KeyedTable(spark, folder, **json.loads(files.read_text(spark, key_file)))
+    return VersionedTable(spark, folder)

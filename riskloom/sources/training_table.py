@@ -23,8 +23,7 @@ class TrainingTable(KeyedTable):
             undelivered = {name: F.lit(None).cast(kind) for name, kind in DELIVERY_TYPES.items()}
             self.stored.replace(train.withColumns(undelivered))
 
-    def merge_deliveries(self, batches: DataFrame) -> None:
+    def merge_deliveries(self, batches: DataFrame, tag: str | None = None) -> None:
         """Merge the delivered rows whose loss is known, each replacing a whole row."""
-        loan_columns = self.stored.read().drop(*DELIVERY_TYPES)
-        delivered = conform(batches, loan_columns, "the batch", keep=DELIVERY_TYPES)
-        self.merge(self.winners(delivered.where(F.col("loss").isNotNull())))
+        delivered = conform(batches, self.stored.read(), "the batch")
+        self.merge(delivered.where(F.col("loss").isNotNull()), tag)

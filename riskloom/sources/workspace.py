@@ -1,19 +1,19 @@
 """One base folder that holds everything the jobs write, and by default what they read."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.ensemble import TreeEnsemble, model_of_table
-from riskloom.schema import conform, require_columns
+from riskloom.runtime import concurrently
+from riskloom.schema import DELIVERY_TYPES, LOAN_TYPES, conform, require_columns
 from riskloom.sources import files
 from riskloom.sources.inputs import read_input
 from riskloom.sources.registry import ModelStore, ModelVersion
 from riskloom.sources.run_log import RunLog
-from riskloom.sources.schedule import SCHEDULE_COLUMNS, Calendar, Run, read_border_file
-from riskloom.sources.tables import VersionedTable
+from riskloom.sources.schedule import SCHEDULE_TYPES, Calendar, Run, read_border_file
+from riskloom.sources.tables import VersionedTable, Written
 from riskloom.sources.training_table import TrainingTable
 
 # The folders below the base, named as the systems that feed and read them expect.
@@ -31,6 +31,7 @@ class Workspace:
 
     `train`, `holdout` and `batches` hold loans, `models` is a tree table, and `schedule` has each
     day's run id and border. `base_model` names the model in force until one is promoted.
+    `loan_types` are the types that the columns of CSV files are read with.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class Workspace:
     models: str | None = None
     schedule: str | None = None
     base_model: str = "base"
+    loan_types: Mapping[str, str] = field(default_factory=LOAN_TYPES.copy, repr=False)
 
     def path(self, *parts: str) -> str:
         """A path below the base folder."""
@@ -62,20 +64,26 @@ class Workspace:
 
     def read_train(self, features: Iterable[str] = (), many_passes: bool = False) -> DataFrame:
         """The original training set."""
-        return read_input(self.spark, self.train_source, ["id", *features, "loss"], many_passes)
+        loans = self._read_loans(self.train_source, [*features, "loss"], many_passes)
+        return loans.drop(*DELIVERY_TYPES)
 
     def read_holdout(self, features: Iterable[str] = ()) -> DataFrame:
         """The held-out loans."""
-        return read_input(self.spark, self.holdout_source, ["id", *features, "loss"])
+        return self._read_loans(self.holdout_source, [*features, "loss"])
 
-    def read_batches(self, needed: Iterable[str] = (), many_passes: bool = False) -> DataFrame:
+    def read_batches(self, needed: Iterable[str] = ()) -> DataFrame:
         """The new loans; by default the batch that was drawn last."""
-        source = self.batches or self.path(BATCH)
-        return read_input(self.spark, source, ["id", *needed], many_passes)
+        return self._read_loans(self.batches or self.path(BATCH), needed)
+
+    def _read_loans(
+        self, source: str, needed: Iterable[str], many_passes: bool = False
+    ) -> DataFrame:
+        return read_input(self.spark, source, ["id", *needed], many_passes, self.loan_types)
 
     def read_schedule(self) -> DataFrame:
         """The table of daily runs."""
-        return read_input(self.spark, self.schedule or self.path("schedule"), SCHEDULE_COLUMNS)
+        source = self.schedule or self.path("schedule")
+        return read_input(self.spark, source, SCHEDULE_TYPES, csv_types=SCHEDULE_TYPES)
 
     def calendar(self) -> Calendar:
         """Each day's run, from the schedule if there is one and else from the border file."""
@@ -87,7 +95,7 @@ class Workspace:
         """Where the model of this name is saved."""
         return ModelStore(self.spark, self.path(ARTIFACTS, f"classifier_{name}"), name)
 
-    @cached_property
+    @property
     def promoted(self) -> ModelStore:
         """The models that won a comparison."""
         return self.model_store("best")
@@ -114,17 +122,17 @@ class Workspace:
         require_columns(loans, features, "the training set")
         return loans
 
-    def enrich(self, batch: DataFrame, run: Run) -> None:
-        """Make the enriched set the training set plus all of `batch`, unfilled, once per run.
+    def prepare_enrichment(self, new_loans: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+        """Write new loans, unfilled, so that a commit can add them to the enriched set.
 
-        Only the first run copies the original training set. Later runs write just their batch.
+        Only the first time is the original training set copied there as well.
         """
-        training = self.training_set(before=run)
-        new = conform(batch, training, "the batch")
-        if self.enriched.live(run.tag):
-            self.enriched.append(new, run.tag)
-        else:
-            self.enriched.replace(training.union(new), run.tag)
+        training = self.training_set()
+        new = conform(new_loans, training, "the batch", keep=partition_by)
+        steps = [lambda: self.enriched.write(new, partition_by=partition_by)]
+        if not self.enriched.commits():
+            steps.append(lambda: self.enriched.replace(training))
+        return concurrently(self.spark, *steps)[0]
 
     @property
     def training_table(self) -> TrainingTable:
@@ -136,18 +144,21 @@ class Workspace:
         """The log of all runs."""
         return RunLog(self.spark, self.path(ARTIFACTS, "run_log"))
 
-    def store_by_run(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store an artifact in one subfolder per `run_id`, replacing those of the same runs.
+    def store_by_run(self, name: str, rows: DataFrame) -> None:
+        """Store an artifact in one subfolder per `run_id`, replacing those of the same runs."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("run_id").parquet(self.path(ARTIFACTS, name))
 
-        Returns the stored artifact of all runs.
-        """
-        folder = self.path(ARTIFACTS, name)
-        writer = rows.hint("rebalance", "run_id").write.partitionBy("run_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    def stored_by_run(self, name: str, like: DataFrame) -> DataFrame:
+        """An artifact of all runs, in the columns of `like`."""
+        stored = self.spark.read.schema(like.schema).parquet(self.path(ARTIFACTS, name))
+        return stored.select(like.columns)
 
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report among the artifacts in place of the earlier one, and return it."""
-        report = self.table(ARTIFACTS, name)
-        report.replace(rows)
-        return report.read()
+        self.table(ARTIFACTS, name).replace(rows)
+        return self.report(name)
+
+    def report(self, name: str) -> DataFrame:
+        """A stored report."""
+        return self.table(ARTIFACTS, name).read()

@@ -29,7 +29,9 @@ def _first_sightings(loans: DataFrame) -> DataFrame:
     return pairs.mapInArrow(distinct_within, pairs.schema).dropDuplicates()
 
 
-def report_arrivals(workspace: Workspace, loans: DataFrame, every: str | None = None) -> StreamingQuery:
+def report_arrivals(
+    workspace: Workspace, loans: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `arrival_report` current. A micro-batch costs as much as its own rows."""
     require_columns(loans, ["id", *DELIVERY_TYPES, "loss"], "the loan stream")
     rows = loans.select("batch_date", "arrived_at", default_label().alias("label"))

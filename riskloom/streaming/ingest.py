@@ -57,13 +57,12 @@ class LiveDeliveries:
         waiting = self._waiting.read(before=tag, default=arrived.limit(0))
         pending = arrived.unionByName(waiting.select(*LINE_COLUMNS))
         headers = self._headers.read().join(pending.select("file_name").distinct(), "file_name")
-        judged = judge_lines(pending, headers)
+        judged = judge_lines(pending, headers, self._workspace.loan_types)
+        accepted = accepted_loans(judged, self._workspace.loan_types)
 
         def set_aside() -> None:
             rejected = materialize(rejected_lines(judged))
             self._rejected.append(rejected.where(F.col("reason") != "no_header"), tag)
             self._waiting.replace(rejected.where(F.col("reason") == "no_header"), tag)
 
-        concurrently(
-            arrived.sparkSession, lambda: self._loans.append(accepted_loans(judged), tag), set_aside
-        )
+        concurrently(arrived.sparkSession, lambda: self._loans.append(accepted, tag), set_aside)

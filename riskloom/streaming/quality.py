@@ -18,7 +18,9 @@ _NAME = "live_quality"
 logger = logging.getLogger(__name__)
 
 
-def watch_quality(workspace: Workspace, scores: DataFrame, every: str | None = None) -> StreamingQuery:
+def watch_quality(
+    workspace: Workspace, scores: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `quality_report` current, and warn of the groups whose AUC is below their border.
 
     The AUC comes from a running histogram of bounded size per run and model. Exact score counts
@@ -38,7 +40,7 @@ def watch_quality(workspace: Workspace, scores: DataFrame, every: str | None = N
         aucs = auc_of_bins(bins.read(), RUN_AND_MODEL, counts.read)
         status.replace(with_quality_status(aucs, workspace.read_schedule(), "auc_approx"), tag)
         if n_alerts := status.read().where(F.col("status") == "alert").count():
-            logger.warning("%d models are below their run's border, see %s", n_alerts, status.folder)
+            logger.warning("%d models are below their border, see %s", n_alerts, status.folder)
 
     return start(batch_writer(scores.select(columns), absorb), workspace, _NAME, every)
 

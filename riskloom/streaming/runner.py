@@ -11,7 +11,7 @@ from riskloom.sources.workspace import Workspace
 def start(
     writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None
 ) -> StreamingQuery:
-    """Look for new files `every` so often, such as "5 minutes", or else drain the source and end."""
+    """Look for new files `every` so often, such as "5 minutes", or drain the source and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = workspace.path("checkpoints", name)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -1,33 +1,37 @@
 """Keeping the training table and the model current as loans arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.dates import utc_date
 from riskloom.plans.daily import run_cycles
-from riskloom.runtime import materialize
 from riskloom.schema import DELIVERY_TYPES, require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.schedule import Run
 from riskloom.sources.workspace import Workspace
-from riskloom.streaming.runner import batch_writer, start
+from riskloom.streaming.runner import batch_tag, batch_writer, start
 
 _PREDICTIONS = "live_predictions"
 
-# A day may see several cycles. Each one's id is the day's run id followed by the micro-batch number.
+# A day may see several cycles. Each one's id is the day's run id followed by its micro-batch's.
 _CYCLES_PER_RUN_ID = 10**8
 
 
 def merge_loans(workspace: Workspace, loans: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge arriving labelled loans into `workspace.training_table`.
 
-    Which row of a loan wins does not depend on the order of the merges, so neither a late row nor
-    a replayed micro-batch can undo a newer delivery.
+    Which row of a loan wins does not depend on the order of the merges, so a late row cannot undo
+    a newer delivery.
     """
     table = workspace.training_table
     table.start_from(workspace.read_train())
-    writer = batch_writer(loans, lambda arrived, _: table.merge_deliveries(arrived))
-    return start(writer, workspace, "live_training_table", every)
+
+    def absorb(arrived: DataFrame, batch_id: int) -> None:
+        table.merge_deliveries(arrived, batch_tag(batch_id))
+
+    return start(batch_writer(loans, absorb), workspace, "live_training_table", every)
 
 
 def retrain_on_arrival(
@@ -40,23 +44,22 @@ def retrain_on_arrival(
     that has learned from its delivery. Outcomes are in `plans.daily.run_history`.
     """
     require_columns(loans, ["id", *DELIVERY_TYPES, *settings.features, "loss"], "the loan stream")
-    arrival_day = utc_date("arrived_at")
 
     def publish(run: Run, predictions: DataFrame) -> None:
         workspace.table(_PREDICTIONS).append(
             predictions.select("run_id", "id", "batch_date", "probability", "prediction"), run.tag
         )
 
-    def absorb(micro_batch: DataFrame, batch_id: int) -> None:
-        arrived, calendar = materialize(micro_batch), workspace.calendar()
-        batches = {}
-        for (day,) in sorted(arrived.select(arrival_day).distinct().collect()):
-            scheduled = calendar.run_on(day)
-            run = Run(scheduled.run_id * _CYCLES_PER_RUN_ID + batch_id, day, scheduled.border)
-            batches[run] = arrived.where(arrival_day == day)
-        run_cycles(workspace, batches, settings, publish)
+    def absorb(arrived: DataFrame, batch_id: int) -> None:
+        days = sorted(day for (day,) in arrived.select("run_date").distinct().collect())
+        runs = [
+            replace(run, run_id=run.run_id * _CYCLES_PER_RUN_ID + batch_id)
+            for run in map(workspace.calendar().run_on, days)
+        ]
+        run_cycles(workspace, runs, arrived, settings, publish)
 
-    return start(batch_writer(loans, absorb), workspace, "live_retraining", every)
+    dated = loans.withColumn("run_date", utc_date("arrived_at"))
+    return start(batch_writer(dated, absorb), workspace, "live_retraining", every)
 
 
 def live_predictions(workspace: Workspace) -> DataFrame:
