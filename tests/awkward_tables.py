@@ -14,14 +14,16 @@ FIRST_DAY = date(2030, 1, 1)
 MIDNIGHT = datetime(2030, 1, 1, tzinfo=UTC)
 
 _INSTANT = pa.timestamp("us", "UTC")
-_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+_ARROW_TYPES = {"int": "int32", "bigint": "int64", "double": "float64", "string": "string"}
 _LOAN_FIELDS = [(name, _ARROW_TYPES[kind]) for name, kind in LOAN_TYPES.items()]
-_BATCH_FIELDS = [_LOAN_FIELDS[0], ("batch_date", pa.date32()), ("arrived_at", _INSTANT), *_LOAN_FIELDS[1:]]
+_DELIVERY_FIELDS = [("batch_date", pa.date32()), ("arrived_at", _INSTANT)]
+_BATCH_FIELDS = [_LOAN_FIELDS[0], *_DELIVERY_FIELDS, *_LOAN_FIELDS[1:]]
 
 ODD_TEXTS = [
-    *(None, "", " ", "NA", " NA\t", "na", "NaN", "Infinity", "1d", "0x10", "1_000", "0,65", "1 204"),
-    *("7", "007", "+8", "-0.25", ".69", "3.", "3.5e4", "1E-2", " 17 ", "5\n", "1e999", "1e-999"),
-    *(".", "e5", "12..5", "٣", "—", "9" * 45, 'say "no"', "back\\slash", "two\nlines", "a\r\nb", "#x"),
+    *(None, "", " ", "NA", " NA\t", "na", "NaN", "Infinity", "1d", "0x10", "1_000", "0,65"),
+    *("1 204", "7", "007", "+8", "-0.25", ".69", "3.", "3.5e4", "1E-2", " 17 ", "5\n", "1e999"),
+    *("1e-999", ".", "e5", "12..5", "٣", "—", "9" * 45, 'say "no"', "back\\slash", "two\nlines"),
+    *("a\r\nb", "#x"),
 ]
 
 _VALUES = {
@@ -36,7 +38,8 @@ def _loan(chance: random.Random, loan_id: int) -> dict:
     loan = {name: chance.choice(_VALUES[kind]) for name, kind in LOAN_TYPES.items()}
     loan.update(id=loan_id, loss=chance.choice([None, 0, 0, 0, -4, 3, 100]))
     loan.update(f1=None, f3=2.5, f4=7, f6=None, f7=loan["f5"], f8=chance.randrange(11), f150=None)
-    loan.update(f9=chance.choice([INF, -INF, 1.0, 2.0]), f50=chance.choice(["a", "A", "", "NA", None]))
+    loan.update(f9=chance.choice([INF, -INF, 1.0, 2.0]))
+    loan.update(f50=chance.choice(["a", "A", "", "NA", None]))
     return loan
 
 
@@ -54,11 +57,15 @@ def _deliveries(chance: random.Random) -> list[dict]:
 
 def _lines() -> list[tuple]:
     misfits = [text for text in ODD_TEXTS if text is not None and "\n" not in text]
-    integers = [str(2**31 - 1), str(2**31), str(-(2**31)), str(-(2**63)), str(2**63), "0" * 50 + "1"]
+    integers = [*map(str, (2**31 - 1, 2**31, -(2**31), -(2**63), 2**63)), "0" * 50 + "1"]
     files = {
-        "a/plain.csv": ["id,f2,f67,loss", "1,2,0.5,0", "1,2,0.5,0", "", "id,f2,f67,loss", "2,NA,,9"],
+        "a/plain.csv": ["id,f2,f67,loss", *["1,2,0.5,0"] * 2, "", "id,f2,f67,loss", "2,NA,,9"],
         "a/broken.csv": ["id,f2,loss", "3,1", "3,1,0,", ",1,0", "NA,1,0", "x,1.5,0", "4,1,ten"],
-        "b/reordered.csv": ["loss,extra,f50,id,f2,f2,F2", "1,?,any text,5,1,bad,bad", "1,,,5,bad,1,1"],
+        "b/reordered.csv": [
+            "loss,extra,f50,id,f2,f2,F2",
+            "1,?,any text,5,1,bad,bad",
+            "1,,,5,bad,1,1",
+        ],
         "b/doubles.csv": ["id,f67", *(f"6,{text}" for text in misfits)],
         "b/integers.csv": ["f25,f2,id", *(f"{text},{text},7" for text in misfits + integers)],
         "b/no ids.csv": ["f2,loss", "1,0"],
@@ -77,6 +84,9 @@ def _scores(chance: random.Random) -> list[tuple]:
     def anything() -> float | None:
         return chance.choice([None, NAN, 0.0, 1.0, 0.5, round(chance.random(), 1), chance.random()])
 
+    def loan_id() -> int:
+        return chance.choice([160, chance.randrange(900)])
+
     mixed = [None, 0, 0, 0, -1, 12]
     groups = [
         (1, "old", 400, anything, mixed),
@@ -93,15 +103,16 @@ def _scores(chance: random.Random) -> list[tuple]:
         (99, "old", 60, anything, mixed),
     ]
     return [
-        (run, model, chance.choice([160, chance.randrange(900)]), score(), chance.choice(losses), MIDNIGHT)
+        (run, model, loan_id(), score(), chance.choice(losses), MIDNIGHT)
         for run, model, size, score, losses in groups
         for _ in range(size)
     ]
 
 
 def _reports(chance: random.Random) -> list[tuple]:
+    losses, times = [None, 0, 0, 5, 9], [MIDNIGHT + timedelta(days) for days in range(3)]
     return [
-        (chance.randrange(100, 400), chance.choice([None, 0, 0, 5, 9]), MIDNIGHT + timedelta(chance.randrange(3)))
+        (chance.randrange(100, 400), chance.choice(losses), chance.choice(times))
         for _ in range(400)
     ]
 
@@ -137,7 +148,14 @@ def write_awkward_tables(folder: Path) -> None:
         "loan_batches": (_BATCH_FIELDS, _deliveries(chance)),
         "batch_lines": ({"file_name": text, "line_no": long, "line_text": text}, _lines()),
         "score_log": (
-            {"run_id": long, "model": text, "id": long, "score": real, "loss": integer, "scored_at": _INSTANT},
+            {
+                "run_id": long,
+                "model": text,
+                "id": long,
+                "score": real,
+                "loss": integer,
+                "scored_at": _INSTANT,
+            },
             _scores(chance),
         ),
         "loan_labels": ({"id": long, "loss": integer, "reported_at": _INSTANT}, _reports(chance)),

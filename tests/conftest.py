@@ -5,6 +5,7 @@ import pytest
 
 from riskloom.runtime import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.small_lender import small_workspace
 from tests.support import Tables
 
 
@@ -41,3 +42,9 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def workspace(spark, tmp_path):
+    """An empty workspace over the narrow tables of a small lender."""
+    return small_workspace(spark, tmp_path)

@@ -39,6 +39,30 @@ class Tables:
         rows = self.frame(name).dropna(subset="loss")
         return rows.assign(label=(rows.loss > 0).astype(int))
 
+    def usable_scores(self) -> dict[tuple[int, str], pd.DataFrame]:
+        rows = self.labelled("score_log").dropna(subset="score")
+        return dict(iter(rows.groupby(["run_id", "model"])))
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop_once(monkeypatch, owner: type, method: str, when=lambda *_, **__: True) -> None:
+    """Make the first call of a method for which `when` holds raise instead."""
+    original, stops = getattr(owner, method), [Stop()]
+
+    def interrupted(*arguments, **named):
+        if stops and when(*arguments, **named):
+            raise stops.pop()
+        return original(*arguments, **named)
+
+    monkeypatch.setattr(owner, method, interrupted)
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
 
 def _sort_key(value):
     if value is None:
@@ -70,7 +94,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
     if isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names
         expected = _tuples(expected)
-    found, wanted = sorted(_tuples(actual.toArrow()), key=_sort_key), sorted(expected, key=_sort_key)
+    found, wanted = (sorted(rows, key=_sort_key) for rows in (_tuples(actual.toArrow()), expected))
     assert len(found) == len(wanted)
     differences = [(row, other) for row, other in zip(found, wanted) if not _same(row, other)]
     assert not differences[:3]
