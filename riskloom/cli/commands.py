@@ -14,7 +14,7 @@ from riskloom.plans.new_data import draw_batch
 from riskloom.plans.retraining import retrain
 from riskloom.plans.scoring import score_batches
 from riskloom.queries.catalog import QUERIES
-from riskloom.sources.inputs import read_input, read_stream
+from riskloom.sources.inputs import read_delivery_stream, read_input, read_stream
 from riskloom.sources.tables import VersionedTable
 from riskloom.streaming import arrivals, labels, quality, scoring, training
 from riskloom.streaming.ingest import LiveDeliveries
@@ -32,7 +32,7 @@ COMMANDS: dict[str, Command] = {}
 _DELIVERIES = {"required": True, "help": "a folder of CSV files, or a table of their lines"}
 _MODEL_NAME = {"default": "base", "help": "the name to save the model under"}
 _STREAM = {
-    "source": {"required": True, "help": "a folder in which Parquet files land"},
+    "source": {"required": True, "help": "a folder in which Parquet, ORC or CSV files land"},
     "every": {"help": 'how often to look, such as "5 minutes"; default: drain the folder and end'},
     "files_per_trigger": {"type": int, "help": "the most files in one micro-batch"},
 }
@@ -192,7 +192,8 @@ def _query(call: Invocation) -> dict:
 
 
 def _stream(call: Invocation, source: str | None = None) -> DataFrame:
-    return read_stream(call.spark, source or call.options.source, call.options.files_per_trigger)
+    source, files_per_trigger = source or call.options.source, call.options.files_per_trigger
+    return read_stream(call.spark, source, files_per_trigger, call.workspace.loan_types)
 
 
 def _until_done(stream: StreamingQuery) -> dict:
@@ -222,8 +223,9 @@ def _stream_merge(call: Invocation) -> dict:
 
 @_command("stream-load", **_STREAM)
 def _stream_load(call: Invocation) -> dict:
-    """Load arriving CSV lines into a typed table and a quarantine."""
-    return _until_done(LiveDeliveries(call.workspace).load(_stream(call), call.options.every))
+    """Load arriving CSV files, or tables of their lines, into a typed table and a quarantine."""
+    lines = read_delivery_stream(call.spark, call.options.source, call.options.files_per_trigger)
+    return _until_done(LiveDeliveries(call.workspace).load(lines, call.options.every))
 
 
 @_command("stream-arrivals", **_STREAM)

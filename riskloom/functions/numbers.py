@@ -6,8 +6,8 @@ one parsed string per column is far cheaper to build than a chain of `Column` ca
 
 from riskloom.schema import FLOATING_TYPES
 
-# The spellings of a missing value in text.
-MISSING_TEXTS = "('', 'NA')"
+# The spellings of a missing value in text. Printed, the tuple is also an SQL list.
+MISSING_TEXTS = ("", "NA")
 
 WHITE_SPACE = " \t\r\n"
 

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSizeHint, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import DataError
+from riskloom.errors import DataError, JobError
 from riskloom.models.ensemble import MOST_TESTS, Tree, TreeEnsemble
 from riskloom.operators.preparation import feature_vector
 from riskloom.runtime import materialize
@@ -56,7 +57,7 @@ def class_sizes(examples: DataFrame) -> ClassSizes:
 def training_vectors(
     examples: DataFrame, features: Sequence[str], n_rows: int, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """`label`, the `features` array and `keep`, in even partitions in the shared folder.
+    """`label`, the `features` vector and `keep`, in even partitions in the shared folder.
 
     Boosting pairs each row with its running prediction by position. Rows recomputed from a
     shuffle after an executor is lost could come in another order; rows read back from here cannot.
@@ -65,15 +66,23 @@ def training_vectors(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cells // _LEAST_CELLS_PER_TASK, cores)
     tasks = max(1, worthwhile, math.ceil(cells / _MOST_CELLS_PER_TASK))
-    vectors = examples.select("label", feature_vector(examples, features).alias("features"), *keep)
-    return materialize(vectors.repartition(tasks))
+    arrays = examples.select("label", feature_vector(examples, features).alias("features"), *keep)
+    vectors = arrays.repartition(tasks).withColumn("features", array_to_vector("features"))
+    sized = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
+    return materialize(sized.transform(vectors))
+
+
+def leading_features(vectors: DataFrame, count: int) -> DataFrame:
+    """Training vectors cut down to their first features."""
+    slicer = VectorSlicer(inputCol="features", outputCol="leading", indices=list(range(count)))
+    return slicer.transform(vectors).select("label", F.col("leading").alias("features"))
 
 
 def fit_vectors(vectors: DataFrame, features: Sequence[str], settings: Settings) -> Fit:
-    """Fit on training vectors whose leading elements are `features`."""
+    """Fit on training vectors of the given features."""
     boosting = settings.boosting
     if boosting.depth > MOST_TESTS:
-        raise ValueError(f"trees can be at most {MOST_TESTS} levels deep")
+        raise JobError(f"trees can be at most {MOST_TESTS} levels deep")
     classifier = GBTClassifier(
         maxIter=boosting.iterations,
         maxDepth=boosting.depth,
@@ -83,8 +92,7 @@ def fit_vectors(vectors: DataFrame, features: Sequence[str], settings: Settings)
         maxBins=boosting.bins,
         seed=settings.seed,
     )
-    leading = array_to_vector(F.slice("features", 1, len(features))).alias("features")
-    fitted = classifier.fit(vectors.select("label", leading))
+    fitted = classifier.fit(vectors)
     importances = dict(zip(features, fitted.featureImportances.toArray().tolist(), strict=True))
     return Fit(exported(fitted, features), importances)
 

@@ -5,10 +5,17 @@ from functools import partial
 from itertools import batched, product
 from typing import NamedTuple
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import ClassSizes, class_sizes, fit_vectors, training_vectors
+from riskloom.models.boosting import (
+    ClassSizes,
+    class_sizes,
+    fit_vectors,
+    leading_features,
+    training_vectors,
+)
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import staged_scores
 from riskloom.operators.joins import union_all, union_named
@@ -42,8 +49,10 @@ def _held_out_scores(
     vectors: DataFrame, features: Sequence[str], fold: int, models: Sequence[TreeEnsemble]
 ) -> DataFrame:
     tested = set().union(*(model.tested_features() for model in models))
-    held_out = vectors.where(F.col("fold") == fold).selectExpr(
-        "label", *(f"features[{features.index(name)}] AS {quoted(name)}" for name in sorted(tested))
+    held_out = (
+        vectors.where(F.col("fold") == fold)
+        .withColumn("cells", vector_to_array("features"))
+        .selectExpr("label", *(f"cells[{features.index(name)}] {quoted(name)}" for name in tested))
     )
     return staged_scores(held_out, models).withColumn("fold", F.lit(fold))
 
@@ -60,18 +69,20 @@ def _fold_aucs(
     if min(folds.sizes) < settings.folds or not features:
         return local_frame(spark, [], "fold int, stage int, auc double")
     vectors = training_vectors(folds.examples, features, sum(folds.sizes), keep=["fold"])
-    fits = concurrently(
-        spark,
-        *(
-            partial(fit_vectors, vectors.where(F.col("fold") != fold), features[:length], settings)
-            for fold, length in product(range(settings.folds), lengths)
-        ),
-    )
+
+    def fit_without(fold: int, length: int) -> TreeEnsemble:
+        training = vectors.where(F.col("fold") != fold)
+        if length < len(features):
+            training = leading_features(training, length)
+        return fit_vectors(training, features[:length], settings).model
+
+    fits = [partial(fit_without, *case) for case in product(range(settings.folds), lengths)]
+    models_by_fold = list(batched(concurrently(spark, *fits), len(lengths)))
 
     def scores(rows: DataFrame) -> DataFrame:
         return union_all(
-            _held_out_scores(rows, features, fold, [fit.model for fit in of_fold])
-            for fold, of_fold in enumerate(batched(fits, len(lengths)))
+            _held_out_scores(rows, features, fold, models)
+            for fold, models in enumerate(models_by_fold)
         )
 
     edges = edges_of_sample(scores(edge_sample(vectors)), F.col("score"))

@@ -1,21 +1,22 @@
 """Checking and typing delivered CSV files, given as (`file_name`, `line_no`, `line_text`).
 
 Line 1 of a file is its header, and files differ in the order and choice of columns. Fields are
-split at commas, without quoting or trimming; an empty field or NA is missing. Spark's CSV reader
-does not serve here: it matches columns by position and accepts numbers such as `1d`.
+split at commas, without quoting or trimming; an empty field or NA is missing. Spark's CSV parser
+matches columns by position and accepts numbers such as `1d`, so it gets a line only once that has
+been checked and put in the order of the schema.
 """
 
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.errors import SchemaError
 from riskloom.functions.numbers import MISSING_TEXTS, is_decimal, is_integer
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.wide import text_at
+from riskloom.operators.wide import text_array, text_at
 from riskloom.runtime import materialize
-from riskloom.schema import LOAN_TYPES, quoted
+from riskloom.schema import LOAN_TYPES, ddl, quoted
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 REJECTION_COLUMNS = ("reason", "bad_column", "n_fields")
@@ -23,14 +24,16 @@ REJECTION_COLUMNS = ("reason", "bad_column", "n_fields")
 # Each of these types holds every value of those before it.
 INFERRED_TYPES = ("int", "bigint", "decimal", "double", "string")
 
-_FIELDS = f"transform(split(line_text, ',', -1), text -> if(text IN {MISSING_TEXTS}, NULL, text))"
-
-# Most fields are a single digit, which this settles without a regular expression.
-_ONE_DIGIT = "(octet_length(field) = 1 AND field >= '0' AND field <= '9')"
+# Spellings that fit a type whatever their digits. Other fields need the full check below.
+_SURELY_FITS = {
+    "int": r"[+-]?\d{1,9}",
+    "bigint": r"[+-]?\d{1,18}",
+    "double": r"[+-]?\d{1,99}+(?:\.\d*+)?+(?:[eE][+-]?\d\d?)?+",
+}
 
 _FIELD_FITS = f"""
     CASE
-        WHEN field IS NULL OR {_ONE_DIGIT} THEN true
+        WHEN field IN {MISSING_TEXTS} THEN true
         WHEN wanted = 'double' THEN {is_decimal("field")}
         WHEN wanted = 'int' THEN {is_integer("field")} AND try_cast(field AS int) IS NOT NULL
         WHEN wanted = 'bigint' THEN {is_integer("field")} AND try_cast(field AS bigint) IS NOT NULL
@@ -38,10 +41,16 @@ _FIELD_FITS = f"""
     END
 """
 
+# What `from_csv` would take for a quote or for the end of its input.
+_CSV_MARKS = r'["\x00\uFFFF]'
+
+# Most fields are a single digit, which this settles without a regular expression.
+_ONE_DIGIT = "(octet_length(field) = 1 AND field >= '0' AND field <= '9')"
+
 _NARROWEST_TYPE_NO = f"""
     CASE
-        WHEN field IS NULL THEN NULL
         WHEN {_ONE_DIGIT} THEN 0
+        WHEN field IN {MISSING_TEXTS} THEN NULL
         WHEN {is_integer("field")} AND length(trim(LEADING '+-0' FROM field)) <= 38 THEN
             CASE
                 WHEN length(field) <= 9 THEN 0
@@ -65,33 +74,57 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no != 1").select(*LINE_COLUMNS)
 
 
-def _with_fields(lines: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add each line's `fields` and what its header says about them.
+def _field_count(text: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+
+
+def _with_header(
+    lines: DataFrame, headers: DataFrame, facts: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Add each line's `header`, and the `facts` that follow from the names in it.
 
     Files are many and headers long, but distinct headers are few. Files are therefore joined to a
     short digest of their header, and each distinct header is interpreted once. Both lookups stay
     small enough to broadcast up to about a million files, so the text need not be shuffled.
     """
     digested = materialize(headers.withColumn("layout", F.base64(F.unhex(F.sha1("header")))))
-    type_of = F.from_json(F.lit(json.dumps(types)), "map<string, string>")
-
-    def position(name: Column) -> Column:
-        return (F.array_position("names", name) - 1).cast("int")
-
-    def wanted_type(name: Column, at: Column) -> Column:
-        return F.when(position(name) == at, F.try_element_at(type_of, name))
-
     layouts = (
         digested.select("layout", "header")
         .distinct()
-        .withColumn("names", F.split("header", ",", -1))
-        .withColumn("wanted_types", F.transform("names", wanted_type))
-        .withColumn("positions", F.transform(F.map_keys(type_of), position))
+        .withColumn("header_names", F.split("header", ",", -1))
+        .withColumns(facts(F.col("header_names")))
+        .drop("header_names")
     )
     laid_out = lookup_join(lines, digested.select("file_name", "layout"), ["file_name"])
-    laid_out = lookup_join(laid_out, layouts, ["layout"]).drop("layout")
-    # As a generator's output, the split is not repeated inside each filter that reads a field.
-    return laid_out.withColumn("fields", F.explode(F.array(F.expr(_FIELDS))))
+    return lookup_join(laid_out, layouts, ["layout"]).drop("layout")
+
+
+def _with_record(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `record`, the line with just the given columns in order, and their `positions` in it."""
+
+    def positions(names: Column) -> dict[str, Column]:
+        places = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
+        return {"positions": places.cast("array<int>")}
+
+    picked = "fields -> transform(positions, at -> get(fields, at))"
+    reordered = f"array_join(transform(array(split(line_text, ',', -1)), {picked})[0], ',', '')"
+    in_order = F.col("header") == ",".join(columns)
+    record = F.when(in_order, F.col("line_text")).otherwise(F.expr(reordered))
+    # As a generator's output, the record is not built again inside each filter that reads it.
+    return _with_header(lines, headers, positions).withColumn("record", F.explode(F.array(record)))
+
+
+def _leftmost_misfit(types: Mapping[str, str]) -> Column:
+    """The position in the line of the first field that does not fit its type, if there is one.
+
+    One pattern for the whole record clears most lines ten times faster than a check per field.
+    """
+    plain = "".join(f"(?>{_SURELY_FITS.get(kind, '[^,]*+')},|,|NA,)" for kind in types.values())
+    doubtful = F.regexp_instr(F.concat("record", F.lit(",")), F.lit(rf"\A{plain}")) == 0
+    wanted = f"split('{','.join(types.values())}', ',')"
+    fits = f"zip_with(split(record, ',', -1), {wanted}, (field, wanted) -> {_FIELD_FITS})"
+    misfits = f"zip_with({fits}, positions, (fit, at) -> if(fit, NULL, at))"
+    return F.when(doubtful, F.array_min(F.expr(misfits)))
 
 
 def judge_lines(
@@ -103,22 +136,23 @@ def judge_lines(
     `bad_value`, for which `bad_column` names the leftmost misfit. Columns are matched by exact
     name; of equal names the first counts. `headers` default to those among `lines`.
     """
+    if "id" not in types:
+        raise SchemaError("the declared loan types lack the column id")
     headers = file_headers(lines) if headers is None else headers
-    fits = f"zip_with(fields, wanted_types, (field, wanted) -> {_FIELD_FITS})"
-    misfit = F.expr(f"CAST(array_position({fits}, false) AS int)")
-    loan_id = F.get("fields", F.col("positions")[list(types).index("id")])
+    up_to_id = F.substring_index("record", ",", list(types).index("id") + 1)
+    misfit = _leftmost_misfit(types)
     reason = (
         F.when(F.col("header").isNull(), "no_header")
         .when(F.col("line_text") == "", "blank")
         .when(F.col("line_text") == F.col("header"), "header")
-        .when(F.size("fields") != F.size("names"), "field_count")
-        .when(loan_id.isNull(), "no_id")
-        .when(misfit > 0, "bad_value")
+        .when(_field_count("line_text") != _field_count("header"), "field_count")
+        .when(F.substring_index(up_to_id, ",", -1).isin(*MISSING_TEXTS), "no_id")
+        .when(misfit.isNotNull(), "bad_value")
     )
-    bad_column = F.when(F.col("reason") == "bad_value", F.get("names", misfit - 1))
+    bad_column = F.when(F.col("reason") == "bad_value", F.get(F.split("header", ",", -1), misfit))
     return (
-        _with_fields(data_lines(lines), headers, types)
-        .withColumns({"reason": reason, "n_fields": F.size("fields")})
+        _with_record(data_lines(lines), headers, list(types))
+        .withColumns({"reason": reason, "n_fields": _field_count("line_text")})
         .withColumn("bad_column", bad_column)
     )
 
@@ -130,14 +164,18 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def accepted_loans(judged: DataFrame, types: Mapping[str, str] = LOAN_TYPES) -> DataFrame:
     """The other judged lines as `file_name`, `line_no` and every loan column, typed."""
-    return judged.where(F.col("reason").isNull()).selectExpr(
-        "file_name",
-        "line_no",
-        *(
-            f"try_cast(get(fields, positions[{at}]) AS {data_type}) AS {quoted(name)}"
-            for at, (name, data_type) in enumerate(types.items())
-        ),
+    unmarked = F.regexp_replace("record", _CSV_MARKS, "?")
+    numbers = F.from_csv(unmarked, ddl(types), {"nullValue": "NA"})
+    parsed = judged.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", numbers.alias("numbers"), F.split("record", ",", -1).alias("texts")
     )
+    columns = [
+        f"if(texts[{at}] IN {MISSING_TEXTS}, NULL, texts[{at}]) AS {quoted(name)}"
+        if data_type == "string"
+        else f"numbers.{quoted(name)}"
+        for at, (name, data_type) in enumerate(types.items())
+    ]
+    return parsed.selectExpr("file_name", "line_no", *columns)
 
 
 def file_tally(loans: DataFrame, quarantine: DataFrame, files: DataFrame) -> DataFrame:
@@ -160,14 +198,18 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     Lines with another field count than their header, and repeated headers, are no evidence.
     """
     headers = file_headers(lines)
-    usable = _with_fields(data_lines(lines), headers, {}).where(
-        (F.size("fields") == F.size("names")) & (F.col("line_text") != F.col("header"))
+    usable = _with_header(data_lines(lines), headers, lambda names: {"names": names}).where(
+        (_field_count("line_text") == F.size("names")) & (F.col("line_text") != F.col("header"))
     )
-    cells = usable.select("names", F.posexplode("fields").alias("at", "field"))
-    evidence = cells.groupBy(F.expr("names[at]").alias("column_name")).agg(
-        F.max(F.expr(_NARROWEST_TYPE_NO)).alias("type_no"),
-        F.count("field").alias("n_values"),
-        F.count_if(F.isnull("field")).alias("n_missing"),
+    evidence = (
+        usable.select("names", F.posexplode(F.split("line_text", ",", -1)).alias("at", "field"))
+        .selectExpr("names[at] AS column_name", f"{_NARROWEST_TYPE_NO} AS type_no")
+        .groupBy("column_name")
+        .agg(
+            F.max("type_no").alias("type_no"),
+            F.count("type_no").alias("n_values"),
+            F.count_if(F.isnull("type_no")).alias("n_missing"),
+        )
     )
     name = F.explode(F.split("header", ",", -1)).alias("column_name")
     names = headers.select("header").distinct().select(name).distinct()

@@ -1,6 +1,6 @@
 """From raw loan columns to what a model can read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from riskloom.errors import DataError
 from riskloom.functions import numbers
 from riskloom.functions.outcomes import default_label
 from riskloom.operators.wide import melt, text_at
-from riskloom.schema import NUMERIC_TYPES, feature_columns, quoted
+from riskloom.schema import FLOATING_TYPES, NUMERIC_TYPES, feature_columns, quoted
 
 
 def with_label(loans: DataFrame) -> DataFrame:
@@ -47,39 +47,35 @@ def model_inputs(loans: DataFrame, features: Sequence[str]) -> list[Column]:
     ]
 
 
-def _raw_numbers(loans: DataFrame, features: Sequence[str]) -> str:
+def feature_vector(loans: DataFrame, features: Sequence[str]) -> Column:
+    """The model inputs as one array."""
     types = dict(loans.dtypes)
-    cells = ", ".join(
-        numbers.parsed_number(quoted(name))
-        if types[name] == "string"
-        else f"CAST({quoted(name)} AS double)"
-        for name in features
-    )
-    return f"CAST(array({cells}) AS array<double>)"
+    cells = ", ".join(numbers.model_input(quoted(name), types[name]) for name in features)
+    return F.expr(f"CAST(array({cells}) AS array<double>)")
 
 
-def feature_vector(loans: DataFrame, features: Sequence[str]) -> Column:
-    """The model inputs as one array. One loop fills it, in place of one branch per column."""
-    filled = numbers.zero_filled("cell", "double")
-    return F.expr(f"transform({_raw_numbers(loans, features)}, cell -> {filled})")
+def _count_true(conditions: Iterable[str]) -> Column:
+    """A flat array compiles to short methods, where a sum of hundreds of terms would nest."""
+    flags = f"CAST(array({', '.join(conditions)}) AS array<boolean>)"
+    return F.expr(f"size(array_remove({flags}, false))")
 
 
 def missing_count(loans: DataFrame) -> Column:
     """How many of a row's numeric features are null or NaN."""
-    cells = _raw_numbers(loans, feature_columns(loans, NUMERIC_TYPES))
-    return F.expr(f"size(filter({cells}, cell -> cell IS NULL OR isnan(cell)))")
+    nulls = [f"{quoted(name)} IS NULL" for name in feature_columns(loans, NUMERIC_TYPES)]
+    nans = [f"isnan({quoted(name)})" for name in feature_columns(loans, FLOATING_TYPES)]
+    return _count_true([*nulls, *nans])
 
 
-def nonzero_count(loans: DataFrame) -> Column:
-    """How many of a row's features hold a number other than 0."""
-    cells = _raw_numbers(loans, feature_columns(loans))
-    return F.expr(f"size(filter({cells}, cell -> cell != 0 AND NOT isnan(cell)))")
+def nonzero_count(filled: DataFrame) -> Column:
+    """How many of a row's features differ from 0, once `fill_missing` has been through all."""
+    cells = ", ".join(f"double({quoted(name)})" for name in feature_columns(filled))
+    return F.expr(f"size(array_remove(CAST(array({cells}) AS array<double>), 0D))")
 
 
 def null_count(loans: DataFrame) -> Column:
     """How many of a row's features, of any type, are null."""
-    flags = ", ".join(f"{quoted(name)} IS NULL" for name in feature_columns(loans))
-    return F.expr(f"size(array_remove(array({flags}), false))")
+    return _count_true(f"{quoted(name)} IS NULL" for name in feature_columns(loans))
 
 
 def parse_text_features(loans: DataFrame, strict: bool = False) -> DataFrame:

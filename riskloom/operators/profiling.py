@@ -26,8 +26,8 @@ FEW_VALUES = 10
 # 2^14 registers give a standard error of 0.8%; small counts are all but exact.
 _SKETCH_BITS = 14
 
-# The approximate median is off by at most one row in this many.
-_MEDIAN_ACCURACY = 1000
+# A quantile sketch of this size finds the median to about 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 2000
 
 
 def table_shape(loans: DataFrame) -> DataFrame:
@@ -180,14 +180,17 @@ def feature_summary(loans: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def approximate_feature_summary(loans: DataFrame, features: Sequence[str]) -> DataFrame:
     """As `feature_summary` with a `median_approx`, in one pass that shuffles only sketches."""
+    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE)
+    median = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
     summary = (
         _known_values(loans, features)
+        .where(F.col("value").isNotNull())
         .groupBy("column_no")
         .agg(
             F.count("value").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.percentile_approx("value", 0.5, _MEDIAN_ACCURACY).alias("median_approx"),
+            median.alias("median_approx"),
         )
     )
     return per_column(summary, features, "feature")

@@ -1,4 +1,4 @@
-"""ROC curves and the area under them, per group.
+"""The area under the ROC curve, per group.
 
 Scored rows have a `score` and a 0/1 `label`. Everything starts from score counts: one row per
 group and distinct score with its number of `defaults` and of `repaid` loans. Ties collapse before
@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordering import RANGE, range_edges, running_totals, with_range
+from riskloom.operators.ordering import RANGE, range_edges, with_range
 from riskloom.runtime import materialize
 
 AUC_TOLERANCE = 0.001
 SCORE_BINS = 8192
-CURVE_POINTS = 1000
 
 # Pairs are counted as decimals: their number passes 64 bits at a few billion loans.
 _LOAN_COUNT = "decimal(18,0)"
+_LOW_BITS = 20
 
 
 def score_edges(scored: DataFrame) -> list[float]:
@@ -62,6 +62,13 @@ def pair_count(first: Column, second: Column) -> Column:
     return first.cast(_LOAN_COUNT) * second.cast(_LOAN_COUNT)
 
 
+def _sum_of_pair_counts(first: Column, second: Column) -> Column:
+    """An exact sum of products. Adding high and low bits apart spares each row a slow decimal."""
+    high = F.sum(first * F.shiftright(second, _LOW_BITS))
+    low = F.sum(first * second.bitwiseAND(2**_LOW_BITS - 1))
+    return high.cast("decimal(20,0)") * 2**_LOW_BITS + low
+
+
 def _running(partition: Sequence[str], *order: str) -> Window:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -84,9 +91,10 @@ def auc_of_counts(
     for variant in variants:
         names = [f"{name}{variant}" for name in ("defaults", "repaid", "half_wins")]
         defaults, repaid, half_wins = map(F.col, names)
-        beaten = 2 * F.sum(repaid).over(_running(by_range, "score")) - repaid
-        in_range[f"half_wins{variant}"] = F.when(defaults > 0, pair_count(defaults, beaten))
-        range_sums += [F.sum(name).alias(name) for name in names]
+        in_range[f"beaten{variant}"] = 2 * F.sum(repaid).over(_running(by_range, "score")) - repaid
+        wins_in_range = _sum_of_pair_counts(defaults, F.col(f"beaten{variant}"))
+        totals = [F.sum(defaults), F.sum(repaid), wins_in_range]
+        range_sums += [total.alias(name) for total, name in zip(totals, names)]
         beaten = 2 * (F.sum(repaid).over(_running(groups, RANGE)) - repaid)
         across_ranges[f"half_wins{variant}"] = half_wins + pair_count(defaults, beaten)
         half_pairs = pair_count(F.sum(defaults), 2 * F.sum(repaid)).cast("double")
@@ -177,77 +185,3 @@ def approximate_auc(
     counts = _as_counts(scored, groups, ("",))
     bins = merge_bins(bin_counts(counts, groups), groups)
     return auc_of_bins(bins, groups, lambda: counts, tolerance)
-
-
-def _inner_points(
-    counts: DataFrame, groups: Sequence[str], edges: Sequence[float] | None
-) -> DataFrame:
-    """One point per distinct score of each group that has both classes, highest score first."""
-    used = counts.where("defaults + repaid > 0").withColumn("points", F.lit(1))
-    ranged = with_range(used, F.col("score"), edges).withColumn(RANGE, -F.col(RANGE))
-    totals = running_totals(ranged, groups, [F.desc("score")], ["defaults", "repaid", "points"])
-    return totals.where("defaults_total > 0 AND repaid_total > 0").select(
-        *groups,
-        F.col("points_so_far").alias("point_no"),
-        F.col("points_total").alias("n_points"),
-        F.col("score").alias("threshold"),
-        F.try_divide("repaid_so_far", "repaid_total").alias("fpr"),
-        F.try_divide("defaults_so_far", "defaults_total").alias("tpr"),
-    )
-
-
-def _with_corners(points: DataFrame, keep: Sequence[str], closing: bool) -> DataFrame:
-    """Let each curve's first point bring (0, 0), and if `closing` its last point (1, 1)."""
-
-    def corner(point_no: Column, rate: float) -> Column:
-        return F.struct(
-            point_no.alias("point_no"),
-            F.lit(None).cast("double").alias("threshold"),
-            F.lit(rate).alias("fpr"),
-            F.lit(rate).alias("tpr"),
-        )
-
-    point_no = F.col("point_no")
-    candidates = F.array(
-        F.when(point_no == 1, corner(point_no - 1, 0.0)),
-        F.struct("point_no", "threshold", "fpr", "tpr"),
-        F.when(F.lit(closing) & (point_no == F.col("n_points")), corner(point_no + 1, 1.0)),
-    )
-    return points.select(*keep, F.inline(candidates)).where(point_no.isNotNull())
-
-
-def roc_curve(
-    counts: DataFrame, groups: Sequence[str], edges: Sequence[float] | None = None
-) -> DataFrame:
-    """Every point of each group's curve: `point_no`, `threshold`, `fpr`, `tpr`.
-
-    The corners (0, 0) and (1, 1) are added without a threshold. A group that lacks a class has
-    no curve.
-    """
-    return _with_corners(_inner_points(counts, groups, edges), groups, closing=True)
-
-
-def thinned_roc_curve(
-    counts: DataFrame,
-    groups: Sequence[str],
-    edges: Sequence[float] | None = None,
-    points: int = CURVE_POINTS,
-) -> DataFrame:
-    """At most `points + 1` points of each group's exact curve, corners included.
-
-    A longer curve is cut into `points / 2` equal stretches of fpr + tpr, and each stretch keeps
-    its first and last point. Long steps thus keep both ends, and the area moves by less than
-    `1 / points`.
-    """
-    curve = _with_corners(_inner_points(counts, groups, edges), [*groups, "n_points"], False)
-    along = F.floor((F.col("fpr") + F.col("tpr")) / 2 * (points // 2))
-    stretch = F.when(F.col("n_points") <= points, F.col("point_no")).otherwise(along)
-    first = F.struct(F.min("fpr").alias("fpr"), F.min("tpr").alias("tpr"))
-    last = F.struct(F.max("fpr").alias("fpr"), F.max("tpr").alias("tpr"))
-    kept = (
-        curve.groupBy(*groups, stretch.alias("stretch"))
-        .agg(F.array_distinct(F.array(first, last)).alias("ends"))
-        .select(*groups, F.inline("ends"))
-    )
-    point_no = F.row_number().over(Window.partitionBy(*groups).orderBy("fpr", "tpr")) - 1
-    return kept.select(*groups, point_no.alias("point_no"), "fpr", "tpr")

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ def melt(
     has few enough columns for sketch aggregates to stay in their hash map instead of sorting.
     """
     number_of = {name: number for number, name in enumerate(numbering or columns)}
+    # Slices with the same column types share their compiled code.
+    by_type = sorted(columns, key=column_types(table).__getitem__)
     slices = []
-    for start in range(0, max(len(columns), 1), _COLUMNS_PER_SCAN):
-        names = columns[start : start + _COLUMNS_PER_SCAN]
+    for names in list(batched(by_type, _COLUMNS_PER_SCAN)) or [()]:
         numbers = ", ".join(str(number_of[name]) for name in names)
         cells = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in names)
         slices.append(
@@ -68,9 +70,14 @@ def melt_exactly(
     }
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array, made in one call to the JVM where `lit` takes one per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def text_at(texts: Sequence[str], position: str = "column_no") -> Column:
     """The element of `texts` at a position, such as the name that a `column_no` stands for."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")[F.col(position)]
+    return text_array(texts)[F.col(position)]
 
 
 def per_column(profile: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

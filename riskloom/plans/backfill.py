@@ -7,21 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.bootstrap import NEW, OLD, bootstrap_auc
+from riskloom.operators.curves import curve_area, curve_stretches, thinned_curve
 from riskloom.operators.histograms import replicate_histogram
 from riskloom.operators.preparation import with_label
-from riskloom.operators.roc import exact_auc, score_counts, score_edges, thinned_roc_curve
+from riskloom.operators.roc import score_counts, score_edges
 from riskloom.plans.contest import BOOTSTRAP_HISTOGRAMS, VALIDATION_ROC
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, materialize
 from riskloom.schema import RUN_AND_MODEL
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
 from riskloom.sources.workspace import Workspace
 
 
+def _stretches(scores: DataFrame) -> DataFrame:
+    counts = score_counts(with_label(scores), RUN_AND_MODEL)
+    return curve_stretches(counts, RUN_AND_MODEL, score_edges(scores))
+
+
 def store_roc_curves(workspace: Workspace, scores: DataFrame) -> DataFrame:
     """Store each run's and model's curve, thinned for plotting, and return all stored curves."""
-    counts = score_counts(with_label(scores), RUN_AND_MODEL)
-    curves = thinned_roc_curve(counts, RUN_AND_MODEL, score_edges(scores))
+    curves = thinned_curve(_stretches(scores), RUN_AND_MODEL)
     workspace.store_by_run(VALIDATION_ROC, curves)
     return workspace.stored_by_run(VALIDATION_ROC, like=curves)
 
@@ -37,14 +42,13 @@ def store_bootstrap_histograms(
     return workspace.stored_by_run(BOOTSTRAP_HISTOGRAMS, like=histograms)
 
 
-def _log_entries(scores: DataFrame, schedule: DataFrame, alpha: float) -> DataFrame:
+def _log_entries(aucs: DataFrame, schedule: DataFrame, alpha: float) -> DataFrame:
     entries = [F.struct(F.lit(run_log.ALPHA).alias("log_key"), F.lit(alpha).alias("log_value"))]
     for model, key in ((OLD, run_log.OLD_AUC), (NEW, run_log.NEW_AUC)):
         entry = F.struct(F.lit(key).alias("log_key"), F.col("auc").alias("log_value"))
         entries.append(F.max(F.when(F.col("model") == model, entry)))
     return (
-        exact_auc(with_label(scores), RUN_AND_MODEL)
-        .groupBy("run_id")
+        aucs.groupBy("run_id")
         .agg(F.array_compact(F.array(*entries)).alias("entries"))
         .join(schedule, "run_id", "left")
         .select("run_id", "run_date", F.inline("entries"))
@@ -54,9 +58,11 @@ def _log_entries(scores: DataFrame, schedule: DataFrame, alpha: float) -> DataFr
 def backfill(workspace: Workspace, scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Log what past runs lack of alpha and their two AUCs, store their curves, return the log."""
     log, schedule = workspace.run_log, workspace.read_schedule()
+    stretches = materialize(_stretches(scores))
+    curves, aucs = thinned_curve(stretches, RUN_AND_MODEL), curve_area(stretches, RUN_AND_MODEL)
     concurrently(
         workspace.spark,
-        lambda: store_roc_curves(workspace, scores.where(F.col("model").isin(OLD, NEW))),
-        lambda: log.append(_log_entries(scores, schedule, settings.alpha)),
+        lambda: workspace.store_by_run(VALIDATION_ROC, curves),
+        lambda: log.append(_log_entries(aucs, schedule, settings.alpha)),
     )
     return log.read()

@@ -10,9 +10,10 @@ from riskloom.functions.outcomes import quality_status
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import scores_by_model
 from riskloom.operators.bootstrap import NEW, OLD, bootstrap_auc, compare_models
+from riskloom.operators.curves import curve_stretches, thinned_curve
 from riskloom.operators.histograms import replicate_histogram
 from riskloom.operators.preparation import labelled
-from riskloom.operators.roc import score_counts, thinned_roc_curve
+from riskloom.operators.roc import score_counts
 from riskloom.runtime import background, materialize
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
@@ -75,8 +76,11 @@ def hold_contest(
     def store(name: str, artifact: DataFrame) -> None:
         workspace.store_by_run(name, artifact.select(run.id_column, "*"))
 
+    def store_curves() -> None:
+        store(VALIDATION_ROC, thinned_curve(curve_stretches(counts, ["model"]), ["model"]))
+
     with background(workspace.spark) as start:
-        curves = start(lambda: store(VALIDATION_ROC, thinned_roc_curve(counts, ["model"])))
+        curves = start(store_curves)
         aucs = materialize(bootstrap_auc(counts, ["model"], settings.replicates, settings.seed))
         histograms = start(store, BOOTSTRAP_HISTOGRAMS, replicate_histogram(aucs, ["model"]))
         verdict = _verdict(aucs, run, settings)

@@ -21,7 +21,7 @@ from riskloom.plans.new_data import draw_batch
 from riskloom.plans.retraining import fit_challenger, split_batch
 from riskloom.plans.scoring import assess_predictions, predict, publish_predictions
 from riskloom.runtime import background, concurrently, local_frame, materialize_columns
-from riskloom.schema import require_columns
+from riskloom.schema import conform, require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
 from riskloom.sources.registry import ModelVersion
@@ -109,9 +109,10 @@ def run_cycles(
     columns = ["id", "batch_date", "run_date", *features, "loss"]
     require_columns(loans, columns, "the batch")
     loans = loans.where(F.col("run_date").isin([run.run_date for run in runs]))
+    whole_rows = conform(loans, training, "the batch", keep=["run_date"])
 
     with background(spark) as start:
-        enrichment = start(workspace.prepare_enrichment, loans, ["run_date"])
+        enrichment = start(workspace.prepare_enrichment, whole_rows, ["run_date"])
         batches = materialize_columns(loans.select(columns), ["run_date"])
         challenge = partial(_challenge, workspace, training, batches, features, settings)
         challenges = {run: start(challenge, run) for run in runs}

@@ -15,7 +15,7 @@ from riskloom.operators.deliveries import (
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import concurrently
 from riskloom.sources.inputs import read_deliveries
-from riskloom.sources.tables import KeyedTable, VersionedTable
+from riskloom.sources.tables import VersionedTable
 from riskloom.sources.workspace import Workspace
 
 _FOLDER = "deliveries"
@@ -24,30 +24,30 @@ _FOLDER = "deliveries"
 class LoadedFiles:
     """What has been loaded, each file as of its latest load.
 
-    A load appends its rows under a new id and then points its files at that id. Until then it is
-    invisible, so a file's rows are replaced in both tables at once, also by none at all.
+    A load appends its rows to both tables and then lists its files. Until then it is invisible, so
+    a file's rows are replaced in both tables at once, also by none at all.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self._types = workspace.loan_types
-        self._loans = workspace.table(_FOLDER, "loans")
-        self._quarantine = workspace.table(_FOLDER, "quarantine")
-        self._files = KeyedTable(
-            workspace.spark, workspace.path(_FOLDER, "files"), ["file_name"], ["load_no"]
+        self._loans, self._quarantine, self._files = (
+            workspace.table(_FOLDER, part) for part in ("loans", "quarantine", "files")
         )
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as lines, in place of any earlier load of the same names."""
-        load_id = F.lit(uuid.uuid4().hex[:16])
+        tag, load_no = uuid.uuid4().hex, F.lit(self._files.next_number())
+
+        def append(table: VersionedTable, rows: DataFrame) -> None:
+            table.append(rows.withColumn("load_no", load_no), tag)
+
         judged = judge_lines(lines, types=self._types)
-        accepted, rejected = accepted_loans(judged, self._types), rejected_lines(judged)
         concurrently(
             lines.sparkSession,
-            lambda: self._loans.append(accepted.withColumn("load_id", load_id)),
-            lambda: self._quarantine.append(rejected.withColumn("load_id", load_id)),
+            lambda: append(self._loans, accepted_loans(judged, self._types)),
+            lambda: append(self._quarantine, rejected_lines(judged)),
         )
-        pointer = {"current_load": load_id, "load_no": F.lit(self._files.stored.next_number())}
-        self._files.merge(lines.select("file_name").distinct().withColumns(pointer))
+        append(self._files, lines.select("file_name").distinct())
 
     def loans(self) -> DataFrame:
         """The accepted lines: `file_name`, `line_no` and all loan columns."""
@@ -62,9 +62,17 @@ class LoadedFiles:
         return file_tally(self.loans(), self.quarantine(), self._files.read())
 
     def _current(self, table: VersionedTable) -> DataFrame:
-        loads = self._files.read().select("file_name", "current_load")
-        rows = lookup_join(table.read(), loads, ["file_name"])
-        return rows.where("load_id = current_load").drop("load_id", "current_load")
+        listed = self._files.read()
+        finished = {commit.tag for commit in self._files.commits()}
+        rows = table.read_commits([commit for commit in table.commits() if commit.tag in finished])
+        if len(finished) > 1:
+            loads = listed.groupBy("file_name").agg(
+                F.min("load_no").alias("first_load"), F.max("load_no").alias("latest_load")
+            )
+            reloaded = loads.where("first_load < latest_load").drop("first_load")
+            rows = lookup_join(rows, reloaded, ["file_name"])
+            rows = rows.where("latest_load IS NULL OR load_no = latest_load")
+        return rows.drop("load_no", "latest_load")
 
 
 def load_files(workspace: Workspace, source: str) -> LoadedFiles:

@@ -17,7 +17,7 @@ from riskloom.operators.retraining import (
 )
 from riskloom.plans.contest import Verdict, hold_contest
 from riskloom.runtime import background, materialize
-from riskloom.schema import require_columns
+from riskloom.schema import conform, require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.schedule import Run
 from riskloom.sources.workspace import Workspace
@@ -60,7 +60,7 @@ def retrain(
     batch = workspace.read_batches([*features, "loss"])
     training = workspace.training_set(settings.features, before=run)
     with background(workspace.spark) as start:
-        enrichment = start(workspace.prepare_enrichment, batch)
+        enrichment = start(workspace.prepare_enrichment, conform(batch, training, "the batch"))
         split = split_batch(batch, features, settings)
         challenger = fit_challenger(workspace, run, [training], split, settings)
         validation = validation_rows(split)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.outcomes import default_label
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import with_predictions
+from riskloom.operators.curves import curve_area, curve_stretches, thinned_curve
 from riskloom.operators.preparation import model_inputs
-from riskloom.operators.roc import auc_of_counts, score_counts, score_edges, thinned_roc_curve
+from riskloom.operators.roc import score_counts, score_edges
 from riskloom.runtime import concurrently, local_frame, materialize
 from riskloom.schema import require_columns
 from riskloom.settings import DEFAULTS, Settings
@@ -39,11 +40,12 @@ def publish_predictions(workspace: Workspace, predictions: DataFrame, settings:
 def assess_predictions(workspace: Workspace, predictions: DataFrame) -> dict[int, float | None]:
     """Store the ROC curve of each `run_id` among the predictions, and return each one's AUC."""
     scored = predictions.select("run_id", "label", F.col("probability").alias("score"))
-    counts, edges = score_counts(scored, ["run_id"]), score_edges(scored)
+    counts = score_counts(scored, ["run_id"])
+    stretches = materialize(curve_stretches(counts, ["run_id"], score_edges(scored)))
     aucs, _ = concurrently(
         workspace.spark,
-        lambda: auc_of_counts(counts, ["run_id"], edges).select("run_id", "auc").collect(),
-        lambda: workspace.store_by_run(BATCH_ROC, thinned_roc_curve(counts, ["run_id"], edges)),
+        curve_area(stretches, ["run_id"]).collect,
+        lambda: workspace.store_by_run(BATCH_ROC, thinned_curve(stretches, ["run_id"])),
     )
     return dict(aucs)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.ensemble import models_of_table
 from riskloom.models.scoring import quality_by_model, staged_auc
-from riskloom.operators import roc
+from riskloom.operators import curves, roc
 from riskloom.operators.histograms import histogram
 from riskloom.operators.labels import revised_auc
 from riskloom.operators.monitoring import confusion_counts
@@ -29,7 +29,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each run's and model's ROC curve."""
     scored = with_label(table(spark, data_dir, "score_log"))
     counts = roc.score_counts(scored, RUN_AND_MODEL)
-    return roc.roc_curve(counts, RUN_AND_MODEL, roc.score_edges(scored))
+    return curves.roc_curve(counts, RUN_AND_MODEL, roc.score_edges(scored))
 
 
 def roc_curve_thinned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Repeatable samples, splits and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import sampling
 from riskloom.operators.bootstrap import resample_copies

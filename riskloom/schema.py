@@ -38,6 +38,10 @@ LOAN_TYPES = {
 # What a delivered loan carries besides the loan columns.
 DELIVERY_TYPES = {"batch_date": "date", "arrived_at": "timestamp"}
 
+# The further columns of logged validation scores and of loss reports.
+SCORE_TYPES = {"run_id": "bigint", "model": "string", "score": "double", "scored_at": "timestamp"}
+REPORT_TYPES = {"reported_at": "timestamp"}
+
 # What a group of logged validation scores is identified by.
 RUN_AND_MODEL = ("run_id", "model")
 

@@ -4,14 +4,22 @@ import csv
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.operators.ordering import RANGE, with_row_index
 from riskloom.runtime import concurrently
-from riskloom.schema import DELIVERY_TYPES, LOAN_TYPES, columns_of_type, ddl, quoted
+from riskloom.schema import (
+    DELIVERY_TYPES,
+    LOAN_TYPES,
+    REPORT_TYPES,
+    SCORE_TYPES,
+    columns_of_type,
+    ddl,
+    quoted,
+)
 from riskloom.sources import files
 
 _DIALECT = {
@@ -48,15 +56,15 @@ def replace_csv_partitions(rows: DataFrame, folder: str, partition_by: Sequence[
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def _strict_reader(spark: SparkSession, null_marker: str) -> DataFrameReader:
-    options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**options, nullValue=null_marker)
+def strict_options(null_marker: str = "NA") -> dict[str, str]:
+    """Reader options under which another header, or a value that does not fit, stops the job."""
+    return {**_DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": null_marker}
 
 
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what `write_csv` wrote, with its types and with every text exactly as it was."""
     layout = json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
-    reader = _strict_reader(spark, _UNUSED_NULL_MARKER)
+    reader = spark.read.options(**strict_options(_UNUSED_NULL_MARKER))
     if layout["multiline"]:
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(folder, StructType.fromJson(layout["schema"]))
@@ -77,29 +85,42 @@ def read_loan_csv(
     sample = files.first_data_file(spark, path)
     if sample is None:
         raise MissingInputError(f"there is no CSV file at {path}")
-    reader = _strict_reader(spark, "NA")
+    reader = spark.read.options(**strict_options())
     if types is None:
         return reader.csv(path, inferSchema=True)
     names = next(csv.reader([spark.read.text(sample).first()["value"]]))
-    known = {**DELIVERY_TYPES, **types}
+    known = {**DELIVERY_TYPES, **SCORE_TYPES, **REPORT_TYPES, **types}
     return reader.csv(path, ddl({name: known.get(name, "string") for name in names}))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files below `folder` as `file_name`, `line_no` and `line_text`.
+def raw_lines(spark: SparkSession, folder: str, text: DataFrame) -> DataFrame:
+    """Text read from `folder`, at once or as a stream, as `file_name`, `block` and `line_text`.
 
-    `file_name` is relative to the folder. A large file is read and numbered block by block.
+    `file_name` is relative to the folder, and `block` tells which part of the file was read.
     """
     root = files.qualified(spark, folder)
     if files.is_file(spark, folder):
         root = root.rpartition("/")[0]
     depth = len([part for part in root.split("/") if part])
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    return text.select(
         F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("file_name"),
-        F.col("_metadata.file_block_start").alias(RANGE),
-        F.monotonically_increasing_id().alias("reading_order"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_row_index(lines, ["file_name"], ["reading_order"])
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """Whole files of `raw_lines`, not yet shuffled, as `file_name`, `line_no` and `line_text`.
+
+    A large file is numbered block by block, by as many tasks as have read it.
+    """
+    ordered = raw.withColumns({RANGE: F.col("block"), "read_as": F.monotonically_increasing_id()})
+    numbered = with_row_index(ordered, ["file_name"], ["read_as"])
     return numbered.select("file_name", (F.col("row_index") + 1).alias("line_no"), "line_text")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files below `folder` as `file_name`, `line_no` and `line_text`."""
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    return numbered_lines(raw_lines(spark, folder, text))

@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from riskloom.errors import MissingInputError
+from riskloom.errors import JobError, MissingInputError
 from riskloom.operators.deliveries import LINE_COLUMNS
 from riskloom.runtime import materialize_columns
 from riskloom.schema import LOAN_TYPES, require_columns
 from riskloom.sources import files
-from riskloom.sources.csv_files import read_lines, read_loan_csv
+from riskloom.sources.csv_files import raw_lines, read_lines, read_loan_csv, strict_options
 from riskloom.sources.tables import VersionedTable, open_table
 
 
@@ -18,12 +19,16 @@ def _format_of(spark: SparkSession, source: str) -> str:
         if all(map(str.isidentifier, source.split("."))) and spark.catalog.tableExists(source):
             return "catalog"
         raise MissingInputError(f"there is no file, folder or table named {source}")
-    if source.rstrip("/").endswith(".parquet"):
-        return "parquet"
+    if columnar := _columnar_format(source):
+        return columnar
     if VersionedTable(spark, source).commits():
         return "stored"
-    some_file = files.first_data_file(spark, source) or ""
-    return "parquet" if some_file.endswith(".parquet") else "csv"
+    return _columnar_format(files.first_data_file(spark, source) or "") or "csv"
+
+
+def _columnar_format(path: str) -> str | None:
+    extension = path.rstrip("/").rpartition(".")[2]
+    return extension if extension in ("parquet", "orc") else None
 
 
 def read_input(
@@ -33,14 +38,15 @@ def read_input(
     many_passes: bool = False,
     csv_types: Mapping[str, str] | None = LOAN_TYPES,
 ) -> DataFrame:
-    """Open a catalog table, Parquet, a table stored by this package, or CSV with header.
+    """Open a catalog table, Parquet, ORC, a table stored by this package, or CSV with header.
 
     Stops if one of the `needed` columns is absent. For a job that makes `many_passes`, CSV is
-    parsed once, into Parquet in the shared folder. `csv_types` are those of `read_loan_csv`.
+    parsed once, into the shared folder. `csv_types` are those of `read_loan_csv`.
     """
     readers = {
         "catalog": spark.table,
         "parquet": spark.read.parquet,
+        "orc": spark.read.orc,
         "stored": lambda folder: open_table(spark, folder).read(),
         "csv": lambda path: read_loan_csv(spark, path, csv_types),
     }
@@ -58,17 +64,41 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, source: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    files_per_trigger: int | None = None,
+    csv_types: Mapping[str, str] = LOAN_TYPES,
 ) -> DataFrame:
-    """A Parquet file, or a folder in which Parquet files land, as a stream.
+    """A folder in which Parquet, ORC or CSV files land, or one such file, as a stream.
 
     The schema is taken from what is there, so at least one file must have landed.
     """
-    reader = spark.readStream.schema(read_input(spark, source).schema)
+    file_format = _format_of(spark, source)
+    if file_format in ("catalog", "stored"):
+        raise JobError(f"{source} is a table; a stream needs a folder in which files land")
+    schema = read_input(spark, source, csv_types=csv_types).schema
+    options = strict_options() if file_format == "csv" else {}
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
+    return _follow(spark, reader, source, files_per_trigger)
+
+
+def read_delivery_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Arriving deliveries: tables of numbered lines, or whole CSV files as `raw_lines`."""
+    if _format_of(spark, source) != "csv":
+        return read_stream(spark, source, files_per_trigger)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    return raw_lines(spark, source, _follow(spark, reader, source, files_per_trigger))
+
+
+def _follow(
+    spark: SparkSession, reader: DataStreamReader, source: str, files_per_trigger: int | None
+) -> DataFrame:
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if files.is_file(spark, source):
         # The file source takes a folder or a glob, but no plain file name.
         folder, _, name = files.qualified(spark, source).rpartition("/")
         source = f"{folder}/{{{name}}}"
-    return reader.parquet(source)
+    return reader.load(source)

@@ -8,6 +8,7 @@ while replacing it. A table has one writer at a time.
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.operators.joins import first_per_key, union_all
+from riskloom.runtime import columnar_format
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_written_csv, write_csv
 
@@ -38,12 +40,13 @@ class Written(NamedTuple):
     """Rows in a subfolder of a table, which belong to it only once committed."""
 
     subfolder: str
+    file_format: str
     schema: StructType
 
     def partition(self, column: str, value: object) -> "Written":
         """The rows with one value of the column that they were partitioned by, without it."""
         others = StructType([field for field in self.schema if field.name != column])
-        return Written(f"{self.subfolder}/{column}={value}", others)
+        return Written(f"{self.subfolder}/{column}={value}", self.file_format, others)
 
 
 class VersionedTable:
@@ -72,13 +75,13 @@ class VersionedTable:
         self, rows: DataFrame, as_csv: bool = False, partition_by: Sequence[str] = ()
     ) -> Written:
         """Write rows to be committed later, whole or partition by partition."""
-        extension = "csv" if as_csv else "parquet"
-        subfolder = f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}.{extension}"
+        file_format = "csv" if as_csv else columnar_format(rows)
+        subfolder = f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}.{file_format}"
         if as_csv:
             write_csv(rows, f"{self.folder}/{subfolder}")
         else:
-            rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{subfolder}")
-        return Written(subfolder, rows.schema)
+            rows.write.partitionBy(*partition_by).save(f"{self.folder}/{subfolder}", file_format)
+        return Written(subfolder, file_format, rows.schema)
 
     def commit(self, written: Written, tag: str | None = None, full: bool = False) -> None:
         """Add written rows to the table, or if `full` make them the whole of it."""
@@ -88,7 +91,7 @@ class VersionedTable:
         files.make_folder(self.spark, f"{self.folder}/{written.subfolder}")
         kind = "full" if full else "more"
         name = "-".join(filter(None, [f"{self.next_number():08d}", kind, tag]))
-        entry = {"subfolder": written.subfolder, "schema": written.schema.jsonValue()}
+        entry = {**written._asdict(), "schema": written.schema.jsonValue()}
         files.write_text(self.spark, f"{self.folder}/{_COMMITS}/{name}.json", json.dumps(entry))
 
     def read(self, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
@@ -101,12 +104,12 @@ class VersionedTable:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some of the table's writes."""
-        entries = [self._entry(commit) for commit in commits]
-        paths = [f"{self.folder}/{entry['subfolder']}" for entry in entries]
-        parts = [read_written_csv(self.spark, path) for path in paths if path.endswith(".csv")]
-        if columnar := [path for path in paths if not path.endswith(".csv")]:
-            reader = self.spark.read.schema(StructType.fromJson(entries[0]["schema"]))
-            parts.append(reader.parquet(*columnar))
+        writes = [self._written(commit) for commit in commits]
+        paths = defaultdict(list)
+        for written in writes:
+            paths[written.file_format].append(f"{self.folder}/{written.subfolder}")
+        parts = [read_written_csv(self.spark, path) for path in paths.pop("csv", [])]
+        parts += [self.spark.read.load(own, kind, writes[0].schema) for kind, own in paths.items()]
         return union_all(parts)
 
     def commits(self) -> list[Commit]:
@@ -136,12 +139,13 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that hold none of the table's rows, for a retention job between runs."""
-        used = {self._entry(commit)["subfolder"].partition("/")[0] for commit in self.live()}
+        used = {self._written(commit).subfolder.partition("/")[0] for commit in self.live()}
         names = files.names_in(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if name[0].isdigit() and name not in used]
 
-    def _entry(self, commit: Commit) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{_COMMITS}/{commit.name}"))
+    def _written(self, commit: Commit) -> Written:
+        entry = json.loads(files.read_text(self.spark, f"{self.folder}/{_COMMITS}/{commit.name}"))
+        return Written(**{**entry, "schema": StructType.fromJson(entry["schema"])})
 
 
 class KeyedTable:

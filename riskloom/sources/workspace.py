@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.ensemble import TreeEnsemble, model_of_table
 from riskloom.runtime import concurrently
-from riskloom.schema import DELIVERY_TYPES, LOAN_TYPES, conform, require_columns
+from riskloom.schema import DELIVERY_TYPES, LOAN_TYPES, require_columns
 from riskloom.sources import files
 from riskloom.sources.inputs import read_input
 from riskloom.sources.registry import ModelStore, ModelVersion
@@ -123,15 +123,13 @@ class Workspace:
         return loans
 
     def prepare_enrichment(self, new_loans: DataFrame, partition_by: Sequence[str] = ()) -> Written:
-        """Write new loans, unfilled, so that a commit can add them to the enriched set.
+        """Write loans in the training set's columns, for a commit to add to the enriched set.
 
         Only the first time is the original training set copied there as well.
         """
-        training = self.training_set()
-        new = conform(new_loans, training, "the batch", keep=partition_by)
-        steps = [lambda: self.enriched.write(new, partition_by=partition_by)]
+        steps = [lambda: self.enriched.write(new_loans, partition_by=partition_by)]
         if not self.enriched.commits():
-            steps.append(lambda: self.enriched.replace(training))
+            steps.append(lambda: self.enriched.replace(self.read_train()))
         return concurrently(self.spark, *steps)[0]
 
     @property

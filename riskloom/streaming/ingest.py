@@ -14,6 +14,7 @@ from riskloom.operators.deliveries import (
 )
 from riskloom.runtime import concurrently, materialize
 from riskloom.schema import require_columns
+from riskloom.sources.csv_files import numbered_lines
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.runner import batch_tag, batch_writer, start
 
@@ -34,10 +35,15 @@ class LiveDeliveries:
         )
 
     def load(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start loading a stream of lines."""
-        require_columns(lines, LINE_COLUMNS, "the line stream")
-        writer = batch_writer(lines.select(*LINE_COLUMNS), self._absorb)
-        return start(writer, self._workspace, _NAME, every)
+        """Start loading a stream of numbered lines, or of whole files as `raw_lines`."""
+        numbered = "block" not in lines.columns
+        require_columns(lines, LINE_COLUMNS if numbered else (), "the line stream")
+
+        def absorb(arrived: DataFrame, batch_id: int) -> None:
+            arrived = arrived if numbered else materialize(numbered_lines(arrived))
+            self._absorb(arrived.select(*LINE_COLUMNS), batch_tag(batch_id))
+
+        return start(batch_writer(lines, absorb), self._workspace, _NAME, every)
 
     def loans(self) -> DataFrame:
         """The accepted lines: `file_name`, `line_no` and all loan columns."""
@@ -51,8 +57,7 @@ class LiveDeliveries:
         """Accepted lines, rejected lines and defaults per file."""
         return file_tally(self.loans(), self.quarantine(), self._headers.read())
 
-    def _absorb(self, arrived: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+    def _absorb(self, arrived: DataFrame, tag: str) -> None:
         self._headers.append(file_headers(arrived), tag)
         waiting = self._waiting.read(before=tag, default=arrived.limit(0))
         pending = arrived.unionByName(waiting.select(*LINE_COLUMNS))
