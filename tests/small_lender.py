@@ -63,6 +63,12 @@ def _instant() -> pa.DataType:
     return pa.timestamp("us", "UTC")
 
 
+def write_csv(rows: pa.Table, path: Path | str) -> None:
+    """Write rows as another system would deliver them, with NA for what is missing."""
+    frame = rows.to_pandas(integer_object_nulls=True)
+    frame.to_csv(path, index=False, na_rep="NA", date_format="%Y-%m-%dT%H:%M:%SZ")
+
+
 def small_workspace(spark: SparkSession, folder: Path) -> Workspace:
     """Write the lender's tables below `folder`, and return an empty workspace that reads them."""
     inputs = {

@@ -1,7 +1,8 @@
 """Plain, slow versions of what the library computes, and ways to compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from riskloom.models.ensemble import TreeEnsemble
 from riskloom.schema import PRODUCTION_FEATURES
+from riskloom.sources.tables import VersionedTable
 
 NAN = float("nan")
 INF = float("inf")
@@ -23,6 +26,8 @@ class Tables:
     def __init__(self, folder: Path) -> None:
         self.folder = str(folder)
         self._database = duckdb.connect()
+        # Parquet statistics leave out NaN, from which DuckDB would conclude that there is none.
+        self._database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in folder.glob("*.parquet"):
             self._database.read_parquet(str(path)).create_view(path.stem)
 
@@ -48,16 +53,35 @@ class Stop(Exception):
     """Stands for whatever ends a job halfway."""
 
 
-def stop_once(monkeypatch, owner: type, method: str, when=lambda *_, **__: True) -> None:
-    """Make the first call of a method for which `when` holds raise instead."""
-    original, stops = getattr(owner, method), [Stop()]
+def _stop_at_commit(monkeypatch, table_name: str, committed: bool) -> None:
+    original, stops = VersionedTable.commit, [Stop()]
 
-    def interrupted(*arguments, **named):
-        if stops and when(*arguments, **named):
+    def commit(table, written, tag=None, full=False):
+        chosen = stops and Path(table.folder).name == table_name
+        if committed or not chosen:
+            original(table, written, tag, full)
+        if chosen:
             raise stops.pop()
-        return original(*arguments, **named)
 
-    monkeypatch.setattr(owner, method, interrupted)
+    monkeypatch.setattr(VersionedTable, "commit", commit)
+
+
+def stop_before_commit(monkeypatch, table_name: str) -> None:
+    """Let the next write to the named table leave its files behind, and then fail."""
+    _stop_at_commit(monkeypatch, table_name, committed=False)
+
+
+def stop_after_commit(monkeypatch, table_name: str) -> None:
+    """Let the next write to the named table succeed, and the job fail right after it."""
+    _stop_at_commit(monkeypatch, table_name, committed=True)
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write text files by their paths below `folder`, and return that."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, newline="")
+    return str(folder)
 
 
 def as_pandas(rows: DataFrame) -> pd.DataFrame:
@@ -100,6 +124,23 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
     assert not differences[:3]
 
 
+def walked_margins(model: TreeEnsemble, rows: pd.DataFrame) -> list[float]:
+    """A model's margins, loan by loan and tree by tree."""
+    margins = []
+    for loan in rows[list(model.features)].map(_number_or_zero).to_dict("records"):
+        margin = 0.0
+        for tree in chain.from_iterable(model.iterations):
+            above = [loan[name] > bound for name, bound in zip(tree.features, tree.thresholds)]
+            margin += tree.leaves[sum(passed * 2**level for level, passed in enumerate(above))]
+        margins.append(margin)
+    return margins
+
+
+def _number_or_zero(value) -> float:
+    number = pd.to_numeric(value, errors="coerce")
+    return 0.0 if pd.isna(number) else float(number)
+
+
 def _pair_wins(scores: Sequence[float], labels: Sequence[int]) -> np.ndarray:
     scores, labels = np.asarray(scores, float), np.asarray(labels, float)
     defaults, repaid = (scores[(labels == label) & ~np.isnan(scores)] for label in (1, 0))

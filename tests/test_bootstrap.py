@@ -119,7 +119,7 @@ def test_clear_differences_decide_and_faint_ones_hardly(spark, tables):
     groups = tables.usable_scores()
     for row in comparison.promotion_decisions(spark, tables.folder).collect():
         sides = [groups.get((row.run_id, model)) for model in ("old", "new")]
-        old, new = (None if rows is None else pairwise_auc(rows.score, rows.label) for rows in sides)
+        old, new = (None if own is None else pairwise_auc(own.score, own.label) for own in sides)
         promoted = row.p_value is not None and row.p_value < 0.05 and new >= old
         assert (row.auc_old, row.auc_new) == pytest.approx((old, new))
         assert (row.decision == "promote") == bool(row.model_changed) == promoted

@@ -80,7 +80,8 @@ def test_promotion_needs_significance_and_no_worse_an_auc(spark):
         (0.7, None, None): "not_significant",
     }
     decision = promotion_decision(F.col("old"), F.col("new"), F.col("p"), 0.05)
-    assert evaluated(spark, cases, "old double, new double, p double", decision) == [*cases.values()]
+    decided = evaluated(spark, cases, "old double, new double, p double", decision)
+    assert decided == [*cases.values()]
 
 
 def test_only_an_auc_strictly_below_the_border_alerts(spark):

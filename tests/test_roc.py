@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from riskloom.operators import roc
+from riskloom.operators import curves, roc
 from riskloom.queries import evaluation, evaluation_sql
 from riskloom.runtime import local_frame
 from tests.support import INF, NAN, as_pandas, assert_same_rows, pairwise_auc
@@ -96,8 +96,11 @@ def test_approximate_auc_keeps_its_tolerance(scored, cases):
 
 def test_curves_enclose_the_auc_and_survive_thinning(scored, cases):
     counts = roc.score_counts(scored, ["name"])
-    exact = curves_of(as_pandas(roc.roc_curve(counts, ["name"])), "name")
-    thinned = curves_of(as_pandas(roc.thinned_roc_curve(counts, ["name"])), "name")
+    exact = curves_of(as_pandas(curves.roc_curve(counts, ["name"])), "name")
+    stretches = curves.curve_stretches(counts, ["name"])
+    thinned = curves_of(as_pandas(curves.thinned_curve(stretches, ["name"])), "name")
+    aucs = [(name, pairwise_auc(*case)) for name, case in cases.items()]
+    assert_same_rows(curves.curve_area(stretches, ["name"]), aucs)
     assert exact.keys() == thinned.keys() == cases.keys() - {"one class"}
     for name, curve in exact.items():
         assert curve.fpr.is_monotonic_increasing and curve.tpr.is_monotonic_increasing
