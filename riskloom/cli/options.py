@@ -39,7 +39,7 @@ def shared_options() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("the run").add_argument
     add("--run-date", type=date.fromisoformat, help="default: the last scheduled day, or today")
-    add("--run-id", type=int, help="for a second run on the same day")
+    add("--run-id", type=int, help="default: the id in the schedule, or the date as YYYYMMDD")
     add("--conf", type=_assignment, action="append", default=[], help="a Spark setting, KEY=VALUE")
 
     add = parser.add_argument_group("settings").add_argument

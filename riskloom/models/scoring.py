@@ -1,17 +1,19 @@
 """Applying models to loans. Scoring shuffles nothing and reads only the tested features."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.kernels import PackedModel, margin_kernel, staged_margins_kernel
 from riskloom.functions.outcomes import predicted_default
 from riskloom.models.ensemble import TreeEnsemble
-from riskloom.operators.ordering import edge_sample, edges_of_sample, mark_best
+from riskloom.operators.ordering import mark_best
 from riskloom.operators.preparation import labelled, model_inputs, with_label
-from riskloom.operators.roc import exact_auc
+from riskloom.operators.roc import auc_of_scoring, exact_auc
+from riskloom.operators.wide import text_array
 from riskloom.runtime import local_frame, materialize, parallelism
 from riskloom.schema import require_columns
 
@@ -77,6 +79,31 @@ def quality_by_model(
     return totals.join(exact_auc(scored, keys).select(*keys, "auc"), keys)
 
 
+def feature_reliance(loans: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
+    """Per `model` and `feature`: `auc_without` that feature, and the `auc_loss` that this means.
+
+    A feed that stops delivering a feature raises no error, since missing values are read as 0.
+    This tells what that would cost, and so ranks the features of models that were fitted elsewhere.
+    """
+    names = _tested(loans, list(models.values()))
+    feature = F.col("feature")
+
+    def scores(examples: DataFrame) -> DataFrame:
+        spread = examples.repartition(parallelism(loans.sparkSession))
+        variants = spread.withColumn("feature", F.explode(text_array([None, *names])))
+        blanks = {name: F.when(feature == name, 0.0).otherwise(F.col(name)) for name in names}
+        return scores_by_model(variants.withColumns(blanks), models, ["feature", "label"])
+
+    examples = labelled(loans).select("label", *model_inputs(loans, names))
+    aucs = auc_of_scoring(examples, scores, ["model", "feature"])
+    with_all = F.max(F.when(feature.isNull(), F.col("auc"))).over(Window.partitionBy("model"))
+    return (
+        aucs.withColumn("auc_loss", with_all - F.col("auc"))
+        .where(feature.isNotNull())
+        .selectExpr("model", "feature", "auc AS auc_without", "auc_loss")
+    )
+
+
 def staged_scores(examples: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Each labelled row once per `stage`, with its `label` and its margin there as `score`.
 
@@ -103,8 +130,6 @@ def staged_auc(loans: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFram
         "stage int, model string, iteration int",
     )
     examples = labelled(loans) if steps else labelled(loans).limit(0)
-    ensembles = list(models.values())
-    edges = edges_of_sample(staged_scores(edge_sample(examples), ensembles), F.col("score"))
-    aucs = exact_auc(staged_scores(examples, ensembles), ["stage"], edges)
+    aucs = auc_of_scoring(examples, partial(staged_scores, models=[*models.values()]), ["stage"])
     curves = stages.join(aucs, "stage", "left").select("model", "iteration", "n_rows", "auc")
     return mark_best(curves.fillna(0, ["n_rows"]), ["model"], "auc", "iteration")

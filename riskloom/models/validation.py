@@ -19,8 +19,8 @@ from riskloom.models.boosting import (
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import staged_scores
 from riskloom.operators.joins import union_all, union_named
-from riskloom.operators.ordering import edge_sample, edges_of_sample, mark_best
-from riskloom.operators.roc import exact_auc
+from riskloom.operators.ordering import mark_best
+from riskloom.operators.roc import auc_of_scoring
 from riskloom.operators.sampling import stratified_folds
 from riskloom.runtime import concurrently, local_frame
 from riskloom.schema import quoted
@@ -85,8 +85,7 @@ def _fold_aucs(
             for fold, models in enumerate(models_by_fold)
         )
 
-    edges = edges_of_sample(scores(edge_sample(vectors)), F.col("score"))
-    return exact_auc(scores(vectors), ["fold", "stage"], edges)
+    return auc_of_scoring(vectors, scores, ["fold", "stage"])
 
 
 def cv_curves(

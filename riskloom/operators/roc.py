@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordering import RANGE, range_edges, with_range
+from riskloom.operators.ordering import (
+    RANGE,
+    edge_sample,
+    edges_of_sample,
+    range_edges,
+    with_range,
+)
 from riskloom.runtime import materialize
 
 AUC_TOLERANCE = 0.001
@@ -27,7 +33,10 @@ def score_edges(scored: DataFrame) -> list[float]:
     return range_edges(scored, F.col("score"))
 
 
-def _as_counts(scored: DataFrame, groups: Sequence[str], variants: Sequence[str]) -> DataFrame:
+def row_counts(
+    scored: DataFrame, groups: Sequence[str], variants: Sequence[str] = ("",)
+) -> DataFrame:
+    """Each scored row as score counts of its own, not yet added up; see `score_counts`."""
     score = F.nanvl("score", F.lit(None))
     flags = [
         (score.isNotNull() & F.col(f"label{variant}").eqNullSafe(label))
@@ -54,7 +63,7 @@ def score_counts(
     the result. `variants` are suffixes of several label columns to count in the same pass; the
     count columns get the same suffixes.
     """
-    return merge_counts(_as_counts(scored, groups, variants), groups)
+    return merge_counts(row_counts(scored, groups, variants), groups)
 
 
 def pair_count(first: Column, second: Column) -> Column:
@@ -120,6 +129,14 @@ def exact_auc(
     return auc_of_counts(score_counts(scored, groups, variants), groups, edges, variants)
 
 
+def auc_of_scoring(
+    examples: DataFrame, score: Callable[[DataFrame], DataFrame], groups: Sequence[str]
+) -> DataFrame:
+    """`exact_auc` of rows that are costly to `score`. Only a sample is scored for the edges."""
+    edges = edges_of_sample(score(edge_sample(examples)), F.col("score"))
+    return exact_auc(score(examples), groups, edges)
+
+
 def bin_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Score counts as rows of a fixed grid over [0, 1], ready for `merge_bins`."""
     clamped = F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))
@@ -182,6 +199,6 @@ def approximate_auc(
     scored: DataFrame, groups: Sequence[str], tolerance: float = AUC_TOLERANCE
 ) -> DataFrame:
     """AUC of probabilities within `tolerance`, as a rule in one pass that sorts no rows."""
-    counts = _as_counts(scored, groups, ("",))
+    counts = row_counts(scored, groups)
     bins = merge_bins(bin_counts(counts, groups), groups)
     return auc_of_bins(bins, groups, lambda: counts, tolerance)

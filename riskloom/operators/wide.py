@@ -70,7 +70,7 @@ def melt_exactly(
     }
 
 
-def text_array(texts: Sequence[str]) -> Column:
+def text_array(texts: Sequence[str | None]) -> Column:
     """A constant array, made in one call to the JVM where `lit` takes one per element."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 

@@ -64,7 +64,7 @@ class LoadedFiles:
     def _current(self, table: VersionedTable) -> DataFrame:
         listed = self._files.read()
         finished = {commit.tag for commit in self._files.commits()}
-        rows = table.read_commits([commit for commit in table.commits() if commit.tag in finished])
+        rows = table.read_tagged(finished)
         if len(finished) > 1:
             loads = listed.groupBy("file_name").agg(
                 F.min("load_no").alias("first_load"), F.max("load_no").alias("latest_load")

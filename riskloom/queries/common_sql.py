@@ -66,6 +66,25 @@ def rank_auc(scored: str, groups: str) -> str:
     )"""
 
 
+def roc_points(scored: str, groups: str) -> str:
+    """`point_no`, `threshold`, `fpr` and `tpr` of each group that has both classes."""
+    return f"""
+    WITH points AS (
+        SELECT {groups}, row_number() OVER falling AS point_no, score AS threshold,
+               sum(sum(1 - label)) OVER falling / nullif(sum(sum(1 - label)) OVER whole, 0) AS fpr,
+               sum(sum(label)) OVER falling / nullif(sum(sum(label)) OVER whole, 0) AS tpr
+        FROM {scored} WHERE label IS NOT NULL
+        GROUP BY {groups}, score
+        WINDOW whole AS (PARTITION BY {groups}),
+               falling AS (PARTITION BY {groups} ORDER BY score DESC)
+        QUALIFY fpr IS NOT NULL AND tpr IS NOT NULL
+    )
+    SELECT * FROM points
+    UNION ALL SELECT {groups}, 0, NULL, 0, 0 FROM points GROUP BY {groups}
+    UNION ALL SELECT {groups}, count(*) + 1, NULL, 1, 1 FROM points GROUP BY {groups}
+    """
+
+
 def leaves_reached(table: str, keep: str) -> str:
     """Per row of a loan table (`row_no`, `keep`) and per saved tree, the `leaf` that it reaches."""
     inputs = ", ".join(filled(name) for name in PRODUCTION_FEATURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.ensemble import models_of_table
-from riskloom.models.scoring import quality_by_model, staged_auc
+from riskloom.models.scoring import feature_reliance, quality_by_model, scores_by_model, staged_auc
 from riskloom.operators import curves, roc
 from riskloom.operators.histograms import histogram
 from riskloom.operators.labels import revised_auc
@@ -11,6 +11,7 @@ from riskloom.operators.monitoring import confusion_counts
 from riskloom.operators.preparation import with_label
 from riskloom.plans.backfill import store_roc_curves
 from riskloom.queries.tables import fresh_workspace, table
+from riskloom.runtime import materialize
 from riskloom.schema import RUN_AND_MODEL
 
 
@@ -60,6 +61,20 @@ def batch_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_by_model(table(spark, data_dir, "loan_batches"), models, ["batch_date"])
 
 
+def batch_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's ROC curve on every daily batch."""
+    models = models_of_table(table(spark, data_dir, "model_trees"))
+    loans, groups = with_label(table(spark, data_dir, "loan_batches")), ["batch_date", "model"]
+    scored = scores_by_model(loans, models, ["batch_date", "label"])
+    return curves.roc_curve(materialize(roc.score_counts(scored, groups)), groups)
+
+
+def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much held-out AUC every saved model loses when one of its features goes missing."""
+    models = models_of_table(table(spark, data_dir, "model_trees"))
+    return feature_reliance(table(spark, data_dir, "loan_holdout"), models)
+
+
 def staged_auc_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's held-out AUC after each of its trees, and where it is best."""
     models = models_of_table(table(spark, data_dir, "model_trees"))

@@ -9,7 +9,9 @@ from riskloom.queries.common_sql import (
     leaves_reached,
     probabilities,
     rank_auc,
+    roc_points,
 )
+from riskloom.schema import PRODUCTION_FEATURES
 
 AUC_BY_MODEL = f"""
 SELECT model, coalesce(n_rows, 0) AS n_rows, coalesce(n_defaults, 0) AS n_defaults, auc
@@ -23,21 +25,7 @@ FROM {LOGGED_MODELS}
 LEFT JOIN {rank_auc(USABLE_SCORES, "run_id, model")} USING (run_id, model)
 """
 
-ROC_POINTS = f"""
-WITH points AS (
-    SELECT run_id, model, row_number() OVER falling AS point_no, score AS threshold,
-           sum(sum(1 - label)) OVER falling / nullif(sum(sum(1 - label)) OVER whole, 0) AS fpr,
-           sum(sum(label)) OVER falling / nullif(sum(sum(label)) OVER whole, 0) AS tpr
-    FROM {USABLE_SCORES}
-    GROUP BY run_id, model, score
-    WINDOW whole AS (PARTITION BY run_id, model),
-           falling AS (PARTITION BY run_id, model ORDER BY score DESC)
-    QUALIFY fpr IS NOT NULL AND tpr IS NOT NULL
-)
-SELECT * FROM points
-UNION ALL SELECT run_id, model, 0, NULL, 0, 0 FROM points GROUP BY run_id, model
-UNION ALL SELECT run_id, model, count(*) + 1, NULL, 1, 1 FROM points GROUP BY run_id, model
-"""
+ROC_POINTS = roc_points(USABLE_SCORES, "run_id, model")
 
 SCORE_HISTOGRAMS = """
 WITH binned AS (
@@ -80,11 +68,15 @@ LEFT JOIN {rank_auc(USABLE_SCORES, "run_id, model")} AS logged USING (run_id, mo
 LEFT JOIN {rank_auc(_REVISED_SCORES, "run_id, model")} AS revised USING (run_id, model)
 """
 
-BATCH_QUALITY_BY_MODEL = f"""
-WITH scored AS (
+_SCORED_BATCHES = f"""(
     SELECT batch_date, model, probability AS score, {LABEL} AS label
     FROM {probabilities("loan_batches", "batch_date, loss")}
-), totals AS (
+)"""
+
+BATCH_ROC_POINTS = roc_points(_SCORED_BATCHES, "batch_date, model")
+
+BATCH_QUALITY_BY_MODEL = f"""
+WITH scored AS {_SCORED_BATCHES}, totals AS (
     SELECT batch_date, model, count(*) AS n_rows, avg(score) AS mean_probability,
            count(*) FILTER (score > 0.5) AS n_predicted, count(label) AS n_labelled
     FROM scored GROUP BY batch_date, model
@@ -93,6 +85,23 @@ SELECT totals.*, auc
 FROM totals LEFT JOIN {rank_auc("scored", "batch_date, model")} USING (batch_date, model)
 """
 
+_BLANKS = ", ".join(f"if(feature = '{name}', 0, {name}) AS {name}" for name in PRODUCTION_FEATURES)
+
+_BLANKED_HOLDOUT = f"""(
+    SELECT loss, feature, {_BLANKS}
+    FROM (SELECT *, unnest({["none", *PRODUCTION_FEATURES]}) AS feature FROM loan_holdout)
+)"""
+
+AUC_WITHOUT_EACH_FEATURE = f"""
+WITH scored AS (
+    SELECT model, feature, probability AS score, {LABEL} AS label
+    FROM {probabilities(_BLANKED_HOLDOUT, "feature, loss")}
+), aucs AS {rank_auc("scored", "model, feature")}
+SELECT model, aucs.feature, aucs.auc AS auc_without, whole.auc - aucs.auc AS auc_loss
+FROM aucs JOIN (SELECT * FROM aucs WHERE feature = 'none') AS whole USING (model)
+WHERE aucs.feature IN (SELECT unnest(features) FROM model_trees)
+"""
+
 STAGED_AUC = f"""
 WITH staged AS (
     SELECT tree_id, {LABEL} AS label,

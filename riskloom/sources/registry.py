@@ -34,13 +34,13 @@ class ModelStore:
         """The model in force."""
         latest = self.latest()
         if latest is None:
-            raise MissingInputError(f"there is no saved model at {self.versions.folder}")
+            raise MissingInputError(f"no model '{self.name}' is saved at {self.versions.folder}")
         return latest.model
 
     def latest(self, before: Run | None = None) -> ModelVersion | None:
         """The version in force now, or when the given run began."""
-        live = self.versions.live(before.tag if before else None)
-        return self._version(live[-1]) if live else None
+        commit = self.versions.latest(before.tag if before else None)
+        return self._version(commit) if commit else None
 
     def saved_by(self, run: Run) -> TreeEnsemble | None:
         """The model that this run has saved already, if it has."""
@@ -48,5 +48,6 @@ class ModelStore:
         return self._version(commit).model if commit else None
 
     def _version(self, commit: Commit) -> ModelVersion:
-        model = models_of_table(self.versions.read_commits([commit]))[self.name]
-        return ModelVersion(model, date_of_tag(commit.tag) if commit.tag else None)
+        trees = self.versions.rows_of(self.versions.content_of(commit))
+        since = date_of_tag(commit.tag) if commit.tag else None
+        return ModelVersion(models_of_table(trees)[self.name], since)

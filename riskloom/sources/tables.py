@@ -1,6 +1,6 @@
 """Stored tables that stay readable when a job stops halfway through a write.
 
-Every write goes to a new subfolder, and counts once a small file in `_commits` names it. No data
+Every write goes to a new subfolder, and counts once a small file in `_commits` lists it. No data
 is moved or deleted, so this is as safe on an object store as on HDFS, and a job may read a table
 while replacing it. A table has one writer at a time.
 """
@@ -9,7 +9,7 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -25,32 +25,40 @@ from riskloom.sources.csv_files import read_written_csv, write_csv
 
 _COMMITS = "_commits"
 _KEY_FILE = "_key.json"
-_COMMIT_NAME = re.compile(r"[0-9]{8}-(?P<kind>full|more)(?:-(?P<tag>.+))?\.json")
+_COMMIT_NAME = re.compile(r"[0-9]{8}(?:-(?P<tag>.+))?\.json")
 
 
 class Commit(NamedTuple):
-    """One finished write. A `full` one holds the whole table; the others add to it."""
+    """The file that lists the table's parts after one finished write."""
 
     name: str
-    full: bool
     tag: str | None
 
 
-class Written(NamedTuple):
-    """Rows in a subfolder of a table, which belong to it only once committed."""
+class Part(NamedTuple):
+    """A subfolder of rows, and the tag of the write that added it."""
 
     subfolder: str
     file_format: str
+    tag: str | None = None
+
+
+class Content(NamedTuple):
+    """Written rows: all that a commit lists, or some that are yet to be committed."""
+
+    parts: list[Part]
     schema: StructType
 
-    def partition(self, column: str, value: object) -> "Written":
+    def partition(self, column: str, value: object) -> "Content":
         """The rows with one value of the column that they were partitioned by, without it."""
-        others = StructType([field for field in self.schema if field.name != column])
-        return Written(f"{self.subfolder}/{column}={value}", self.file_format, others)
+        return Content(
+            [part._replace(subfolder=f"{part.subfolder}/{column}={value}") for part in self.parts],
+            StructType([field for field in self.schema if field.name != column]),
+        )
 
 
 class VersionedTable:
-    """A table made of the latest full write and the appends since.
+    """A table made of the parts that its latest commit lists.
 
     A write may carry a `tag` that names the run it belongs to. Writing under a tag a second time
     does nothing, and reading `before` a tag shows the table as that run found it. Together these
@@ -73,59 +81,72 @@ class VersionedTable:
 
     def write(
         self, rows: DataFrame, as_csv: bool = False, partition_by: Sequence[str] = ()
-    ) -> Written:
+    ) -> Content:
         """Write rows to be committed later, whole or partition by partition."""
         file_format = "csv" if as_csv else columnar_format(rows)
-        subfolder = f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}.{file_format}"
+        part = Part(f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}.{file_format}", file_format)
         if as_csv:
-            write_csv(rows, f"{self.folder}/{subfolder}")
+            write_csv(rows, self._path(part))
         else:
-            rows.write.partitionBy(*partition_by).save(f"{self.folder}/{subfolder}", file_format)
-        return Written(subfolder, file_format, rows.schema)
+            rows.write.partitionBy(*partition_by).save(self._path(part), file_format)
+        return Content([part], rows.schema)
 
-    def commit(self, written: Written, tag: str | None = None, full: bool = False) -> None:
+    def commit(self, written: Content, tag: str | None = None, full: bool = False) -> None:
         """Add written rows to the table, or if `full` make them the whole of it."""
         if self.tagged(tag):
             return
-        # Spark makes no folder for a partition without rows.
-        files.make_folder(self.spark, f"{self.folder}/{written.subfolder}")
-        kind = "full" if full else "more"
-        name = "-".join(filter(None, [f"{self.next_number():08d}", kind, tag]))
-        entry = {**written._asdict(), "schema": written.schema.jsonValue()}
+        for part in written.parts:
+            # Spark makes no folder for a partition without rows.
+            files.make_folder(self.spark, self._path(part))
+        kept = [] if full or not self.latest() else self.content().parts
+        parts = [*kept, *(part._replace(tag=tag) for part in written.parts)]
+        entry = {"parts": [part._asdict() for part in parts], "schema": written.schema.jsonValue()}
+        name = "-".join(filter(None, [f"{self.next_number():08d}", tag]))
         files.write_text(self.spark, f"{self.folder}/{_COMMITS}/{name}.json", json.dumps(entry))
 
     def read(self, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or `default` if nothing has been written."""
-        if commits := self.live(before):
-            return self.read_commits(commits)
-        if default is None:
-            raise MissingInputError(f"nothing has been stored at {self.folder}")
-        return default
+        if default is not None and not self.latest(before):
+            return default
+        return self.rows_of(self.content(before))
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some of the table's writes."""
-        writes = [self._written(commit) for commit in commits]
+    def read_tagged(self, tags: Collection[str]) -> DataFrame:
+        """Those of the table's rows that were added under one of the tags."""
+        parts, schema = self.content()
+        return self.rows_of(Content([part for part in parts if part.tag in tags], schema))
+
+    def rows_of(self, content: Content) -> DataFrame:
+        """The rows in some of the table's subfolders."""
         paths = defaultdict(list)
-        for written in writes:
-            paths[written.file_format].append(f"{self.folder}/{written.subfolder}")
-        parts = [read_written_csv(self.spark, path) for path in paths.pop("csv", [])]
-        parts += [self.spark.read.load(own, kind, writes[0].schema) for kind, own in paths.items()]
-        return union_all(parts)
+        for part in content.parts:
+            paths[part.file_format].append(self._path(part))
+        texts = [read_written_csv(self.spark, path) for path in paths.pop("csv", [])]
+        columnar = [self.spark.read.load(own, kind, content.schema) for kind, own in paths.items()]
+        return union_all([*texts, *columnar])
+
+    def content(self, before: str | None = None) -> Content:
+        """What the table is made of, now or before the write with the given tag."""
+        commit = self.latest(before)
+        if commit is None:
+            raise MissingInputError(f"nothing has been stored at {self.folder}")
+        return self.content_of(commit)
+
+    def content_of(self, commit: Commit) -> Content:
+        """What the table was made of after the given write."""
+        entry = json.loads(files.read_text(self.spark, f"{self.folder}/{_COMMITS}/{commit.name}"))
+        parts = [Part(**part) for part in entry["parts"]]
+        return Content(parts, StructType.fromJson(entry["schema"]))
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         names = files.names_in(self.spark, f"{self.folder}/{_COMMITS}")
-        return [
-            Commit(match.string, match["kind"] == "full", match["tag"])
-            for match in map(_COMMIT_NAME.fullmatch, names)
-            if match
-        ]
-
-    def live(self, before: str | None = None) -> list[Commit]:
-        """The writes that make up the table, now or before the one with the given tag."""
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, names))
+        return [Commit(match.string, match["tag"]) for match in matches]
+
+    def latest(self, before: str | None = None) -> Commit | None:
+        """The last finished write, or the last before the one with the given tag."""
         commits = list(takewhile(lambda commit: not before or commit.tag != before, self.commits()))
-        start = max((at for at, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
+        return commits[-1] if commits else None
 
     def tagged(self, tag: str | None) -> Commit | None:
         """The finished write with this tag, if there is one."""
@@ -139,13 +160,12 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that hold none of the table's rows, for a retention job between runs."""
-        used = {self._written(commit).subfolder.partition("/")[0] for commit in self.live()}
+        used = {part.subfolder.partition("/")[0] for part in self.content().parts}
         names = files.names_in(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if name[0].isdigit() and name not in used]
 
-    def _written(self, commit: Commit) -> Written:
-        entry = json.loads(files.read_text(self.spark, f"{self.folder}/{_COMMITS}/{commit.name}"))
-        return Written(**{**entry, "schema": StructType.fromJson(entry["schema"])})
+    def _path(self, part: Part) -> str:
+        return f"{self.folder}/{part.subfolder}"
 
 
 class KeyedTable:
@@ -153,7 +173,7 @@ class KeyedTable:
 
     A merge only appends, so it costs as much as the change and not the table, and merges may come
     in any order or twice. Reading picks the winners, shuffling only the columns that are asked
-    for. Once appends pile up they are folded into a new full write.
+    for. Once appends pile up they are folded into one; the first part, the bulk, is left alone.
     """
 
     def __init__(
@@ -176,12 +196,8 @@ class KeyedTable:
             key = {"keys": self.keys, "version": self.version}
             files.write_text(spark, key_file, json.dumps(key))
         self.stored.append(rows, tag)
-        if len(self.stored.live()) > self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the winners as the whole table."""
-        self.stored.replace(self.read())
+        if len(self.stored.content().parts) > self.compact_after:
+            self._fold_appends()
 
     def read(self, derive: Callable[[DataFrame], dict[str, Column]] | None = None) -> DataFrame:
         """The current rows.
@@ -190,8 +206,14 @@ class KeyedTable:
         columns then crosses the shuffle in their place.
         """
         rows = self.stored.read()
-        if derive:
-            rows = rows.withColumns(derive(rows))
+        return self._winners(rows.withColumns(derive(rows)) if derive else rows)
+
+    def _fold_appends(self) -> None:
+        (bulk, *appends), schema = self.stored.content()
+        folded = self.stored.write(self._winners(self.stored.rows_of(Content(appends, schema))))
+        self.stored.commit(Content([bulk, *folded.parts], schema), full=True)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc(name) for name in self.version])
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.ensemble import TreeEnsemble, model_of_table
+from riskloom.models.ensemble import TreeEnsemble, models_of_table
 from riskloom.runtime import concurrently
 from riskloom.schema import DELIVERY_TYPES, LOAN_TYPES, require_columns
 from riskloom.sources import files
@@ -13,7 +13,7 @@ from riskloom.sources.inputs import read_input
 from riskloom.sources.registry import ModelStore, ModelVersion
 from riskloom.sources.run_log import RunLog
 from riskloom.sources.schedule import SCHEDULE_TYPES, Calendar, Run, read_border_file
-from riskloom.sources.tables import VersionedTable, Written
+from riskloom.sources.tables import Content, VersionedTable
 from riskloom.sources.training_table import TrainingTable
 
 # The folders below the base, named as the systems that feed and read them expect.
@@ -101,10 +101,9 @@ class Workspace:
         return self.model_store("best")
 
     def saved_model(self, name: str) -> TreeEnsemble:
-        """The named model, from the given tree table if there is one and else from its store."""
-        if self.models:
-            return model_of_table(read_input(self.spark, self.models), name)
-        return self.model_store(name).load()
+        """The named model, from the given tree table if that has it and else from its store."""
+        given = models_of_table(read_input(self.spark, self.models)) if self.models else {}
+        return given.get(name) or self.model_store(name).load()
 
     def champion(self, before: Run | None = None) -> ModelVersion:
         """The model in production, now or when a run began: the last promoted, else the base."""
@@ -117,12 +116,12 @@ class Workspace:
 
     def training_set(self, features: Iterable[str] = (), before: Run | None = None) -> DataFrame:
         """What there is to learn from, now or when a run began: enriched if it has been."""
-        commits = self.enriched.live(before.tag if before else None)
-        loans = self.enriched.read_commits(commits) if commits else self.read_train()
+        tag = before.tag if before else None
+        loans = self.enriched.read(tag) if self.enriched.latest(tag) else self.read_train()
         require_columns(loans, features, "the training set")
         return loans
 
-    def prepare_enrichment(self, new_loans: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+    def prepare_enrichment(self, new_loans: DataFrame, partition_by: Sequence[str] = ()) -> Content:
         """Write loans in the training set's columns, for a commit to add to the enriched set.
 
         Only the first time is the original training set copied there as well.

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.monitoring import with_quality_status
 from riskloom.operators.preparation import with_label
-from riskloom.operators.roc import auc_of_bins, bin_counts, merge_bins, score_counts
+from riskloom.operators.roc import auc_of_bins, bin_counts, merge_bins, row_counts
+from riskloom.runtime import concurrently
 from riskloom.schema import RUN_AND_MODEL, require_columns
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.runner import batch_tag, batch_writer, start
@@ -23,7 +24,7 @@ def watch_quality(
 ) -> StreamingQuery:
     """Keep `quality_report` current, and warn of the groups whose AUC is below their border.
 
-    The AUC comes from a running histogram of bounded size per run and model. Exact score counts
+    The AUC comes from a running histogram of bounded size per run and model. The scores
     are kept as well, but read only for a group whose scores crowd too closely for the histogram
     to meet the tolerance. The schedule is read anew each time, so an edited border takes effect.
     """
@@ -33,10 +34,14 @@ def watch_quality(
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        counts.append(score_counts(with_label(arrived), RUN_AND_MODEL), tag)
-        added = bin_counts(counts.read_commits([counts.tagged(tag)]), RUN_AND_MODEL)
+        arrived_counts = row_counts(with_label(arrived), RUN_AND_MODEL)
+        added = bin_counts(arrived_counts, RUN_AND_MODEL)
         earlier = bins.read(before=tag, default=added.limit(0))
-        bins.replace(merge_bins(earlier.unionByName(added), RUN_AND_MODEL), tag)
+        concurrently(
+            arrived.sparkSession,
+            lambda: counts.append(arrived_counts, tag),
+            lambda: bins.replace(merge_bins(earlier.unionByName(added), RUN_AND_MODEL), tag),
+        )
         aucs = auc_of_bins(bins.read(), RUN_AND_MODEL, counts.read)
         status.replace(with_quality_status(aucs, workspace.read_schedule(), "auc_approx"), tag)
         if n_alerts := status.read().where(F.col("status") == "alert").count():

@@ -45,6 +45,8 @@ STATEMENTS = {
     evaluation.prediction_counts: evaluation_sql.CONFUSION_COUNTS,
     evaluation.auc_with_late_labels: evaluation_sql.LOGGED_AND_REVISED_AUC,
     evaluation.batch_auc_by_model: evaluation_sql.BATCH_QUALITY_BY_MODEL,
+    evaluation.batch_roc_curves: evaluation_sql.BATCH_ROC_POINTS,
+    evaluation.saved_model_importance: evaluation_sql.AUC_WITHOUT_EACH_FEATURE,
     evaluation.staged_auc_best_iteration: evaluation_sql.STAGED_AUC,
     monitoring.quality_alerts: monitoring_sql.QUALITY_ALERTS,
     monitoring.model_ageing: monitoring_sql.MODEL_AGEING,
