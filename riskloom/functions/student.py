@@ -21,6 +21,15 @@ class Sample(NamedTuple):
     variance: Column
 
 
+def sample_variance(value: Column) -> Column:
+    """Aggregate for the variance that is exactly 0 for equal values.
+
+    Merging the partitions' moments leaves rounding noise there, which the test would divide by.
+    """
+    variance = F.var_samp(value)
+    return F.when(F.min(value) == F.max(value), 0 * variance).otherwise(variance)
+
+
 def degrees_of_freedom(first: Sample, second: Sample) -> Column:
     """Degrees of freedom of the pooled test."""
     return first.size + second.size - 2

@@ -26,6 +26,14 @@ from riskloom.settings import Settings
 _LEAST_CELLS_PER_TASK = 250_000
 _MOST_CELLS_PER_TASK = 16_000_000
 
+# Spark ML refuses infinite values. A tree needs only their order, which huge ones keep.
+_FINITE = """
+    CASE
+        WHEN array_min(features) > -1e300 AND array_max(features) < 1e300 THEN features
+        ELSE transform(features, value -> least(greatest(value, -1e300), 1e300))
+    END
+"""
+
 _BRANCH = re.compile(r"(?:If|Else) \(feature ([0-9]+) (<=|>) (\S+)\)")
 
 
@@ -67,7 +75,7 @@ def training_vectors(
     worthwhile = min(cells // _LEAST_CELLS_PER_TASK, cores)
     tasks = max(1, worthwhile, math.ceil(cells / _MOST_CELLS_PER_TASK))
     arrays = examples.select("label", feature_vector(examples, features).alias("features"), *keep)
-    vectors = arrays.repartition(tasks).withColumn("features", array_to_vector("features"))
+    vectors = arrays.repartition(tasks).withColumn("features", array_to_vector(F.expr(_FINITE)))
     sized = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
     return materialize(sized.transform(vectors))
 

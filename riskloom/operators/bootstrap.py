@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import poisson_one, random_key, uniform
 from riskloom.functions.kernels import bootstrap_kernel
 from riskloom.functions.outcomes import promotion_decision
-from riskloom.functions.student import Sample, degrees_of_freedom, pooled_t, two_sided_p
+from riskloom.functions.student import (
+    Sample,
+    degrees_of_freedom,
+    pooled_t,
+    sample_variance,
+    two_sided_p,
+)
 from riskloom.runtime import parallelism
 from riskloom.schema import ddl
 
@@ -99,7 +105,7 @@ def compare_models(aucs: DataFrame, groups: Sequence[str], alpha: float) -> Data
             F.max(F.when(plain, F.col("auc"))).alias(f"auc_{side}"),
             F.count(resampled).cast("int").alias(f"n_{side}"),
             F.avg(resampled).alias(f"mean_{side}"),
-            F.stddev_samp(resampled).alias(f"sd_{side}"),
+            F.sqrt(sample_variance(resampled)).alias(f"sd_{side}"),
         ]
     old, new = (
         Sample(F.col(f"n_{side}"), F.col(f"mean_{side}"), F.pow(f"sd_{side}", 2))

@@ -6,7 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.student import Sample, degrees_of_freedom, pooled_t, two_sided_p
+from riskloom.functions.student import (
+    Sample,
+    degrees_of_freedom,
+    pooled_t,
+    sample_variance,
+    two_sided_p,
+)
 from riskloom.operators.ordering import median_of_totals, running_totals, with_range
 from riskloom.operators.wide import melt, per_column, text_at
 from riskloom.runtime import materialize
@@ -20,7 +26,7 @@ def _moments(loans: DataFrame, features: Sequence[str], side: str) -> DataFrame:
     return finite.groupBy("column_no").agg(
         F.count("*").alias(f"n_{side}"),
         F.avg("value").alias(f"mean_{side}"),
-        F.var_samp("value").alias(f"variance_{side}"),
+        sample_variance(F.col("value")).alias(f"variance_{side}"),
     )
 
 

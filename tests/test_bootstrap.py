@@ -69,6 +69,14 @@ def test_all_three_decisions(spark):
     assert_same_rows(decisions, zip(pairs, pairs))
 
 
+def test_replicates_that_never_vary_give_no_test_however_they_are_partitioned(spark):
+    aucs = spark.range(0, 196, 1, 4).selectExpr(
+        "if(id < 98, 'old', 'new') AS model", "id + 1 AS replicate", "9 AS n_drawn", "1D AS auc"
+    )
+    compared = compare_models(aucs, [], alpha=0.05)
+    assert_same_rows(compared.select("sd_old", "sd_new", "p_value"), [(0.0, 0.0, None)])
+
+
 def test_replicates_scatter_like_the_standard_error(tables, replicates):
     groups = tables.usable_scores()
     assert replicates.keys() == groups.keys()

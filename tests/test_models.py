@@ -19,7 +19,7 @@ from riskloom.plans import modelling, study
 from riskloom.runtime import local_frame
 from riskloom.sources.inputs import read_input
 from tests.small_lender import QUICK
-from tests.support import NAN, as_pandas, assert_same_rows, pairwise_auc, walked_margins
+from tests.support import INF, NAN, as_pandas, assert_same_rows, pairwise_auc, walked_margins
 
 STAIRS = TreeEnsemble(
     ("f1", "f2", "f3"),
@@ -82,6 +82,19 @@ def test_a_fit_needs_both_classes(workspace):
         fit(labelled(workspace.read_train()).where("label = 0"), ["f1"], QUICK)
 
 
+def test_infinite_features_are_learned_as_the_extremes(spark):
+    rows = [(INF, 1), (-INF, 1), (1.0, 0), (None, 0)] * 10
+    examples = local_frame(spark, rows, "f1 double, label int")
+    scored = with_predictions(examples, fit(examples, ["f1"], QUICK).model)
+    assert scored.where("prediction != label").isEmpty()
+
+
+def test_a_model_of_constant_features_gives_every_loan_the_same_score(workspace):
+    examples = labelled(workspace.read_train())
+    scored = with_predictions(examples, fit(examples, ["f3"], QUICK).model)
+    assert scored.select("probability").distinct().count() == 1
+
+
 def test_the_ranking_leaves_out_constant_features(workspace):
     fitted = fit(labelled(workspace.read_train()), ["f3", "f2", "f1"], QUICK)
     names, shares = zip(*fitted.ranking(30))
