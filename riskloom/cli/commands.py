@@ -61,8 +61,12 @@ def _catch_up(call: Invocation) -> dict:
     """Run the daily cycle for each unfinished batch date, oldest first."""
     first_day, last_day = call.options.first_day, call.options.last_day
     history = daily.catch_up(call.workspace, first_day, last_day, call.settings)
-    verdict = daily.latest_verdict(call.workspace, last_day)
-    return {"n_finished_runs": history.count(), **(verdict._asdict() if verdict else {})}
+    return {"n_finished_runs": history.count()} | _latest_verdict(call, last_day)
+
+
+def _latest_verdict(call: Invocation, up_to: date = date.max) -> dict:
+    verdict = daily.latest_verdict(call.workspace, up_to)
+    return verdict._asdict() if verdict else {}
 
 
 @_command("draw-batch")
@@ -142,6 +146,13 @@ def _export_holdout(call: Invocation) -> dict:
     return {"default_rate": dict(rates.collect())}
 
 
+@_command("fill")
+def _fill(call: Invocation) -> dict:
+    """Store the training loans with 0 for every missing numeric feature."""
+    filled = training_sets.store_filled(call.workspace)
+    return filled.selectExpr("count(*) AS n_rows", "sum(n_filled) AS n_filled").first().asDict()
+
+
 @_command("enrich")
 def _enrich(call: Invocation) -> dict:
     """Store the training loans together with all new rows, as CSV."""
@@ -212,7 +223,8 @@ def _stream_score(call: Invocation) -> dict:
 def _stream_retrain(call: Invocation) -> dict:
     """Take arriving loans through the daily cycle."""
     loans, every = _stream(call), call.options.every
-    return _until_done(training.retrain_on_arrival(call.workspace, loans, call.settings, every))
+    done = _until_done(training.retrain_on_arrival(call.workspace, loans, call.settings, every))
+    return done | _latest_verdict(call)
 
 
 @_command("stream-merge", **_STREAM)

@@ -29,7 +29,7 @@ def shared_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     add = parser.add_argument_group("inputs, by default below the base folder").add_argument
     add("--base", help="the folder that the job writes to")
-    add("--train", help="training loans: a table, Parquet, or CSV with header")
+    add("--train", help="training loans: a table, Parquet, ORC, or CSV with header")
     add("--holdout", help="held-out loans")
     add("--batches", help="new loans")
     add("--models", help="a tree table of saved models")
@@ -52,6 +52,7 @@ def shared_options() -> argparse.ArgumentParser:
     add("--alpha", type=float, help="the significance level of a promotion")
     add("--least-validation-per-class", type=int, help="smaller batches set off no retraining")
     add("--publish-ids", action="store_true", help="publish ids and probabilities as well")
+    add("--strict-text", action="store_true", help="stop at a text feature that is no number")
     add("--iterations", type=int, help="boosting iterations")
     add("--depth", type=int, help="levels of each tree")
     add("--step-size", type=float, help="the learning rate")

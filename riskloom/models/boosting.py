@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorSizeHint, VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import DataError, JobError
 from riskloom.models.ensemble import MOST_TESTS, Tree, TreeEnsemble
 from riskloom.operators.preparation import feature_vector
-from riskloom.runtime import materialize
+from riskloom.runtime import CONCURRENT_JOBS, materialize
 from riskloom.settings import Settings
 
 # A fit makes dozens of passes. Below the first size a task costs more to start than to run;
@@ -62,18 +62,22 @@ def class_sizes(examples: DataFrame) -> ClassSizes:
     return ClassSizes(*examples.agg(F.count_if(label == 0), F.count_if(label == 1)).first())
 
 
+def tasks_per_fit(spark: SparkSession, cells: int, fits: int = 1) -> int:
+    """The partitions for rows times features `cells`, when `fits` fits share the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    own_cores = min(cores, cores // min(fits, CONCURRENT_JOBS) + 1)
+    at_once = max(1, min(cells // _LEAST_CELLS_PER_TASK, own_cores))
+    return at_once * max(1, math.ceil(cells / at_once / _MOST_CELLS_PER_TASK))
+
+
 def training_vectors(
-    examples: DataFrame, features: Sequence[str], n_rows: int, keep: Sequence[str] = ()
+    examples: DataFrame, features: Sequence[str], tasks: int, keep: Sequence[str] = ()
 ) -> DataFrame:
     """`label`, the `features` vector and `keep`, in even partitions in the shared folder.
 
     Boosting pairs each row with its running prediction by position. Rows recomputed from a
     shuffle after an executor is lost could come in another order; rows read back from here cannot.
     """
-    cells = n_rows * len(features)
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cells // _LEAST_CELLS_PER_TASK, cores)
-    tasks = max(1, worthwhile, math.ceil(cells / _MOST_CELLS_PER_TASK))
     arrays = examples.select("label", feature_vector(examples, features).alias("features"), *keep)
     vectors = arrays.repartition(tasks).withColumn("features", array_to_vector(F.expr(_FINITE)))
     sized = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
@@ -113,7 +117,8 @@ def fit(examples: DataFrame, features: Sequence[str], settings: Settings) -> Fit
             "a model needs both classes to learn from, but the training rows hold "
             f"{sizes.defaults} defaults and {sizes.repaid} repaid loans"
         )
-    return fit_vectors(training_vectors(examples, features, sum(sizes)), features, settings)
+    tasks = tasks_per_fit(examples.sparkSession, sum(sizes) * len(features))
+    return fit_vectors(training_vectors(examples, features, tasks), features, settings)
 
 
 def exported(fitted: GBTClassificationModel, features: Sequence[str]) -> TreeEnsemble:

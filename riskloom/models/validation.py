@@ -14,6 +14,7 @@ from riskloom.models.boosting import (
     class_sizes,
     fit_vectors,
     leading_features,
+    tasks_per_fit,
     training_vectors,
 )
 from riskloom.models.ensemble import TreeEnsemble
@@ -68,7 +69,9 @@ def _fold_aucs(
     spark = folds.examples.sparkSession
     if min(folds.sizes) < settings.folds or not features:
         return local_frame(spark, [], "fold int, stage int, auc double")
-    vectors = training_vectors(folds.examples, features, sum(folds.sizes), keep=["fold"])
+    cases = list(product(range(settings.folds), lengths))
+    tasks = tasks_per_fit(spark, sum(folds.sizes) * len(features), len(cases))
+    vectors = training_vectors(folds.examples, features, tasks, keep=["fold"])
 
     def fit_without(fold: int, length: int) -> TreeEnsemble:
         training = vectors.where(F.col("fold") != fold)
@@ -76,7 +79,7 @@ def _fold_aucs(
             training = leading_features(training, length)
         return fit_vectors(training, features[:length], settings).model
 
-    fits = [partial(fit_without, *case) for case in product(range(settings.folds), lengths)]
+    fits = [partial(fit_without, *case) for case in cases]
     models_by_fold = list(batched(concurrently(spark, *fits), len(lengths)))
 
     def scores(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,6 @@ def bootstrap_auc(
     }
     summaries = (
         counts.repartitionByRange(parallelism(counts.sparkSession), *place)
-        .sortWithinPartitions(*place)
         .select(
             *place,
             "defaults",
@@ -68,6 +67,7 @@ def bootstrap_auc(
             random_key(seed, "group", *groups).alias("group_key"),
             random_key(seed, "bootstrap", *place).alias("cell_key"),
         )
+        .sortWithinPartitions("group_key", "score")
         .mapInArrow(bootstrap_kernel(list(groups), replicates), ddl(summary_types))
     )
     defaults, repaid = F.col("defaults").cast("double"), F.col("repaid")

@@ -5,6 +5,7 @@ started again: it finds the model and the training set as they were when it firs
 of its writes either replaces its own earlier attempt or is skipped.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from datetime import date
@@ -25,7 +26,7 @@ from riskloom.schema import conform, require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
 from riskloom.sources.registry import ModelVersion
-from riskloom.sources.schedule import Run, date_of_tag
+from riskloom.sources.schedule import Run
 from riskloom.sources.tables import VersionedTable
 from riskloom.sources.workspace import ARTIFACTS, Workspace
 
@@ -36,6 +37,8 @@ _HISTORY_SCHEMA = (
     f"auc_batch double, {VERDICT_SCHEMA}"
 )
 
+logger = logging.getLogger(__name__)
+
 
 def _history(workspace: Workspace) -> VersionedTable:
     return workspace.table(ARTIFACTS, "run_history")
@@ -50,21 +53,16 @@ def run_history(workspace: Workspace) -> DataFrame:
     return _history(workspace).read(default=local_frame(workspace.spark, [], _HISTORY_SCHEMA))
 
 
-def finished_days(workspace: Workspace) -> set[date]:
-    """The dates that have a finished run."""
-    return {date_of_tag(commit.tag) for commit in _history(workspace).commits()}
-
-
 def latest_verdict(workspace: Workspace, up_to: date = date.max) -> Verdict | None:
     """The verdict of the last finished run up to the given day, if there is one."""
-    runs = run_history(workspace).where(F.col("run_date") <= up_to)
+    runs = run_history(workspace).where(F.col("run_date") <= str(up_to))
     latest = runs.orderBy(F.desc("run_date"), F.desc("run_id")).select(*Verdict._fields).first()
     return Verdict(*latest) if latest else None
 
 
 def run_day(workspace: Workspace, run: Run, settings: Settings = DEFAULTS) -> Verdict:
     """Draw the day's batch and take it through the cycle. A finished day is only reported."""
-    if run.run_date not in finished_days(workspace):
+    if run_history(workspace).where(F.col("run_date") == run.run_date).isEmpty():
         dates = dict.fromkeys(["batch_date", "run_date"], F.lit(run.run_date))
         batch = draw_batch(workspace, settings, run.run_date)
         run_cycles(workspace, [run], batch.withColumns(dates), settings)
@@ -77,11 +75,19 @@ def catch_up(
     last_day: date = date.max,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run every unfinished batch date in the range, oldest first, and return the run history."""
+    """Run every unfinished batch date in the range, oldest first, and return the run history.
+
+    A finished day is never run again. Rows that have joined it since are warned of: the scoring
+    job gives them predictions, and the retraining stream takes every row on the day it arrives.
+    """
     batches = workspace.read_batches(["batch_date", *settings.features, "loss"])
-    calendar, finished = workspace.calendar(), finished_days(workspace)
-    days = {day for (day,) in batches.select("batch_date").distinct().collect()} - finished
-    runs = [calendar.run_on(day) for day in sorted(days) if first_day <= day <= last_day]
+    batches = batches.where(F.col("batch_date").between(str(first_day), str(last_day)))
+    sizes = dict(batches.groupBy("batch_date").count().collect())
+    finished = dict(run_history(workspace).groupBy("run_date").sum("n_batch").collect())
+    for day, n_run in sorted(finished.items()):
+        if sizes.get(day, 0) > n_run:
+            logger.warning("%d rows of %s came after that day was run", sizes[day] - n_run, day)
+    runs = list(map(workspace.calendar().run_on, sorted(sizes.keys() - finished.keys())))
     run_cycles(workspace, runs, batches.withColumn("run_date", F.col("batch_date")), settings)
     return run_history(workspace)
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import DataError
 from riskloom.operators.joins import union_all
-from riskloom.operators.preparation import fill_missing, labelled, missing_count
+from riskloom.operators.preparation import (
+    fill_missing,
+    labelled,
+    missing_count,
+    parse_text_features,
+)
 from riskloom.operators.profiling import default_rates
 from riskloom.operators.sampling import stratified_split
 from riskloom.runtime import concurrently, materialize
@@ -53,6 +58,8 @@ def export_holdout(workspace: Workspace, settings: Settings = DEFAULTS) -> DataF
     for folder in _SUBSET_FOLDERS.values():
         files.require_apart(spark, workspace.train_source, workspace.path(folder))
     loans = labelled(workspace.read_train(many_passes=True))
+    if settings.strict_text:
+        parse_text_features(loans, strict=True)
     split = stratified_split(loans, settings.test_share, settings.seed)
     exports = [partial(export_subset, workspace, split, subset) for subset in _SUBSET_FOLDERS]
     written = union_all(concurrently(spark, *exports))

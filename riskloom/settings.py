@@ -29,6 +29,7 @@ class Settings:
     A daily cycle fits no challenger for a batch that leaves fewer than
     `least_validation_per_class` defaults or repaid loans to judge it on.
     `publish_ids` adds each loan's id and probability to the published predictions.
+    With `strict_text`, text that is no number stops the export and the study; else it counts as 0.
     """
 
     seed: int = 42
@@ -41,6 +42,7 @@ class Settings:
     alpha: float = 0.05
     least_validation_per_class: int = 1
     publish_ids: bool = False
+    strict_text: bool = False
     boosting: Boosting = Boosting()
     ranking: Boosting = Boosting(iterations=20, depth=3, step_size=0.3, features_per_split=0.3)
     screening: Boosting = Boosting(iterations=12, step_size=0.5)

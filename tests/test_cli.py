@@ -9,7 +9,8 @@ import pytest
 from riskloom.cli import ALERT, FAILED, UNCHECKED, main
 from riskloom.cli.commands import COMMANDS
 from tests import small_lender
-from tests.small_lender import DAYS, N_PER_DAY
+from tests.small_lender import DAYS, N_PER_DAY, N_TRAIN
+from tests.support import write_files
 
 FEW_TREES = ["--features", "f1,f2", "--iterations", "3"]
 
@@ -55,6 +56,30 @@ def test_a_job_that_cannot_run_says_why(call, inputs):
     assert call("score")[0] == call("draw-batch", "--batch-fraction", 2, *inputs)[0] == FAILED
 
 
+@pytest.mark.parametrize(
+    "command, status, figure, expected",
+    [
+        ("draw-batch", 0, "n_rows", pytest.approx(80, abs=40)),
+        ("score", 0, "n_rows", len(DAYS) * N_PER_DAY),
+        ("retrain", ALERT, "promoted", True),
+        ("catch-up --last-day 2030-05-01", 0, "n_finished_runs", 1),
+        ("baseline", 0, "auc", pytest.approx(0.85, abs=0.1)),
+        ("select-features --shortlist 1 --keep 1", 0, "features", ["f1"]),
+        ("fill", 0, "n_rows", N_TRAIN),
+    ],
+)
+def test_commands_report_their_outcome(call, inputs, command, status, figure, expected):
+    found_status, outcome = call(*command.split(), *inputs, *FEW_TREES)
+    assert (found_status, outcome[figure]) == (status, expected)
+
+
+def test_loading_reports_the_rejected_lines(call, tmp_path):
+    # The bad line is made up for the test.
+    source = write_files(tmp_path / "files", {"a.csv": "id,loss\n1,0\n2,none\n"})
+    outcome = call("load-files", "--source", source, "--base", tmp_path / "base")
+    assert outcome == (0, {"n_accepted": 1, "n_rejected": {"bad_value": 1}})
+
+
 def test_a_stream_drains_its_folder_and_ends(call, inputs, workspace):
     outcome = call("stream-score", "--source", workspace.batches, *inputs)
     assert outcome == (0, {"last_micro_batch": 0})

@@ -98,6 +98,15 @@ def test_catching_up_carries_the_model_and_the_training_set(caught_up):
     assert_same_rows(caught_up.training_set(), everything)
 
 
+def test_rows_that_come_after_their_day_are_warned_of(caught_up, tmp_path, caplog):
+    batches = caught_up.read_batches()
+    late = batches.where(f"batch_date = '{DAYS[1]}'").limit(7)
+    batches.union(late).write.parquet(str(tmp_path / "grown"))
+    history = catch_up(replace(caught_up, batches=str(tmp_path / "grown")), settings=QUICK)
+    assert history.count() == len(DAYS)
+    assert caplog.messages == [f"7 rows of {DAYS[1]} came after that day was run"]
+
+
 def test_stops_at_every_commit_change_nothing_in_the_end(workspace, caught_up, monkeypatch):
     for table in ("classifier_best", "train_sup", "run_log", "run_history"):
         stop_before_commit(monkeypatch, table)

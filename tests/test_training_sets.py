@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.errors import JobError, SchemaError
+from riskloom.errors import DataError, JobError, SchemaError
 from riskloom.plans.training_sets import export_holdout, merge_batches, store_enriched
 from tests.small_lender import DAYS, N_PER_DAY, N_TRAIN, QUICK
 from tests.support import Stop, assert_same_rows, stop_before_commit
@@ -54,6 +54,11 @@ def test_merges_may_come_in_any_order_and_twice(workspace, tmp_path):
     assert_same_rows(day_by_day.read(), merged)
 
 
+def test_a_strict_export_stops_at_text_that_is_no_number(workspace):
+    with pytest.raises(DataError, match="f50"):
+        export_holdout(workspace, replace(QUICK, strict_text=True))
+
+
 def test_the_export_never_replaces_its_own_input(workspace):
     n_exported = export_holdout(workspace, QUICK).count()
     in_place = replace(workspace, train=None, holdout=None)
