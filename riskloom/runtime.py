@@ -18,6 +18,7 @@ from riskloom.errors import JobError
 CONCURRENT_JOBS = 8
 
 _MOST_PARQUET_COLUMNS = 100
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,7 +38,18 @@ SESSION_DEFAULTS = {
 def build_session(name: str = "riskloom", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master is left to `spark-submit` unless `conf` names one."""
     options = {**SESSION_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if _is_untuned_local(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def _is_untuned_local(spark: SparkSession) -> bool:
+    return _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise JobError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskloom-")
     if context.getCheckpointDir() is None:
@@ -81,9 +93,14 @@ def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> Da
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a shuffled step is meant to have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """The number of tasks that a shuffled step is meant to have.
+
+    A local session that has not chosen its shuffle partitions gets one task per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_untuned_local(spark):
+        return cores
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

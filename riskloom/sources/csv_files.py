@@ -28,6 +28,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
 }
 
+# How pandas and Arrow write these values. Java's spellings, NaN and Infinity, are always read.
+_PYTHON_SPELLINGS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # Beside the files that this package writes: their schema, and whether some value spans lines.
 # Only then are they read in the mode that cannot split a file between tasks.
 _LAYOUT_FILE = "_layout.json"
@@ -58,7 +61,8 @@ def replace_csv_partitions(rows: DataFrame, folder: str, partition_by: Sequence[
 
 def strict_options(null_marker: str = "NA") -> dict[str, str]:
     """Reader options under which another header, or a value that does not fit, stops the job."""
-    return {**_DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": null_marker}
+    strict = {"mode": "FAILFAST", "enforceSchema": "false", "nullValue": null_marker}
+    return _DIALECT | _PYTHON_SPELLINGS | strict
 
 
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
