@@ -82,6 +82,15 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def semi_join(
+    rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The rows that match one of `keys`. They are shuffled only if those exceed the limit."""
+    keys = materialize(keys)
+    strategy = "broadcast" if measured_bytes(keys) <= broadcast_limit else "merge"
+    return rows.join(keys.hint(strategy), keys.columns, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

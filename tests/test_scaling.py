@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import first_per_key, hot_keys, lookup_join, salted_join
+from riskloom.operators.joins import first_per_key, hot_keys, lookup_join, salted_join, semi_join
 from riskloom.operators.ordering import RANGE, running_totals, with_range
 from riskloom.queries import comparison, evaluation, monitoring, sampling, training_sets
 from riskloom.runtime import local_frame
@@ -52,6 +52,13 @@ def test_a_lookup_is_broadcast_only_within_its_limit(unaided, capsys, limit, bro
     assert_same_rows(joined, [("a", 1, "x" * 200), (None, 2, "y"), ("c", 3, None)])
 
 
+@pytest.mark.parametrize("limit, broadcast", [(1_000, True), (10, False)])
+def test_keys_to_keep_are_broadcast_only_within_their_limit(spark, capsys, limit, broadcast):
+    kept = semi_join(spark.range(9), spark.range(0, 20, 4), broadcast_limit=limit)
+    assert ("BroadcastHashJoin" in physical_plan(kept, capsys)) == broadcast
+    assert_same_rows(kept, [(0,), (4,), (8,)])
+
+
 def test_running_totals_equal_a_window_without_its_single_task(skewed):
     rows = skewed.selectExpr("id = 0 AS hot", "exp(row / 300) AS key", "row % 7 AS amount")
     ranged = with_range(rows, F.col("key"))
