@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from riskloom.runtime import local_frame, materialize, parallelism
 
@@ -71,24 +71,38 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take, from the lengths of their texts and arrays."""
+    """About how much memory the rows take, from the lengths of their values."""
     size = F.lit(8 + 8 * len(rows.columns)).cast("bigint")
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
+        elif isinstance(field.dataType, StructType):
+            spelled = F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            size += 8 * len(field.dataType) + spelled
+        elif isinstance(field.dataType, ArrayType | MapType):
             elements = 8 * F.size(field.name) + F.octet_length(F.col(field.name).cast("string"))
             size += F.coalesce(elements, F.lit(0))
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def small_or_shuffled(side: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """One side of a join, computed and measured. It is broadcast only if it fits the limit."""
+    side = materialize(side)
+    return side.hint("broadcast" if measured_bytes(side) <= broadcast_limit else "merge")
+
+
 def semi_join(
     rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """The rows that match one of `keys`. They are shuffled only if those exceed the limit."""
-    keys = materialize(keys)
-    strategy = "broadcast" if measured_bytes(keys) <= broadcast_limit else "merge"
-    return rows.join(keys.hint(strategy), keys.columns, "left_semi")
+    return rows.join(small_or_shuffled(keys, broadcast_limit), keys.columns, "left_semi")
+
+
+def anti_join(
+    rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The rows that match none of `keys`. They are shuffled only if those exceed the limit."""
+    return rows.join(small_or_shuffled(keys, broadcast_limit), keys.columns, "left_anti")
 
 
 def lookup_join(

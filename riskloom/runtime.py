@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import JobError
+from riskloom.sources.files import passing_folder
 
 CONCURRENT_JOBS = 8
 
@@ -84,12 +85,23 @@ def columnar_format(rows: DataFrame) -> str:
     return "orc" if len(rows.columns) > _MOST_PARQUET_COLUMNS else "parquet"
 
 
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    file_format = columnar_format(rows)
+    rows.write.partitionBy(*partition_by).save(folder, file_format)
+    return rows.sparkSession.read.load(folder, file_format, rows.schema)
+
+
 def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """`materialize` as columnar files, for rows of which each later step needs only a part."""
-    spark, file_format = rows.sparkSession, columnar_format(rows)
-    folder = scratch_folder(spark, "columns")
-    rows.write.partitionBy(*partition_by).save(folder, file_format)
-    return spark.read.load(folder, file_format, rows.schema)
+    return _written(rows, scratch_folder(rows.sparkSession, "columns"), partition_by)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """`materialize_columns` for the length of a block, after which the copy is removed."""
+    spark = rows.sparkSession
+    with passing_folder(spark, shared_folder(spark), "columns") as folder:
+        yield _written(rows, f"{folder}/rows", partition_by)
 
 
 def parallelism(spark: SparkSession) -> int:

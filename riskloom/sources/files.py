@@ -1,6 +1,8 @@
-"""Small file operations on whatever file system Spark is configured for. Nothing here deletes."""
+"""Small file operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder in `parent` for the length of a block. Only such folders are ever removed."""
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """Some file at or below `path` that is not empty and that Spark would read."""
     system, location = _resolve(spark, path)
@@ -58,18 +72,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     if not system.isFile(location):
         raise MissingInputError(f"there is no file named {path}")
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all. It must not exist yet."""
     system, location = _resolve(spark, path)
