@@ -32,7 +32,7 @@ class SampleBound:
     """The most labelled documents, and bytes of their whole texts, that a network is fitted on."""
 
     documents: int = 20_000
-    text_bytes: int = 48 << 20
+    text_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
