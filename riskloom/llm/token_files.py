@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from riskloom.errors import JobError, MissingInputError
 from riskloom.llm.documents import keyed_texts, schema_with
 from riskloom.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_IDS, WordCache
+from riskloom.llm.word_ids import WordEncoder, encode_texts
 from riskloom.llm.words import SLICE_BYTES, Words, slices, utf8
 from riskloom.runtime import local_frame
 from riskloom.sources import files
@@ -28,8 +29,6 @@ from riskloom.sources import files
 # Bounds the `parts` table, which readers broadcast. A larger corpus gets larger files.
 MOST_PARTS = 1 << 20
 
-_SPACED_TEXT = " It's one\ttwo,\n\n3  (four)\r\nfive\x0bsix\x0c. "
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -74,25 +73,16 @@ class Layout:
         }
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    whole, *words = _encode(tokenizer, [_SPACED_TEXT, *_SPACED_TEXT.split()])
-    return whole == [token for word in words for token in word]
-
-
 def _encode_part(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
     """The rows of one file. `offset` counts the ids before a document within the file."""
-    encode = partial(_encode, encoding.tokenizer())
-    cache, written = WordCache(encode), 0
+    tokenizer, written = encoding.tokenizer(), 0
+    cache = WordCache(WordEncoder(tokenizer))
     for part in slices(batches, size=CACHED_SLICE_BYTES if encoding.by_word else SLICE_BYTES):
         if encoding.by_word:
             words = Words.of(utf8(part["text"]))
             ids = cache.encode(words.to_arrow(), words.bounds)
         else:
-            ids = pa.array(encode(part["text"].fill_null("").to_pylist()), TOKEN_IDS)
+            ids = pa.array(encode_texts(tokenizer, part["text"].fill_null("").to_pylist()), TOKEN_IDS)
         bounds = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), bounds[1:], encoding.end_id)
         bounds = bounds + np.arange(len(bounds))
@@ -124,7 +114,7 @@ def write_tokens(
     of the text, and repeated rows are each written. Other columns are ignored. No rows give an
     empty store.
     """
-    if encoding.by_word and not _drops_white_space(encoding.tokenizer()):
+    if encoding.by_word and not WordEncoder(encoding.tokenizer()).matches_whole_texts():
         raise JobError("this tokenizer's ids depend on white space; do not encode it by word")
     spark, texts = docs.sparkSession, keyed_texts(docs)
     ordered = (

@@ -1,6 +1,7 @@
 """Tokenising each distinct word of a task once."""
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,21 +10,22 @@ import pyarrow.compute as pc
 TOKEN_IDS = pa.list_(pa.int32())
 
 # Every slice is matched against the whole cache, which pays only for slices of some size.
-CACHED_SLICE_BYTES = 6 << 20
+CACHED_SLICE_BYTES = 5 << 20
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 4096
 
 
 class WordCache:
     """The token ids of the words seen so far, kept in Arrow arrays.
 
-    A full cache takes no more words. Frequent words turn up early, so they are in it by then.
+    `encode` is given new words in sorted order. A full cache takes no more words; frequent ones
+    turn up early, so they are in it by then.
     """
 
     def __init__(
         self,
-        encode: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode: Callable[[Sequence[str]], Sequence[Sequence[int]]],
         capacity_bytes: int = _CACHE_BYTES,
     ) -> None:
         self._encode = encode
@@ -33,16 +35,26 @@ class WordCache:
 
     def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.ListArray:
         """The ids of each text, where text i has the `words` from bounds[i] to bounds[i + 1]."""
-        # The cached words come first and differ, so their codes are their places in the cache.
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        distinct = coded.dictionary
-        fresh = [
-            pa.array(self._encode(distinct.slice(first, _WORDS_PER_CALL).to_pylist()), TOKEN_IDS)
-            for first in range(known, len(distinct), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays([self._ids, *fresh])
-        if distinct.nbytes + ids.nbytes <= self._capacity_bytes:
-            self._words, self._ids = distinct, ids
-        by_word = ids.take(coded.indices[known:])
+        coded = pc.dictionary_encode(words)
+        places = self._places(coded.dictionary)
+        missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(coded.dictionary.take(missing))]
+        places[missing] = len(self._words) + np.arange(len(missing))
+        ids = self._extended(coded.dictionary.take(missing))
+        by_word = ids.take(places).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is in the cache, or -1. Only the smaller side needs a hash table."""
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return places
+
+    def _extended(self, fresh: pa.Array) -> pa.ListArray:
+        """The cached ids, then those of the `fresh` words, which are kept if there is room."""
+        calls = batched(fresh.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(c), TOKEN_IDS) for c in calls)])
+        if self._words.nbytes + fresh.nbytes + ids.nbytes <= self._capacity_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
+        return ids

@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -10,6 +11,7 @@ from riskloom.errors import JobError, MissingInputError
 from riskloom.llm import queries
 from riskloom.llm.token_files import Encoding, Layout, read_tokens, write_tokens
 from riskloom.llm.vocabularies import WORD_BPE, vocabulary_path
+from riskloom.llm.word_ids import WordEncoder, encode_texts
 from riskloom.sources import files
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows
@@ -30,6 +32,13 @@ def plain_ids(encoding, texts):
     return [[*found.ids, 2] for found in encoded]
 
 
+def test_words_get_the_same_ids_on_the_short_way(spark):
+    rng, tokenizer = random.Random(0), encoding_of(spark).tokenizer()
+    characters = [*"aesStT" * 30, *".,'!" * 8, *map(chr, range(0x21, 0x100)), "\u0301", "\u030c"]
+    words = ["".join(rng.choices(characters, k=rng.randint(1, 7))) for _ in range(20_000)]
+    assert WordEncoder(tokenizer)(words) == encode_texts(tokenizer, words)
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_BPE, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_order(spark, tmp_path, name, by_word):
     encoding = encoding_of(spark, name, by_word)
