@@ -26,9 +26,8 @@ class PieceEncoder:
     """From an Arrow array of texts to their lists of ids."""
 
     def __init__(self, model: PieceModel) -> None:
-        segmenter = Segmenter(model)
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
-        self._cache = WordCache(lambda words: [segmenter.encode(word) for word in words])
+        self._cache = WordCache(Segmenter(model))
         spans_words = any(" " in piece.lstrip(" ") for piece in model.pieces)
         self._by_word = " " in model.pieces and not spans_words
 

@@ -10,10 +10,10 @@ same search serves, with all other steps forbidden, and finds the path that merg
 """
 
 import math
+from collections.abc import Sequence
 from functools import lru_cache
 
-import ahocorasick
-
+from riskloom.llm.automaton import ROOT, Automaton
 from riskloom.llm.piece_model import PieceModel
 
 # How far below the least piece SentencePiece scores a character that has none.
@@ -28,12 +28,8 @@ class Segmenter:
         self._model = model
         self._scores = {piece: score for piece, (_, score) in model.pieces.items()}
         unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
-        for character in set("".join(self._scores)) - self._scores.keys():
-            self._automaton.add_word(character, (character, 1, unknown_score))
-        self._automaton.make_automaton()
+        characters = dict.fromkeys("".join(self._scores), unknown_score)
+        self._automaton = Automaton(characters | self._scores)
         self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._survives_merging)
 
     def _survives_merging(self, previous: str, piece: str) -> bool:
@@ -54,30 +50,45 @@ class Segmenter:
                 merges[at] = score_of(symbols[at] + symbols[at + 1], never)
         return len(symbols) == 1 + bool(previous)
 
-    def _last_pieces(self, text: str) -> list[str]:
-        """For each position, the piece that ends the best path to it.
+    def __call__(self, texts: Sequence[str]) -> list[list[int]]:
+        """The ids of each text. The search goes on from where a text parts with the one before.
 
-        It is empty after a character that is in no piece. Every path has to step over such a
+        Each position keeps the automaton's state, its best score and the piece that reaches that.
+        There is no piece after a character that is in none. Every path has to step over such a
         character, so scores start anew behind it.
         """
-        best, last = [0.0] * (len(text) + 1), [""] * (len(text) + 1)
+        step, outputs = self._automaton.step, self._automaton.outputs
         is_bpe, may_follow = self._model.is_bpe, self._may_follow
-        for index, (piece, length, score) in self._automaton.iter(text):
-            end = index + 1
-            if is_bpe and (last[end] or not may_follow(last[end - length], piece)):
-                continue
-            reached = best[end - length] + score
-            if reached > best[end] or not last[end]:
-                best[end], last[end] = reached, piece
-        return last
+        lattice, previous, encoded = [(ROOT, 0.0, "")], "", []
+        for text in texts:
+            shared = 0
+            for ours, theirs in zip(text, previous):
+                if ours != theirs:
+                    break
+                shared += 1
+            del lattice[shared + 1 :]
+            state = lattice[-1][0]
+            for character in text[shared:]:
+                state = step(state, character)
+                output, best, last = outputs[state], 0.0, ""
+                while output and not (is_bpe and last):
+                    piece, length, score, output = output
+                    _, before, neighbour = lattice[-length]
+                    if is_bpe and not may_follow(neighbour, piece):
+                        continue
+                    if not last or before + score > best:
+                        best, last = before + score, piece
+                lattice.append((state, best, last))
+            encoded.append(self._best_path(text, lattice))
+            previous = text
+        return encoded
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of the best path. Without byte pieces, a run of unknown characters is one id."""
-        model, last = self._model, self._last_pieces(text)
+    def _best_path(self, text: str, lattice: list[tuple[int, float, str]]) -> list[int]:
+        """Its ids, read back from the end. Without byte pieces, a run of unknowns is one id."""
+        model, end = self._model, len(text)
         backwards: list[int] = []
-        end = len(text)
         while end:
-            piece = last[end] or text[end - 1]
+            piece = lattice[end][2] or text[end - 1]
             if known := model.pieces.get(piece):
                 backwards.append(known[0])
             elif model.byte_ids:
