@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import JobError
 from riskloom.llm import probes
-from riskloom.llm.documents import (
-    keyed_texts,
-    merge_spans,
-    schema_with,
-    summarise,
-    without_documents,
-)
+from riskloom.llm.batches import map_batches
+from riskloom.llm.documents import keyed_texts, merge_spans, summarise, without_documents
 from riskloom.runtime import materialize_columns
 from riskloom.schema import require_columns
 
@@ -50,8 +45,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     items = benchmark.select("item_id", "text")
     sizes = {"window_words": matching.window_words, "shingle_words": matching.shingle_words}
-    schema = schema_with(items, ["item_id"], probes.WINDOW_COLUMNS)
-    windows = items.mapInArrow(partial(probes.item_windows, **sizes), schema).distinct()
+    cut = partial(probes.item_windows, **sizes)
+    windows = map_batches(items, cut, ["item_id"], probes.WINDOW_COLUMNS).distinct()
     return windows.withColumn("window", F.unhex(F.md5(F.array_join("words", " "))))
 
 
@@ -77,7 +72,7 @@ def _prefixes(
         F.posexplode("shingles").alias("offset", "shingle"),
     )
     count = partial(probes.shingle_counts, sieve=_sieve(tokens, widths))
-    sightings = texts.select("text").mapInArrow(count, "shingle bigint, times bigint")
+    sightings = map_batches(texts.select("text"), count, [], "shingle bigint, times bigint")
     rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("times"), "shingle", "offset")
     return (
         tokens.join(summarise(sightings, ["shingle"], times=F.sum("times")), "shingle", "left")
@@ -107,12 +102,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[
     widths = tuple(windows.agg(F.collect_set(width)).first()[0])
     prefixes = materialize_columns(_prefixes(windows, texts, widths, matching.containment))
     sieve, reach = _sieve(prefixes, widths), matching.window_words - 1
-    found = materialize_columns(
-        texts.mapInArrow(
-            partial(probes.document_probes, sieve=sieve, reach=reach),
-            schema_with(texts, ["doc"], probes.PROBE_COLUMNS),
-        )
-    )
+    probe = partial(probes.document_probes, sieve=sieve, reach=reach)
+    found = materialize_columns(map_batches(texts, probe, ["doc"], probes.PROBE_COLUMNS))
     start = F.col("position") - F.col("offset")
     end = start + F.size("words")
     # The shingle's position fixes where the window would lie; the text must be long enough there.

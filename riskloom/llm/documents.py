@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import anti_join
 from riskloom.schema import quoted, require_columns
@@ -48,11 +47,6 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     )
 
 
-def schema_with(rows: DataFrame, carried: Sequence[str], added: str) -> StructType:
-    """The schema of a task's output: some columns of `rows`, then those declared in `added`."""
-    return StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(added)])
-
-
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """`doc_id` and its `label`, 0 or 1. Nulls are left out; of conflicting labels 1 wins."""
     require_columns(labels, ["doc_id", column], "the table of labels")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import JobError
+from riskloom.llm.batches import map_batches
 from riskloom.llm.components import spanning_stars
 from riskloom.llm.documents import summarise
 from riskloom.llm.words import ranks_within
@@ -100,11 +101,12 @@ def hamming_links(
     shared = values.where("members > 1").select(*_SEGMENT, F.col("value").alias("other"))
     candidates = shared.unionByName(_neighbouring_values(values, edges))
     others = tiles.toDF("other", "segment", "other_tile", "other_members")
-    return (
+    tile_pairs = (
         candidates.join(tiles, _SEGMENT)
         .join(others, ["other", "segment"])
         .where("value != other or tile <= other_tile")
         .repartition("value", "other", "tile", "other_tile")
         .select("members", "other_members")
-        .mapInArrow(partial(_verify, max_distance=max_distance), "node bigint, root bigint")
     )
+    verify = partial(_verify, max_distance=max_distance)
+    return map_batches(tile_pairs, verify, [], "node bigint, root bigint")

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import keyed_rows, keyed_texts, schema_with, summarise, unpacked
+from riskloom.llm.batches import map_batches
+from riskloom.llm.documents import keyed_rows, keyed_texts, summarise, unpacked
 from riskloom.llm.expressions import bind, lines_of, stripped
 from riskloom.llm.patience import common_blocks
 from riskloom.runtime import materialize_columns
@@ -90,12 +91,9 @@ def _deleted_lines(docs: DataFrame, overlap: Overlap) -> DataFrame:
     earlier = outlines.selectExpr("doc as earlier", "digests as earlier_digests")
     pairs = _overlapping_pairs(outlines, overlap).join(earlier, "earlier").join(outlines, "doc")
     align = partial(_align_pairs, least_chars=overlap.least_block_chars)
-    return (
-        pairs.select("doc", "earlier_digests", "digests", "lengths")
-        .mapInArrow(align, schema_with(pairs, ["doc"], "line int"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("line")).alias("deleted"))
-    )
+    both_outlines = pairs.select("doc", "earlier_digests", "digests", "lengths")
+    aligned = map_batches(both_outlines, align, ["doc"], "line int")
+    return aligned.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
 
 
 def _without_lines(text: Column, deleted: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.documents import schema_with
+from riskloom.llm.batches import map_batches
 from riskloom.llm.piece_model import SPACE_MARK, PieceModel
 from riskloom.llm.viterbi import Segmenter
 from riskloom.llm.word_cache import CACHED_SLICE_BYTES, WordCache
@@ -107,8 +107,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     require_columns(docs, ["doc_id", "text"], "the table of documents")
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    schema = schema_with(texts, ["doc_id"], "ids array<int>, n_tokens bigint, round_trips boolean")
-    return texts.mapInArrow(partial(_encode_batches, model=model), schema)
+    columns = "ids array<int>, n_tokens bigint, round_trips boolean"
+    return map_batches(texts, partial(_encode_batches, model=model), ["doc_id"], columns)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -119,5 +119,4 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     require_columns(encoded, ["doc_id", "ids"], "the table of ids")
     rows = encoded.select("doc_id", F.col("ids").cast("array<bigint>"))
-    schema = schema_with(rows, ["doc_id"], "text string")
-    return rows.mapInArrow(partial(_decode_batches, model=model), schema)
+    return map_batches(rows, partial(_decode_batches, model=model), ["doc_id"], "text string")

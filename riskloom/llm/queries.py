@@ -1,11 +1,13 @@
 """Each corpus operator with its production settings, over the tables of a data folder."""
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import map_batches
 from riskloom.llm.decontamination import Matching, find_contamination
 from riskloom.llm.expressions import words_of
 from riskloom.llm.lines import remove_shared_lines
@@ -103,9 +105,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists]
-    return pa.array(checksums, pa.int64())
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
 
 
 def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +117,8 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = Encoding(tokenizer_json, END_OF_DOCUMENT, by_word=True)
     folder = scratch_folder(spark, "tokens")
     write_tokens(table(spark, data_dir, "documents"), folder, encoding)
-    checksum = F.arrow_udf(_crc32_of_ids, "bigint")("ids").alias("ids_crc32")
-    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    stored = read_tokens(spark, folder)
+    return map_batches(stored, _with_checksums, ["doc_id", "start", "n_tokens"], "ids_crc32 bigint")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

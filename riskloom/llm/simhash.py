@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import JobError
+from riskloom.llm.batches import map_batches
 from riskloom.llm.components import connected_components
-from riskloom.llm.documents import keyed_rows, keyed_texts, schema_with, summarise
+from riskloom.llm.documents import keyed_rows, keyed_texts, summarise
 from riskloom.llm.hamming import BITS, hamming_links
 from riskloom.llm.words import Words, ranks_within, slices, utf8
 from riskloom.operators.joins import first_per_key
@@ -56,9 +57,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """For every row: `doc`, `fingerprint` and the `leader`, the first document of its group."""
     if shingle_words < 1:
         raise JobError("a shingle needs at least one word")
-    texts = keyed_texts(docs)
-    schema = schema_with(texts, ["doc"], "fingerprint bigint")
-    rows = materialize_columns(texts.mapInArrow(partial(_fingerprint, width=shingle_words), schema))
+    vote = partial(_fingerprint, width=shingle_words)
+    rows = materialize_columns(map_batches(keyed_texts(docs), vote, ["doc"], "fingerprint bigint"))
     distinct = materialize_columns(rows.groupBy("fingerprint").agg(F.min("doc").alias("first")))
     roots = connected_components(hamming_links(distinct, max_distance))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(

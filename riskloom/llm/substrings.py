@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import JobError
-from riskloom.llm.documents import keyed_texts, merge_spans, schema_with, summarise
+from riskloom.llm.batches import map_batches
+from riskloom.llm.documents import keyed_texts, merge_spans, summarise
 from riskloom.llm.expressions import bind
 from riskloom.llm.lempel_ziv import PARSED_COLUMNS, parse_documents
 from riskloom.llm.passages import ENTRY_COLUMNS, passage_entries, window_entries
@@ -28,8 +29,7 @@ def _place() -> Column:
 
 
 def _index(texts: DataFrame, entries: Callable, min_words: int) -> DataFrame:
-    schema = schema_with(texts, ["doc"], ENTRY_COLUMNS)
-    return texts.mapInArrow(partial(entries, window=min_words), schema)
+    return map_batches(texts, partial(entries, window=min_words), ["doc"], ENTRY_COLUMNS)
 
 
 def _shared_passages(texts: DataFrame, min_words: int) -> DataFrame:
@@ -115,5 +115,5 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
     wanted = _wanted_blocks(texts, min_words).withColumns(emptied)
     blocks = _cut_blocks(wanted, texts).groupBy("doc").agg(F.collect_list("text").alias("blocks"))
     inputs = texts.join(blocks, "doc", "left").select("doc.doc_id", "text", "blocks")
-    schema = schema_with(inputs, ["doc_id"], PARSED_COLUMNS)
-    return inputs.mapInArrow(partial(parse_documents, min_words=min_words), schema)
+    parse = partial(parse_documents, min_words=min_words)
+    return map_batches(inputs, parse, ["doc_id"], PARSED_COLUMNS)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.errors import JobError, MissingInputError
-from riskloom.llm.documents import keyed_texts, schema_with
+from riskloom.llm.batches import map_batches
+from riskloom.llm.documents import keyed_texts
 from riskloom.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_IDS, WordCache
 from riskloom.llm.word_ids import WordEncoder, encode_texts
 from riskloom.llm.words import SLICE_BYTES, Words, slices, utf8
@@ -122,8 +123,8 @@ def write_tokens(
         .sortWithinPartitions("doc")
         .select("doc.doc_id", F.make_valid_utf8("text").alias("text"))
     )
-    schema = schema_with(ordered, ["doc_id"], "offset bigint, n_tokens bigint, ids array<int>")
-    rows = ordered.mapInArrow(partial(_encode_part, encoding=encoding), schema)
+    columns = "offset bigint, n_tokens bigint, ids array<int>"
+    rows = map_batches(ordered, partial(_encode_part, encoding=encoding), ["doc_id"], columns)
     numbered = rows.withColumn("part", F.spark_partition_id())
     numbered.write.options(**layout.orc_options()).orc(f"{folder}/tokens")
 

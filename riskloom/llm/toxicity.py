@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import map_batches, prefer_small_batches
 from riskloom.llm.convnet import ConvNet, Training, hashed_words, train
-from riskloom.llm.documents import binary_labels, keyed_rows, schema_with
+from riskloom.llm.documents import binary_labels, keyed_rows
 from riskloom.llm.words import slices
 from riskloom.operators.joins import first_per_key, lookup_join, small_or_shuffled
 from riskloom.runtime import local_frame, materialize
@@ -83,8 +84,8 @@ def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit_network(sample: DataFrame, training: Training) -> ConvNet | float:
     texts = sample.select("draw", "label", F.make_valid_utf8("text").alias("text"))
     distinct = first_per_key(texts, ["draw"], [F.desc("label")])
-    schema = schema_with(distinct, ["draw", "label"], "words array<bigint>")
-    table = distinct.mapInArrow(_hash_texts, schema).toArrow().sort_by("draw")
+    hashed = map_batches(distinct, _hash_texts, ["draw", "label"], "words array<bigint>")
+    table = hashed.toArrow().sort_by("draw")
     labels = table["label"].to_numpy()
     if len(np.unique(labels)) < 2:
         return float(labels.max(initial=0))
@@ -141,6 +142,7 @@ def fit_toxicity(
 
 def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     require_columns(docs, ["lang"], "the table of documents")
+    prefer_small_batches(docs.sparkSession)
     rows = lookup_join(keyed_rows(docs).select("row", "row.lang"), model.thresholds, ["lang"])
     return rows.select(
         "row",

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 TOKEN_IDS = pa.list_(pa.int32())
 
 # Every slice is matched against the whole cache, which pays only for slices of some size.
-CACHED_SLICE_BYTES = 5 << 20
+CACHED_SLICE_BYTES = 3 << 20
 
 _CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 4096

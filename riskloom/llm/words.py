@@ -34,7 +34,8 @@ def slices(
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         ends = np.cumsum(measure(values).fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        even_size = ends[-1:] // np.maximum(np.rint(ends[-1:] / size), 1) + 1
+        cuts = np.flatnonzero(np.diff(ends // even_size, prepend=-1))
         for first, last in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, last - first)
 
