@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.cli.options import Invocation
-from riskloom.plans import contest, daily, ingest, modelling, study, training_sets
+from riskloom.errors import DataError
+from riskloom.plans import contest, daily, file_scoring, ingest, modelling, study, training_sets
 from riskloom.plans.backfill import backfill
+from riskloom.plans.backtest import walk_forward
 from riskloom.plans.new_data import draw_batch
 from riskloom.plans.retraining import retrain
 from riskloom.plans.scoring import score_batches
@@ -31,6 +33,7 @@ COMMANDS: dict[str, Command] = {}
 
 _DELIVERIES = {"required": True, "help": "a folder of CSV files, or a table of their lines"}
 _MODEL_NAME = {"default": "base", "help": "the name to save the model under"}
+_SAVED_MODEL = {"help": "a saved model; default: the one in production"}
 _STREAM = {
     "source": {"required": True, "help": "a folder in which Parquet, ORC or CSV files land"},
     "every": {"help": 'how often to look, such as "5 minutes"; default: drain the folder and end'},
@@ -75,13 +78,27 @@ def _draw_batch(call: Invocation) -> dict:
     return {"n_rows": draw_batch(call.workspace, call.settings, call.options.run_date).count()}
 
 
-@_command("score", model={"help": "a saved model; default: the one in production"})
+@_command("score", model=_SAVED_MODEL)
 def _score(call: Invocation) -> dict:
     """Score the new loans, publish the predictions and log their quality."""
     model, run_date = call.options.model, call.options.run_date
     return {"n_rows": score_batches(call.workspace, call.settings, model, run_date).count()}
 
 
+@_command("score-files", source=_DELIVERIES, model=_SAVED_MODEL)
+def _score_files(call: Invocation) -> dict:
+    """Score raw CSV files without a schema, and report the types that were found."""
+    workspace, source, model = call.workspace, call.options.source, call.options.model
+    auc, scored = file_scoring.score_files(workspace, call.run, source, model, call.settings)
+    types = workspace.report(file_scoring.INFERRED_SCHEMA).select("column_name", "inferred_type")
+    return {
+        "n_scored": scored.count(),
+        "n_unscored": workspace.report(file_scoring.UNSCORED_LINES).count(),
+        "auc": auc,
+        "schema": dict(sorted(types.collect())),
+    }
+
+
 @_command("retrain")
 def _retrain(call: Invocation) -> dict:
     """Fit a challenger with the new loans, and promote it if it beats the model in production."""
@@ -124,6 +141,25 @@ def _fit(call: Invocation) -> dict:
     return {"features": saved.features, "iterations": len(saved.iterations)}
 
 
+@_command("release", name=_MODEL_NAME)
+def _release(call: Invocation) -> dict:
+    """Boost until the watched AUC stops improving, save the best cut, and test it once."""
+    curve = modelling.release_model(call.workspace, call.options.name, call.settings)
+    if best := curve.where("is_best").drop("is_best").first():
+        return best.asDict()
+    raise DataError(f"a release needs {modelling.LEAST_PER_CLASS} training loans of each class")
+
+
+@_command("backtest", reports={"required": True, "help": "the losses that were reported later"})
+def _backtest(call: Invocation) -> dict:
+    """Compare the base model, day by day, with one fitted on what was known each morning."""
+    reports = read_input(call.spark, call.options.reports)
+    days = walk_forward(call.workspace, reports, call.settings)
+    stored = call.workspace.store_report("backtest", days)
+    summary = stored.selectExpr("count(*) AS n_days", "avg(auc_refit - auc_base) AS mean_auc_gain")
+    return summary.first().asDict()
+
+
 @_command(
     "select-features",
     name=_MODEL_NAME,
@@ -160,6 +196,12 @@ def _enrich(call: Invocation) -> dict:
     return {"folder": call.workspace.enriched.folder}
 
 
+@_command("export-training-set")
+def _export_training_set(call: Invocation) -> dict:
+    """Copy the current training set into one plain CSV folder that other tools can open."""
+    return {"folder": training_sets.export_training_set(call.workspace)}
+
+
 @_command("merge")
 def _merge(call: Invocation) -> dict:
     """Merge the labelled new loans by id into the training table."""

@@ -50,13 +50,15 @@ def shared_options() -> argparse.ArgumentParser:
     add("--folds", type=int, help="cross-validation folds")
     add("--replicates", type=int, help="bootstrap resamples per model")
     add("--alpha", type=float, help="the significance level of a promotion")
-    add("--least-validation-per-class", type=int, help="smaller batches set off no retraining")
     add("--publish-ids", action="store_true", help="publish ids and probabilities as well")
     add("--strict-text", action="store_true", help="stop at a text feature that is no number")
-    add("--iterations", type=int, help="boosting iterations")
+    add("--iterations", type=int, help="the length of a fit that watches no held-out loans")
+    add("--patience", type=int, help="a watched fit ends so many iterations after its best")
+    add("--most-iterations", type=int, help="a watched fit ends here at the latest")
     add("--depth", type=int, help="levels of each tree")
     add("--step-size", type=float, help="the learning rate")
-    add("--min-leaf-share", type=float, help="the least share of the loans in a leaf")
+    add("--l2", type=float, help="how much the values of small leaves are shrunk")
+    add("--bins", type=int, help="thresholds to try per feature")
     return parser
 
 

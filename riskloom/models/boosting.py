@@ -1,40 +1,27 @@
-"""Fitting gradient-boosted trees with Spark ML.
+"""Fitting gradient-boosted trees, many models at a time, on one sparse copy of the rows.
 
-A fitted model is exported to the same form as the saved ones, so that one code path stores,
-cuts, scores and compares them all.
+The rows are divided into numbered parts, such as folds or days. A trial fits a model on some parts
+and may watch its AUC on another. All trials share each pass over the data, and a pass serves dozens
+of iterations (see `growth`). A model depends only on the rows that it is fitted on, not on their
+order or partitioning, so a restarted job fits the same model again.
 """
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorSizeHint, VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import DataError, JobError
-from riskloom.models.ensemble import MOST_TESTS, Tree, TreeEnsemble
+from riskloom.errors import DataError
+from riskloom.models import blocks, statistics
+from riskloom.models.growth import Fit, Growth
+from riskloom.models.watching import Watch, watched_aucs
 from riskloom.operators.preparation import feature_vector
-from riskloom.runtime import CONCURRENT_JOBS, materialize
-from riskloom.settings import Settings
-
-# A fit makes dozens of passes. Below the first size a task costs more to start than to run;
-# above the second, a partition and its binned copy no longer sit well in memory.
-_LEAST_CELLS_PER_TASK = 250_000
-_MOST_CELLS_PER_TASK = 16_000_000
-
-# Spark ML refuses infinite values. A tree needs only their order, which huge ones keep.
-_FINITE = """
-    CASE
-        WHEN array_min(features) > -1e300 AND array_max(features) < 1e300 THEN features
-        ELSE transform(features, value -> least(greatest(value, -1e300), 1e300))
-    END
-"""
-
-_BRANCH = re.compile(r"(?:If|Else) \(feature ([0-9]+) (<=|>) (\S+)\)")
+from riskloom.runtime import parallelism, scratch_table
+from riskloom.settings import Boosting, Settings
 
 
 class ClassSizes(NamedTuple):
@@ -44,110 +31,165 @@ class ClassSizes(NamedTuple):
     defaults: int
 
 
-class Fit(NamedTuple):
-    """A fitted model and each feature's share of its total gain."""
+class Trial(NamedTuple):
+    """A model of the first `n_features` features, by default all, fitted on some parts."""
 
-    model: TreeEnsemble
-    importances: dict[str, float]
+    fitted: frozenset[int]
+    watched: int | None = None
+    n_features: int | None = None
 
-    def ranking(self, limit: int) -> list[tuple[str, float]]:
-        """The most important features that the model uses at all, ties by name."""
-        used = [(name, share) for name, share in self.importances.items() if share > 0]
-        return sorted(used, key=lambda item: (-item[1], item[0]))[:limit]
 
+class Outcome(NamedTuple):
+    """What became of a team of trials: their models and, if watched, their AUCs by iteration.
 
-def class_sizes(examples: DataFrame) -> ClassSizes:
-    """Count the rows of each `label`."""
-    label = F.col("label")
-    return ClassSizes(*examples.agg(F.count_if(label == 0), F.count_if(label == 1)).first())
+    Watched models are cut at the `best` iteration: the earliest with the greatest mean AUC.
+    """
 
+    fits: list[Fit]
+    aucs: list[list[float]]
+    best: int | None
 
-def tasks_per_fit(spark: SparkSession, cells: int, fits: int = 1) -> int:
-    """The partitions for rows times features `cells`, when `fits` fits share the cores."""
-    cores = spark.sparkContext.defaultParallelism
-    own_cores = min(cores, cores // min(fits, CONCURRENT_JOBS) + 1)
-    at_once = max(1, min(cells // _LEAST_CELLS_PER_TASK, own_cores))
-    return at_once * max(1, math.ceil(cells / at_once / _MOST_CELLS_PER_TASK))
 
+def best_and_last(curve: Sequence[float], boosting: Boosting) -> tuple[int, int]:
+    """The best iteration of a curve, and that at which boosting ends unless a better one comes."""
+    best = 1
+    for iteration, auc in enumerate(curve[: boosting.most_iterations], start=1):
+        if iteration <= best + boosting.patience and auc > curve[best - 1]:
+            best = iteration
+    return best, min(best + boosting.patience, boosting.most_iterations)
 
-def training_vectors(
-    examples: DataFrame, features: Sequence[str], tasks: int, keep: Sequence[str] = ()
-) -> DataFrame:
-    """`label`, the `features` vector and `keep`, in even partitions in the shared folder.
 
-    Boosting pairs each row with its running prediction by position. Rows recomputed from a
-    shuffle after an executor is lost could come in another order; rows read back from here cannot.
-    """
-    arrays = examples.select("label", feature_vector(examples, features).alias("features"), *keep)
-    vectors = arrays.repartition(tasks).withColumn("features", array_to_vector(F.expr(_FINITE)))
-    sized = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
-    return materialize(sized.transform(vectors))
-
-
-def leading_features(vectors: DataFrame, count: int) -> DataFrame:
-    """Training vectors cut down to their first features."""
-    slicer = VectorSlicer(inputCol="features", outputCol="leading", indices=list(range(count)))
-    return slicer.transform(vectors).select("label", F.col("leading").alias("features"))
-
-
-def fit_vectors(vectors: DataFrame, features: Sequence[str], settings: Settings) -> Fit:
-    """Fit on training vectors of the given features."""
-    boosting = settings.boosting
-    if boosting.depth > MOST_TESTS:
-        raise JobError(f"trees can be at most {MOST_TESTS} levels deep")
-    classifier = GBTClassifier(
-        maxIter=boosting.iterations,
-        maxDepth=boosting.depth,
-        stepSize=boosting.step_size,
-        minWeightFractionPerNode=boosting.min_leaf_share,
-        featureSubsetStrategy=str(float(boosting.features_per_split)),
-        maxBins=boosting.bins,
-        seed=settings.seed,
-    )
-    fitted = classifier.fit(vectors)
-    importances = dict(zip(features, fitted.featureImportances.toArray().tolist(), strict=True))
-    return Fit(exported(fitted, features), importances)
+class _Team:
+    """Trials that end together, such as the folds of one cross-validation."""
 
+    def __init__(self, members: list[tuple[Trial, Growth]], watched: bool, boosting: Boosting):
+        self.members, self.watched, self._boosting = members, watched, boosting
+        self.aucs: list[list[float]] = [[] for _ in members]
 
-def fit(examples: DataFrame, features: Sequence[str], settings: Settings) -> Fit:
-    """Fit on labelled rows, with missing features read as 0. Stops if a class is absent."""
-    sizes = class_sizes(examples)
-    if min(sizes) == 0:
-        raise DataError(
-            "a model needs both classes to learn from, but the training rows hold "
-            f"{sizes.defaults} defaults and {sizes.repaid} repaid loans"
-        )
-    tasks = tasks_per_fit(examples.sparkSession, sum(sizes) * len(features))
-    return fit_vectors(training_vectors(examples, features, tasks), features, settings)
+    def ends(self) -> tuple[int | None, int]:
+        if not self.watched:
+            return None, self._boosting.iterations
+        return best_and_last(mean_curve(self.aucs), self._boosting)
+
+    def is_grown(self) -> bool:
+        return len(self.members[0][1]) >= self.ends()[1]
+
+    def is_judged(self) -> bool:
+        return not self.watched or len(self.aucs[0]) >= self.ends()[1]
 
+    def outcome(self, features: Sequence[str]) -> Outcome:
+        best, last = self.ends()
+        fits = [growth.result(features, best or last) for _, growth in self.members]
+        return Outcome(fits, [curve[:last] for curve in self.aucs], best)
 
-def exported(fitted: GBTClassificationModel, features: Sequence[str]) -> TreeEnsemble:
-    """A Spark ML model as an ensemble with the same probabilities.
 
-    The outline is the only public view of a model's splits in Python. Spark ML's margin is half
-    the log-odds, hence the factor 2.
+def mean_curve(aucs: Sequence[Sequence[float]]) -> list[float]:
+    """The mean of several trials' AUCs at each iteration."""
+    return [math.fsum(point) / len(aucs) for point in zip(*aucs)]
+
+
+class TrainingData:
+    """Packed rows that any number of models can be fitted on; see `training_data`."""
+
+    def __init__(self, packed: DataFrame, features: Sequence[str]) -> None:
+        self._blocks, self._features = packed, features
+        self._tasks = packed.rdd.getNumPartitions()
+        self._surveys = blocks.fold(
+            packed, self._tasks, statistics.survey, statistics.merge_surveys
+        )
+
+    @property
+    def parts(self) -> Collection[int]:
+        """The parts that have rows."""
+        return self._surveys.keys()
+
+    def sizes(self, parts: Collection[int | None]) -> ClassSizes:
+        """How many rows of each label the parts hold."""
+        counts = (sizes for part, (sizes, _) in self._surveys.items() if part in parts)
+        return ClassSizes(*sum(counts, np.zeros(2, np.int64)).tolist())
+
+    def boost(self, teams: Sequence[Sequence[Trial]], settings: Settings) -> list[Outcome]:
+        """Grow each team's models until their mean watched AUC has stopped improving.
+
+        A team that watches nothing, or a part that lacks a class, gets the fixed number of
+        iterations. Stops if the rows to fit on lack a class.
+        """
+        fitted_sets = {trial.fitted for team in teams for trial in team}
+        starts = {fitted: self._start(fitted, settings.boosting) for fitted in fitted_sets}
+
+        def member(trial: Trial) -> tuple[Trial, Growth]:
+            prior, edges = starts[trial.fitted]
+            return trial, Growth(prior, edges[: trial.n_features], settings)
+
+        def is_watched(team: Sequence[Trial]) -> bool:
+            return all(min(self.sizes([trial.watched])) for trial in team)
+
+        running = [_Team([*map(member, t)], is_watched(t), settings.boosting) for t in teams]
+        all_edges = {fitted: edges for fitted, (_, edges) in starts.items()}
+        while True:
+            if growing := [team for team in running if not team.is_grown()]:
+                self._spurt([member for team in growing for member in team.members], all_edges)
+            elif waiting := [team for team in running if not team.is_judged()]:
+                self._judge(waiting)
+            else:
+                return [team.outcome(self._features) for team in running]
+
+    def _start(self, fitted: frozenset[int], boosting: Boosting) -> tuple[float, np.ndarray]:
+        """The log-odds of default in these parts, and their features' thresholds."""
+        sizes = self.sizes(fitted)
+        if min(sizes) == 0:
+            raise DataError(
+                "a model needs both classes to learn from, but the training rows hold "
+                f"{sizes.defaults} defaults and {sizes.repaid} repaid loans"
+            )
+        _, cells = statistics.merge_surveys(*map(self._surveys.get, fitted & self._surveys.keys()))
+        edges = statistics.bin_edges(cells, len(self._features), boosting.bins)
+        return math.log(sizes.defaults / sizes.repaid), edges
+
+    def _spurt(self, members: list[tuple[Trial, Growth]], edges: dict) -> None:
+        def requests(trees: list[np.ndarray]) -> list[statistics.Request]:
+            return [
+                statistics.Request(trial.fitted, len(growth.edges), growth.forest, own)
+                for (trial, growth), own in zip(members, trees)
+            ]
+
+        growths = [growth for _, growth in members]
+        stems = [growth.stems() for growth in growths]
+        sums = self._measure(statistics.split_histograms(requests(stems), edges))
+        candidates = list(map(Growth.candidates, growths, stems, sums))
+        moments = self._measure(statistics.leaf_moments(requests(candidates)))
+        for growth, trees, own in zip(growths, candidates, moments):
+            growth.add_spurt(trees, own)
+
+    def _measure(self, measure: statistics.Measure) -> list[np.ndarray]:
+        sums = blocks.fold(self._blocks, self._tasks, measure)
+        return [sums[number] for number in range(len(sums))]
+
+    def _judge(self, teams: list[_Team]) -> None:
+        curves = [curve for team in teams for curve in team.aucs]
+        members = [member for team in teams for member in team.members]
+        watches = [
+            Watch(growth.forest, len(curve), trial.watched, sum(self.sizes([trial.watched])))
+            for (trial, growth), curve in zip(members, curves)
+        ]
+        for curve, more in zip(curves, watched_aucs(self._blocks, self._tasks, watches)):
+            curve += more.tolist()
+
+
+@contextmanager
+def training_data(examples: DataFrame, features: Sequence[str]) -> Iterator[TrainingData]:
+    """Labelled rows with a `part`, packed into the shared folder for the length of a block.
+
+    Missing features are read as 0. Rows become sparse before they are dealt to the tasks.
     """
-    outlines = re.split(r"\n +Tree [0-9]+ .*\n", fitted.toDebugString)[1:]
-    iterations = tuple(
-        _trees_of_outline(outline, features, 2 * weight)
-        for outline, weight in zip(outlines, fitted.treeWeights, strict=True)
-    )
-    return TreeEnsemble(tuple(features), iterations)
-
-
-def _trees_of_outline(outline: str, features: Sequence[str], scale: float) -> tuple[Tree, ...]:
-    """One tree for each sequence of tests that leads to a leaf, yielding 0 off its own leaves."""
-    lines = outline.splitlines()
-    margin = len(lines[0]) - len(lines[0].lstrip())
-    leaves: dict[tuple, list[float]] = {}
-    path: list[tuple[str, float, bool]] = []
-    for line in lines:
-        del path[len(line) - len(line.lstrip()) - margin :]
-        if branch := _BRANCH.search(line):
-            path.append((features[int(branch[1])], float(branch[3]), branch[2] == ">"))
-        else:
-            tests = (tuple(step[0] for step in path), tuple(step[1] for step in path))
-            position = sum(above << level for level, (_, _, above) in enumerate(path))
-            value = float(line.strip().removeprefix("Predict: "))
-            leaves.setdefault(tests, [0.0] * 2 ** len(path))[position] = scale * value
-    return tuple(Tree(*tests, tuple(values)) for tests, values in leaves.items())
+    vector = feature_vector(examples, features).alias("features")
+    rows = examples.select("part", "label", vector).withColumn("key", F.xxhash64("features"))
+    packed = blocks.pack(rows, len(features)).repartition(parallelism(examples.sparkSession))
+    with scratch_table(packed) as stored:
+        yield TrainingData(stored, features)
+
+
+def fit(examples: DataFrame, features: Sequence[str], settings: Settings) -> Fit:
+    """Fit one model on all labelled rows. Stops if a class is absent."""
+    with training_data(examples.withColumn("part", F.lit(0)), features) as data:
+        return data.boost([[Trial(frozenset({0}))]], settings)[0].fits[0]

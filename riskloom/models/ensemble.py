@@ -5,6 +5,7 @@ The table has one row per tree: `tree_id` (boosting order), `model`, `features`,
 several rows, and `inputs`, the list of features that the model was fitted on.
 """
 
+import hashlib
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -55,6 +56,10 @@ class TreeEnsemble:
         """The features that some tree actually looks at."""
         return {name for trees in self.iterations for tree in trees for name in tree.features}
 
+    def digest(self) -> str:
+        """A short name that only equal models share."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
+
     def cut(self, iterations: int) -> "TreeEnsemble":
         """The model as it was after the given number of boosting iterations."""
         return TreeEnsemble(self.features, self.iterations[:iterations])

@@ -1,168 +1,87 @@
-"""Stratified cross-validation by AUC at every boosting iteration, and forward selection."""
+"""Stratified cross-validation by AUC at every boosting iteration, and forward selection.
+
+`folds` are labelled rows with a `fold`. Feature sets are comparable when they share these.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import batched, product
-from typing import NamedTuple
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import (
-    ClassSizes,
-    class_sizes,
-    fit_vectors,
-    leading_features,
-    tasks_per_fit,
-    training_vectors,
-)
-from riskloom.models.ensemble import TreeEnsemble
-from riskloom.models.scoring import staged_scores
-from riskloom.operators.joins import union_all, union_named
+from riskloom.models.boosting import Outcome, Trial, mean_curve, training_data
+from riskloom.operators.joins import union_named
 from riskloom.operators.ordering import mark_best
-from riskloom.operators.roc import auc_of_scoring
 from riskloom.operators.sampling import stratified_folds
 from riskloom.runtime import concurrently, local_frame
-from riskloom.schema import quoted
 from riskloom.settings import Settings
 
 
-class Folds(NamedTuple):
-    """Labelled rows with a `fold`. Feature sets are comparable when they share one of these."""
-
-    examples: DataFrame
-    sizes: ClassSizes
-
-
-def make_folds(examples: DataFrame, settings: Settings) -> Folds:
+def make_folds(examples: DataFrame, settings: Settings) -> DataFrame:
     """Deal labelled rows into shuffled folds with equal default rates."""
-    return Folds(
-        *concurrently(
-            examples.sparkSession,
-            lambda: stratified_folds(examples, settings.folds, settings.seed),
-            lambda: class_sizes(examples),
-        )
-    )
+    return stratified_folds(examples, settings.folds, settings.seed)
 
 
-def _held_out_scores(
-    vectors: DataFrame, features: Sequence[str], fold: int, models: Sequence[TreeEnsemble]
-) -> DataFrame:
-    tested = set().union(*(model.tested_features() for model in models))
-    held_out = (
-        vectors.where(F.col("fold") == fold)
-        .withColumn("cells", vector_to_array("features"))
-        .selectExpr("label", *(f"cells[{features.index(name)}] {quoted(name)}" for name in tested))
-    )
-    return staged_scores(held_out, models).withColumn("fold", F.lit(fold))
-
-
-def _fold_aucs(
-    folds: Folds, features: Sequence[str], lengths: Sequence[int], settings: Settings
-) -> DataFrame:
-    """The held-out `auc` per `fold` and `stage`.
+def cross_validate(
+    folds: DataFrame, features: Sequence[str], settings: Settings, lengths: Sequence[int]
+) -> tuple[int, dict[int, Outcome]]:
+    """The number of rows, and the outcome with the first features for each of `lengths`.
 
-    All fits run side by side on one copy of the vectors. One pass then scores every model at
-    every iteration, so no model is fitted twice to find its best length.
+    There are no outcomes if a class is too small to appear in every fold.
     """
-    spark = folds.examples.sparkSession
-    if min(folds.sizes) < settings.folds or not features:
-        return local_frame(spark, [], "fold int, stage int, auc double")
-    cases = list(product(range(settings.folds), lengths))
-    tasks = tasks_per_fit(spark, sum(folds.sizes) * len(features), len(cases))
-    vectors = training_vectors(folds.examples, features, tasks, keep=["fold"])
+    every_fold = frozenset(range(settings.folds))
+    teams = [
+        [Trial(every_fold - {fold}, fold, length) for fold in range(settings.folds)]
+        for length in lengths
+    ]
+    with training_data(folds.withColumn("part", F.col("fold")), features) as data:
+        sizes = data.sizes(every_fold)
+        outcomes = data.boost(teams, settings) if min(sizes) >= settings.folds else []
+    return sum(sizes), dict(zip(lengths, outcomes))
 
-    def fit_without(fold: int, length: int) -> TreeEnsemble:
-        training = vectors.where(F.col("fold") != fold)
-        if length < len(features):
-            training = leading_features(training, length)
-        return fit_vectors(training, features[:length], settings).model
 
-    fits = [partial(fit_without, *case) for case in cases]
-    models_by_fold = list(batched(concurrently(spark, *fits), len(lengths)))
+def cv_curve(folds: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
+    """One row per `iteration`, with `auc_fold0` and so on, `mean_auc` and `is_best`.
 
-    def scores(rows: DataFrame) -> DataFrame:
-        return union_all(
-            _held_out_scores(rows, features, fold, models)
-            for fold, models in enumerate(models_by_fold)
-        )
-
-    return auc_of_scoring(vectors, scores, ["fold", "stage"])
-
-
-def cv_curves(
-    folds: Folds, features: Sequence[str], settings: Settings, lengths: Sequence[int] | None = None
-) -> DataFrame:
-    """Cross-validate the first `n_features` features for each of `lengths`, by default all.
-
-    One row per `n_features` and `iteration`, with `auc_fold0` and so on, `mean_auc` and `is_best`.
-    A curve ends `settings.patience` iterations after its best. There are no rows if a class is too
-    small to appear in every fold.
+    The curve ends once it has not improved for `settings.boosting.patience` iterations.
     """
-    lengths = [len(features)] if lengths is None else lengths
-    steps = product(lengths, range(1, settings.boosting.iterations + 1))
-    stages = local_frame(
-        folds.examples.sparkSession,
-        [(stage, *step) for stage, step in enumerate(steps)],
-        "stage int, n_features int, iteration int",
-    )
-    columns = [f"auc_fold{fold}" for fold in range(settings.folds)]
-    curves = (
-        _fold_aucs(folds, features, lengths, settings)
-        .join(stages, "stage")
-        .groupBy("n_features", "iteration")
-        .agg(
-            *(
-                F.max(F.when(F.col("fold") == fold, F.col("auc"))).alias(name)
-                for fold, name in enumerate(columns)
-            )
-        )
-        .withColumn("mean_auc", sum(map(F.col, columns)) / settings.folds)
-    )
-    curve = Window.partitionBy("n_features")
-    best = F.max(F.when(F.col("is_best"), F.col("iteration"))).over(curve)
-    return (
-        mark_best(curves, ["n_features"], "mean_auc", "iteration")
-        .withColumn("past_best", F.col("iteration") - best)
-        .where(F.col("past_best") <= settings.patience)
-        .drop("past_best")
-    )
+    _, outcomes = cross_validate(folds, features, settings, [len(features)])
+    points = [
+        (iteration, *aucs, iteration == outcome.best)
+        for outcome in outcomes.values()
+        for iteration, aucs in enumerate(zip(*outcome.aucs, mean_curve(outcome.aucs)), start=1)
+    ]
+    by_fold = ", ".join(f"auc_fold{fold} double" for fold in range(settings.folds))
+    schema = f"iteration int, {by_fold}, mean_auc double, is_best boolean"
+    return local_frame(folds.sparkSession, points, schema)
 
 
 def cv_scores(
-    folds: Folds, features: Sequence[str], settings: Settings, lengths: Sequence[int] | None = None
+    folds: DataFrame, features: Sequence[str], settings: Settings, lengths: Sequence[int] = ()
 ) -> DataFrame:
     """Per `n_features`: `n_rows`, and `cv_auc` at the `best_iteration`, null without a curve."""
-    lengths = [len(features)] if lengths is None else lengths
-    wanted = local_frame(
-        folds.examples.sparkSession,
-        [(length, sum(folds.sizes)) for length in lengths],
-        "n_features int, n_rows bigint",
-    )
-    best = cv_curves(folds, features, settings, lengths).where("is_best")
-    return wanted.join(best, "n_features", "left").select(
-        "n_features",
-        "n_rows",
-        F.col("mean_auc").alias("cv_auc"),
-        F.col("iteration").alias("best_iteration"),
+    lengths = lengths or [len(features)]
+    n_rows, outcomes = cross_validate(folds, features, settings, lengths)
+    peaks = {n: (max(mean_curve(found.aucs)), found.best) for n, found in outcomes.items()}
+    return local_frame(
+        folds.sparkSession,
+        [(length, n_rows, *peaks.get(length, (None, None))) for length in lengths],
+        "n_features int, n_rows bigint, cv_auc double, best_iteration int",
     )
 
 
 def compare_feature_sets(
-    folds: Folds, feature_sets: Mapping[str, Sequence[str]], settings: Settings
+    folds: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: Settings
 ) -> DataFrame:
     """`cv_scores` of each named `feature_set` on the same folds."""
     steps = [partial(cv_scores, folds, features, settings) for features in feature_sets.values()]
-    scores = concurrently(folds.examples.sparkSession, *steps)
+    scores = concurrently(folds.sparkSession, *steps)
     return union_named(dict(zip(feature_sets, scores)), "feature_set")
 
 
-def forward_selection(folds: Folds, ranked: Sequence[str], settings: Settings) -> DataFrame:
+def forward_selection(folds: DataFrame, ranked: Sequence[str], settings: Settings) -> DataFrame:
     """Per prefix of a ranked list: `k`, `added_feature`, `n_rows`, `cv_auc` and `is_best`."""
-    added = local_frame(
-        folds.examples.sparkSession, enumerate(ranked, start=1), "k int, added_feature string"
-    )
+    added = local_frame(folds.sparkSession, enumerate(ranked, 1), "k int, added_feature string")
     scores = cv_scores(folds, ranked, settings, range(1, len(ranked) + 1))
     curve = added.join(scores.withColumnRenamed("n_features", "k"), "k").drop("best_iteration")
     return mark_best(curve, [], "cv_auc", "k")

@@ -178,6 +178,32 @@ def accepted_loans(judged: DataFrame, types: Mapping[str, str] = LOAN_TYPES) ->
     return parsed.selectExpr("file_name", "line_no", *columns)
 
 
+def read_model_inputs(lines: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The data lines with `id`, `label` and the zero-filled features, and whether each is `usable`.
+
+    A line is usable if it has its header's field count, and each feature is named there and is
+    missing or a decimal number. No other field matters: `id` and `label` are null if unreadable.
+    """
+    cells = [f"fields[{at}]" for at in range(len(features) + 2)]
+    *values, loan, loss = cells
+    readable = " AND ".join(f"({cell} IN {MISSING_TEXTS} OR {is_decimal(cell)})" for cell in values)
+    complete = F.array_min(F.slice("positions", 1, len(features))) >= 0
+    fits = complete & (_field_count("line_text") == _field_count("header"))
+    records = _with_record(data_lines(lines), file_headers(lines), [*features, "id", "loss"])
+    # A line that does not fit gets empty fields, so that every one of them exists.
+    fields = F.split(F.when(fits, F.col("record")).otherwise("," * len(cells)), ",", -1)
+    return records.withColumn("fields", F.explode(F.array(fields))).select(
+        *LINE_COLUMNS,
+        F.coalesce(fits & F.expr(readable), F.lit(False)).alias("usable"),
+        F.expr(f"if({is_integer(loan)}, try_cast({loan} AS bigint), NULL) AS id"),
+        F.expr(f"if({is_decimal(loss)}, int(try_cast({loss} AS double) > 0), NULL) AS label"),
+        *(
+            F.expr(f"coalesce(try_cast({cell} AS double), 0D) AS {quoted(name)}")
+            for name, cell in zip(features, values)
+        ),
+    )
+
+
 def file_tally(loans: DataFrame, quarantine: DataFrame, files: DataFrame) -> DataFrame:
     """Per `file_name` in any of the three: `n_accepted`, `n_rejected` and `n_defaults`."""
     outcomes = (

@@ -134,8 +134,13 @@ def column_kinds(
 
 
 def discrete_value_counts(loans: DataFrame, few_values: int = FEW_VALUES) -> DataFrame:
-    """`n_loans` and `default_rate` per `value_text` of each discrete or categorical `feature`."""
-    features = feature_columns(loans, ["int", "string"])
+    """`n_loans` and `default_rate` per `value_text` of each discrete or categorical `feature`.
+
+    A sketch first rules out the features with clearly too many values, which are then not shuffled.
+    """
+    sketched = approximate_distinct_counts(loans, feature_columns(loans, ["int", "string"]))
+    plausible = sketched.where(F.col("n_distinct_approx") <= 2 * few_values + 10)
+    features = [row.column_name for row in plausible.collect()]
     families = melt_exactly(loans, features, keep=[default_label().alias("label")]).values()
     counts = materialize(
         union_all(

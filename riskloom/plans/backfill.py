@@ -24,10 +24,16 @@ def _stretches(scores: DataFrame) -> DataFrame:
     return curve_stretches(counts, RUN_AND_MODEL, score_edges(scores))
 
 
+def _store(workspace: Workspace, name: str, artifact: DataFrame, scores: DataFrame) -> None:
+    """Replace the artifact of every run in the scores."""
+    runs = scores.select("run_id").distinct()
+    workspace.store_by_run(name, artifact, lambda: [row.run_id for row in runs.collect()])
+
+
 def store_roc_curves(workspace: Workspace, scores: DataFrame) -> DataFrame:
     """Store each run's and model's curve, thinned for plotting, and return all stored curves."""
     curves = thinned_curve(_stretches(scores), RUN_AND_MODEL)
-    workspace.store_by_run(VALIDATION_ROC, curves)
+    _store(workspace, VALIDATION_ROC, curves, scores)
     return workspace.stored_by_run(VALIDATION_ROC, like=curves)
 
 
@@ -38,7 +44,7 @@ def store_bootstrap_histograms(
     counts = score_counts(with_label(scores), RUN_AND_MODEL)
     aucs = bootstrap_auc(counts, RUN_AND_MODEL, settings.replicates, settings.seed)
     histograms = replicate_histogram(aucs, RUN_AND_MODEL)
-    workspace.store_by_run(BOOTSTRAP_HISTOGRAMS, histograms)
+    _store(workspace, BOOTSTRAP_HISTOGRAMS, histograms, scores)
     return workspace.stored_by_run(BOOTSTRAP_HISTOGRAMS, like=histograms)
 
 
@@ -62,7 +68,7 @@ def backfill(workspace: Workspace, scores: DataFrame, settings: Settings = DEFAU
     curves, aucs = thinned_curve(stretches, RUN_AND_MODEL), curve_area(stretches, RUN_AND_MODEL)
     concurrently(
         workspace.spark,
-        lambda: workspace.store_by_run(VALIDATION_ROC, curves),
+        lambda: _store(workspace, VALIDATION_ROC, curves, scores),
         lambda: log.append(_log_entries(aucs, schedule, settings.alpha)),
     )
     return log.read()

@@ -1,6 +1,7 @@
 """Champion against challenger: the bootstrap A/B test, its artifacts, and the promotion."""
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -57,24 +58,28 @@ VERDICT_SCHEMA = (
 )
 
 
+def challenged_by(run: Run, job: str, challenger: TreeEnsemble) -> Run:
+    """The run in which a job tries this challenger. Only the same job and model restart it."""
+    return replace(run, job=f"{job}-{challenger.digest()}")
+
+
 def hold_contest(
     workspace: Workspace,
     run: Run,
     validation: DataFrame,
     champion: TreeEnsemble,
-    challenger: TreeEnsemble | None,
+    challenger: TreeEnsemble,
     settings: Settings,
 ) -> Verdict:
     """Compare two models on labelled rows, and put the challenger in production if it wins.
 
-    Stores each model's ROC curve and bootstrap histogram. The rows are scored once. Without a
-    challenger the champion is only measured against the border.
+    Stores each model's ROC curve and bootstrap histogram. The rows are scored once.
     """
-    models = {OLD: champion, NEW: challenger} if challenger else {OLD: champion}
+    models = {OLD: champion, NEW: challenger}
     counts = materialize(score_counts(scores_by_model(validation, models, ["label"]), ["model"]))
 
     def store(name: str, artifact: DataFrame) -> None:
-        workspace.store_by_run(name, artifact.select(run.id_column, "*"))
+        workspace.store_by_run(name, artifact.select(run.id_column, "*"), lambda: [run.run_id])
 
     def store_curves() -> None:
         store(VALIDATION_ROC, thinned_curve(curve_stretches(counts, ["model"]), ["model"]))
@@ -110,8 +115,10 @@ def compare_saved_models(
     workspace: Workspace, run: Run, challenger_name: str, settings: Settings = DEFAULTS
 ) -> Verdict:
     """Let a saved model challenge the one in production on the held-out loans, and log it."""
-    champion, challenger = workspace.champion(run).model, workspace.saved_model(challenger_name)
+    challenger = workspace.saved_model(challenger_name)
+    run = challenged_by(run, "compare", challenger)
+    champion = workspace.champion(before=run).model
     validation = labelled(workspace.read_holdout([*champion.features, *challenger.features]))
     verdict = hold_contest(workspace, run, validation, champion, challenger, settings)
-    workspace.run_log.record({run: verdict.log_values(settings.alpha)})
+    workspace.run_log.record({run: verdict.log_values(settings.alpha)}, revise=True)
     return verdict

@@ -5,7 +5,6 @@ started again: it finds the model and the training set as they were when it firs
 of its writes either replaces its own earlier attempt or is skipped.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from datetime import date
@@ -14,30 +13,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import class_sizes
 from riskloom.models.ensemble import TreeEnsemble
-from riskloom.operators.retraining import validation_rows
+from riskloom.operators.joins import small_or_shuffled
+from riskloom.operators.retraining import examples_of, validation_rows
 from riskloom.plans.contest import VERDICT_SCHEMA, Verdict, hold_contest
 from riskloom.plans.new_data import draw_batch
-from riskloom.plans.retraining import fit_challenger, split_batch
+from riskloom.plans.retraining import fit_challengers, split_batch
 from riskloom.plans.scoring import assess_predictions, predict, publish_predictions
-from riskloom.runtime import background, concurrently, local_frame, materialize_columns
+from riskloom.runtime import background, concurrently, local_frame, materialize, scratch_table
 from riskloom.schema import conform, require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
-from riskloom.sources.registry import ModelVersion
 from riskloom.sources.schedule import Run
 from riskloom.sources.tables import VersionedTable
+from riskloom.sources.validation_pool import ValidationPool
 from riskloom.sources.workspace import ARTIFACTS, Workspace
 
 Publisher = Callable[[Run, DataFrame], None]
 
 _HISTORY_SCHEMA = (
     "run_id bigint, run_date date, n_batch bigint, n_train_after bigint, old_from date, "
-    f"auc_batch double, {VERDICT_SCHEMA}"
+    f"old_number int, auc_batch double, {VERDICT_SCHEMA}"
 )
-
-logger = logging.getLogger(__name__)
+_SIZES_SCHEMA = "run_date date, n_batch bigint"
 
 
 def _history(workspace: Workspace) -> VersionedTable:
@@ -48,7 +46,7 @@ def run_history(workspace: Workspace) -> DataFrame:
     """One row per finished run, with its verdict.
 
     `n_batch` rows arrived and left the training set at `n_train_after`. They were scored, with
-    `auc_batch`, by the model promoted on `old_from`; null stands for the base model.
+    `auc_batch`, by model `old_number`, promoted on `old_from`; null stands for the base model.
     """
     return _history(workspace).read(default=local_frame(workspace.spark, [], _HISTORY_SCHEMA))
 
@@ -77,68 +75,109 @@ def catch_up(
 ) -> DataFrame:
     """Run every unfinished batch date in the range, oldest first, and return the run history.
 
-    A finished day is never run again. Rows that have joined it since are warned of: the scoring
-    job gives them predictions, and the retraining stream takes every row on the day it arrives.
+    A finished day's contest is never held again. Rows that have joined such a day since are scored
+    by the model that scored the day, and join the training set.
     """
     batches = workspace.read_batches(["batch_date", *settings.features, "loss"])
-    batches = batches.where(F.col("batch_date").between(str(first_day), str(last_day)))
-    sizes = dict(batches.groupBy("batch_date").count().collect())
-    finished = dict(run_history(workspace).groupBy("run_date").sum("n_batch").collect())
-    for day, n_run in sorted(finished.items()):
-        if sizes.get(day, 0) > n_run:
-            logger.warning("%d rows of %s came after that day was run", sizes[day] - n_run, day)
-    runs = list(map(workspace.calendar().run_on, sorted(sizes.keys() - finished.keys())))
-    run_cycles(workspace, runs, batches.withColumn("run_date", F.col("batch_date")), settings)
+    wanted = batches.where(F.col("batch_date").between(str(first_day), str(last_day)))
+    sizes = dict(wanted.groupBy("batch_date").count().collect())
+    absorbed = _absorbed_sizes(workspace)
+    runs = list(map(workspace.calendar().run_on, sorted(sizes.keys() - absorbed.keys())))
+    run_cycles(workspace, runs, wanted.withColumn("run_date", F.col("batch_date")), settings)
+    if grown := {day: n for day, n in sizes.items() if n > absorbed.get(day, n)}:
+        _absorb_late_rows(workspace, batches, grown, settings)
     return run_history(workspace)
 
 
+def _late_sizes(workspace: Workspace) -> VersionedTable:
+    return workspace.table(ARTIFACTS, "late_rows")
+
+
+def _absorbed_sizes(workspace: Workspace) -> dict[date, int]:
+    """How many rows of each finished day have been scored and learned from."""
+    in_time = run_history(workspace).groupBy("run_date").agg(F.sum("n_batch").alias("n_batch"))
+    sizes = in_time.union(_late_sizes(workspace).read(default=in_time.limit(0)))
+    return dict(sizes.groupBy("run_date").max("n_batch").collect())
+
+
+def _absorb_late_rows(
+    workspace: Workspace, batches: DataFrame, grown: dict[date, int], settings: Settings
+) -> None:
+    """Score the `grown` days anew, and add to the training set what it lacks of their loans.
+
+    Both steps look at what is stored, so after a stop they can simply be taken again.
+    """
+    history = run_history(workspace).orderBy("run_id").collect()
+    finished = {row.run_date: row for row in history}
+    for day in sorted(grown):
+        run = Run(finished[day].run_id, day)
+        model = workspace.past_champion(finished[day].old_number).model
+        auc = _score(workspace, run, batches.where(F.col("batch_date") == day), model, settings)
+        workspace.run_log.record({run: {run_log.BATCH_AUC: auc}}, revise=True)
+
+    stored, on_day = workspace.training_set(), F.col("batch_date").isin
+    due = workspace.read_train().union(conform(batches.where(on_day(*finished)), stored, "a batch"))
+    ids = small_or_shuffled(batches.where(on_day(*grown)).selectExpr("id AS loan").distinct())
+    due, stored = (rows.join(ids, F.expr("id = loan"), "left_semi") for rows in (due, stored))
+    workspace.enriched.append(due.exceptAll(stored))
+    _late_sizes(workspace).append(local_frame(workspace.spark, grown.items(), _SIZES_SCHEMA))
+
+
 def run_cycles(
     workspace: Workspace,
     runs: Sequence[Run],
     loans: DataFrame,
     settings: Settings = DEFAULTS,
     publish: Publisher | None = None,
+    pool: ValidationPool | None = None,
 ) -> None:
     """Take each unfinished run, in order, through the cycle with the `loans` of its `run_date`.
 
+    A contest is held on a share of the run's own loans, which then join the training set too. With
+    a `pool`, its share of the loans goes there instead, and contests are held on the whole pool.
+
     However many runs there are, the loans are read twice: whole for the training set, and the few
     columns that the models need. A challenger depends on the data of earlier runs but not on who
-    won them, so the fits go on side by side while the contests follow one another.
+    won them, so all are fitted together, while the contests follow one another.
     """
     spark, history = workspace.spark, _history(workspace)
     runs = [run for run in runs if not history.tagged(run.tag)]
     if not runs:
         return
+    days = [run.run_date for run in runs]
     champion = workspace.champion(before=runs[0])
     training = workspace.training_set(settings.features, before=runs[0])
     features = settings.features_with(champion.model.features)
     columns = ["id", "batch_date", "run_date", *features, "loss"]
     require_columns(loans, columns, "the batch")
-    loans = loans.where(F.col("run_date").isin([run.run_date for run in runs]))
-    whole_rows = conform(loans, training, "the batch", keep=["run_date"])
+    loans = loans.where(F.col("run_date").isin(days))
+    joins = ~pool.holds() if pool else F.lit(True)
+    whole_rows = conform(loans.where(joins), training, "the batch", keep=["run_date"])
 
-    with background(spark) as start:
+    with scratch_table(loans.select(columns), ["run_date"]) as batches, background(spark) as start:
         enrichment = start(workspace.prepare_enrichment, whole_rows, ["run_date"])
-        batches = materialize_columns(loans.select(columns), ["run_date"])
-        challenge = partial(_challenge, workspace, training, batches, features, settings)
-        challenges = {run: start(challenge, run) for run in runs}
-        sizes, n_train = dict(batches.groupBy("run_date").count().collect()), training.count()
+        challenges = start(_challenges, training, batches, days, features, settings, pool)
+        counts = batches.groupBy("run_date").agg(F.count("*"), F.count_if(joins)).collect()
+        sizes, n_train = {day: own for day, *own in counts}, training.count()
         for run in runs:
             batch = batches.where(F.col("run_date") == run.run_date)
-            auc_batch, (verdict, kept) = concurrently(
+            auc_batch, verdict = concurrently(
                 spark,
                 partial(_score, workspace, run, batch, champion.model, settings, publish),
-                partial(_contest, workspace, run, champion, challenges[run], settings),
+                partial(_contest, workspace, run, champion.model, challenges, settings),
             )
             joining = enrichment.result().partition("run_date", run.run_date)
             workspace.enriched.commit(joining, run.tag)
             logged = {run_log.BATCH_AUC: auc_batch, **verdict.log_values(settings.alpha)}
-            workspace.run_log.record({run: logged})
-            n_batch = sizes.get(run.run_date, 0)
-            n_train += n_batch
-            summary = (run.run_id, run.run_date, n_batch, n_train, champion.since, auc_batch)
-            history.append(local_frame(spark, [summary + verdict], _HISTORY_SCHEMA), run.tag)
-            champion = kept
+            workspace.run_log.record({run: logged}, revise=True)
+            n_batch, n_joining = sizes.get(run.run_date, (0, 0))
+            n_train += n_joining
+            summary = (run.run_id, run.run_date, n_batch, n_train, champion.since, champion.number)
+            entry = local_frame(spark, [(*summary, auc_batch, *verdict)], _HISTORY_SCHEMA)
+            history.append(entry, run.tag)
+            history.compact()
+            if verdict.promoted:
+                champion = workspace.champion()
 
 
 def _score(
@@ -147,7 +186,7 @@ def _score(
     batch: DataFrame,
     model: TreeEnsemble,
     settings: Settings,
-    publish: Publisher | None,
+    publish: Publisher | None = None,
 ) -> float | None:
     """Publish the batch's predictions, which wait for no fit, and return their AUC."""
     predictions = predict(batch, model, settings).withColumn("run_id", run.id_column)
@@ -155,32 +194,37 @@ def _score(
     _, aucs = concurrently(
         workspace.spark,
         partial(publish, run, predictions),
-        partial(assess_predictions, workspace, predictions),
+        partial(assess_predictions, workspace, predictions, [run]),
     )
     return aucs.get(run.run_id)
 
 
-def _challenge(
-    workspace: Workspace,
+def _challenges(
     training: DataFrame,
     batches: DataFrame,
+    days: Sequence[date],
     features: Sequence[str],
     settings: Settings,
-    run: Run,
-) -> tuple[DataFrame, TreeEnsemble | None]:
-    """The run's validation rows and its challenger; none is fitted that could not be judged."""
-    split = split_batch(batches.where(F.col("run_date") == run.run_date), features, settings)
-    validation = validation_rows(split)
-    if min(class_sizes(validation)) < settings.least_validation_per_class:
-        return validation, None
-    known = [training, batches.where(F.col("run_date") < run.run_date)]
-    return validation, fit_challenger(workspace, run, known, split, settings)
+    pool: ValidationPool | None,
+) -> dict[date, tuple[DataFrame, TreeEnsemble]]:
+    """Each day's validation rows and its challenger."""
+    run_date = F.col("run_date")
+    if pool:
+        examples = examples_of(batches.where(~pool.holds()), features, ["run_date"])
+        split = examples.withColumn("subset", F.lit("train"))
+        unseen = materialize(examples_of(pool.apart_from(training), features, ["run_date"]))
+        validation = {day: unseen.where(run_date <= day) for day in days}
+    else:
+        split = split_batch(batches, features, settings)
+        validation = {day: validation_rows(split.where(run_date == day)) for day in days}
+    challengers = fit_challengers(training, split, days, settings)
+    return {day: (validation[day], challengers[day]) for day in days}
 
 
 def _contest(
-    workspace: Workspace, run: Run, champion: ModelVersion, challenge: Future, settings: Settings
-) -> tuple[Verdict, ModelVersion]:
-    """Wait for the challenger, and return the verdict and the model that stays in production."""
-    validation, challenger = challenge.result()
-    verdict = hold_contest(workspace, run, validation, champion.model, challenger, settings)
-    return verdict, ModelVersion(challenger, run.run_date) if verdict.promoted else champion
+    workspace: Workspace, run: Run, champion: TreeEnsemble, challenges: Future, settings: Settings
+) -> Verdict:
+    """Wait for the challenger. A run that stopped after promoting its own gets that model back."""
+    validation, fitted = challenges.result()[run.run_date]
+    challenger = workspace.promoted.saved_by(run) or fitted
+    return hold_contest(workspace, run, validation, champion, challenger, settings)

@@ -63,7 +63,7 @@ class LoadedFiles:
 
     def _current(self, table: VersionedTable) -> DataFrame:
         listed = self._files.read()
-        finished = {commit.tag for commit in self._files.commits()}
+        finished = {part.tag for part in self._files.content().parts}
         rows = table.read_tagged(finished)
         if len(finished) > 1:
             loads = listed.groupBy("file_name").agg(

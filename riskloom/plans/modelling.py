@@ -1,22 +1,54 @@
-"""Jobs that fit one model: the baseline, the plain fit, and the fit with an evaluation set."""
+"""Jobs that fit one model: the baseline, the plain fit, the watched fit and the release."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import DataError
-from riskloom.models.boosting import fit
+from riskloom.models.boosting import Trial, fit, training_data
 from riskloom.models.ensemble import TreeEnsemble
-from riskloom.models.scoring import staged_auc, with_predictions
+from riskloom.models.scoring import with_predictions
+from riskloom.operators.joins import union_named
 from riskloom.operators.preparation import labelled
 from riskloom.operators.profiling import column_kinds
+from riskloom.operators.retraining import examples_of
 from riskloom.operators.roc import exact_auc
-from riskloom.operators.sampling import random_split
-from riskloom.runtime import concurrently, materialize
+from riskloom.operators.sampling import random_split, stratified_split
+from riskloom.runtime import concurrently, local_frame, materialize
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.workspace import Workspace
 
 COLUMN_KINDS = "column_kinds"
 
+# With fewer loans in a class, a split cannot give both of its sides something to go by.
+LEAST_PER_CLASS = 4
+
+_CURVE_SCHEMA = "iteration int, auc double, is_best boolean"
+
+
+class WatchedFit(NamedTuple):
+    """A model cut at its best iteration, the rows of its curve, and the loans behind the two."""
+
+    model: TreeEnsemble
+    curve: list[tuple[int, float | None, bool]]
+    n_fit: int
+    n_watched: int
+
+
+def fit_watching(split: DataFrame, features: Sequence[str], settings: Settings) -> WatchedFit:
+    """Fit on the `subset` `train` until the AUC on the other labelled rows has stopped improving.
+
+    If those lack a class, there is no AUC and no best iteration, and the whole model is returned.
+    """
+    examples = split.withColumn("part", (F.col("subset") != "train").cast("int"))
+    with training_data(examples, features) as data:
+        ((fitted,), (aucs,), best) = data.boost([[Trial(frozenset({0}), watched=1)]], settings)[0]
+        sizes = [sum(data.sizes([part])) for part in (0, 1)]
+    points = enumerate(aucs or [None] * len(fitted.model.iterations), start=1)
+    return WatchedFit(fitted.model, [(step, auc, step == best) for step, auc in points], *sizes)
+
 
 def evaluate(examples: DataFrame, model: TreeEnsemble) -> tuple[float | None, DataFrame]:
     """The model's AUC on labelled rows, and their `id`, `label`, `probability`, `prediction`."""
@@ -64,11 +96,36 @@ def fit_with_eval_set(workspace: Workspace, name: str, settings: Settings = DEFA
     Returns `iteration`, `n_eval`, `eval_auc` and `is_best`. If the held-out loans lack a class,
     no iteration is best and the whole model is saved.
     """
-    columns = [*settings.features, "loss"]
-    training = labelled(workspace.read_train(settings.features).select(columns))
-    holdout = workspace.read_holdout(settings.features).select(columns)
-    model = fit(training, settings.features, settings).model
-    curve = materialize(staged_auc(holdout, {name: model}))
-    best = curve.where("is_best").first()
-    workspace.model_store(name).save(model.cut(best["iteration"]) if best else model)
-    return curve.selectExpr("iteration", "n_rows AS n_eval", "auc AS eval_auc", "is_best")
+    features = settings.features
+    sides = {"train": workspace.read_train(features), "watched": workspace.read_holdout(features)}
+    examples = {subset: examples_of(loans, features) for subset, loans in sides.items()}
+    watched = fit_watching(union_named(examples, "subset"), features, settings)
+    workspace.model_store(name).save(watched.model)
+    return local_frame(workspace.spark, watched.curve, _CURVE_SCHEMA).selectExpr(
+        "iteration", f"{watched.n_watched}L AS n_eval", "auc AS eval_auc", "is_best"
+    )
+
+
+def release_model(workspace: Workspace, name: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Boost while watching a stratified share of the training set, save the best cut, and test it.
+
+    The test is made once, with the model as it was saved, on the held-out loans that are nowhere in
+    the training set. Returns `iteration`, `watched_auc`, `is_best`, `n_fit`, `n_watched`, `n_test`
+    and `test_auc`. With under `LEAST_PER_CLASS` loans in a class there is no model and no row.
+    """
+    spark, features = workspace.spark, settings.features
+    train, holdout = workspace.read_train(features), workspace.read_holdout(features)
+    examples = examples_of(train, features)
+    smaller_class = F.least(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
+    rows = []
+    if examples.agg(smaller_class).first()[0] >= LEAST_PER_CLASS:
+        split = stratified_split(examples, settings.test_share, settings.seed)
+        model, curve, *sizes = fit_watching(split, features, settings)
+        store = workspace.model_store(name)
+        store.save(model)
+        unseen = examples_of(holdout, features).join(train.select("id"), "id", "left_anti")
+        test_auc, tested = evaluate(unseen, store.load())
+        figures = (*sizes, tested.count(), test_auc)
+        rows = [point + figures for point in curve]
+    schema = f"{_CURVE_SCHEMA}, n_fit bigint, n_watched bigint, n_test bigint, test_auc double"
+    return local_frame(spark, rows, schema).withColumnRenamed("auc", "watched_auc")

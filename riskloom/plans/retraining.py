@@ -1,21 +1,21 @@
 """The retraining job: fit a challenger on old and new loans and let it contest the champion."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import fit
+from riskloom.models.boosting import Trial, fit, training_data
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.scoring import default_probability
-from riskloom.operators.joins import union_all
 from riskloom.operators.retraining import (
     examples_of,
     retraining_set,
     split_new_loans,
     validation_rows,
 )
-from riskloom.plans.contest import Verdict, hold_contest
+from riskloom.plans.contest import Verdict, challenged_by, hold_contest
 from riskloom.runtime import background, materialize
 from riskloom.schema import conform, require_columns
 from riskloom.settings import DEFAULTS, Settings
@@ -26,47 +26,52 @@ from riskloom.sources.workspace import Workspace
 def split_batch(batch: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
     """The batch's labelled rows, zero-filled, each in the `subset` `train` or `validation`."""
     require_columns(batch, ["id", *features, "loss"], "the batch")
-    examples = examples_of(batch, features, ["batch_date"] if "batch_date" in batch.columns else [])
+    dates = [name for name in ("batch_date", "run_date") if name in batch.columns]
+    examples = examples_of(batch, features, dates)
     return materialize(split_new_loans(examples, settings.test_share, settings.seed))
 
 
-def fit_challenger(
-    workspace: Workspace,
-    run: Run,
-    known_loans: Sequence[DataFrame],
-    split: DataFrame,
-    settings: Settings,
-) -> TreeEnsemble:
-    """Fit on all `known_loans` and the training rows of a split batch.
+def fit_challengers(
+    training: DataFrame, split: DataFrame, days: Sequence[date], settings: Settings
+) -> dict[date, TreeEnsemble]:
+    """A model per day, fitted on `training`, the earlier days and that day's training subset.
 
-    A run that stopped after promoting its challenger gets that very model back.
+    `split` has the rows of the ascending `days` by `run_date`. All models grow in the same passes
+    over one copy of the rows, which are numbered in the order in which they become known.
     """
-    if promoted := workspace.promoted.saved_by(run):
-        return promoted
-    known = union_all(examples_of(loans, settings.features) for loans in known_loans)
-    training = retraining_set(known, split).where(F.col("subset") == "train")
-    return fit(training, settings.features, settings).model
+    day_number = F.array_position(F.lit(list(days)), F.col("run_date"))
+    known_since = 2 * day_number - (F.col("subset") == "train").cast("int")
+    old = examples_of(training, settings.features).withColumn("part", F.lit(0))
+    examples = old.unionByName(split.withColumn("part", known_since).select(old.columns))
+    teams = [[Trial(frozenset(range(2 * number)))] for number in range(1, len(days) + 1)]
+    with training_data(examples, settings.features) as data:
+        return {day: found.fits[0].model for day, found in zip(days, data.boost(teams, settings))}
 
 
 def retrain(
     workspace: Workspace, run: Run, settings: Settings = DEFAULTS
 ) -> tuple[Verdict, DataFrame]:
-    """Retrain with all new loans at once, promote on a win, enrich the training set, and log.
+    """Retrain with all new loans at once, promote on a win, replace the enriched set, and log.
+
+    The job starts from the original training set each time. The enriched one holds the new loans
+    already, and with them the rows that the challenger is to be judged on.
 
     Returns the verdict, and the new labelled rows with `old_probability` and `new_probability`.
     """
-    champion = workspace.champion(before=run).model
-    features = settings.features_with(champion.features)
-    batch = workspace.read_batches([*features, "loss"])
-    training = workspace.training_set(settings.features, before=run)
+    training = workspace.read_train(settings.features)
+    batch = workspace.read_batches([*settings.features, "loss"])
+    enriched = training.union(conform(batch, training, "the batch"))
     with background(workspace.spark) as start:
-        enrichment = start(workspace.prepare_enrichment, conform(batch, training, "the batch"))
+        written = start(lambda: workspace.enriched.write(enriched, as_csv=True))
+        features = settings.features_with(workspace.contested_features(run))
         split = split_batch(batch, features, settings)
-        challenger = fit_challenger(workspace, run, [training], split, settings)
-        validation = validation_rows(split)
+        examples = retraining_set(examples_of(training, settings.features), split)
+        challenger = fit(examples.where("subset = 'train'"), settings.features, settings).model
+        run = challenged_by(run, "retrain", challenger)
+        champion, validation = workspace.champion(before=run).model, validation_rows(split)
         verdict = hold_contest(workspace, run, validation, champion, challenger, settings)
-        workspace.enriched.commit(enrichment.result(), run.tag)
-    workspace.run_log.record({run: verdict.log_values(settings.alpha)})
+        workspace.enriched.commit(written.result(), full=True)
+    workspace.run_log.record({run: verdict.log_values(settings.alpha)}, revise=True)
     return verdict, split.withColumns(
         {
             "old_probability": default_probability(split, champion),

@@ -1,5 +1,6 @@
 """The scoring job: predictions for the business, and a record of how good they were."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from riskloom.schema import require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import run_log
 from riskloom.sources.csv_files import replace_csv_partitions
+from riskloom.sources.schedule import Run
 from riskloom.sources.workspace import INFERENCE, Workspace
 
 BATCH_ROC = "batch_roc"
@@ -30,22 +32,30 @@ def predict(batch: DataFrame, model: TreeEnsemble, settings: Settings) -> DataFr
     return materialize(with_predictions(inputs, model))
 
 
-def publish_predictions(workspace: Workspace, predictions: DataFrame, settings: Settings) -> None:
-    """Replace each date's inference folder: the features in order, then `prediction`."""
+def published_columns(settings: Settings) -> list[str]:
+    """The features in order, then `prediction`, then what else the settings ask for."""
     extra = ["id", "probability"] if settings.publish_ids else []
-    published = predictions.select(*settings.features, "prediction", *extra, "batch_date")
+    return [*settings.features, "prediction", *extra]
+
+
+def publish_predictions(workspace: Workspace, predictions: DataFrame, settings: Settings) -> None:
+    """Replace each date's inference folder."""
+    published = predictions.select(*published_columns(settings), "batch_date")
     replace_csv_partitions(published, workspace.path(INFERENCE), ["batch_date"])
 
 
-def assess_predictions(workspace: Workspace, predictions: DataFrame) -> dict[int, float | None]:
-    """Store the ROC curve of each `run_id` among the predictions, and return each one's AUC."""
+def assess_predictions(
+    workspace: Workspace, predictions: DataFrame, runs: Sequence[Run]
+) -> dict[int, float | None]:
+    """Replace the runs' ROC curves by those of their predictions, and return the AUCs by id."""
     scored = predictions.select("run_id", "label", F.col("probability").alias("score"))
     counts = score_counts(scored, ["run_id"])
     stretches = materialize(curve_stretches(counts, ["run_id"], score_edges(scored)))
+    curves = thinned_curve(stretches, ["run_id"])
     aucs, _ = concurrently(
         workspace.spark,
         curve_area(stretches, ["run_id"]).collect,
-        lambda: workspace.store_by_run(BATCH_ROC, thinned_curve(stretches, ["run_id"])),
+        lambda: workspace.store_by_run(BATCH_ROC, curves, lambda: [run.run_id for run in runs]),
     )
     return dict(aucs)
 
@@ -76,7 +86,8 @@ def score_batches(
         run_ids = local_frame(
             spark, [(run.run_date, run.run_id) for run in runs], "batch_date date, run_id bigint"
         )
-        aucs = assess_predictions(workspace, predictions.join(F.broadcast(run_ids), "batch_date"))
+        dated = predictions.join(F.broadcast(run_ids), "batch_date")
+        aucs = assess_predictions(workspace, dated, runs)
         logged = {run: {run_log.BATCH_AUC: aucs[run.run_id]} for run in runs}
         workspace.run_log.record(logged, revise=True)
 

@@ -21,7 +21,7 @@ from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_written_csv, write_csv
 from riskloom.sources.training_table import TrainingTable
-from riskloom.sources.workspace import HOLDOUT, TRAIN, Workspace
+from riskloom.sources.workspace import ENRICHED_CSV, HOLDOUT, TRAIN, Workspace
 
 SUBSET_RATES = "subset_default_rates"
 
@@ -83,6 +83,14 @@ def store_enriched(workspace: Workspace) -> DataFrame:
     return workspace.enriched.read()
 
 
+def export_training_set(workspace: Workspace) -> str:
+    """Copy the current training set into one plain CSV folder for other tools, and name that."""
+    folder = workspace.path(ENRICHED_CSV)
+    files.require_apart(workspace.spark, workspace.train_source, folder)
+    write_csv(workspace.training_set(), folder, mode="overwrite")
+    return folder
+
+
 def merge_batches(workspace: Workspace) -> TrainingTable:
     """Merge the labelled new loans by id into the training table, creating it if need be."""
     table = workspace.training_table

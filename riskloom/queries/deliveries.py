@@ -1,9 +1,11 @@
 """Delivered CSV files: loading them, listing their faults, and finding their schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.deliveries import infer_schema, judge_lines, rejected_lines
 from riskloom.operators.preparation import null_count
+from riskloom.plans.file_scoring import score_files
 from riskloom.plans.ingest import load_files
 from riskloom.queries.tables import SHOWN, fresh_workspace, table, table_path
 
@@ -23,3 +25,11 @@ def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_batch_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type of each column over all files, from which to fix a schema once."""
     return infer_schema(table(spark, data_dir, "batch_lines"))
+
+
+def score_unknown_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the raw lines with the base model and no schema, and show the predictions' AUC."""
+    workspace, source = fresh_workspace(spark, data_dir), table_path(data_dir, "batch_lines")
+    auc, scored = score_files(workspace, workspace.calendar().latest(), source, "base")
+    shown = scored.select("file_name", "line_no", "id", "label", "probability", "prediction")
+    return shown.withColumn("auc", F.lit(auc).cast("double"))

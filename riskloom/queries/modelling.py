@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.scoring import with_predictions
-from riskloom.models.validation import (
-    Folds,
-    compare_feature_sets,
-    cv_curves,
-    forward_selection,
-    make_folds,
-)
+from riskloom.models.validation import compare_feature_sets, cv_curve, forward_selection, make_folds
 from riskloom.operators.preparation import labelled, with_label
 from riskloom.plans import modelling, study
+from riskloom.plans.backtest import walk_forward
 from riskloom.queries.tables import SHOWN, fresh_workspace, table
 from riskloom.runtime import local_frame
 from riskloom.schema import PRODUCTION_FEATURES, feature_columns
@@ -21,7 +16,7 @@ from riskloom.settings import DEFAULTS
 _MODEL_NAME = "fitted"
 
 
-def _production_folds(spark: SparkSession, data_dir: str) -> Folds:
+def _production_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_folds(labelled(table(spark, data_dir, "loan_train").select("id", *SHOWN)), DEFAULTS)
 
 
@@ -43,6 +38,16 @@ def fit_with_eval_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.fit_with_eval_set(fresh_workspace(spark, data_dir), _MODEL_NAME)
 
 
+def release_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost until the watched AUC stops improving, save the best cut, and test it on new loans."""
+    return modelling.release_model(fresh_workspace(spark, data_dir), _MODEL_NAME)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's AUC of the base model, and of one fitted on what was known that morning."""
+    return walk_forward(fresh_workspace(spark, data_dir), table(spark, data_dir, "loan_labels"))
+
+
 def feature_importance_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty most important features of a model fitted on all of them."""
     ranking = study.rank_features(labelled(table(spark, data_dir, "loan_train")))
@@ -51,8 +56,7 @@ def feature_importance_top30(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production features' AUC on each of three folds after each iteration."""
-    curves = cv_curves(_production_folds(spark, data_dir), PRODUCTION_FEATURES, DEFAULTS)
-    return curves.drop("n_features")
+    return cv_curve(_production_folds(spark, data_dir), PRODUCTION_FEATURES, DEFAULTS)
 
 
 def cv_auc_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:

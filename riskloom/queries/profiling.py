@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import profiling
 from riskloom.operators.joins import union_named
+from riskloom.operators.preparation import labelled
+from riskloom.operators.splits import rank_by_best_split
 from riskloom.plans.study import SHORTLIST
 from riskloom.queries.tables import LOAN_TABLES, SHOWN, table
 from riskloom.schema import NUMERIC_TYPES, PRODUCTION_FEATURES, feature_columns
@@ -77,3 +79,9 @@ def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_feature_auc_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty numeric features with the strongest AUC of their own; this needs no fit."""
     return profiling.strongest_features(table(spark, data_dir, "loan_train"), SHORTLIST)
+
+
+def rank_features_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All features by what their best single split gains, however few loans it sets apart."""
+    loans = table(spark, data_dir, "loan_train")
+    return rank_by_best_split(labelled(loans), feature_columns(loans))

@@ -1,33 +1,41 @@
 """The numbers that steer the jobs, in one place."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from riskloom.errors import JobError
 from riskloom.schema import PRODUCTION_FEATURES
 
+# What a pass measures grows with the square of the leaves of a tree.
+_DEEPEST_TREES = 6
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """How gradient-boosted trees are grown. A fit makes `iterations * depth` passes."""
+    """How gradient-boosted trees are grown.
+
+    A fit that watches held-out rows ends `patience` iterations after its best AUC on them, or at
+    `most_iterations`. One that has none to watch makes `iterations`. No leaf is too small to be
+    split off; `l2` shrinks the values of those with few rows.
+    """
 
-    iterations: int = 25
+    iterations: int = 200
+    patience: int = 200
+    most_iterations: int = 1000
     depth: int = 2
-    step_size: float = 0.4
-    min_leaf_share: float = 0.03
-    features_per_split: float = 1.0
+    step_size: float = 0.2
+    l2: float = 10.0
     bins: int = 32
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) <= 0 or self.depth > _DEEPEST_TREES:
+            raise JobError(f"boosting needs positive settings and at most {_DEEPEST_TREES} levels")
+
 
 @dataclass(frozen=True)
 class Settings:
     """Settings shared by all jobs. Every random choice derives from `seed`.
 
-    `boosting` grows the models that are kept or judged. `ranking` grows the one that only ranks
-    features: deeper, and offered a part of them at each split, so that runners-up get a chance.
-    `screening` grows the ninety that only compare feature lists in the study.
-    A daily cycle fits no challenger for a batch that leaves fewer than
-    `least_validation_per_class` defaults or repaid loans to judge it on.
     `publish_ids` adds each loan's id and probability to the published predictions.
     With `strict_text`, text that is no number stops the export and the study; else it counts as 0.
     """
@@ -37,15 +45,11 @@ class Settings:
     batch_fraction: float = 0.1
     test_share: float = 0.3
     folds: int = 3
-    patience: int = 200
     replicates: int = 100
     alpha: float = 0.05
-    least_validation_per_class: int = 1
     publish_ids: bool = False
     strict_text: bool = False
     boosting: Boosting = Boosting()
-    ranking: Boosting = Boosting(iterations=20, depth=3, step_size=0.3, features_per_split=0.3)
-    screening: Boosting = Boosting(iterations=12, step_size=0.5)
 
     def __post_init__(self) -> None:
         for name in ("batch_fraction", "test_share", "alpha"):

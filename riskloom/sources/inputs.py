@@ -21,7 +21,7 @@ def _format_of(spark: SparkSession, source: str) -> str:
         raise MissingInputError(f"there is no file, folder or table named {source}")
     if columnar := _columnar_format(source):
         return columnar
-    if VersionedTable(spark, source).commits():
+    if VersionedTable(spark, source).exists():
         return "stored"
     return _columnar_format(files.first_data_file(spark, source) or "") or "csv"
 

@@ -12,10 +12,11 @@ from riskloom.sources.tables import Commit, VersionedTable
 
 
 class ModelVersion(NamedTuple):
-    """A model, and the date of the run that saved it, if a run did."""
+    """A model, the date of the run that saved it, if a run did, and its number in its store."""
 
     model: TreeEnsemble
     since: date | None = None
+    number: int | None = None
 
 
 class ModelStore:
@@ -42,12 +43,16 @@ class ModelStore:
         commit = self.versions.latest(before.tag if before else None)
         return self._version(commit) if commit else None
 
+    def numbered(self, number: int) -> ModelVersion:
+        """The version with this number, counted from 1."""
+        return self._version(self.versions.numbered(number))
+
     def saved_by(self, run: Run) -> TreeEnsemble | None:
         """The model that this run has saved already, if it has."""
         commit = self.versions.tagged(run.tag)
         return self._version(commit).model if commit else None
 
     def _version(self, commit: Commit) -> ModelVersion:
-        trees = self.versions.rows_of(self.versions.content_of(commit))
+        trees = self.versions.rows_of(commit.content)
         since = date_of_tag(commit.tag) if commit.tag else None
-        return ModelVersion(models_of_table(trees)[self.name], since)
+        return ModelVersion(models_of_table(trees)[self.name], since, commit.number)

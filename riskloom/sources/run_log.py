@@ -33,7 +33,8 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """One entry per run and key."""
-        return self.table.read().select("run_id", "run_date", "kind", "log_key", "log_value")
+        entries = self.table.winners(self.table.stored.read())
+        return entries.select("run_id", "run_date", "kind", "log_key", "log_value")
 
     def append(self, entries: DataFrame, revise: bool = False) -> None:
         """Add entries, given without `kind`, all or none of them.
@@ -42,9 +43,9 @@ class RunLog:
         `revise`, a changed value is appended and takes the place of the earlier one.
         """
         entries = entries.select("run_id", "run_date", "log_key", F.col("log_value").cast("double"))
-        if self.table.stored.commits():
+        if self.table.stored.exists():
             identity = F.struct("run_id", "log_key", *(["log_value"] if revise else []))
-            logged = self.table.read() if revise else self.table.stored.read()
+            logged = self.read() if revise else self.table.stored.read()
             known = logged.select(identity.alias("known"))
             entries = entries.join(known, identity == F.col("known"), "left_anti")
         stamped = entries.withColumns(

@@ -15,16 +15,20 @@ SCHEDULE_TYPES = {"run_id": "bigint", "run_date": "date", "border_text": "string
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job. `border` is its least acceptable AUC, None if absent or unreadable."""
+    """One run of a job. `border` is its least acceptable AUC, None if absent or unreadable.
+
+    Jobs of one day share its id. `job` tells them apart, so that none passes for another's restart.
+    """
 
     run_id: int
     run_date: date
     border: float | None = None
+    job: str = "cycle"
 
     @property
     def tag(self) -> str:
         """What the run's writes are tagged with."""
-        return f"{self.run_date}_{self.run_id}"
+        return f"{self.run_date}_{self.run_id}_{self.job}"
 
     @property
     def id_column(self) -> Column:

@@ -1,16 +1,16 @@
 """Stored tables that stay readable when a job stops halfway through a write.
 
-Every write goes to a new subfolder, and counts once a small file in `_commits` lists it. No data
-is moved or deleted, so this is as safe on an object store as on HDFS, and a job may read a table
-while replacing it. A table has one writer at a time.
+Every write goes to a new subfolder, and counts once a small numbered file in `_commits` lists it.
+No data is moved or deleted, so this is as safe on an object store as on HDFS, and a job may read a
+table while replacing it. Nothing lists the commits, so their number does not slow a write down. A
+table has one writer at a time.
 """
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,29 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
-from riskloom.operators.joins import first_per_key, union_all
+from riskloom.operators.joins import first_per_key, small_or_shuffled, union_all
 from riskloom.runtime import columnar_format
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_written_csv, write_csv
 
-_COMMITS = "_commits"
-_KEY_FILE = "_key.json"
-_COMMIT_NAME = re.compile(r"[0-9]{8}(?:-(?P<tag>.+))?\.json")
-
-
-class Commit(NamedTuple):
-    """The file that lists the table's parts after one finished write."""
+PARTS_PER_FOLD = 32
 
-    name: str
-    tag: str | None
+_KEY_FILE = "_key.json"
+# The bulk of a keyed table is rewritten once the changes reach this share of its rows.
+_REWRITE_SHARE = 0.25
 
 
 class Part(NamedTuple):
-    """A subfolder of rows, and the tag of the write that added it."""
+    """A subfolder of rows, the tag of the write that added it, and how often it was folded."""
 
     subfolder: str
     file_format: str
     tag: str | None = None
+    folds: int = 0
 
 
 class Content(NamedTuple):
@@ -57,6 +53,14 @@ class Content(NamedTuple):
         )
 
 
+class Commit(NamedTuple):
+    """One finished write, counted from 1, and what the table was made of after it."""
+
+    number: int
+    tag: str | None
+    content: Content
+
+
 class VersionedTable:
     """A table made of the parts that its latest commit lists.
 
@@ -68,6 +72,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._commits_seen = 0
 
     def replace(self, rows: DataFrame, tag: str | None = None, as_csv: bool = False) -> None:
         """Make `rows` the whole table."""
@@ -98,11 +103,33 @@ class VersionedTable:
         for part in written.parts:
             # Spark makes no folder for a partition without rows.
             files.make_folder(self.spark, self._path(part))
-        kept = [] if full or not self.latest() else self.content().parts
+        number = self.next_number()
+        kept = [] if full or number == 1 else self.numbered(number - 1).content.parts
         parts = [*kept, *(part._replace(tag=tag) for part in written.parts)]
-        entry = {"parts": [part._asdict() for part in parts], "schema": written.schema.jsonValue()}
-        name = "-".join(filter(None, [f"{self.next_number():08d}", tag]))
-        files.write_text(self.spark, f"{self.folder}/{_COMMITS}/{name}.json", json.dumps(entry))
+        if tag:
+            # Only a signpost: it counts if the commit that it points to follows, with this tag.
+            files.make_folder(self.spark, f"{self.folder}/_tags/{tag}/{number}")
+        entry = {"tag": tag, "parts": parts, "schema": written.schema.jsonValue()}
+        files.write_text(self.spark, self._commit_file(number), json.dumps(entry))
+
+    def compact(
+        self,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+        parts_per_fold: int = PARTS_PER_FOLD,
+    ) -> bool:
+        """Fold the last parts into one if there are enough of one age. Tells whether it did.
+
+        Called after each append, this keeps the parts few, and rewrites a row only once for every
+        growth of the table by the factor `parts_per_fold`. The first part is left alone.
+        """
+        parts, schema = self.content()
+        kept, last = parts[:-parts_per_fold], parts[-parts_per_fold:]
+        if not kept or last[0].folds != last[-1].folds:
+            return False
+        (folded,) = self.write(combine(self.rows_of(Content(last, schema)))).parts
+        self.commit(Content([*kept, folded._replace(folds=last[0].folds + 1)], schema), full=True)
+        self.compact(combine, parts_per_fold)
+        return True
 
     def read(self, before: str | None = None, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or `default` if nothing has been written."""
@@ -111,7 +138,7 @@ class VersionedTable:
         return self.rows_of(self.content(before))
 
     def read_tagged(self, tags: Collection[str]) -> DataFrame:
-        """Those of the table's rows that were added under one of the tags."""
+        """Those rows of a table that is never compacted which were added under one of the tags."""
         parts, schema = self.content()
         return self.rows_of(Content([part for part in parts if part.tag in tags], schema))
 
@@ -129,34 +156,38 @@ class VersionedTable:
         commit = self.latest(before)
         if commit is None:
             raise MissingInputError(f"nothing has been stored at {self.folder}")
-        return self.content_of(commit)
+        return commit.content
 
-    def content_of(self, commit: Commit) -> Content:
-        """What the table was made of after the given write."""
-        entry = json.loads(files.read_text(self.spark, f"{self.folder}/{_COMMITS}/{commit.name}"))
-        parts = [Part(**part) for part in entry["parts"]]
-        return Content(parts, StructType.fromJson(entry["schema"]))
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._has_commit(1)
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = files.names_in(self.spark, f"{self.folder}/{_COMMITS}")
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, names))
-        return [Commit(match.string, match["tag"]) for match in matches]
+    def numbered(self, number: int) -> Commit:
+        """The finished write with this number."""
+        entry = json.loads(files.read_text(self.spark, self._commit_file(number)))
+        parts = [Part(*part) for part in entry["parts"]]
+        return Commit(number, entry["tag"], Content(parts, StructType.fromJson(entry["schema"])))
 
     def latest(self, before: str | None = None) -> Commit | None:
         """The last finished write, or the last before the one with the given tag."""
-        commits = list(takewhile(lambda commit: not before or commit.tag != before, self.commits()))
-        return commits[-1] if commits else None
+        own = self.tagged(before)
+        number = (own.number if own else self.next_number()) - 1
+        return self.numbered(number) if number else None
 
     def tagged(self, tag: str | None) -> Commit | None:
         """The finished write with this tag, if there is one."""
-        if tag is None:
-            return None
-        return next((commit for commit in self.commits() if commit.tag == tag), None)
+        signposts = files.names_in(self.spark, f"{self.folder}/_tags/{tag}") if tag else []
+        commits = map(self.numbered, filter(self._has_commit, map(int, signposts)))
+        return next((commit for commit in commits if commit.tag == tag), None)
 
     def next_number(self) -> int:
-        """The number of the next commit, counted from 1."""
-        return len(self.commits()) + 1
+        """The number of the next commit. Numbers have no gaps, so a doubling search finds it."""
+        stride = 1
+        while self._has_commit(self._commits_seen + stride):
+            self._commits_seen, stride = self._commits_seen + stride, 2 * stride
+        unsure = range(self._commits_seen + 1, self._commits_seen + stride)
+        self._commits_seen += bisect_left(unsure, True, key=lambda n: not self._has_commit(n))
+        return self._commits_seen + 1
 
     def superseded(self) -> list[str]:
         """The subfolders that hold none of the table's rows, for a retention job between runs."""
@@ -164,6 +195,12 @@ class VersionedTable:
         names = files.names_in(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if name[0].isdigit() and name not in used]
 
+    def _has_commit(self, number: int) -> bool:
+        return files.exists(self.spark, self._commit_file(number))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:08d}.json"
+
     def _path(self, part: Part) -> str:
         return f"{self.folder}/{part.subfolder}"
 
@@ -171,9 +208,9 @@ class VersionedTable:
 class KeyedTable:
     """A table with one row per key: the row with the greatest `version` columns, nulls least.
 
-    A merge only appends, so it costs as much as the change and not the table, and merges may come
-    in any order or twice. Reading picks the winners, shuffling only the columns that are asked
-    for. Once appends pile up they are folded into one; the first part, the bulk, is left alone.
+    The first part, the bulk, holds each key once. A merge only appends, so it costs as much as the
+    change and not the table, and merges may come in any order or twice. Reading picks the winners
+    of the changed keys alone. Appends are folded as they pile up, and in the end into the bulk.
     """
 
     def __init__(
@@ -182,7 +219,7 @@ class KeyedTable:
         folder: str,
         keys: Sequence[str],
         version: Sequence[str],
-        compact_after: int = 64,
+        compact_after: int = PARTS_PER_FOLD,
     ) -> None:
         self.stored = VersionedTable(spark, folder)
         self.keys = keys
@@ -195,27 +232,37 @@ class KeyedTable:
         if not files.exists(spark, key_file):
             key = {"keys": self.keys, "version": self.version}
             files.write_text(spark, key_file, json.dumps(key))
-        self.stored.append(rows, tag)
-        if len(self.stored.content().parts) > self.compact_after:
-            self._fold_appends()
+        self.stored.append(rows if self.stored.exists() else self.winners(rows), tag)
+        if self.stored.compact(self.winners, self.compact_after):
+            bulk, changes = self._bulk_and_changes()
+            if changes.count() >= _REWRITE_SHARE * bulk.count():
+                self.stored.replace(self.read())
 
     def read(self, derive: Callable[[DataFrame], dict[str, Column]] | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows. The bulk is shuffled only if the changed keys are too many to send.
 
         `derive` gives extra columns to compute before the winners are picked. A summary of many
         columns then crosses the shuffle in their place.
         """
-        rows = self.stored.read()
-        return self._winners(rows.withColumns(derive(rows)) if derive else rows)
-
-    def _fold_appends(self) -> None:
-        (bulk, *appends), schema = self.stored.content()
-        folded = self.stored.write(self._winners(self.stored.rows_of(Content(appends, schema))))
-        self.stored.commit(Content([bulk, *folded.parts], schema), full=True)
+        sides = self._bulk_and_changes()
+        bulk, *changes = (rows.withColumns(derive(rows)) if derive else rows for rows in sides)
+        if not changes:
+            return bulk
+        key = F.struct(*self.keys)
+        changed = small_or_shuffled(changes[0].select(key.alias("changed_key")).distinct())
+        untouched, contested = (
+            bulk.join(changed, key == F.col("changed_key"), how) for how in ("anti", "semi")
+        )
+        return untouched.unionByName(self.winners(union_all([contested, *changes])))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The row of each key that beats its others."""
         return first_per_key(rows, self.keys, [F.desc(name) for name in self.version])
 
+    def _bulk_and_changes(self) -> list[DataFrame]:
+        parts, schema = self.stored.content()
+        return [self.stored.rows_of(Content(own, schema)) for own in (parts[:1], parts[1:]) if own]
+
 
 def open_table(spark: SparkSession, folder: str) -> VersionedTable | KeyedTable:
     """The stored table in a folder, of whichever kind it was written as."""

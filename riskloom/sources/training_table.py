@@ -19,9 +19,9 @@ class TrainingTable(KeyedTable):
 
     def start_from(self, train: DataFrame) -> None:
         """Store the initial training set, unless the table exists."""
-        if not self.stored.commits():
+        if not self.stored.exists():
             undelivered = {name: F.lit(None).cast(kind) for name, kind in DELIVERY_TYPES.items()}
-            self.stored.replace(train.withColumns(undelivered))
+            self.merge(train.withColumns(undelivered))
 
     def merge_deliveries(self, batches: DataFrame, tag: str | None = None) -> None:
         """Merge the delivered rows whose loss is known, each replacing a whole row."""

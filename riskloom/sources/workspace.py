@@ -1,12 +1,13 @@
 """One base folder that holds everything the jobs write, and by default what they read."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.ensemble import TreeEnsemble, models_of_table
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, materialize
 from riskloom.schema import DELIVERY_TYPES, LOAN_TYPES, require_columns
 from riskloom.sources import files
 from riskloom.sources.inputs import read_input
@@ -21,6 +22,7 @@ TRAIN = "train"
 HOLDOUT = "test"
 BATCH = "test_sample"
 ENRICHED = "train_sup"
+ENRICHED_CSV = "train_sup_csv"
 INFERENCE = "test_sample_inference"
 ARTIFACTS = "artifacts"
 
@@ -107,7 +109,23 @@ class Workspace:
 
     def champion(self, before: Run | None = None) -> ModelVersion:
         """The model in production, now or when a run began: the last promoted, else the base."""
-        return self.promoted.latest(before) or ModelVersion(self.saved_model(self.base_model))
+        return self.promoted.latest(before) or self.past_champion(None)
+
+    def past_champion(self, number: int | None) -> ModelVersion:
+        """The promoted model with this number; without one, the base model."""
+        if number:
+            return self.promoted.numbered(number)
+        return ModelVersion(self.saved_model(self.base_model))
+
+    def contested_features(self, run: Run) -> list[str]:
+        """The features of every model that has been in production on the run's date or since.
+
+        A restarted run meets the champion that it met at first, which is one of those.
+        """
+        versions = [self.champion()]
+        while (versions[-1].since or date.min) >= run.run_date:
+            versions.append(self.past_champion(versions[-1].number - 1))
+        return sorted({name for version in versions for name in version.model.features})
 
     @property
     def enriched(self) -> VersionedTable:
@@ -127,7 +145,7 @@ class Workspace:
         Only the first time is the original training set copied there as well.
         """
         steps = [lambda: self.enriched.write(new_loans, partition_by=partition_by)]
-        if not self.enriched.commits():
+        if not self.enriched.exists():
             steps.append(lambda: self.enriched.replace(self.read_train()))
         return concurrently(self.spark, *steps)[0]
 
@@ -141,10 +159,22 @@ class Workspace:
         """The log of all runs."""
         return RunLog(self.spark, self.path(ARTIFACTS, "run_log"))
 
-    def store_by_run(self, name: str, rows: DataFrame) -> None:
-        """Store an artifact in one subfolder per `run_id`, replacing those of the same runs."""
+    def store_by_run(
+        self, name: str, rows: DataFrame, run_ids: Callable[[], Iterable[int]]
+    ) -> None:
+        """Store an artifact in one subfolder per `run_id`, replacing those of the `run_ids()`.
+
+        A run among them that has no rows now is left with none. They are asked for only if
+        something is stored already.
+        """
+        folder = self.path(ARTIFACTS, name)
+        stored = set(files.names_in(self.spark, folder))
+        if stored and (replaced := {n for n in run_ids() if f"run_id={n}" in stored}):
+            rows = materialize(rows)
+            for run_id in replaced - {n for (n,) in rows.select("run_id").distinct().collect()}:
+                rows.drop("run_id").limit(0).write.parquet(f"{folder}/run_id={run_id}", "overwrite")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("run_id").parquet(self.path(ARTIFACTS, name))
+        writer.partitionBy("run_id").parquet(folder)
 
     def stored_by_run(self, name: str, like: DataFrame) -> DataFrame:
         """An artifact of all runs, in the columns of `like`."""

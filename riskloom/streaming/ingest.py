@@ -71,3 +71,5 @@ class LiveDeliveries:
             self._waiting.replace(rejected.where(F.col("reason") == "no_header"), tag)
 
         concurrently(arrived.sparkSession, lambda: self._loans.append(accepted, tag), set_aside)
+        for table in (self._headers, self._loans, self._rejected):
+            table.compact()

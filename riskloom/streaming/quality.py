@@ -1,6 +1,7 @@
 """Watching each run's AUC while its scores are still arriving."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.monitoring import with_quality_status
 from riskloom.operators.preparation import with_label
-from riskloom.operators.roc import auc_of_bins, bin_counts, merge_bins, row_counts
-from riskloom.runtime import concurrently
+from riskloom.operators.roc import auc_of_bins, bin_counts, merge_bins, merge_counts, score_counts
+from riskloom.runtime import concurrently, materialize
 from riskloom.schema import RUN_AND_MODEL, require_columns
+from riskloom.sources.tables import KeyedTable, VersionedTable
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.runner import batch_tag, batch_writer, start
 
@@ -19,31 +21,46 @@ _NAME = "live_quality"
 logger = logging.getLogger(__name__)
 
 
+def _accumulate(table: VersionedTable, rows: DataFrame, merge: Callable, tag: str) -> None:
+    """Append merged rows in the order of their runs, so that a reader of one can skip the rest."""
+
+    def by_run(unmerged: DataFrame) -> DataFrame:
+        return merge(unmerged, RUN_AND_MODEL).sortWithinPartitions("run_id")
+
+    table.append(by_run(rows), tag)
+    table.compact(by_run)
+
+
 def watch_quality(
     workspace: Workspace, scores: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `quality_report` current, and warn of the groups whose AUC is below their border.
 
-    The AUC comes from a running histogram of bounded size per run and model. The scores
-    are kept as well, but read only for a group whose scores crowd too closely for the histogram
-    to meet the tolerance. The schedule is read anew each time, so an edited border takes effect.
+    The AUC comes from a histogram of bounded size per run and model. Each micro-batch appends its
+    own bins, and only the runs that it touched are summed up again. Counts per score are kept as
+    well, but read only for a group whose scores crowd too closely for the histogram to meet the
+    tolerance. The schedule is read anew each time, so an edited border takes effect.
     """
     columns = [*RUN_AND_MODEL, "score", "loss"]
     require_columns(scores, columns, "the score stream")
     counts, bins, status = (workspace.table(_NAME, part) for part in ("counts", "bins", "status"))
+    aucs = KeyedTable(workspace.spark, workspace.path(_NAME, "aucs"), RUN_AND_MODEL, ["batch_id"])
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        arrived_counts = row_counts(with_label(arrived), RUN_AND_MODEL)
-        added = bin_counts(arrived_counts, RUN_AND_MODEL)
-        earlier = bins.read(before=tag, default=added.limit(0))
-        concurrently(
+        new = materialize(score_counts(with_label(arrived), RUN_AND_MODEL))
+        runs, *_ = concurrently(
             arrived.sparkSession,
-            lambda: counts.append(arrived_counts, tag),
-            lambda: bins.replace(merge_bins(earlier.unionByName(added), RUN_AND_MODEL), tag),
+            new.select("run_id").distinct().collect,
+            lambda: _accumulate(counts, new, merge_counts, tag),
+            lambda: _accumulate(bins, bin_counts(new, RUN_AND_MODEL), merge_bins, tag),
         )
-        aucs = auc_of_bins(bins.read(), RUN_AND_MODEL, counts.read)
-        status.replace(with_quality_status(aucs, workspace.read_schedule(), "auc_approx"), tag)
+        touched = F.col("run_id").isin([run_id for (run_id,) in runs]) | F.col("run_id").isNull()
+        own_bins = merge_bins(bins.read().where(touched), RUN_AND_MODEL)
+        revised = auc_of_bins(own_bins, RUN_AND_MODEL, lambda: counts.read().where(touched))
+        aucs.merge(revised.withColumn("batch_id", F.lit(batch_id).cast("bigint")), tag)
+        current = aucs.read().drop("batch_id")
+        status.replace(with_quality_status(current, workspace.read_schedule(), "auc_approx"), tag)
         if n_alerts := status.read().where(F.col("status") == "alert").count():
             logger.warning("%d models are below their border, see %s", n_alerts, status.folder)
 

@@ -10,6 +10,7 @@ from riskloom.plans.daily import run_cycles
 from riskloom.schema import DELIVERY_TYPES, require_columns
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.schedule import Run
+from riskloom.sources.validation_pool import ValidationPool
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.runner import batch_tag, batch_writer, start
 
@@ -34,6 +35,11 @@ def merge_loans(workspace: Workspace, loans: DataFrame, every: str | None = None
     return start(batch_writer(loans, absorb), workspace, "live_training_table", every)
 
 
+def validation_pool(workspace: Workspace, settings: Settings = DEFAULTS) -> ValidationPool:
+    """The loans that `retrain_on_arrival` holds its contests on."""
+    return ValidationPool(workspace.table("live_validation"), settings.test_share, settings.seed)
+
+
 def retrain_on_arrival(
     workspace: Workspace, loans: DataFrame, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
@@ -42,13 +48,17 @@ def retrain_on_arrival(
     A micro-batch that spans several days of arrival, as after an outage, is replayed day by day.
     Every loan is thus scored by the model that was in production when it came, and never by one
     that has learned from its delivery. Outcomes are in `plans.daily.run_history`.
+
+    One arrival may be a few dozen loans, on which any model can win by luck. So a share of all
+    loans never joins the training set, and each contest is held on all of those that have come.
     """
     require_columns(loans, ["id", *DELIVERY_TYPES, *settings.features, "loss"], "the loan stream")
+    pool, published = validation_pool(workspace, settings), workspace.table(_PREDICTIONS)
 
     def publish(run: Run, predictions: DataFrame) -> None:
-        workspace.table(_PREDICTIONS).append(
-            predictions.select("run_id", "id", "batch_date", "probability", "prediction"), run.tag
-        )
+        shown = predictions.select("run_id", "id", "batch_date", "probability", "prediction")
+        published.append(shown, run.tag)
+        published.compact()
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         days = sorted(day for (day,) in arrived.select("run_date").distinct().collect())
@@ -56,7 +66,8 @@ def retrain_on_arrival(
             replace(run, run_id=run.run_id * _CYCLES_PER_RUN_ID + batch_id)
             for run in map(workspace.calendar().run_on, days)
         ]
-        run_cycles(workspace, runs, arrived, settings, publish)
+        pool.add(arrived, batch_tag(batch_id))
+        run_cycles(workspace, runs, arrived, settings, publish, pool)
 
     dated = loans.withColumn("run_date", utc_date("arrived_at"))
     return start(batch_writer(dated, absorb), workspace, "live_retraining", every)

@@ -10,11 +10,12 @@ from tests.support import Tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "riskloom-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -28,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """Tables large enough for a model to learn from and for statistics to hold."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

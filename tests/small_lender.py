@@ -18,13 +18,10 @@ DAYS = [date(2030, 5, 1) + timedelta(days) for days in range(3)]
 RUN_IDS = [11, 12, 13]
 N_TRAIN, N_HOLDOUT, N_PER_DAY = 900, 800, 300
 
-_FEW_TREES = Boosting(iterations=3)
 QUICK = Settings(
     features=("f1", "f2"),
     batch_fraction=0.5,
-    boosting=_FEW_TREES,
-    ranking=Boosting(iterations=3, depth=3),
-    screening=_FEW_TREES,
+    boosting=Boosting(iterations=8, patience=5, most_iterations=24),
 )
 
 

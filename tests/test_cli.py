@@ -12,7 +12,7 @@ from tests import small_lender
 from tests.small_lender import DAYS, N_PER_DAY, N_TRAIN
 from tests.support import write_files
 
-FEW_TREES = ["--features", "f1,f2", "--iterations", "3"]
+FEW_TREES = ["--features", "f1,f2", "--iterations", "3", "--most-iterations", "3"]
 
 
 @pytest.fixture
@@ -65,6 +65,7 @@ def test_a_job_that_cannot_run_says_why(call, inputs):
         ("catch-up --last-day 2030-05-01", 0, "n_finished_runs", 1),
         ("baseline", 0, "auc", pytest.approx(0.85, abs=0.1)),
         ("select-features --shortlist 1 --keep 1", 0, "features", ["f1"]),
+        ("release", 0, "test_auc", pytest.approx(0.85, abs=0.1)),
         ("fill", 0, "n_rows", N_TRAIN),
     ],
 )

@@ -7,13 +7,16 @@ import pandas as pd
 import pytest
 
 from riskloom.errors import JobError, MissingInputError, SchemaError
+from riskloom.models.boosting import fit
 from riskloom.operators.preparation import labelled
-from riskloom.plans.backfill import backfill
+from riskloom.plans import retraining
+from riskloom.plans.backfill import backfill, store_bootstrap_histograms, store_roc_curves
 from riskloom.plans.contest import compare_saved_models
 from riskloom.plans.daily import catch_up, run_day, run_history
 from riskloom.plans.new_data import draw_batch
 from riskloom.plans.retraining import retrain
 from riskloom.plans.scoring import score_batches
+from riskloom.plans.training_sets import export_training_set
 from riskloom.runtime import local_frame
 from riskloom.sources import run_log
 from riskloom.sources.tables import VersionedTable
@@ -98,13 +101,24 @@ def test_catching_up_carries_the_model_and_the_training_set(caught_up):
     assert_same_rows(caught_up.training_set(), everything)
 
 
-def test_rows_that_come_after_their_day_are_warned_of(caught_up, tmp_path, caplog):
-    batches = caught_up.read_batches()
-    late = batches.where(f"batch_date = '{DAYS[1]}'").limit(7)
-    batches.union(late).write.parquet(str(tmp_path / "grown"))
-    history = catch_up(replace(caught_up, batches=str(tmp_path / "grown")), settings=QUICK)
-    assert history.count() == len(DAYS)
-    assert caplog.messages == [f"7 rows of {DAYS[1]} came after that day was run"]
+def test_late_rows_are_scored_and_learned_exactly_once(workspace, tmp_path, monkeypatch):
+    batches = workspace.read_batches().where(f"batch_date <= '{DAYS[1]}'")
+    batches.where("id % 11 != 0").write.parquet(punctual := str(tmp_path / "punctual"))
+    batches.union(batches.where("id % 13 = 0")).write.parquet(grown := str(tmp_path / "grown"))
+    history = catch_up(replace(workspace, batches=punctual), settings=QUICK)
+    workspace = replace(workspace, batches=grown)
+    stop_before_commit(monkeypatch, "late_rows")
+    with pytest.raises(Stop):
+        catch_up(workspace, settings=QUICK)
+    for _ in range(2):
+        assert_same_rows(catch_up(workspace, settings=QUICK), history)
+
+    train, batches = workspace.read_train(), workspace.read_batches()
+    assert_same_rows(workspace.training_set(), train.union(batches.select(train.columns)))
+    for day, run_id, number in zip(DAYS, RUN_IDS, [None, 1]):
+        batch, scorer = batches.where(f"batch_date = '{day}'"), workspace.past_champion(number)
+        assert len(published(workspace, day)) == batch.count()
+        assert logged(workspace, run_id)[run_log.BATCH_AUC] == auc_of(scorer.model, batch)
 
 
 def test_stops_at_every_commit_change_nothing_in_the_end(workspace, caught_up, monkeypatch):
@@ -117,7 +131,7 @@ def test_stops_at_every_commit_change_nothing_in_the_end(workspace, caught_up, m
     assert_same_rows(workspace.training_set(), caught_up.training_set())
     log = caught_up.run_log.read()
     assert_same_rows(workspace.run_log.table.stored.read().select(log.columns), log)
-    assert workspace.promoted.versions.commits() == caught_up.promoted.versions.commits()
+    assert workspace.champion() == caught_up.champion()
 
 
 def test_a_batch_that_cannot_join_the_training_set_promotes_nothing(workspace, tmp_path):
@@ -165,6 +179,46 @@ def test_retraining_from_csv_twice_enriches_once(workspace, tmp_path):
     assert workspace.training_set().count() == N_TRAIN + 400
 
 
+def test_retraining_on_another_date_starts_from_the_original_set(workspace, monkeypatch):
+    fitted_ids = []
+
+    def watched(examples, *arguments):
+        fitted_ids.append(sorted(as_pandas(examples).id))
+        return fit(examples, *arguments)
+
+    monkeypatch.setattr(retraining, "fit", watched)
+    for day in DAYS[:2]:
+        _, rows = retrain(workspace, workspace.calendar().run_on(day), QUICK)
+    allowed = [labelled(workspace.read_train()), rows.where("subset = 'train'")]
+    assert fitted_ids == [sorted(loan for side in allowed for loan in as_pandas(side).id)] * 2
+    exported = map(pd.read_csv, Path(export_training_set(workspace)).glob("*.csv"))
+    assert sum(map(len, exported)) == N_TRAIN + len(DAYS) * N_PER_DAY
+
+
+def test_jobs_and_challengers_of_one_date_are_not_taken_for_each_other(workspace):
+    workspace, run = replace(workspace, base_model="inverted"), workspace.calendar().latest()
+    for name in ("base", "candidate"):
+        verdict = compare_saved_models(workspace, run, name, QUICK)
+        assert verdict.promoted and workspace.champion().model == workspace.saved_model(name)
+        assert logged(workspace, run.run_id) == verdict.log_values(0.05)
+    assert compare_saved_models(workspace, run, "candidate", QUICK) == pytest.approx(verdict)
+    assert workspace.champion().number == 2
+
+    verdict = run_day(workspace, run, QUICK)
+    assert verdict.auc_new != verdict.auc_old
+    assert workspace.champion().number == 2 + verdict.promoted
+    assert verdict.log_values(0.05).items() <= logged(workspace, run.run_id).items()
+
+
+@pytest.mark.parametrize("store", [store_roc_curves, store_bootstrap_histograms])
+def test_a_run_that_lost_a_class_keeps_no_artifact(spark, workspace, store):
+    rows = [(run, "old", score, loss) for run in (1, 2) for score, loss in ((0.2, 0), (0.9, 5))]
+    scores = local_frame(spark, rows * 9, "run_id bigint, model string, score double, loss int")
+    before = store(workspace, scores).where("run_id = 2").toArrow()
+    assert len(before)
+    assert_same_rows(store(workspace, scores.where("run_id = 1 AND loss = 0")), before)
+
+
 def test_scoring_a_date_again_replaces_only_that_date(workspace, tmp_path):
     score_batches(workspace, QUICK)
     before = {run_id: logged(workspace, run_id) for run_id in RUN_IDS}

@@ -1,11 +1,13 @@
 """The queries that fit models, judged by their accuracy on loans that they were not fitted on."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskloom.queries import modelling, operations, operations_sql, profiling_sql
+from riskloom.queries.tables import fresh_workspace
 from riskloom.schema import PRODUCTION_FEATURES
-from tests.support import as_pandas, assert_binomial, best_single_auc, pairwise_auc
+from tests.support import as_pandas, assert_binomial, best_single_auc, pairwise_auc, walked_margins
 
 # How far a model may fall short of the best single feature through chance.
 SLACK = 0.03
@@ -52,6 +54,41 @@ def test_fit_with_eval_set(spark, sample):
     assert best_point(curve, "iteration", "eval_auc").eval_auc >= best_single_auc(holdout) - SLACK
 
 
+def test_release_final_model(spark, sample, train):
+    curve = as_pandas(modelling.release_final_model(spark, sample.folder))
+    best, holdout = best_point(curve, "iteration", "watched_auc"), sample.labelled("loan_holdout")
+    unseen = holdout[~holdout.id.isin(sample.frame("loan_train").id)]
+    assert len(curve) == best.iteration + 200 < 1000
+    assert (best.n_fit + best.n_watched, best.n_test) == (len(train), len(unseen))
+    assert best.n_watched == pytest.approx(0.3 * len(train), abs=1)
+    assert best.test_auc >= best_single_auc(unseen) - SLACK
+
+
+def test_walk_forward_backtest(spark, tables):
+    days = as_pandas(modelling.walk_forward_backtest(spark, tables.folder))
+    train, batches = tables.frame("loan_train"), tables.frame("loan_batches")
+    reports = tables.frame("loan_labels").dropna().sort_values(["reported_at", "loss"])
+    new = batches[~batches.id.isin(train.id)].sort_values(["batch_date", "arrived_at"])
+    new, base = new.drop_duplicates("id"), fresh_workspace(spark, tables.folder).saved_model("base")
+
+    def losses(loans, known):
+        return loans.id.map(known.groupby("id").loss.last()).fillna(loans.loss)
+
+    assert sorted(days.batch_date) == sorted(set(batches.batch_date))
+    for day in days.itertuples():
+        cutoff = pd.Timestamp(day.batch_date, tz="UTC")
+        earlier = new[(new.batch_date < day.batch_date) & (new.arrived_at < cutoff)]
+        fitted = np.append(train.loss, losses(earlier, reports[reports.reported_at < cutoff]))
+        assert (day.n_fit, day.n_fit_defaults) == ((~np.isnan(fitted)).sum(), (fitted > 0).sum())
+        tested = new[new.batch_date == day.batch_date]
+        tested = tested.assign(loss=losses(tested, reports)).dropna(subset="loss")
+        auc = pairwise_auc(walked_margins(base, tested), tested.loss > 0)
+        assert day.n_test == len(tested) and np.isnan(day.auc_refit) == (auc is None)
+        assert day.auc_base == pytest.approx(np.nan if auc is None else auc, nan_ok=True)
+    if days.n_test.sum() > 400:
+        assert days.auc_refit.mean() >= best_single_auc(tables.labelled("loan_batches")) - SLACK
+
+
 def test_importance_finds_the_features_that_are_strong_alone(spark, sample):
     ranking = as_pandas(modelling.feature_importance_top30(spark, sample.folder))
     ranking = ranking.sort_values("feature_rank")

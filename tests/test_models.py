@@ -1,23 +1,24 @@
-"""Fitting, saving, scoring and cross-validating, against Spark ML and against plain loops."""
+"""Fitting, saving, scoring and cross-validating, against plain loops."""
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from riskloom.errors import DataError, MissingInputError, SchemaError
-from riskloom.models import validation
-from riskloom.models.boosting import exported, fit, fit_vectors
+from riskloom.models import blocks, validation, watching
+from riskloom.models.boosting import best_and_last, fit
 from riskloom.models.ensemble import Tree, TreeEnsemble
-from riskloom.models.scoring import default_probability, staged_auc, with_predictions
-from riskloom.operators.preparation import fill_missing, labelled
+from riskloom.models.scoring import staged_auc, with_predictions
+from riskloom.operators.preparation import labelled
 from riskloom.plans import modelling, study
-from riskloom.runtime import local_frame
+from riskloom.runtime import local_frame, shared_folder
+from riskloom.settings import Boosting
 from riskloom.sources.inputs import read_input
+from tests import small_lender
 from tests.small_lender import QUICK
 from tests.support import INF, NAN, as_pandas, assert_same_rows, pairwise_auc, walked_margins
 
@@ -30,15 +31,51 @@ STAIRS = TreeEnsemble(
 )
 
 
-def test_an_exported_model_scores_as_spark_ml_does(workspace):
-    features = ["f1", "f2", "f50"]
-    examples = fill_missing(labelled(workspace.read_train()), features)
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    fitted = GBTClassifier(maxIter=3, maxDepth=5, seed=1).fit(vectors)
-    assert_same_rows(
-        examples.select("id", default_probability(examples, exported(fitted, features)).alias("p")),
-        fitted.transform(vectors).select("id", vector_to_array("probability")[1].alias("p")),
-    )
+def test_the_first_tree_is_the_best_newton_step(spark):
+    rows = [(float(value), int(n < value)) for value in (-2, 0, 1, 7, 8) for n in range(10)]
+    examples = local_frame(spark, rows, "f1 double, label int")
+    ((tree,), *_) = fit(examples, ["f1"], QUICK).model.iterations
+    rate, boosting = 16 / 50, QUICK.boosting
+    steps = [(k - n * rate) / (n * rate * (1 - rate) + boosting.l2) for k, n in ((1, 30), (15, 20))]
+    leaves = math.log(16 / 34) + boosting.step_size * np.array(steps)
+    assert (tree.features, tree.thresholds) == (("f1",), (1.0,))
+    assert tree.leaves == pytest.approx(leaves, abs=1e-3)
+
+
+def test_deeper_trees_learn_an_interaction(spark):
+    rows = [(a, b, int(a != b)) for a, b in [(0, 0)] * 3 + [(0, 1), (1, 0), (1, 1)]] * 50
+    examples = local_frame(spark, rows, "f1 int, f2 int, label int")
+    model = fit(examples, ["f1", "f2"], replace(QUICK, boosting=Boosting(iterations=24))).model
+    assert with_predictions(examples, model).where("prediction != label").isEmpty()
+
+
+def test_a_fit_is_the_same_in_any_partitioning_and_leaves_no_copy(spark, workspace, monkeypatch):
+    examples, features = labelled(workspace.read_train()), ["f1", "f2", "f50"]
+    settings = replace(QUICK, boosting=Boosting(iterations=24, depth=3))
+    before = set(Path(shared_folder(spark)).glob("columns-*"))
+    whole = fit(examples, features, settings)
+    monkeypatch.setattr(blocks, "_FAN_IN", 3)
+    assert fit(examples.repartition(7), features, settings) == whole
+    assert set(Path(shared_folder(spark)).glob("columns-*")) == before
+
+
+@pytest.mark.parametrize(
+    ("curve", "ends"),
+    [([], (1, 3)), ([5, 6, 6, 4, 9], (2, 4)), ([5, 4, 6], (3, 5)), (range(1, 9), (6, 6))],
+)
+def test_boosting_ends_a_patience_after_its_first_best(curve, ends):
+    assert best_and_last(curve, Boosting(patience=2, most_iterations=6)) == ends
+
+
+def test_a_flag_on_one_loan_in_a_hundred_is_ranked(workspace, tmp_path):
+    flagged = F.col("id") % 200 == 1
+    outcome = {"f4": flagged.cast("int"), "loss": F.when(flagged, 9).otherwise(F.col("loss"))}
+    loans = workspace.spark.createDataFrame(small_lender.loans(4000, 1))
+    loans.withColumns(outcome).write.parquet(str(tmp_path / "flagged"))
+    planted = replace(workspace, train=str(tmp_path / "flagged"))
+    settings = replace(QUICK, boosting=replace(QUICK.boosting, iterations=72))
+    ranking = study.rank_features(labelled(planted.read_train()), 3, settings)
+    assert {feature for _, feature, _ in ranking} == {"f1", "f2", "f4"}
 
 
 def test_thresholds_are_strict_and_missing_features_are_zero(spark):
@@ -103,47 +140,45 @@ def test_the_ranking_leaves_out_constant_features(workspace):
 
 
 def test_each_fold_is_scored_by_models_that_never_saw_it(workspace, monkeypatch):
+    monkeypatch.setattr(watching, "SCORES_PER_RANGE", 500)
     folds = validation.make_folds(labelled(workspace.read_train()), QUICK)
-    rows, models = as_pandas(folds.examples), {}
-
-    def watched(vectors, features, settings):
-        seen = as_pandas(vectors.select(vector_to_array("features")[0].alias("id"))).id
-        (unseen_fold,) = set(rows.fold) - set(rows.fold[rows.id.isin(seen)])
-        assert len(seen) == (rows.fold != unseen_fold).sum()
-        fitted = fit_vectors(vectors, features, settings)
-        models[len(features), unseen_fold] = fitted.model
-        return fitted
-
-    monkeypatch.setattr(validation, "fit_vectors", watched)
-    curves = as_pandas(validation.cv_curves(folds, ["id", "f2", "f1"], QUICK, lengths=[2, 3]))
-    assert len(curves) == 2 * QUICK.boosting.iterations
-    for point in curves.itertuples():
-        aucs = []
-        for fold, held_out in rows.groupby("fold"):
-            model = models[point.n_features, fold].cut(point.iteration)
-            aucs.append(pairwise_auc(walked_margins(model, held_out), held_out.label))
-        assert [point.auc_fold0, point.auc_fold1, point.auc_fold2] == pytest.approx(aucs)
-        assert point.mean_auc == pytest.approx(np.mean(aucs))
-    best = curves.sort_values("iteration").groupby("n_features").mean_auc.idxmax()
-    assert set(curves.index[curves.is_best]) == set(best)
+    rows = as_pandas(folds)
+    n_rows, outcomes = validation.cross_validate(folds, ["f2", "f1"], QUICK, lengths=[1, 2])
+    assert n_rows == len(rows) and outcomes[1].fits[0].model.features == ("f2",)
+    for fits, aucs, best in outcomes.values():
+        assert best == np.mean(aucs, axis=0).argmax() + 1
+        for fitted, curve, (_, held_out) in zip(fits, aucs, rows.groupby("fold")):
+            cuts = [walked_margins(fitted.model.cut(n + 1), held_out) for n in range(best)]
+            assert curve[:best] == pytest.approx([pairwise_auc(m, held_out.label) for m in cuts])
+    as_long = replace(QUICK, boosting=replace(QUICK.boosting, iterations=outcomes[2].best))
+    assert outcomes[2].fits[1] == fit(folds.where("fold != 1"), ["f2", "f1"], as_long)
 
 
 def test_a_class_smaller_than_the_folds_gives_no_score(spark):
     rows = [(loan, float(loan), int(loan < 2)) for loan in range(9)]
     folds = validation.make_folds(local_frame(spark, rows, "id long, f1 double, label int"), QUICK)
-    assert validation.cv_curves(folds, ["f1"], QUICK).isEmpty()
+    assert validation.cv_curve(folds, ["f1"], QUICK).isEmpty()
     curve = validation.forward_selection(folds, ["f1"], QUICK)
     assert_same_rows(curve, [(1, "f1", 9, None, False)])
 
 
 def test_the_model_is_saved_as_of_its_best_iteration(workspace):
-    overfitting = replace(QUICK, boosting=replace(QUICK.boosting, iterations=6, step_size=1.0))
+    overfitting = replace(QUICK, boosting=replace(QUICK.boosting, step_size=1.0, l2=0.1))
     best = modelling.fit_with_eval_set(workspace, "cut", overfitting).where("is_best").first()
     saved, rows = workspace.model_store("cut").load(), as_pandas(labelled(workspace.read_holdout()))
     assert len(saved.iterations) == best.iteration
     assert pairwise_auc(walked_margins(saved, rows), rows.label) == pytest.approx(best.eval_auc)
 
 
+def test_too_few_defaults_release_no_model(workspace, tmp_path):
+    loans = workspace.read_train()
+    few = loans.where("loss = 0").union(loans.where("loss > 0").limit(3))
+    few.write.parquet(str(tmp_path / "few"))
+    workspace = replace(workspace, train=str(tmp_path / "few"))
+    assert modelling.release_model(workspace, "new", QUICK).isEmpty()
+    assert workspace.model_store("new").latest() is None
+
+
 def test_the_study_leaves_its_model_reports_and_holdout(spark, workspace):
     report = as_pandas(study.select_features(workspace, "chosen", QUICK, keep=None))
     report = report.sort_values("feature_rank", ignore_index=True)

@@ -133,7 +133,12 @@ def test_later_arrivals_are_scored_by_the_promoted_model(spark, workspace, run_w
     cycles = run_history(workspace).orderBy("run_date").collect()
     assert [(cycle.run_date, cycle.n_batch) for cycle in cycles] == [(d, N_PER_DAY) for d in DAYS]
     assert cycles[0].promoted and cycles[1].old_from == DAYS[0]
-    assert workspace.training_set().count() == cycles[-1].n_train_after == N_TRAIN + len(deliveries)
+    learned = as_pandas(workspace.training_set())
+    pooled = as_pandas(training.validation_pool(workspace, QUICK).table.read())
+    assert len(learned) == cycles[-1].n_train_after == N_TRAIN + len(deliveries) - len(pooled)
+    assert set(learned.id).isdisjoint(pooled.id)
+    labelled_so_far = pooled.groupby("run_date").loss.count().cumsum()
+    assert [cycle.n_rows for cycle in cycles] == list(labelled_so_far)
     winner = workspace.promoted.saved_by(Run(cycles[0].run_id, DAYS[0]))
     for day, model in ((DAYS[0], workspace.saved_model("base")), (DAYS[1], winner)):
         predictions, expected = (
