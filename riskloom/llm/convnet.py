@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from riskloom.llm.words import plain_words
 
 _STEM_BYTES = 5
+_LOOKUPS_PER_BLOCK = 1 << 20
 _POSITIONS_PER_BLOCK = 8192
 _INITIAL_SPREAD = 0.05
 # A bucket's evidence is smoothed as if it had also been seen in so many average texts.
@@ -72,8 +73,10 @@ class ConvNet:
 
     def embedding_rows(self, texts: pa.ListArray) -> pa.ListArray:
         """Replace each bucket by its row of `embeddings`."""
-        found = pc.index_in(_halves(texts.values), pa.array(self.buckets)).fill_null(-1)
-        return pa.ListArray.from_arrays(texts.offsets, (found.to_numpy() + 1).view(np.int64))
+        rows, known = _halves(texts.values).copy(), pa.array(self.buckets)
+        for block in np.array_split(rows, len(rows) // _LOOKUPS_PER_BLOCK + 1):
+            block[:] = pc.index_in(block, known).fill_null(-1).to_numpy() + 1
+        return pa.ListArray.from_arrays(texts.offsets, rows.view(np.int64))
 
     def laid_out(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The words' pairs of rows in one padded sequence, and where each text's windows start.

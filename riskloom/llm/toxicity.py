@@ -89,7 +89,9 @@ def _fit_network(sample: DataFrame, training: Training) -> ConvNet | float:
     labels = table["label"].to_numpy()
     if len(np.unique(labels)) < 2:
         return float(labels.max(initial=0))
-    return train(table["words"].combine_chunks(), labels, training)
+    (words,) = table.combine_chunks()["words"].chunks
+    pa.default_memory_pool().release_unused()
+    return train(words, labels, training)
 
 
 def calibrate_thresholds(scored: DataFrame, least_per_class: int = 10) -> DataFrame:
