@@ -17,10 +17,13 @@ from riskloom.schema import quoted, require_columns
 def _document_key(docs: DataFrame) -> Column:
     """The identity of a row's document, named `doc`. It is never null and sorts by id."""
     require_columns(docs, ["doc_id", "text"], "the table of documents")
-    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.hash("text"))
+    lacks_id, text_hash = F.col("doc_id").isNull(), F.xxhash64("text")
+    # Beside an id, half of the hash tells texts apart, and every shuffle of keys is smaller for it.
+    text_hash = F.when(lacks_id, text_hash).otherwise(F.shiftrightunsigned(text_hash, 32))
+    key = F.struct(lacks_id, "doc_id", text_hash)
     # These are the types that the key has when read back from files, so that joins need no cast.
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return key.cast(f"struct<lacks_id: boolean, doc_id: {id_type}, text_hash: int>").alias("doc")
+    return key.cast(f"struct<lacks_id: boolean, doc_id: {id_type}, text_hash: bigint>").alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
