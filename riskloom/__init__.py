@@ -1,3 +1,3 @@
 """Loan default scoring and champion/challenger retraining on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
