@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from riskloom.models.scoring import with_predictions
 from riskloom.operators.preparation import missing_count
 from riskloom.plans.daily import run_history
-from riskloom.queries import evaluation_sql, monitoring_sql, streams_sql
+from riskloom.queries import evaluation_sql, monitoring_sql, streams, streams_sql
 from riskloom.queries.tables import fresh_workspace
 from riskloom.sources.inputs import read_delivery_stream, read_stream
 from riskloom.sources.schedule import Run
@@ -105,16 +105,24 @@ def test_reports_may_come_before_or_after_their_loan(live, landed, awkward, run_
     assert_same_rows(labels.labelled_loans(live), awkward.sql(streams_sql.LABELLED_LOANS))
 
 
-def test_watched_quality_is_that_of_all_scores(live, landed, awkward, run_with_a_stop):
-    run_with_a_stop(lambda: quality.watch_quality(live, landed("score_log")), "bins")
-    report = as_pandas(quality.quality_report(live))
-    exact = awkward.sql(evaluation_sql.AUC_BY_RUN_AND_MODEL).to_pandas()
-    alerts = awkward.sql(monitoring_sql.QUALITY_ALERTS).to_pandas().drop(columns="auc")
+def assert_quality_of_all_scores(report, tables):
+    exact = tables.sql(evaluation_sql.AUC_BY_RUN_AND_MODEL).to_pandas()
+    alerts = tables.sql(monitoring_sql.QUALITY_ALERTS).to_pandas().drop(columns="auc")
     both = report.merge(exact).merge(alerts)
     assert len(both) == len(report) == len(exact)
     np.testing.assert_allclose(both.auc_approx, both.auc, atol=0.001)
 
 
+def test_watched_quality_is_that_of_all_scores(live, landed, awkward, run_with_a_stop):
+    run_with_a_stop(lambda: quality.watch_quality(live, landed("score_log")), "bins")
+    assert_quality_of_all_scores(as_pandas(quality.quality_report(live)), awkward)
+
+
+def test_stream_quality_alerts(spark, sample):
+    report = as_pandas(streams.stream_quality_alerts(spark, sample.folder))
+    assert_quality_of_all_scores(report, sample)
+
+
 def test_later_arrivals_are_scored_by_the_promoted_model(spark, workspace, run_with_a_stop):
     deliveries, landing = small_lender.deliveries(), Path(workspace.base).with_name("landing")
     landing.mkdir()
