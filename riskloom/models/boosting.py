@@ -94,18 +94,18 @@ class TrainingData:
     def __init__(self, packed: DataFrame, features: Sequence[str]) -> None:
         self._blocks, self._features = packed, features
         self._tasks = packed.rdd.getNumPartitions()
-        self._surveys = blocks.fold(
-            packed, self._tasks, statistics.survey, statistics.merge_surveys
+        self._profiles = blocks.fold(
+            packed, self._tasks, statistics.profile, statistics.merge_profiles
         )
 
     @property
     def parts(self) -> Collection[int]:
         """The parts that have rows."""
-        return self._surveys.keys()
+        return self._profiles.keys()
 
     def sizes(self, parts: Collection[int | None]) -> ClassSizes:
         """How many rows of each label the parts hold."""
-        counts = (sizes for part, (sizes, _) in self._surveys.items() if part in parts)
+        counts = (sizes for part, (sizes, _) in self._profiles.items() if part in parts)
         return ClassSizes(*sum(counts, np.zeros(2, np.int64)).tolist())
 
     def boost(self, teams: Sequence[Sequence[Trial]], settings: Settings) -> list[Outcome]:
@@ -142,7 +142,7 @@ class TrainingData:
                 "a model needs both classes to learn from, but the training rows hold "
                 f"{sizes.defaults} defaults and {sizes.repaid} repaid loans"
             )
-        _, cells = statistics.merge_surveys(*map(self._surveys.get, fitted & self._surveys.keys()))
+        _, cells = statistics.merge_profiles(*map(self._profiles.get, fitted & set(self.parts)))
         edges = statistics.bin_edges(cells, len(self._features), boosting.bins)
         return math.log(sizes.defaults / sizes.repaid), edges
 

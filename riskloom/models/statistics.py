@@ -31,7 +31,7 @@ def _first_cells(cells: np.ndarray) -> np.ndarray:
     return cells[np.arange(len(cells)) - features.searchsorted(features) < _SAMPLED_PER_FEATURE]
 
 
-def survey(block: Block) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def profile(block: Block) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """By part: the rows of each label, and a sample of each feature's non-zero values."""
     cells = np.empty(len(block.values), _SAMPLED_CELL)
     cells["feature"] = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
@@ -39,9 +39,9 @@ def survey(block: Block) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {block.part: (np.bincount(block.labels, minlength=2), _first_cells(cells))}
 
 
-def merge_surveys(*surveys: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The `survey` of the rows of several surveys."""
-    sizes, cells = zip(*surveys)
+def merge_profiles(*profiles: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The `profile` of the rows of several profiles."""
+    sizes, cells = zip(*profiles)
     return sum(sizes), _first_cells(np.concatenate(cells))
 
 
