@@ -83,7 +83,8 @@ def _encode_part(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Itera
             words = Words.of(utf8(part["text"]))
             ids = cache.encode(words.to_arrow(), words.bounds)
         else:
-            ids = pa.array(encode_texts(tokenizer, part["text"].fill_null("").to_pylist()), TOKEN_IDS)
+            texts = part["text"].fill_null("").to_pylist()
+            ids = pa.array(encode_texts(tokenizer, texts), TOKEN_IDS)
         bounds = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), bounds[1:], encoding.end_id)
         bounds = bounds + np.arange(len(bounds))
