@@ -129,15 +129,14 @@ def find_contamination(
     row. Other columns are ignored. No documents give no rows, and no items give no hits.
     """
     sizes, occurrences, windows = _search(docs, benchmark, matching)
-    named = occurrences.join(windows.select("window", "item_id"), "window")
-    hits = (
-        merge_spans(named, ["doc"], items=F.collect_set("item_id"))
-        .groupBy("doc")
-        .agg(
-            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
-        )
+    # Repeated rows find the same occurrences, which would all meet in their document's task.
+    named = occurrences.distinct().join(windows.select("window", "item_id"), "window")
+    hits = summarise(
+        merge_spans(named, ["doc"], items=F.collect_set("item_id")),
+        ["doc"],
+        n_hit=F.sum(F.col("end") - F.col("start")),
+        spans=F.sort_array(F.collect_list(F.struct("start", "end"))),
+        item_ids=F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))),
     )
     return sizes.join(hits, "doc", "left").select(
         "doc.doc_id",

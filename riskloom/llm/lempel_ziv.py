@@ -99,7 +99,7 @@ def remove_factors(
 
 
 def parse_documents(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """From (doc_id, text, blocks) to doc_id and `PARSED_COLUMNS`. Null blocks mean no repeats."""
+    """From (doc, text, blocks) to doc and `PARSED_COLUMNS`. Null blocks mean no repeats."""
     for part in slices(batches):
         texts = part["text"].cast(pa.binary())
         parsed = [
@@ -109,7 +109,7 @@ def parse_documents(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
         spans, kept = zip(*parsed)
         yield pa.record_batch(
             {
-                "doc_id": part["doc_id"],
+                "doc": part["doc"],
                 "n_words": Words.of(utf8(texts)).counts(),
                 "n_removed": [sum(end - start for start, end in own) for own in spans],
                 "spans": pa.array(spans, _SPANS),

@@ -93,7 +93,7 @@ def _deleted_lines(docs: DataFrame, overlap: Overlap) -> DataFrame:
     align = partial(_align_pairs, least_chars=overlap.least_block_chars)
     both_outlines = pairs.select("doc", "earlier_digests", "digests", "lengths")
     aligned = map_batches(both_outlines, align, ["doc"], "line int")
-    return aligned.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
+    return summarise(aligned, ["doc"], deleted=F.sort_array(F.collect_set("line")))
 
 
 def _without_lines(text: Column, deleted: Column) -> Column:

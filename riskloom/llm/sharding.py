@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import JobError
 from riskloom.llm.documents import unpacked
-from riskloom.runtime import local_frame
+from riskloom.runtime import local_frame, materialize
 from riskloom.schema import quoted, require_columns
 
 _MOST_RING_BITS = 20
@@ -90,18 +90,31 @@ class Ring:
             yield runs
 
 
-def _cells(rows: DataFrame) -> tuple[DataFrame, list[tuple[int, int, int]]]:
-    """The rows with their `lane`, and the sorted (point, lane, count).
+def _with_lanes(rows: DataFrame, is_crowded: Column, limit: float) -> DataFrame:
+    """Split the crowded points into lanes, which follow the order within a point.
 
-    Lanes follow the order within a point, so they spread a hot key without changing the result.
+    No order tells equal rows apart. Those given more than `limit` times are dealt over lanes of
+    their own at the end of their point, and the deal is stored so that every task sees the same.
     """
+    lane = F.when(is_crowded, F.shiftright("tie", 64 - _LANE_BITS)).otherwise(0)
+    frequent = rows.where(is_crowded).groupBy("tie").count().where(F.col("count") > limit)
+    ties = sorted(row.tie for row in frequent.collect())
+    if not ties:
+        return rows.withColumn("lane", lane)
+    first_lane = F.shiftleft(F.array_position(F.lit(ties), F.col("tie")), _LANE_BITS)
+    dealt = first_lane + F.monotonically_increasing_id() % (1 << _LANE_BITS)
+    return materialize(rows.withColumn("lane", F.when(first_lane > 0, dealt).otherwise(lane)))
+
+
+def _cells(rows: DataFrame) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The rows with their `lane`, and the sorted (point, lane, count)."""
     counts = {(point, 0): count for point, count in rows.groupBy("point").count().collect()}
     limit = max(_CROWDED_SHARE * sum(counts.values()), 1 << _LANE_BITS)
     crowded = [point for (point, _), count in counts.items() if count > limit]
-    is_crowded = F.col("point").isin(crowded)
-    lane = F.when(is_crowded, F.shiftright("tie", 64 - _LANE_BITS)).otherwise(0)
-    rows = rows.withColumn("lane", lane)
+    rows = rows.withColumn("lane", F.lit(0).cast("bigint"))
     if crowded:
+        is_crowded = F.col("point").isin(crowded)
+        rows = _with_lanes(rows, is_crowded, limit)
         lanes = rows.where(is_crowded).groupBy("point", "lane").count().collect()
         counts |= {(point, 0): 0 for point in crowded} | {(p, lane): n for p, lane, n in lanes}
     return rows, sorted((*cell, count) for cell, count in counts.items())

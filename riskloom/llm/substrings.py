@@ -18,7 +18,7 @@ from riskloom.llm.documents import keyed_texts, merge_spans, summarise
 from riskloom.llm.expressions import bind
 from riskloom.llm.lempel_ziv import PARSED_COLUMNS, parse_documents
 from riskloom.llm.passages import ENTRY_COLUMNS, passage_entries, window_entries
-from riskloom.operators.joins import union_all
+from riskloom.operators.joins import anti_join, semi_join, union_all
 from riskloom.runtime import materialize_columns, scratch_table
 
 _CONTENT = ["anchor", "digest"]
@@ -94,6 +94,19 @@ def _wanted_blocks(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _parsed(texts: DataFrame, min_words: int) -> DataFrame:
+    """`doc` and `PARSED_COLUMNS`, from `texts` that hold each document once."""
+    # The parser has the document itself at hand: an empty block is enough to call it.
+    is_own = F.col("doc") == F.col("source")
+    emptied = {edge: F.when(is_own, 0).otherwise(F.col(edge)) for edge in ("start", "end")}
+    wanted = _wanted_blocks(texts, min_words).withColumns(emptied)
+    blocks = _cut_blocks(wanted, texts).groupBy("doc").agg(F.collect_list("text").alias("blocks"))
+    # All joins take the same two columns by `doc`, so Spark shuffles the texts only once.
+    inputs = texts.join(blocks, "doc", "left")
+    parse = partial(parse_documents, min_words=min_words)
+    return map_batches(inputs, parse, ["doc"], PARSED_COLUMNS)
+
+
 def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """Remove every occurrence of each sequence of `min_words` words that starts in two places.
 
@@ -107,13 +120,12 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """
     if min_words < 1:
         raise JobError("a repeated span needs at least one word")
-    # All joins take these same two columns by `doc`, so Spark shuffles the texts only once.
     texts = keyed_texts(docs)
-    # The parser has the document itself at hand: an empty block is enough to call it.
-    is_own = F.col("doc") == F.col("source")
-    emptied = {edge: F.when(is_own, 0).otherwise(F.col(edge)) for edge in ("start", "end")}
-    wanted = _wanted_blocks(texts, min_words).withColumns(emptied)
-    blocks = _cut_blocks(wanted, texts).groupBy("doc").agg(F.collect_list("text").alias("blocks"))
-    inputs = texts.join(blocks, "doc", "left").select("doc.doc_id", "text", "blocks")
-    parse = partial(parse_documents, min_words=min_words)
-    return map_batches(inputs, parse, ["doc_id"], PARSED_COLUMNS)
+    repeated = materialize_columns(texts.groupBy("doc").count().where("count > 1").select("doc"))
+    if repeated.isEmpty():
+        parsed = _parsed(texts, min_words)
+    else:
+        # Every row of a source would send its block to every document that wants it.
+        distinct = anti_join(texts, repeated).unionByName(semi_join(texts, repeated).distinct())
+        parsed = texts.select("doc").join(_parsed(distinct, min_words), "doc")
+    return parsed.select("doc.doc_id", *parsed.drop("doc").columns)

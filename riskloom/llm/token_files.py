@@ -119,8 +119,10 @@ def write_tokens(
     if encoding.by_word and not WordEncoder(encoding.tokenizer()).matches_whole_texts():
         raise JobError("this tokenizer's ids depend on white space; do not encode it by word")
     spark, texts = docs.sparkSession, keyed_texts(docs)
+    # The input partition lets a range end inside a document that is given very many times.
     ordered = (
-        texts.repartitionByRange(_part_count(texts, layout), "doc")
+        texts.withColumn("read_by", F.spark_partition_id())
+        .repartitionByRange(_part_count(texts, layout), "doc", "read_by")
         .sortWithinPartitions("doc")
         .select("doc.doc_id", F.make_valid_utf8("text").alias("text"))
     )
