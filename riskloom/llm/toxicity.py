@@ -4,15 +4,17 @@ The network is fitted on a bounded sample of the labelled documents. All labelle
 that sample then calibrate the thresholds. Scoring is one pass over whole texts, without a shuffle.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.errors import MissingInputError
 from riskloom.llm.batches import map_batches, prefer_small_batches
 from riskloom.llm.convnet import ConvNet, Training, hashed_words, train
 from riskloom.llm.documents import binary_labels, keyed_rows
@@ -20,6 +22,7 @@ from riskloom.llm.words import slices
 from riskloom.operators.joins import first_per_key, lookup_join, small_or_shuffled
 from riskloom.runtime import local_frame, materialize
 from riskloom.schema import require_columns
+from riskloom.sources import files
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -142,6 +145,29 @@ def fit_toxicity(
     return ToxicityModel(network, materialize(calibrate_thresholds(scored)))
 
 
+def save_toxicity(model: ToxicityModel, folder: str) -> None:
+    """Write a model into a new `folder`, as the Parquet tables `thresholds` and then `network`."""
+    if isinstance(model.network, ConvNet):
+        archive = io.BytesIO()
+        np.savez(archive, **vars(model.network))
+        stored = (archive.getvalue(), None)
+    else:
+        stored = (None, model.network)
+    spark = model.thresholds.sparkSession
+    model.thresholds.write.parquet(f"{folder}/thresholds")
+    network = local_frame(spark, [stored], "weights binary, constant double")
+    network.write.parquet(f"{folder}/network")
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that `save_toxicity` wrote. It gives exactly the same scores and verdicts."""
+    if not files.exists(spark, f"{folder}/network"):
+        raise MissingInputError(f"there is no toxicity model in {folder}")
+    weights, constant = spark.read.parquet(f"{folder}/network").first()
+    network = constant if weights is None else ConvNet(**np.load(io.BytesIO(weights)))
+    return ToxicityModel(network, spark.read.parquet(f"{folder}/thresholds"))
+
+
 def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     require_columns(docs, ["lang"], "the table of documents")
     prefer_small_batches(docs.sparkSession)

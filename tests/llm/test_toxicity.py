@@ -11,9 +11,12 @@ from riskloom.llm.convnet import ConvNet, Training, hashed_words, train
 from riskloom.llm.toxicity import (
     DEFAULT_THRESHOLD,
     SampleBound,
+    ToxicityModel,
     calibrate_thresholds,
     drop_toxic,
     fit_toxicity,
+    load_toxicity,
+    save_toxicity,
     score_toxicity,
 )
 from riskloom.runtime import local_frame
@@ -112,6 +115,16 @@ def test_odd_rows_are_scored_and_kept_whole(spark):
     assert_same_rows(drop_toxic(docs, model), with_other_columns(clean))
 
 
+@pytest.mark.parametrize("constant", [False, True])
+def test_a_saved_model_gives_the_same_scores_and_verdicts(spark, network, tmp_path, constant):
+    thresholds = local_frame(spark, [("aa", 0.4)], "lang string, threshold double")
+    model = ToxicityModel(0.0 if constant else network, thresholds)
+    save_toxicity(model, str(tmp_path))
+    docs = documents(spark, [row[:2] for row in labelled_texts(8)], "aa")
+    expected = [tuple(row) for row in score_toxicity(docs, model).collect()]
+    assert_same_rows(score_toxicity(docs, load_toxicity(spark, str(tmp_path))), expected)
+
+
 def test_the_fit_gets_whole_texts_up_to_the_bound(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(toxicity, "train", lambda texts, *_: sizes.extend(map(len, texts)) or 0.5)
