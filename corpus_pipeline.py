@@ -18,6 +18,7 @@ from riskloom.llm.toxicity import drop_toxic, fit_toxicity
 from riskloom.llm.vocabularies import PIECE_BPE, load_piece_model, vocabulary_path
 from riskloom.queries.tables import table
 from riskloom.runtime import scratch_folder
+from riskloom.sources.tables import VersionedTable
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,10 +73,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder that also has `labels` and `benchmark`."""
-    docs, folder = table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """`run` with each stage's result kept below `folder`, skipping the stages that it holds.
+
+    A run that was stopped goes on with the stage that it had not finished. The folder stands for
+    one state of the input, so new documents need a new folder.
+    """
+    docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = VersionedTable(spark, f"{folder}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the `documents` of a folder that also has `labels` and `benchmark`."""
+    return resume(spark, sf_dir, scratch_folder(spark, "corpus"))
