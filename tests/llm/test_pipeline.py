@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from riskloom.llm.pieces import decode_pieces
@@ -66,5 +67,20 @@ def test_every_stage_takes_effect(spark, tmp_path, inputs):
     assert_same_rows(decode_pieces(encoded, model), [*kept, (1002, prose(1003, 30))])
 
 
+def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    tables, folder = write_tables(tmp_path, PLANTED), str(tmp_path / "stages")
+
+    def keeping(condition):
+        return lambda spark, docs, tables: docs.where(condition)
+
+    stop = keeping("raise_error('stopped for the test') is null")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping("doc_id > 1003")), ("b", stop)])
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        corpus_pipeline.resume(spark, tables, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stop), ("b", keeping("doc_id < 9999"))])
+    resumed = corpus_pipeline.resume(spark, tables, folder)
+    assert_same_rows(resumed.select("doc_id"), [(1004,), (1005,)])
+
+
 def test_no_documents(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, write_tables(tmp_path, [])), [])
