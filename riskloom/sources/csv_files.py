@@ -4,13 +4,12 @@ import csv
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.operators.ordering import RANGE, with_row_index
-from riskloom.runtime import concurrently
 from riskloom.schema import (
     DELIVERY_TYPES,
     LOAN_TYPES,
@@ -41,16 +40,15 @@ _UNUSED_NULL_MARKER = chr(0xFFFE)
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files from which `read_written_csv` gets the same values back."""
-    spark = rows.sparkSession
     texts = F.concat_ws("", *map(quoted, columns_of_type(rows, ["string"])))
-    writer = rows.write.mode(mode).options(
+    written = Observation()
+    watched = rows.observe(written, F.bool_or(texts.rlike("[\r\n]")).alias("multiline"))
+    writer = watched.write.mode(mode).options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
     )
-    _, single_lines = concurrently(
-        spark, lambda: writer.csv(folder), rows.where(texts.rlike("[\r\n]")).isEmpty
-    )
-    layout = {"schema": rows.schema.jsonValue(), "multiline": not single_lines}
-    files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+    writer.csv(folder)
+    layout = {"schema": rows.schema.jsonValue(), "multiline": bool(written.get["multiline"])}
+    files.write_text(rows.sparkSession, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
 
 
 def replace_csv_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
