@@ -25,7 +25,8 @@ class LiveDeliveries:
     """The typed table and the quarantine of a stream of lines.
 
     A line that comes before its header waits in a table of its own and is judged once the header
-    is there. No file is ever held in one task or in the state store.
+    is there. That table is rewritten only when an awaited header comes. No file is ever held in one
+    task or in the state store.
     """
 
     def __init__(self, workspace: Workspace) -> None:
@@ -60,7 +61,12 @@ class LiveDeliveries:
     def _absorb(self, arrived: DataFrame, tag: str) -> None:
         self._headers.append(file_headers(arrived), tag)
         waiting = self._waiting.read(before=tag, default=arrived.limit(0))
-        pending = arrived.unionByName(waiting.select(*LINE_COLUMNS))
+        awaited = waiting.select("file_name").distinct().join(file_headers(arrived), "file_name")
+        if awaited.isEmpty():
+            pending, keep_waiting = arrived, self._waiting.append
+        else:
+            pending = arrived.unionByName(waiting.select(*LINE_COLUMNS))
+            keep_waiting = self._waiting.replace
         headers = self._headers.read().join(pending.select("file_name").distinct(), "file_name")
         judged = judge_lines(pending, headers, self._workspace.loan_types)
         accepted = accepted_loans(judged, self._workspace.loan_types)
@@ -68,8 +74,8 @@ class LiveDeliveries:
         def set_aside() -> None:
             rejected = materialize(rejected_lines(judged))
             self._rejected.append(rejected.where(F.col("reason") != "no_header"), tag)
-            self._waiting.replace(rejected.where(F.col("reason") == "no_header"), tag)
+            keep_waiting(rejected.where(F.col("reason") == "no_header"), tag)
 
         concurrently(arrived.sparkSession, lambda: self._loans.append(accepted, tag), set_aside)
-        for table in (self._headers, self._loans, self._rejected):
+        for table in (self._headers, self._waiting, self._loans, self._rejected):
             table.compact()

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +72,23 @@ def test_lines_wait_for_their_header(live, landed, awkward, run_with_a_stop):
     assert_same_rows(deliveries.tally(), awkward.sql(streams_sql.FILE_TALLY))
 
 
+def test_waiting_lines_stay_in_place_until_their_header_comes(spark, workspace, tmp_path):
+    deliveries = LiveDeliveries(replace(workspace, loan_types={"id": "bigint", "loss": "int"}))
+    waiting, landing = workspace.table("live_deliveries", "waiting"), tmp_path / "landing"
+    landing.mkdir()
+
+    def deliver(name, number, text):
+        line = pa.table({"file_name": [name], "line_no": [number], "line_text": [text]})
+        pq.write_table(line, landing / f"{name}{number}.parquet")
+        deliveries.load(read_stream(spark, str(landing))).awaitTermination()
+        return waiting.content().parts
+
+    assert deliver("a", 2, "1,0") == deliver("b", 2, "2,5")[:1]
+    deliver("a", 1, "id,loss")
+    assert_same_rows(deliveries.loans(), [("a", 2, 1, 0)])
+    assert_same_rows(deliveries.quarantine().select("file_name", "reason"), [("b", "no_header")])
+
+
 def test_whole_csv_files_are_loaded_as_they_land(spark, workspace, tmp_path):
     deliveries = LiveDeliveries(replace(workspace, loan_types={"id": "bigint", "loss": "int"}))
     # The bad line is made up for the test.
