@@ -3,6 +3,9 @@
 Each line points at the earliest document that has it, so a document has no more partners than
 lines, and a group of copies is a star and not a clique. Pairs are found and aligned on line
 digests. The texts are touched again only to take the lines out.
+
+The shorter document of a pair, its guest, is sent to the longer one, its host. A pair thus costs
+the length of its guest, however long the host is and however many partners it has.
 """
 
 from collections.abc import Iterator
@@ -16,9 +19,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import map_batches
 from riskloom.llm.documents import keyed_rows, keyed_texts, summarise, unpacked
 from riskloom.llm.expressions import bind, lines_of, stripped
-from riskloom.llm.patience import common_blocks
+from riskloom.llm.patience import Lines, common_blocks
 from riskloom.runtime import materialize_columns
 
+# A host is copied to another lane whenever its guests add up to so many times its own length.
+_LANE_LENGTHS = 8
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -51,33 +57,75 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each `doc` with the `earlier` documents that it overlaps."""
+    """Each `doc` with the `earlier` documents that it overlaps, and both numbers of lines."""
     total = F.aggregate("lengths", F.lit(0), lambda so_far, length: so_far + length)
     lines = (
-        outlines.withColumn("doc_chars", total)
-        .select("doc", "doc_chars", F.inline(F.arrays_zip("digests", "lengths")))
-        .toDF("doc", "doc_chars", "digest", "length")
+        outlines.withColumns({"doc_lines": F.size("lengths"), "doc_chars": total})
+        .select("doc", "doc_lines", "doc_chars", F.inline(F.arrays_zip("digests", "lengths")))
+        .withColumnsRenamed({"digests": "digest", "lengths": "length"})
         .where("length > 0")
     )
-    holders = summarise(lines, ["digest"], occurrences=F.count("*"), earlier=F.min("doc"))
+    holder = F.struct(F.col("doc").alias("earlier"), F.col("doc_lines").alias("earlier_lines"))
+    holders = summarise(lines, ["digest"], occurrences=F.count("*"), first=F.min(holder))
+    shared = holders.where("occurrences > 1").select("digest", "occurrences", "first.*")
     rare = F.min("occurrences") <= overlap.rare_occurrences
     bulky = F.sum("length") >= F.least(F.lit(overlap.bulk_chars), F.max("doc_chars") / 2)
     return (
-        lines.join(holders.where("occurrences > 1"), "digest")
+        lines.join(shared, "digest")
         .where("doc != earlier")
-        .groupBy("doc", "earlier")
+        .groupBy("doc", "doc_lines", "earlier", "earlier_lines")
         .agg((rare | bulky).alias("is_overlap"))
         .where("is_overlap")
     )
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
+def _visits(pairs: DataFrame) -> DataFrame:
+    """Each pair as `host` and `guest`, with the `share` of the host's length that the guest has."""
+    later_hosts = F.col("doc_lines") > F.col("earlier_lines")
+    sizes = ("doc_lines", "earlier_lines")
+    return pairs.select(
+        F.when(later_hosts, F.col("doc")).otherwise(F.col("earlier")).alias("host"),
+        F.when(later_hosts, F.col("earlier")).otherwise(F.col("doc")).alias("guest"),
+        later_hosts.alias("later_hosts"),
+        (F.least(*sizes) / F.greatest(*sizes)).alias("share"),
+    )
+
+
+def _lanes(visits: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Outlines in runs of a host and then some of its guests, whose `doc` is the later of the two.
+
+    A run has about `_LANE_LENGTHS` times the lines of its host, so a busy host spreads over tasks.
+    """
+    loads = summarise(visits, ["host"], lanes=F.ceil(F.sum("share") / _LANE_LENGTHS))
+    loads = materialize_columns(loads)
+    hosts = loads.selectExpr("host", "host as owner", "explode(sequence(0, lanes - 1)) as lane")
+    guests = visits.join(loads, "host").selectExpr(
+        "host", "guest as owner", "pmod(xxhash64(guest), lanes) as lane", "later_hosts"
+    )
+    return (
+        hosts.unionByName(guests, allowMissingColumns=True)
+        .join(outlines.withColumnRenamed("doc", "owner"), "owner")
+        .withColumn("is_guest", F.col("later_hosts").isNotNull())
+        .repartition("host", "lane")
+        .sortWithinPartitions("host", "lane", "is_guest")
+        .withColumn("doc", F.expr("if(later_hosts, host, owner)"))
+        .select("doc", "is_guest", "later_hosts", "digests", "lengths")
+    )
+
+
+def _align_lanes(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
+    host = None
     for batch in batches:
         rows, deleted = [], []
-        pairs = zip(batch["earlier_digests"], batch["digests"], batch["lengths"])
-        for row, (earlier, later, lengths) in enumerate(pairs):
-            chars = lengths.values.to_numpy()
-            for block in common_blocks(earlier.as_py(), later.as_py()):
+        roles = zip(batch["is_guest"].to_pylist(), batch["later_hosts"].to_pylist())
+        outlines = zip(batch["digests"], batch["lengths"])
+        for row, ((is_guest, later_hosts), (digests, lengths)) in enumerate(zip(roles, outlines)):
+            outline = Lines(digests.as_py()), lengths.values.to_numpy()
+            if not is_guest:
+                host = outline
+                continue
+            (earlier, _), (later, chars) = (outline, host) if later_hosts else (host, outline)
+            for block in common_blocks(earlier, later):
                 if chars[block.start : block.stop].sum() >= least_chars:
                     rows += [row] * len(block)
                     deleted += block
@@ -88,11 +136,9 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterato
 def _deleted_lines(docs: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `doc` that loses lines, with their numbers in `deleted`."""
     outlines = materialize_columns(_outlines(docs))
-    earlier = outlines.selectExpr("doc as earlier", "digests as earlier_digests")
-    pairs = _overlapping_pairs(outlines, overlap).join(earlier, "earlier").join(outlines, "doc")
-    align = partial(_align_pairs, least_chars=overlap.least_block_chars)
-    both_outlines = pairs.select("doc", "earlier_digests", "digests", "lengths")
-    aligned = map_batches(both_outlines, align, ["doc"], "line int")
+    visits = materialize_columns(_visits(_overlapping_pairs(outlines, overlap)))
+    align = partial(_align_lanes, least_chars=overlap.least_block_chars)
+    aligned = map_batches(_lanes(visits, outlines), align, ["doc"], "line int")
     return summarise(aligned, ["doc"], deleted=F.sort_array(F.collect_set("line")))
 
 

@@ -3,11 +3,33 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from functools import cached_property
 from itertools import groupby, pairwise
 
 Pair = tuple[int, int]
 
 
+class Lines(tuple):
+    """A sequence of lines that knows where each one stands.
+
+    The index is built once, when first needed. After that, aligning a long sequence with a short
+    one takes time for the short one only.
+    """
+
+    @cached_property
+    def _places(self) -> dict[Hashable, list[int]]:
+        places = defaultdict(list)
+        for place, line in enumerate(self):
+            places[line].append(place)
+        return places
+
+    def find(self, line: Hashable, gap: range, most: int) -> list[int]:
+        """The first places of a line within a gap."""
+        places = self._places.get(line, [])
+        first = bisect_left(places, gap.start)
+        return places[first : min(first + most, bisect_left(places, gap.stop))]
+
+
 def _longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     """Most pairs whose second places ascend as their first do, found by patience sorting."""
     tops: list[int] = []
@@ -25,22 +47,22 @@ def _longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return chain[::-1]
 
 
-def _anchors(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
-    """Places of lines that are unique on both sides, in an order that both sides share.
+def _anchors(left: Lines, left_gap: range, right: Lines, right_gap: range) -> list[Pair]:
+    """Places of lines that are unique in both gaps, in an order that both sides share.
 
     Where no line is unique, the k-th occurrence of a line is paired with its k-th occurrence.
     """
-    places = defaultdict(list)
-    for place, line in enumerate(right):
-        places[line].append(place)
-    counts = Counter(left)
-    unique = {line for line, count in counts.items() if count == 1 == len(places[line])}
-    unpaired = {line: iter(places[line]) for line in unique or counts}
-    pairs = [(at, next(unpaired[line], None)) for at, line in enumerate(left) if line in unpaired]
-    return _longest_increasing([(at, place) for at, place in pairs if place is not None])
+    shorter, gap = (left, left_gap) if len(left_gap) < len(right_gap) else (right, right_gap)
+    # One place more than can be paired is enough to tell that a line is not unique.
+    found = [
+        (left.find(line, left_gap, count + 1), right.find(line, right_gap, count + 1))
+        for line, count in Counter(shorter[gap.start : gap.stop]).items()
+    ]
+    unique = [(here, there) for here, there in found if len(here) == 1 == len(there)]
+    return _longest_increasing(sorted(pair for places in unique or found for pair in zip(*places)))
 
 
-def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
+def align(left: Lines, right: Lines) -> list[Pair]:
     """Pairs of places with equal lines, ascending on both sides."""
     matched: list[Pair] = []
     gaps = [(0, 0, len(left), len(right))]
@@ -54,14 +76,14 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
             matched.append((left_end, right_end))
         if i == left_end or j == right_end:
             continue
-        if anchors := [(i + a, j + b) for a, b in _anchors(left[i:left_end], right[j:right_end])]:
+        if anchors := _anchors(left, range(i, left_end), right, range(j, right_end)):
             matched += anchors
             fences = pairwise([(i - 1, j - 1), *anchors, (left_end, right_end)])
             gaps += [(a + 1, b + 1, *upper) for (a, b), upper in fences]
     return sorted(matched)
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> Iterator[range]:
+def common_blocks(left: Lines, right: Lines) -> Iterator[range]:
     """The places in `right` of each run of aligned lines that is unbroken on both sides."""
     numbered = ((i - number, j - number, j) for number, (i, j) in enumerate(align(left, right)))
     for _, run in groupby(numbered, key=lambda entry: entry[:2]):

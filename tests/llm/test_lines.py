@@ -1,16 +1,18 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.llm import queries
-from riskloom.llm.lines import Overlap, remove_shared_lines
-from riskloom.llm.patience import align, common_blocks
+from riskloom.llm.lines import Overlap, _lanes, remove_shared_lines
+from riskloom.llm.patience import Lines, align, common_blocks
 from tests.llm.corpus import documents, odd_documents, prose, with_other_columns
 from tests.support import assert_same_rows
 
-LINES = st.lists(st.integers(0, 8), max_size=25)
+LINES = st.lists(st.integers(0, 8), max_size=25).map(Lines)
 
 
 def longest_common_subsequence(left, right) -> int:
@@ -37,12 +39,12 @@ def test_an_alignment_pairs_equal_lines_in_order_and_cannot_be_extended(left, ri
 
 @given(st.permutations(range(12)), st.permutations(range(3, 15)))
 def test_unique_lines_align_as_well_as_they_can(left, right):
-    assert len(align(left, right)) == longest_common_subsequence(left, right)
+    assert len(align(Lines(left), Lines(right))) == longest_common_subsequence(left, right)
 
 
 def test_unique_lines_are_preferred_to_frequent_ones():
-    assert align("A---", "---A") == [(0, 3)]
-    assert list(common_blocks("ab-cd", "xab-ycd")) == [range(1, 4), range(5, 7)]
+    assert align(Lines("A---"), Lines("---A")) == [(0, 3)]
+    assert list(common_blocks(Lines("ab-cd"), Lines("xab-ycd"))) == [range(1, 4), range(5, 7)]
 
 
 def test_common_blocks_leave_the_later_document(spark):
@@ -73,6 +75,21 @@ def test_of_two_documents_with_one_id_one_keeps_the_block(spark):
     assert sorted(lines) == sorted(text_of(1, 2, 3).split("\n"))
 
 
+@pytest.mark.parametrize("anthology_id", [0, 9999])
+def test_a_long_document_is_not_copied_for_each_of_its_partners(spark, monkeypatch, anthology_id):
+    session, sent, seeds = spark.newSession(), [], range(1, 501)
+    # The host has to outlast the batch that brought it.
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(
+        "riskloom.llm.lines._lanes", lambda *inputs: sent.append(_lanes(*inputs)) or sent[-1]
+    )
+    rows = [(anthology_id, text_of(*seeds)), *((seed, text_of(seed)) for seed in seeds)]
+    found = remove_shared_lines(documents(session, rows)).select("doc_id", "text")
+    earliest = {0} if anthology_id == 0 else seeds
+    assert_same_rows(found, [(doc_id, text if doc_id in earliest else "") for doc_id, text in rows])
+    assert sent[0].agg(F.sum(F.size("digests"))).first()[0] == 2 * len(seeds)
+
+
 def test_no_rows(spark):
     assert_same_rows(remove_shared_lines(documents(spark, [])), [])
 
@@ -90,7 +107,7 @@ def test_query_equals_a_plain_version(spark, sample):
         for earlier, common in shared.items():
             rare = min(map(occurrences.get, common)) <= settings.rare_occurrences
             if rare or len("".join(common)) >= min(settings.bulk_chars, len("".join(own)) / 2):
-                for block in common_blocks(lines[earlier], own):
+                for block in common_blocks(Lines(lines[earlier]), Lines(own)):
                     if sum(len(own[number]) for number in block) >= settings.least_block_chars:
                         deleted.update(block)
         kept = (line for n, line in enumerate(texts[doc_id].split("\n")) if n not in deleted)
