@@ -2,7 +2,8 @@
 
 Each line points at the earliest document that has it, so a document has no more partners than
 lines, and a group of copies is a star and not a clique. Pairs are found and aligned on line
-digests. The texts are touched again only to take the lines out.
+digests. The texts are touched again only to take the lines out, and are shuffled for that only if
+the list of those lines is too large to broadcast.
 
 The shorter document of a pair, its guest, is sent to the longer one, its host. A pair thus costs
 the length of its guest, however long the host is and however many partners it has.
@@ -20,6 +21,7 @@ from riskloom.llm.batches import map_batches
 from riskloom.llm.documents import keyed_rows, keyed_texts, summarise, unpacked
 from riskloom.llm.expressions import bind, lines_of, stripped
 from riskloom.llm.patience import Lines, common_blocks
+from riskloom.operators.joins import small_or_shuffled
 from riskloom.runtime import materialize_columns
 
 # A host is copied to another lane whenever its guests add up to so many times its own length.
@@ -164,7 +166,7 @@ def remove_shared_lines(
     text are one document and get the same result. Other columns are unchanged, and no rows give no
     rows.
     """
-    rows = keyed_rows(docs).join(_deleted_lines(docs, overlap), "doc", "left")
+    rows = keyed_rows(docs).join(small_or_shuffled(_deleted_lines(docs, overlap)), "doc", "left")
     text = _without_lines(F.col("row.text"), F.col("deleted"))
     report = {report_as: F.coalesce("deleted", F.array())} if report_as else {}
     return unpacked(rows.withColumn("row", F.col("row").withField("text", text)), **report)
