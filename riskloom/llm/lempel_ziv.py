@@ -56,11 +56,18 @@ class Reference:
         return int(most)
 
     def _factor_at(self, start: int) -> Factor | None:
-        """A long factor from another place, extended as far as it agrees."""
-        for source in self._sources[self._lows[start] : self._highs[start]]:
-            if source != start and (length := self._match_length(start, source)) >= self._min_words:
-                return Factor(start, length, int(source))
-        return None
+        """The longest factor that any other place gives, unless it is too short."""
+        sources = self._sources[self._lows[start] : self._highs[start]]
+        sources, longest = sources[sources != start], Factor(start, 0, start)
+        while len(sources):
+            length = self._match_length(start, sources[0])
+            longest = max(longest, Factor(start, length, int(sources[0])))
+            if start + length == self._block_ends[start]:
+                break
+            # A longer factor needs room in its block, and the word at which this one ended.
+            sources = sources[sources + longest.length < self._block_ends[sources]]
+            sources = sources[self._symbols[sources + length] == self._symbols[start + length]]
+        return longest if longest.length >= self._min_words else None
 
     def long_factors(self) -> Iterator[Factor]:
         """Parse the document greedily from the left; words outside the factors are literals.

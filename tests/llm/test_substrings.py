@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -48,6 +49,17 @@ def test_factors_cover_just_the_repeated_windows(text, blocks, width):
     assert spans == [tuple(span.values()) for span in spans_of(covered(text.split(), seen, width))]
 
 
+@given(TEXT, st.lists(TEXT, max_size=3), st.integers(1, 6))
+def test_each_factor_is_the_longest_of_all_blocks(text, blocks, width):
+    parts = [part.split() for part in (text, *blocks)]
+    suffixes = [words[place:] for words in parts for place in range(len(words))]
+    reference = Reference(text.encode(), [block.encode() for block in blocks], width)
+    for start, length, source in reference.long_factors():
+        agreed = [len(commonprefix([suffixes[start], suffix])) for suffix in suffixes]
+        agreed[start] = 0
+        assert length == agreed[source] == max(agreed)
+
+
 def test_a_repeat_across_a_factor_boundary_is_found():
     reference = Reference(b"a b c d e f g", [b"a b c d e", b"x c d e f y"], min_words=4)
     assert [factor[:2] for factor in reference.long_factors()] == [(0, 5), (2, 4)]
