@@ -1,7 +1,7 @@
 """The daily cycle: score, retrain, compare, promote, enrich, log and alert.
 
 A run is finished once it is in the history table, which it writes last. Until then it can be
-started again: it finds the model and the training set as they were when it first began, and each
+started again: it finds the model and the training set without its own changes to them, and each
 of its writes either replaces its own earlier attempt or is skipped.
 """
 
@@ -76,16 +76,24 @@ def catch_up(
     """Run every unfinished batch date in the range, oldest first, and return the run history.
 
     A finished day's contest is never held again. Rows that have joined such a day since are scored
-    by the model that scored the day, and join the training set.
+    by the model that scored the day, and join the training set before the next day is fitted.
     """
     batches = workspace.read_batches(["batch_date", *settings.features, "loss"])
     wanted = batches.where(F.col("batch_date").between(str(first_day), str(last_day)))
     sizes = dict(wanted.groupBy("batch_date").count().collect())
     absorbed = _absorbed_sizes(workspace)
     runs = list(map(workspace.calendar().run_on, sorted(sizes.keys() - absorbed.keys())))
-    run_cycles(workspace, runs, wanted.withColumn("run_date", F.col("batch_date")), settings)
-    if grown := {day: n for day, n in sizes.items() if n > absorbed.get(day, n)}:
-        _absorb_late_rows(workspace, batches, grown, settings)
+    grown = {day: n for day, n in sizes.items() if n > absorbed.get(day, n)}
+    # A run that stopped after enriching will not enrich again, whatever has arrived since.
+    stopped = {run.run_date: run for run in runs if workspace.enriched.tagged(run.tag)}
+    if grown or stopped:
+        _add_late_rows(workspace, batches, [*absorbed, *stopped], [*grown, *stopped])
+    if grown:
+        _score_anew(workspace, batches, grown, settings)
+    loans = wanted.withColumn("run_date", F.col("batch_date"))
+    # Stopped runs go on from the training set that they found, the others from the present one.
+    for group in (list(stopped.values()), runs):
+        run_cycles(workspace, group, loans, settings)
     return run_history(workspace)
 
 
@@ -100,13 +108,24 @@ def _absorbed_sizes(workspace: Workspace) -> dict[date, int]:
     return dict(sizes.groupBy("run_date").max("n_batch").collect())
 
 
-def _absorb_late_rows(
-    workspace: Workspace, batches: DataFrame, grown: dict[date, int], settings: Settings
+def _add_late_rows(
+    workspace: Workspace, batches: DataFrame, joined: Sequence[date], unsure: Sequence[date]
 ) -> None:
-    """Score the `grown` days anew, and add to the training set what it lacks of their loans.
+    """Add what the training set lacks of the loans of the `unsure` days, among all that `joined`.
 
-    Both steps look at what is stored, so after a stop they can simply be taken again.
+    It looks at what is stored, so after a stop it can simply be done again.
     """
+    stored, on_day = workspace.training_set(), F.col("batch_date").isin
+    due = workspace.read_train().union(conform(batches.where(on_day(*joined)), stored, "a batch"))
+    ids = small_or_shuffled(batches.where(on_day(*unsure)).selectExpr("id AS loan").distinct())
+    due, stored = (rows.join(ids, F.expr("id <=> loan"), "left_semi") for rows in (due, stored))
+    workspace.enriched.append(due.exceptAll(stored))
+
+
+def _score_anew(
+    workspace: Workspace, batches: DataFrame, grown: dict[date, int], settings: Settings
+) -> None:
+    """Score each `grown` day with the model that scored it first, and then note its new size."""
     history = run_history(workspace).orderBy("run_id").collect()
     finished = {row.run_date: row for row in history}
     for day in sorted(grown):
@@ -114,12 +133,6 @@ def _absorb_late_rows(
         model = workspace.past_champion(finished[day].old_number).model
         auc = _score(workspace, run, batches.where(F.col("batch_date") == day), model, settings)
         workspace.run_log.record({run: {run_log.BATCH_AUC: auc}}, revise=True)
-
-    stored, on_day = workspace.training_set(), F.col("batch_date").isin
-    due = workspace.read_train().union(conform(batches.where(on_day(*finished)), stored, "a batch"))
-    ids = small_or_shuffled(batches.where(on_day(*grown)).selectExpr("id AS loan").distinct())
-    due, stored = (rows.join(ids, F.expr("id = loan"), "left_semi") for rows in (due, stored))
-    workspace.enriched.append(due.exceptAll(stored))
     _late_sizes(workspace).append(local_frame(workspace.spark, grown.items(), _SIZES_SCHEMA))
 
 

@@ -1,5 +1,6 @@
 """The daily jobs from end to end: what they store, and what a stop and a restart leave."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -121,6 +122,22 @@ def test_late_rows_are_scored_and_learned_exactly_once(workspace, tmp_path, monk
         assert logged(workspace, run_id)[run_log.BATCH_AUC] == auc_of(scorer.model, batch)
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_late_rows_join_before_the_next_day_is_fitted(workspace, tmp_path, monkeypatch, stopped):
+    workspace.read_batches().where("id % 11 != 0").write.parquet(str(tmp_path / "punctual"))
+    punctual = replace(workspace, batches=str(tmp_path / "punctual"))
+    if stopped:
+        stop_before_commit(monkeypatch, "run_history")
+    with pytest.raises(Stop) if stopped else nullcontext():
+        catch_up(punctual, last_day=DAYS[0], settings=QUICK)
+    history = catch_up(workspace, last_day=DAYS[1], settings=QUICK)
+
+    train = workspace.read_train()
+    batches = workspace.read_batches().where(f"batch_date <= '{DAYS[1]}'")
+    assert_same_rows(workspace.training_set(), train.union(batches.select(train.columns)))
+    assert history.where(f"run_date = '{DAYS[1]}'").first().n_train_after == N_TRAIN + 2 * N_PER_DAY
+
+
 def test_stops_at_every_commit_change_nothing_in_the_end(workspace, caught_up, monkeypatch):
     for table in ("classifier_best", "train_sup", "run_log", "run_history"):
         stop_before_commit(monkeypatch, table)
