@@ -19,7 +19,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.documents import keyed_rows, keyed_texts, summarise
 from riskloom.llm.hamming import BITS, hamming_links
 from riskloom.llm.words import Words, ranks_within, slices, utf8
-from riskloom.operators.joins import first_per_key
+from riskloom.operators.joins import anti_join, first_per_key, semi_join
 from riskloom.runtime import materialize_columns
 
 SEED = 42
@@ -92,8 +92,14 @@ def drop_near_duplicates(
     """One unchanged row of each group of `near_duplicate_groups`: that with the least id.
 
     Ties between rows with the same id are settled by their content, the same way in every run.
+    Texts are shuffled only if the documents to drop are too many to broadcast.
     """
-    leaders = _grouped(docs, shingle_words, max_distance).where("doc = leader").select("doc")
-    other_columns = F.col("row").dropFields("text").cast("string")
-    once = first_per_key(keyed_rows(docs), ["doc"], [other_columns])
-    return once.join(leaders.distinct(), "doc", "left_semi").select("row.*")
+    grouped = _grouped(docs, shingle_words, max_distance)
+    fates = summarise(grouped, ["doc"], n_rows=F.count("*"), leads=F.expr("any(doc = leader)"))
+    losing_rows = materialize_columns(fates.where("n_rows > 1 or not leads"))
+    rows, repeated = keyed_rows(docs), losing_rows.where("leads").select("doc")
+    kept = anti_join(rows, losing_rows.select("doc"))
+    if not repeated.isEmpty():
+        other_columns = F.col("row").dropFields("text").cast("string")
+        kept = kept.unionByName(first_per_key(semi_join(rows, repeated), ["doc"], [other_columns]))
+    return kept.select("row.*")
