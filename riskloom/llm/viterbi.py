@@ -10,8 +10,8 @@ same search serves, with all other steps forbidden, and finds the path that merg
 """
 
 import math
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
+from functools import lru_cache, partial
 
 from riskloom.llm.automaton import ROOT, Automaton
 from riskloom.llm.piece_model import PieceModel
@@ -21,34 +21,35 @@ _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 1 << 18
 
 
+def _survives_merging(scores: Mapping[str, float], previous: str, piece: str) -> bool:
+    """Whether merging the characters of the two, best and leftmost first, gives these two."""
+    score_of, never = scores.get, -math.inf
+    symbols, seam = list(previous + piece), len(previous) - 1
+    merges = [score_of(left + right, never) for left, right in zip(symbols, symbols[1:])]
+    while (best := max(merges, default=never)) > never:
+        at = merges.index(best)
+        if at == seam:
+            return False
+        seam -= at < seam
+        symbols[at] += symbols.pop(at + 1)
+        del merges[at]
+        if at > 0:
+            merges[at - 1] = score_of(symbols[at - 1] + symbols[at], never)
+        if at < len(merges):
+            merges[at] = score_of(symbols[at] + symbols[at + 1], never)
+    return len(symbols) == 1 + bool(previous)
+
+
 class Segmenter:
     """Encodes normalised text with one model."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._scores = {piece: score for piece, (_, score) in model.pieces.items()}
-        unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        characters = dict.fromkeys("".join(self._scores), unknown_score)
-        self._automaton = Automaton(characters | self._scores)
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._survives_merging)
-
-    def _survives_merging(self, previous: str, piece: str) -> bool:
-        """Whether merging the characters of the two, best and leftmost first, gives these two."""
-        score_of, never = self._scores.get, -math.inf
-        symbols, seam = list(previous + piece), len(previous) - 1
-        merges = [score_of(left + right, never) for left, right in zip(symbols, symbols[1:])]
-        while (best := max(merges, default=never)) > never:
-            at = merges.index(best)
-            if at == seam:
-                return False
-            seam -= at < seam
-            symbols[at] += symbols.pop(at + 1)
-            del merges[at]
-            if at > 0:
-                merges[at - 1] = score_of(symbols[at - 1] + symbols[at], never)
-            if at < len(merges):
-                merges[at] = score_of(symbols[at] + symbols[at + 1], never)
-        return len(symbols) == 1 + bool(previous)
+        scores = {piece: score for piece, (_, score) in model.pieces.items()}
+        characters = dict.fromkeys("".join(scores), min(scores.values()) - _UNKNOWN_PENALTY)
+        self._automaton = Automaton(characters | scores)
+        # A cache that pointed back at `self` would keep both in the worker long after their task.
+        self._may_follow = lru_cache(_REMEMBERED_STEPS)(partial(_survives_merging, scores))
 
     def __call__(self, texts: Sequence[str]) -> list[list[int]]:
         """The ids of each text. The search goes on from where a text parts with the one before.

@@ -1,5 +1,6 @@
 import random
 import struct
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from riskloom.errors import DataError
 from riskloom.llm import queries
 from riskloom.llm.piece_model import parse_piece_model
 from riskloom.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from riskloom.llm.viterbi import Segmenter
 from riskloom.llm.vocabularies import PIECE_BPE, load_piece_model, vocabulary_path
 from riskloom.runtime import local_frame
 from tests.llm.corpus import documents, odd_documents
@@ -42,6 +44,14 @@ def handmade_unigram_model(scores: dict[str, float], kind: int = 1) -> bytes:
     return piece("<unk>", 0, 2) + b"".join(piece(*entry, kind) for entry in scores.items())
 
 
+def test_a_segmenter_is_freed_as_soon_as_its_task_ends(model):
+    segmenter = Segmenter(model)
+    segmenter([" some words"])
+    watched = weakref.ref(segmenter)
+    del segmenter
+    assert watched() is None
+
+
 def test_ids_equal_the_library_on_random_runs_of_pieces(model, library):
     rng, pieces = random.Random(0), list(model.pieces)
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 8))) for _ in range(3000)]
