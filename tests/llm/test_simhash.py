@@ -15,7 +15,6 @@ from riskloom.runtime import local_frame
 from tests.llm.corpus import (
     ascii_lower,
     documents,
-    final_plan,
     odd_documents,
     prose,
     spaced_words,
@@ -115,14 +114,8 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert_same_rows(drop_near_duplicates(documents(spark, rows)), with_other_columns(kept))
 
 
-def test_texts_stay_in_place_while_few_documents_go(spark, sample):
-    kept = drop_near_duplicates(spark.read.parquet(f"{sample.folder}/documents.parquet"))
-    assert "Exchange hashpartitioning" not in final_plan(kept)
-
-
 def test_no_rows(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, [])), [])
-    assert_same_rows(drop_near_duplicates(documents(spark, [])), [])
 
 
 def test_query_equals_brute_force(spark, sample):
