@@ -1,16 +1,19 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Each line points at the earliest document that has it, so a document has no more partners than
-lines, and a group of copies is a star and not a clique. Pairs are found and aligned on line
-digests. The texts are touched again only to take the lines out.
+Each line, each short run of lines and each whole text points at the earliest document that has it.
+So a document has at most a few partners per line, and a group of copies is a star and not a clique.
+Pairs are found and aligned on line digests. The texts are touched again only to take the lines out.
 
 The shorter document of a pair, its guest, is sent to the longer one, its host. A pair thus costs
 the length of its guest, however long the host is and however many partners it has.
 """
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import md5
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,10 +33,12 @@ _LANE_LENGTHS = 8
 class Overlap:
     """When two documents are aligned, and which of their common blocks are deleted.
 
-    They overlap if they share a rare line, one with at most `rare_occurrences` in the corpus. A
-    frequent line, such as a footer, says nothing by itself. But lines also become frequent by being
-    copied often, so frequent lines count once they add up to `bulk_chars` or to half of the later
-    document. Blocks of fewer than `least_block_chars` may agree by chance and stay.
+    They overlap if they share all their lines, or a run of two or more lines that has
+    `least_block_chars`, however often it occurs. They also do if they share a rare line, one with
+    at most `rare_occurrences` in the corpus. A lone frequent line, such as a footer, says nothing
+    by itself. Such lines count once those that first occur in one document add up to `bulk_chars`
+    or to half of the later document. Blocks of fewer than `least_block_chars` may agree by chance
+    and stay.
     """
 
     rare_occurrences: int = 20
@@ -56,6 +61,47 @@ def _outlines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _shortest_runs(lengths: Sequence[int], least_chars: int) -> set[tuple[int, int]]:
+    """Start and stop of the shortest run from each line, and of the shortest up to each line.
+
+    A run has `least_chars` in two or more lines that are not blank. A passage of that size is
+    covered by the runs inside it, so longer runs need no keys.
+    """
+    filled = [number for number, length in enumerate(lengths) if length]
+    before = [0, *accumulate(filter(None, lengths))]
+    runs = set()
+    for place, number in enumerate(filled):
+        last = max(bisect_left(before, before[place] + least_chars) - 1, place + 1)
+        first = min(bisect_right(before, before[place + 1] - least_chars) - 1, place - 1)
+        if last < len(filled):
+            runs.add((number, filled[last] + 1))
+        if first >= 0:
+            runs.add((filled[first], number + 1))
+    return runs
+
+
+def _key_passages(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, keys = [], []
+        for row, outline in enumerate(zip(batch["digests"], batch["lengths"])):
+            digests, lengths = (cell.as_py() for cell in outline)
+            runs = _shortest_runs(lengths, least_chars)
+            own = {md5(b"".join(digests[start:stop])).digest() for start, stop in runs}
+            # Marked apart from the runs, so that a copy meets a document that aligns with it whole.
+            own.add(md5(b"".join([b"whole", *digests])).digest())
+            rows += [row] * len(own)
+            keys += own
+        holders = batch.select(["doc", "doc_lines"]).take(pa.array(rows, pa.int32()))
+        yield holders.append_column("digest", pa.array(keys, pa.binary()))
+
+
+def _passages(outlines: DataFrame, least_chars: int) -> DataFrame:
+    """A `digest` for the whole of each document that is not blank, and for its shortest runs."""
+    filled = outlines.where(F.array_max("lengths") > 0).withColumn("doc_lines", F.size("lengths"))
+    key = partial(_key_passages, least_chars=least_chars)
+    return map_batches(filled, key, ["doc", "doc_lines"], "digest binary")
+
+
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `doc` with the `earlier` documents that it overlaps, and both numbers of lines."""
     total = F.aggregate("lengths", F.lit(0), lambda so_far, length: so_far + length)
@@ -65,16 +111,19 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumnsRenamed({"digests": "digest", "lengths": "length"})
         .where("length > 0")
     )
+    passages = _passages(outlines, overlap.least_block_chars).withColumn("is_passage", F.lit(True))
+    keys = lines.unionByName(passages, allowMissingColumns=True)
     holder = F.struct(F.col("doc").alias("earlier"), F.col("doc_lines").alias("earlier_lines"))
-    holders = summarise(lines, ["digest"], occurrences=F.count("*"), first=F.min(holder))
+    holders = summarise(keys, ["digest"], occurrences=F.count("*"), first=F.min(holder))
     shared = holders.where("occurrences > 1").select("digest", "occurrences", "first.*")
     rare = F.min("occurrences") <= overlap.rare_occurrences
     bulky = F.sum("length") >= F.least(F.lit(overlap.bulk_chars), F.max("doc_chars") / 2)
+    copied = F.count_if("is_passage") > 0
     return (
-        lines.join(shared, "digest")
+        keys.join(shared, "digest")
         .where("doc != earlier")
         .groupBy("doc", "doc_lines", "earlier", "earlier_lines")
-        .agg((rare | bulky).alias("is_overlap"))
+        .agg((copied | rare | bulky).alias("is_overlap"))
         .where("is_overlap")
     )
 

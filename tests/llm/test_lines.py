@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given
@@ -28,6 +28,17 @@ def text_of(*seeds: int) -> str:
     return "\n".join(prose(seed, 12) if seed else "" for seed in seeds)
 
 
+def passages_of(lines: list[str], least_chars: int) -> set[tuple[str, ...]]:
+    """Of all runs of several lines that are long enough, the shortest at each start and end."""
+    from_start, up_to_end = {}, {}
+    for first, last in combinations([n for n, line in enumerate(lines) if line], 2):
+        run = tuple(lines[first : last + 1])
+        if sum(map(len, run)) >= least_chars:
+            from_start.setdefault(first, run)
+            up_to_end[last] = run
+    return {*from_start.values(), *up_to_end.values()}
+
+
 @given(LINES, LINES)
 def test_an_alignment_pairs_equal_lines_in_order_and_cannot_be_extended(left, right):
     pairs = align(left, right)
@@ -69,6 +80,33 @@ def test_common_blocks_leave_the_later_document(spark):
     assert_same_rows(found, with_other_columns(expected))
 
 
+@pytest.mark.parametrize("copies", [21, 300])
+def test_copies_are_emptied_when_their_lines_first_occur_apart(spark, copies):
+    seeds = range(1, 7)
+    kept = [*((seed, text_of(seed, 50 + seed)) for seed in seeds), (100, text_of(*seeds))]
+    later = range(101, 101 + copies)
+    found = remove_shared_lines(documents(spark, kept + [(n, text_of(*seeds)) for n in later]))
+    # With the first holders of the lines, each occurs too often to be rare.
+    assert_same_rows(found, with_other_columns(kept + [(n, "") for n in later]))
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        [text_of(seed) for seed in range(1, 7)],
+        [f"item {number}\n" for number in range(12)],
+        [text_of(1)[:38] + "x\nand", "so", "on"],
+    ],
+    ids=["long lines", "short and blank lines", "short last lines"],
+)
+def test_a_frequent_passage_leaves_when_its_lines_first_occur_apart(spark, pieces):
+    passage, ids = "\n".join(pieces), range(100, 130)
+    rows = [(n, f"{piece}\n{text_of(50 + n)}") for n, piece in enumerate(pieces)]
+    rows += [(n, f"{text_of(n)}\n{passage}\n{text_of(100 + n)}") for n in ids]
+    found = remove_shared_lines(documents(spark, rows)).where("doc_id > 100")
+    assert_same_rows(found, with_other_columns((n, text_of(n, 100 + n)) for n in ids[1:]))
+
+
 def test_of_two_documents_with_one_id_one_keeps_the_block(spark):
     found = remove_shared_lines(documents(spark, [(1, text_of(1, 2)), (1, text_of(1, 3))]))
     lines = [line for row in found.collect() for line in row.text.split("\n")]
@@ -104,12 +142,16 @@ def test_query_equals_a_plain_version(spark, sample):
         for line in filter(None, own):
             if earliest.setdefault(line, doc_id) != doc_id:
                 shared[earliest[line]].append(line)
+        keys = [*passages_of(own, settings.least_block_chars), (None, *own)] if any(own) else []
+        partners = {earliest.setdefault(key, doc_id) for key in keys} - {doc_id}
         for earlier, common in shared.items():
             rare = min(map(occurrences.get, common)) <= settings.rare_occurrences
             if rare or len("".join(common)) >= min(settings.bulk_chars, len("".join(own)) / 2):
-                for block in common_blocks(Lines(lines[earlier]), Lines(own)):
-                    if sum(len(own[number]) for number in block) >= settings.least_block_chars:
-                        deleted.update(block)
+                partners.add(earlier)
+        for earlier in partners:
+            for block in common_blocks(Lines(lines[earlier]), Lines(own)):
+                if sum(len(own[number]) for number in block) >= settings.least_block_chars:
+                    deleted.update(block)
         kept = (line for n, line in enumerate(texts[doc_id].split("\n")) if n not in deleted)
         expected.append((doc_id, "\n".join(kept), sorted(deleted)))
     assert any(deleted for *_, deleted in expected)
