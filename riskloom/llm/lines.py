@@ -38,7 +38,7 @@ class Overlap:
     at most `rare_occurrences` in the corpus. A lone frequent line, such as a footer, says nothing
     by itself. Such lines count once those that first occur in one document add up to `bulk_chars`
     or to half of the later document. Blocks of fewer than `least_block_chars` may agree by chance
-    and stay.
+    and stay, unless they are all the text of the later document.
     """
 
     rare_occurrences: int = 20
@@ -169,13 +169,15 @@ def _align_lanes(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterato
         roles = zip(batch["is_guest"].to_pylist(), batch["later_hosts"].to_pylist())
         outlines = zip(batch["digests"], batch["lengths"])
         for row, ((is_guest, later_hosts), (digests, lengths)) in enumerate(zip(roles, outlines)):
-            outline = Lines(digests.as_py()), lengths.values.to_numpy()
+            chars = lengths.values.to_numpy()
+            outline = Lines(digests.as_py()), chars, min(least_chars, chars.sum())
             if not is_guest:
                 host = outline
                 continue
-            (earlier, _), (later, chars) = (outline, host) if later_hosts else (host, outline)
+            pair = (outline, host) if later_hosts else (host, outline)
+            (earlier, *_), (later, chars, enough) = pair
             for block in common_blocks(earlier, later):
-                if chars[block.start : block.stop].sum() >= least_chars:
+                if chars[block.start : block.stop].sum() >= enough:
                     rows += [row] * len(block)
                     deleted += block
         docs = batch["doc"].take(pa.array(rows, pa.int32()))

@@ -107,6 +107,24 @@ def test_a_frequent_passage_leaves_when_its_lines_first_occur_apart(spark, piece
     assert_same_rows(found, with_other_columns((n, text_of(n, 100 + n)) for n in ids[1:]))
 
 
+def test_a_short_block_leaves_only_if_it_is_the_whole_later_document(spark):
+    cases = [
+        (1, "yes\n" + text_of(1), ...),
+        (2, "no\n" + text_of(2), ...),
+        (3, "yes\nno", ...),
+        *((4 + n, "yes\nno", "") for n in range(30)),
+        (40, "maybe", ...),
+        (41, "maybe", ""),
+        (42, "maybe\n", ""),
+        (43, "maybe\nnot", ...),
+        (44, " \n ", ...),
+        (45, " \n ", ...),
+    ]
+    found = remove_shared_lines(documents(spark, [case[:2] for case in cases]))
+    expected = [(doc_id, text if left is ... else left) for doc_id, text, left in cases]
+    assert_same_rows(found, with_other_columns(expected))
+
+
 def test_of_two_documents_with_one_id_one_keeps_the_block(spark):
     found = remove_shared_lines(documents(spark, [(1, text_of(1, 2)), (1, text_of(1, 3))]))
     lines = [line for row in found.collect() for line in row.text.split("\n")]
@@ -148,9 +166,10 @@ def test_query_equals_a_plain_version(spark, sample):
             rare = min(map(occurrences.get, common)) <= settings.rare_occurrences
             if rare or len("".join(common)) >= min(settings.bulk_chars, len("".join(own)) / 2):
                 partners.add(earlier)
+        enough = min(settings.least_block_chars, len("".join(own)))
         for earlier in partners:
             for block in common_blocks(Lines(lines[earlier]), Lines(own)):
-                if sum(len(own[number]) for number in block) >= settings.least_block_chars:
+                if sum(len(own[number]) for number in block) >= enough:
                     deleted.update(block)
         kept = (line for n, line in enumerate(texts[doc_id].split("\n")) if n not in deleted)
         expected.append((doc_id, "\n".join(kept), sorted(deleted)))
