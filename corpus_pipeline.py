@@ -6,6 +6,8 @@ the last return the columns that they were given. Their operators say what becom
 texts and repeated rows; an empty table passes through as an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from riskloom.llm.toxicity import drop_toxic, fit_toxicity
 from riskloom.llm.vocabularies import PIECE_BPE, load_piece_model, vocabulary_path
 from riskloom.queries.tables import table
 from riskloom.runtime import scratch_folder
-from riskloom.sources.tables import VersionedTable
+from riskloom.sources import files
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +75,12 @@ STAGES = [
 ]
 
 
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder that Spark has finished writing, if there is one."""
+    attempts = (f"{folder}/{name}" for name in files.names_in(spark, folder))
+    return next((path for path in attempts if files.exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
     """`run` with each stage's result kept below `folder`, skipping the stages that it holds.
 
@@ -81,10 +89,12 @@ def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
     """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = VersionedTable(spark, f"{folder}/{name}")
-        if not result.exists():
-            result.replace(stage(spark, docs, sf_dir))
-        docs = result.read()
+        result = _finished_attempt(spark, f"{folder}/{name}")
+        if result is None:
+            # Each attempt has a folder of its own, so nothing of a stopped run has to be removed.
+            result = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 

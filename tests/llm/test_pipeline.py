@@ -82,5 +82,17 @@ def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, tmp_path, monkey
     assert_same_rows(resumed.select("doc_id"), [(1004,), (1005,)])
 
 
+def test_a_stage_is_plain_parquet_beside_an_unfinished_attempt(spark, tmp_path, monkeypatch):
+    tables, unfinished = write_tables(tmp_path, PLANTED), tmp_path / "stages" / "a" / "0"
+    unfinished.mkdir(parents=True)
+    pq.write_table(pa.table({"doc_id": [-1]}), unfinished / "part-0.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", lambda spark, docs, tables: docs)])
+    result = corpus_pipeline.resume(spark, tables, str(tmp_path / "stages"))
+    assert_same_rows(result.select("doc_id", "text"), PLANTED)
+    added = set(unfinished.parent.iterdir()) - {unfinished}
+    assert [(path / "_SUCCESS").exists() for path in added] == [True]
+    assert (unfinished / "part-0.parquet").exists()
+
+
 def test_no_documents(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, write_tables(tmp_path, [])), [])
