@@ -61,8 +61,9 @@ def _neighbouring_values(values: DataFrame, edges: list[int]) -> DataFrame:
         "segment",
         "bit_get(value, wildcard) as hidden",
     )
+    # Spark's size estimates ignore the explode, so it would broadcast dozens of rows per value.
     matches = variants.where("hidden = 0").join(
-        variants.where("hidden = 1"), ["variant", "wildcard"], "left_semi"
+        variants.where("hidden = 1").hint("merge"), ["variant", "wildcard"], "left_semi"
     )
     return matches.selectExpr(
         "variant as value", "segment", "variant | shiftleft(1L, wildcard) as other"

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     windows,
     with_other_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def signed(number: int) -> int:
@@ -96,6 +97,11 @@ def test_no_link_is_lost_or_invented_across_tiles(spark, distance):
     assert plain_roots(links) == plain_roots(near_pairs(fingerprints, distance))
 
 
+def test_variants_are_not_broadcast_however_small_their_source_looks(spark, capsys):
+    links = hamming_links(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"), 3)
+    assert set(re.findall(r"(\w+Join) LeftSemi", physical_plan(links, capsys))) == {"SortMergeJoin"}
+
+
 @pytest.fixture(scope="module")
 def rows():
     original = prose(1, 600)
