@@ -102,9 +102,10 @@ def hamming_links(
     shared = values.where("members > 1").select(*_SEGMENT, F.col("value").alias("other"))
     candidates = shared.unionByName(_neighbouring_values(values, edges))
     others = tiles.toDF("other", "segment", "other_tile", "other_members")
+    # Tiles take many times their file size in memory, so they are never broadcast either.
     tile_pairs = (
-        candidates.join(tiles, _SEGMENT)
-        .join(others, ["other", "segment"])
+        candidates.join(tiles.hint("merge"), _SEGMENT)
+        .join(others.hint("merge"), ["other", "segment"])
         .where("value != other or tile <= other_tile")
         .repartition("value", "other", "tile", "other_tile")
         .select("members", "other_members")

@@ -102,6 +102,11 @@ def test_variants_are_not_broadcast_however_small_their_source_looks(spark, caps
     assert set(re.findall(r"(\w+Join) LeftSemi", physical_plan(links, capsys))) == {"SortMergeJoin"}
 
 
+def test_tiles_are_not_broadcast_however_small_their_files_are(spark, capsys):
+    links = hamming_links(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"), 3)
+    assert "Broadcast" not in physical_plan(links, capsys)
+
+
 @pytest.fixture(scope="module")
 def rows():
     original = prose(1, 600)
