@@ -47,3 +47,8 @@ def test_rows_that_move_between_ranges_are_counted_once_per_stage(spark, monkeyp
 def test_less_than_a_byte_per_score_is_shuffled(dealing):
     step = dealing(*examples(4000), [watching.Watch(some_forest(216), 0, 0, 4000)])
     assert step() < 4000 * 216
+
+
+def test_each_of_many_models_adds_few_bytes_per_row(dealing):
+    watches = [watching.Watch(some_forest(400 + model), 216, 0, 4000) for model in range(9)]
+    assert dealing(*examples(4000), watches)() < 9 * 4000 * 12
