@@ -52,3 +52,11 @@ def test_less_than_a_byte_per_score_is_shuffled(dealing):
 def test_each_of_many_models_adds_few_bytes_per_row(dealing):
     watches = [watching.Watch(some_forest(400 + model), 216, 0, 4000) for model in range(9)]
     assert dealing(*examples(4000), watches)() < 9 * 4000 * 12
+
+
+def test_the_shuffle_does_not_grow_with_the_iterations_of_a_span(dealing):
+    short, long = (
+        dealing(*examples(4000), [watching.Watch(some_forest(600), done, 0, 4000)])()
+        for done in (590, 400)
+    )
+    assert long <= short
