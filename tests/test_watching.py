@@ -60,3 +60,8 @@ def test_the_shuffle_does_not_grow_with_the_iterations_of_a_span(dealing):
         for done in (590, 400)
     )
     assert long <= short
+
+
+def test_a_task_never_holds_the_scores_of_all_iterations(dealing):
+    step = dealing(*examples(4096), [watching.Watch(some_forest(1000), 0, 0, 4096)])
+    assert peak_bytes(step) < 8 * 1000 * 4096
