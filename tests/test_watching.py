@@ -65,3 +65,28 @@ def test_the_shuffle_does_not_grow_with_the_iterations_of_a_span(dealing):
 def test_a_task_never_holds_the_scores_of_all_iterations(dealing):
     step = dealing(*examples(4096), [watching.Watch(some_forest(1000), 0, 0, 4096)])
     assert peak_bytes(step) < 8 * 1000 * 4096
+
+
+def test_a_model_of_one_feature_sends_its_equal_rows_once_for_many_blocks(dealing):
+    forest = some_forest(300)
+    forest.trees["feature"] = 0
+    few, many = (
+        dealing(*examples(n_rows), [watching.Watch(forest, 216, 0, n_rows)])()
+        for n_rows in (4000, 56_000)
+    )
+    assert many < 2 * few
+
+
+def test_rows_travel_in_much_less_than_a_byte_per_feature(dealing):
+    step = dealing(*examples(50_000), [watching.Watch(some_forest(300), 216, 0, 50_000)])
+    assert step() < 50_000
+
+
+def test_more_equal_rows_than_a_pool_holds_are_all_counted(spark):
+    values, labels = examples(50)
+    repeats, forest = np.append(150_000, np.ones(49, int)), some_forest(6)
+    batches = packed(values.repeat(repeats, axis=0), labels.repeat(repeats))
+    rows = spark.createDataFrame(pa.Table.from_batches(batches)).coalesce(1)
+    (aucs,) = watching.watched_aucs(rows, 1, [watching.Watch(forest, 0, 0, repeats.sum())])
+    margins = plain_margins(forest, values).repeat(repeats, axis=1)
+    assert aucs.tolist() == [pairwise_auc(own, labels.repeat(repeats)) for own in margins]
