@@ -90,3 +90,22 @@ def test_more_equal_rows_than_a_pool_holds_are_all_counted(spark):
     (aucs,) = watching.watched_aucs(rows, 1, [watching.Watch(forest, 0, 0, repeats.sum())])
     margins = plain_margins(forest, values).repeat(repeats, axis=1)
     assert aucs.tolist() == [pairwise_auc(own, labels.repeat(repeats)) for own in margins]
+
+
+def test_scores_that_drift_together_are_not_sent_to_more_ranges(dealing, monkeypatch):
+    monkeypatch.setattr(watching, "ROWS_PER_RANGE", 250)
+    steady, drifting = some_forest(400), some_forest(400)
+    drifting.leaves[216:] += 1 / 64
+    calm, moved = (
+        dealing(*examples(4000), [watching.Watch(forest, 216, 0, 4000)])()
+        for forest in (steady, drifting)
+    )
+    assert moved < 1.1 * calm
+
+
+def test_a_large_pool_of_different_rows_is_judged_exactly_in_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(watching, "ROWS_PER_RANGE", 1000)
+    values = np.random.default_rng(2).normal(size=(15_000, 5))
+    labels, forest = (values.sum(axis=1) > 5.5).astype(np.int32), some_forest(80)
+    (aucs,) = judged(spark, values, labels, [watching.Watch(forest, 0, 0, len(labels))])
+    assert aucs.tolist() == [pairwise_auc(own, labels) for own in plain_margins(forest, values)]
