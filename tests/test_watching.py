@@ -109,3 +109,15 @@ def test_a_large_pool_of_different_rows_is_judged_exactly_in_many_ranges(spark,
     labels, forest = (values.sum(axis=1) > 5.5).astype(np.int32), some_forest(80)
     (aucs,) = judged(spark, values, labels, [watching.Watch(forest, 0, 0, len(labels))])
     assert aucs.tolist() == [pairwise_auc(own, labels) for own in plain_margins(forest, values)]
+
+
+def test_a_range_has_no_more_visitors_among_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(watching, "ROWS_PER_RANGE", 250)
+    for n_rows in (4000, 16_000):
+        values = np.random.default_rng(2).normal(size=(n_rows, 5))
+        batches = packed(values, (values[:, 0] > 1).astype(np.int32))
+        rows = spark.createDataFrame(pa.Table.from_batches(batches))
+        watches = [watching.Watch(some_forest(256), 16, 0, n_rows)]
+        edges = watching._range_edges(rows, 1, watches)
+        sent = pa.Table.from_batches(watching._deal_rows(batches, watches, edges)).to_pandas()
+        assert sent.groupby(["span", "range_no"]).n_rows.sum().max() < 6 * 250
