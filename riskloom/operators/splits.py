Let the JVM compile the cell counting of rank_features_by_split

Symptom: rank_features_by_split spent 64 JVM CPU seconds, nearly all it used, in the stage that reads and fills the features of 175,000 loans.
Evidence: Spark fused each slice of 98 columns into one method of 26 to 27 KB. The JVM compiles none above 8,000 bytes, so every cell went through the interpreter.
Fix: While the counts are computed, tell Spark the JVM's limit, so that such a stage runs as short methods. A limit that the session has set is kept, and the setting is taken back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1385 -> 774 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6804 -> 1948 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1493 -> 720 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -12,7 +12,7 @@ from riskloom.operators.ordering import running_totals, with_range
 from riskloom.operators.preparation import model_inputs
 from riskloom.operators.roc import pair_count
 from riskloom.operators.wide import melt
-from riskloom.runtime import local_frame, materialize
+from riskloom.runtime import jit_sized_methods, local_frame, materialize
 
 _RANKING_SCHEMA = (
     "feature_rank int, feature string, n_nonzero bigint, threshold double, n_above bigint, "
@@ -25,11 +25,13 @@ _ROUNDING_MARGIN = 1e-12
 def _all_splits(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature and threshold: the loans and defaults on both sides, and a rounded `gain`."""
     inputs = examples.select("label", *model_inputs(examples, features))
-    counts = materialize(
-        melt(inputs, features, "double", ["label"])
-        .groupBy("column_no", "value")
-        .agg(F.count("*").alias("loans"), F.sum("label").alias("defaults"))
-    ).withColumn("nonzero", F.when(F.col("value") != 0, F.col("loans")).otherwise(0))
+    # Fused with its scan, the filling of a slice of features is too long a method for the JIT.
+    with jit_sized_methods(examples.sparkSession):
+        counts = materialize(
+            melt(inputs, features, "double", ["label"])
+            .groupBy("column_no", "value")
+            .agg(F.count("*").alias("loans"), F.sum("label").alias("defaults"))
+        ).withColumn("nonzero", F.when(F.col("value") != 0, F.col("loans")).otherwise(0))
     amounts = ["loans", "defaults", "nonzero"]
     totals = running_totals(with_range(counts, F.col("value")), ["column_no"], ["value"], amounts)
     sides = totals.where("loans_so_far < loans_total").selectExpr(

@@ -20,6 +20,9 @@ CONCURRENT_JOBS = 8
 
 _MOST_PARQUET_COLUMNS = 100
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+# The JVM never compiles a method of more bytecode than this, however often it runs.
+_MOST_JIT_BYTES = 8000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -80,6 +83,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def jit_sized_methods(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a stage too long to compile as one method runs operator by operator.
+
+    Left alone, Spark fuses such a stage and the JVM interprets it. A session's own limit is kept.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, _MOST_JIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)
+
+
 def columnar_format(rows: DataFrame) -> str:
     """Parquet, or ORC for wide rows: it encodes column by column, at a third of the cost."""
     return "orc" if len(rows.columns) > _MOST_PARQUET_COLUMNS else "parquet"

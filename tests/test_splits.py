@@ -3,12 +3,15 @@
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from riskloom.operators.splits import rank_by_best_split
 from riskloom.queries import profiling
 from riskloom.queries.common_sql import FEATURE_TYPES, LABEL, decimal_number, filled, trimmed
-from riskloom.runtime import local_frame
-from tests.support import assert_same_rows
+from riskloom.runtime import jit_sized_methods, local_frame, materialize
+from tests.support import NAN, Stop, assert_same_rows
+
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def plain_ranking(tables):
@@ -44,3 +47,35 @@ def test_ties_go_to_the_smaller_threshold_and_the_earlier_feature(spark):
     split = (2, -1.0, 3, 1 / 3, 1.0, 1 / 3)
     assert_same_rows(ranking, [(1, "f9", *split), (2, "f10", *split)])
     assert_same_rows(rank_by_best_split(examples.where("label = 1"), ["f9"]), [])
+
+
+def test_missing_values_are_zero_and_repeated_rows_count_twice(spark):
+    # The text that is no number is made up for the test.
+    rows = [(0, None, None), (0, NAN, "1x"), (0, -0.0, ""), (1, 2.0, " 3 ")] * 2
+    examples = local_frame(spark, rows, "label int, f1 double, f50 string")
+    split = (2, 0.0, 2, 1.0, 0.0, 1.5)
+    ranking = rank_by_best_split(examples, ["f1", "f50"])
+    assert_same_rows(ranking, [(1, "f1", *split), (2, "f50", *split)])
+    assert_same_rows(rank_by_best_split(examples.limit(0), ["f1", "f50"]), [])
+
+
+@pytest.mark.parametrize("own_limit, expected", [(None, "8000"), ("20000", "20000")])
+def test_cells_are_counted_by_methods_the_jit_compiles(spark, monkeypatch, own_limit, expected):
+    session, limits = spark.newSession(), []
+    if own_limit:
+        session.conf.set(METHOD_LIMIT, own_limit)
+
+    def watched(counts):
+        limits.append(session.conf.get(METHOD_LIMIT))
+        return materialize(counts)
+
+    monkeypatch.setattr("riskloom.operators.splits.materialize", watched)
+    rank_by_best_split(local_frame(session, [(0, 1), (1, 2)], "label int, f2 int"), ["f2"])
+    assert limits == [expected]
+    assert session.conf.get(METHOD_LIMIT, None) == own_limit
+
+
+def test_the_method_limit_is_lifted_after_a_failure(spark):
+    with pytest.raises(Stop), jit_sized_methods(spark):
+        raise Stop
+    assert spark.conf.get(METHOD_LIMIT, None) is None
