@@ -1,14 +1,22 @@
 """Enriching, merging and exporting the training set."""
 
+import re
 from dataclasses import replace
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import DataError, JobError, SchemaError
 from riskloom.plans.training_sets import export_holdout, merge_batches, store_enriched
+from riskloom.runtime import local_frame
+from riskloom.sources.training_table import TrainingTable
 from tests.small_lender import DAYS, N_PER_DAY, N_TRAIN, QUICK
-from tests.support import Stop, assert_same_rows, stop_before_commit
+from tests.support import Stop, assert_same_rows, physical_plan, stop_before_commit
+
+LOAN = "id bigint, f50 string, loss int"
+DELIVERY = f"{LOAN}, batch_date date, arrived_at timestamp"
+EARLY, LATE = (datetime(2030, 6, 1, hour, tzinfo=UTC) for hour in (8, 9))
 
 
 def with_batches(workspace, batches, folder):
@@ -54,6 +62,40 @@ def test_merges_may_come_in_any_order_and_twice(workspace, tmp_path):
     assert_same_rows(day_by_day.read(), merged)
 
 
+def test_starting_rows_are_not_read_again_to_lose_to_deliveries(spark, tmp_path, capsys):
+    table = TrainingTable(spark, str(tmp_path))
+    table.start_from(local_frame(spark, [(1, "1", 0), (2, None, 0), (None, "3", 0)] * 2, LOAN))
+    delivered = [(loan, None, 5, DAYS[0], EARLY) for loan in (1, None, 4)]
+    table.merge_deliveries(local_frame(spark, delivered * 2, DELIVERY))
+    merged = table.read()
+    plan = physical_plan(merged, capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(batch_date", plan)
+    assert_same_rows(merged, local_frame(spark, [*delivered, (2, None, 0, None, None)], DELIVERY))
+
+
+def test_deliveries_in_the_bulk_still_beat_late_rows(spark, tmp_path):
+    table = TrainingTable(spark, str(tmp_path))
+    versions = [(DAYS[0], LATE), (DAYS[1], None), (DAYS[1], LATE), (DAYS[2], EARLY)]
+    bulk = [(loan, None, 0, *version) for loan, version in enumerate(versions)]
+    table.merge(local_frame(spark, bulk, DELIVERY))
+    delivered = [(loan, None, 5, DAYS[1], EARLY) for loan in range(4)]
+    table.merge_deliveries(local_frame(spark, delivered, DELIVERY))
+    assert_same_rows(table.read().select("id", "loss"), [(0, 5), (1, 5), (2, 0), (3, 0)])
+
+
+def test_empty_ancient_and_undated_deliveries_replace_only_what_they_beat(spark, tmp_path):
+    table = TrainingTable(spark, str(tmp_path))
+    table.merge(local_frame(spark, [(1, None, 0, None, LATE), (2, None, 0, None, None)], DELIVERY))
+
+    def merged(*delivered):
+        table.merge_deliveries(local_frame(spark, delivered, DELIVERY))
+        return table.read().select("id", "loss")
+
+    assert_same_rows(merged(), [(1, 0), (2, 0)])
+    assert_same_rows(merged((2, None, 5, date.min, EARLY)), [(1, 0), (2, 5)])
+    assert_same_rows(merged((1, None, 7, None, EARLY)), [(1, 0), (2, 5)])
+
+
 def test_a_strict_export_stops_at_text_that_is_no_number(workspace):
     with pytest.raises(DataError, match="f50"):
         export_holdout(workspace, replace(QUICK, strict_text=True))
