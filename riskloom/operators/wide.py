Compute each cell of rank_features_by_split once

Symptom: rank_features_by_split filled every numeric feature and parsed every text feature twice.
Evidence: For the explode in melt, Spark added a filter on the size of the array of cells and pushed it down to the scan, where it built the whole array a second time.
Fix: Use an outer explode, which gets no such filter and gives the same rows, since the arrays are never empty. Melting no columns still gives no rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1385 -> 774 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6804 -> 1948 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1493 -> 720 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -45,7 +45,9 @@ def melt(
         )
     rows = union_all(slices)
     kept = rows.columns[: len(keep)]
-    cells = rows.select(*kept, "numbers", F.posexplode("cells").alias("slot", "value"))
+    # Before an inner explode Spark filters out empty arrays, and so computes every cell twice.
+    explode = F.posexplode_outer if columns else F.posexplode
+    cells = rows.select(*kept, "numbers", explode("cells").alias("slot", "value"))
     return cells.select(*kept, F.expr("numbers[slot] AS column_no"), "value")
 
 
